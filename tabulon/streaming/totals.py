@@ -1,0 +1,75 @@
+"""Streams that keep running totals. Nothing is too late to count, so there is no watermark."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabulon.functions.numbers import exact_sum, tie_level
+from tabulon.operators.aggregates import mean_by
+from tabulon.operators.ordered import rank_all
+from tabulon.operators.rows import having_values
+from tabulon.plans.dispatch.jobs import KEYS, MEASURES, weekday_totals
+from tabulon.sources.layouts import MATRIX, VIDEOS
+from tabulon.sources.lines import restore_folder
+from tabulon.sources.records import good_records, parse_lines
+from tabulon.sources.scratch import scratch_path
+from tabulon.sources.stored import KeyedTable
+from tabulon.sources.tables import location_of
+from tabulon.streaming.running import (
+    CATCH_UP,
+    Pace,
+    quarantine,
+    run_streams,
+    stream_lines,
+    stream_rows,
+    upsert_totals,
+)
+
+
+def keep_weekday_totals(spark: SparkSession, input_path: str, output_path: str, *, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep trip and vehicle totals per region and weekday current as Parquet files of reports arrive."""
+    schema = "region string, weekday string, n_reports long, trips long, vehicles long"
+    table = KeyedTable(spark, f"{output_path}/result", schema, KEYS)
+    reports = having_values(stream_rows(spark, input_path, "dispatch", pace), "region", *MEASURES)
+    totals = weekday_totals(reports.withColumn("n_reports", F.lit(1)), ("n_reports", *MEASURES))
+    run_streams(upsert_totals(totals, output_path, table), pace=pace)
+    return table.read()
+
+
+def keep_category_means(spark: SparkSession, input_path: str, output_path: str, *, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep every category's mean rating and place current as video text files arrive."""
+    schema = "category string, n_lines long, mean_rating double"
+    means = KeyedTable(spark, f"{output_path}/means", schema, ["category"])
+    standings = KeyedTable(spark, f"{output_path}/result", f"{schema}, place int", ["category"])
+
+    def publish(label: str) -> None:
+        ranked = rank_all(means.read(), tie_level("mean_rating"), ["category"]).drop("rank", "n_ranked")
+        standings.replace(ranked.withColumn("place", F.col("place").cast("int")), label)
+
+    parsed = parse_lines(stream_lines(spark, input_path, pace), VIDEOS)
+    totals = mean_by(good_records(parsed), ["category"], "rating").withColumnRenamed("n_ratings", "n_lines")
+    run_streams(upsert_totals(totals, output_path, means, publish), quarantine(parsed, output_path), pace=pace)
+    return standings.read()
+
+
+def keep_matrix_sum(spark: SparkSession, input_path: str, output_path: str, *, pace: Pace = CATCH_UP) -> DataFrame:
+    """Add arriving matrix text files to one stored matrix, writing only the cells that each batch changes."""
+    table = KeyedTable(spark, f"{output_path}/result", "i long, j long, v long, n_updates long", ["i", "j"])
+    parsed = parse_lines(stream_lines(spark, input_path, pace), MATRIX)
+    cells = good_records(parsed).groupBy("i", "j").agg(exact_sum("v").alias("v"), F.count("*").alias("n_updates"))
+    run_streams(upsert_totals(cells, output_path, table), quarantine(parsed, output_path), pace=pace)
+    return table.read()
+
+
+def stream_weekday_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekday totals after the `dispatch` table has been read as a stream."""
+    return keep_weekday_totals(spark, location_of(tables_dir, "dispatch"), scratch_path(spark, "stream"))
+
+
+def stream_video_category_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standings of the categories after the archived video folder has been read as a stream."""
+    return keep_category_means(spark, restore_folder(spark, tables_dir, "video_lines"), scratch_path(spark, "stream"))
+
+
+def stream_matrix_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored matrix after the archived matrix folder has been read as a stream."""
+    return keep_matrix_sum(spark, restore_folder(spark, tables_dir, "matrix_lines"), scratch_path(spark, "stream"))
