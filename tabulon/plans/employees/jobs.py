@@ -10,9 +10,9 @@ from tabulon.functions.text import render
 from tabulon.operators.aggregates import greatest_by
 from tabulon.operators.ranking import check_k, top_k
 from tabulon.operators.rows import at_least
-from tabulon.plans.text_job import check_targets, open_input, replay, write_ranking
+from tabulon.plans.text_job import open_input, replay, write_ranking
 from tabulon.sources.layouts import EMPLOYEES, EMPLOYEES_ANY_ID
-from tabulon.sources.lines import read_ordered_lines
+from tabulon.sources.lines import with_line_ids
 from tabulon.sources.records import good_records, parse_lines, read_key_value, screen
 from tabulon.sources.scratch import scratch_path
 from tabulon.sources.stored import KeyedTable
@@ -92,9 +92,9 @@ def upsert_employee_files(
     spark: SparkSession, input_path: str, table_path: str, delivery: str, *, quarantine_path: str | None = None
 ) -> DataFrame:
     """Upsert a folder of employee files into the stored roster, once per `delivery` label."""
-    check_targets(spark, input_path, table_path, quarantine_path)
+    lines = open_input(spark, input_path, table_path, quarantine_path)
     table = roster_table(spark, table_path)
-    upsert_employee_lines(table, read_ordered_lines(spark, input_path), delivery, quarantine_path)
+    upsert_employee_lines(table, with_line_ids(lines), delivery, quarantine_path)
     return table.read()
 
 

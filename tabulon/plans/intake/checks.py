@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.text import is_blank
 from tabulon.operators.rows import union_all
+from tabulon.plans.text_job import check_targets, open_input
 from tabulon.sources import layouts
-from tabulon.sources.lines import read_lines, restore_folder, route_by_filename
+from tabulon.sources.lines import read_lines, restore_folder, route_by_filename, with_line_ids
 from tabulon.sources.paths import protect_input
 from tabulon.sources.records import OK, parse_lines
 from tabulon.sources.scratch import scratch_path
 from tabulon.sources.tables import LINE_TABLES, load_table
+from tabulon.sources.writers import write_delimited
 
 # The layout that each kind of folder is checked against. Dates and employee ids may be any text here.
 _LAYOUTS = {
@@ -45,6 +47,8 @@ def list_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
 
 def judge_lines(lines: DataFrame, kind: str) -> DataFrame:
     """Add a `verdict` to each line of a folder of the given kind. Numbers may have spaces and tabs around."""
+    if kind not in _LAYOUTS:
+        raise ValueError(f"the kind of folder must be one of {', '.join(_LAYOUTS)}, not {kind!r}")
     relations = [(lines, _LAYOUTS[kind])]
     if kind in _NAMED_FILES:
         name, named_layout = _NAMED_FILES[kind]
@@ -69,6 +73,24 @@ def validate_lines(folders: dict[str, DataFrame], quarantine_path: str) -> DataF
     )
 
 
+def write_inventory(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Replace the output with a TAB-separated line per file: name, lines, blank lines, bytes, longest line."""
+    check_targets(spark, input_path, output_path, None)
+    files = list_files(spark, {"": input_path}).drop("source_table")
+    write_delimited(files, output_path, "\t", sort_by=["file_name"], mode="overwrite")
+    return files
+
+
+def write_validation(
+    spark: SparkSession, kind: str, input_path: str, output_path: str, quarantine_path: str
+) -> DataFrame:
+    """Check a folder of a kind such as `film_lines`, and replace the output with its verdict counts per file."""
+    lines = with_line_ids(open_input(spark, input_path, output_path, quarantine_path))
+    verdicts = validate_lines({kind: lines}, quarantine_path).select("file_name", "verdict", "n_lines")
+    write_delimited(verdicts, output_path, "\t", sort_by=["file_name", "verdict"], mode="overwrite")
+    return verdicts
+
+
 def input_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file of the six archived input folders, to confirm that a delivery is complete."""
     return list_files(spark, {name: restore_folder(spark, tables_dir, name) for name in LINE_TABLES})

@@ -18,8 +18,8 @@ pieces AS (
 numbers AS (
     SELECT *,
            [regexp_full_match(p, '[ \t]*[+-]?\d+[ \t]*') AND try_cast(p AS BIGINT) IS NOT NULL FOR p IN t] AS whole,
-           [regexp_full_match(p, '[ \t]*[-+.eE0-9]+[ \t]*') AND isfinite(try_cast(p AS DOUBLE)) IS TRUE
-            FOR p IN t] AS finite
+           [regexp_full_match(p, '[ \t]*[+-]?[\d.]+([eE][+-]?\d+)?[ \t]*')
+            AND isfinite(try_cast(p AS DOUBLE)) IS TRUE FOR p IN t] AS finite
     FROM pieces
 ),
 checked AS (

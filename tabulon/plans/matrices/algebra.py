@@ -1,8 +1,5 @@
 """Exact products and sums of the matrices in the `matrix_cells` table."""
 
-import logging
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +11,15 @@ from tabulon.operators.matrix import (
     matrix_multiply,
     matrix_times_vector,
     partial_products,
-    sum_products,
     transpose,
 )
 from tabulon.operators.ranking import top_k_per_group
-from tabulon.plans.matrices.jobs import read_matrix_report
-from tabulon.sources.paths import exists
+from tabulon.plans.matrices.jobs import multiply_in_stages
 from tabulon.sources.scratch import scratch_path
-from tabulon.sources.stored import check_label
 from tabulon.sources.tables import load_table
-from tabulon.sources.writers import SUCCESS_MARKER, write_key_value
 
 CELLS_PER_ROW = 3
 
-_log = logging.getLogger(__name__)
-
 
 def load_matrices(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     """The entries `(i, j, v)` of each named matrix."""
@@ -36,20 +27,6 @@ def load_matrices(spark: SparkSession, tables_dir: str, *names: str) -> list[Dat
     return [entries.where(F.col("matrix_name") == name).drop("matrix_name") for name in names]
 
 
-def multiply_in_stages(a: DataFrame, b: DataFrame, staging_path: str, run_id: str | None = None) -> DataFrame:
-    """The product with `n_terms`, summed from partial products that are first stored as text.
-
-    Every run stages in a subfolder of its own, named by a new id that is logged. Pass that id as `run_id`
-    to resume: a finished first stage is reused, and an unfinished one is done again.
-    """
-    spark, run_id = a.sparkSession, check_label(run_id or uuid.uuid4().hex)
-    stage = f"{staging_path}/{run_id}"
-    if not exists(spark, f"{stage}/{SUCCESS_MARKER}"):
-        _log.info("staging partial products under the run id %s", run_id)
-        write_key_value(partial_products(a, b), stage, ["i", "j"], ["v"], sort_by=(), mode="overwrite")
-    return sum_products(read_matrix_report(spark, stage))
-
-
 def matrix_product_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A times B in two stages, of which a stopped run need not repeat the first."""
     a, b = load_matrices(spark, tables_dir, "a", "b")

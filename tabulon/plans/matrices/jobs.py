@@ -4,16 +4,23 @@ Both write `i,j TAB v` lines in text order. Bad lines go to `quarantine_path`; w
 them fails the job.
 """
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulon.operators.aggregates import product_by
-from tabulon.operators.matrix import matrix_add, matrix_multiply
+from tabulon.operators.matrix import matrix_add, matrix_multiply, partial_products, sum_products
 from tabulon.plans.text_job import open_input, replay
 from tabulon.sources.layouts import LEFT_MATRIX_FILE, MATRIX, RIGHT_MATRIX_FILE
 from tabulon.sources.lines import route_by_filename
+from tabulon.sources.paths import exists
 from tabulon.sources.records import good_records, parse_lines, read_key_value, screen
+from tabulon.sources.stored import check_label
 from tabulon.sources.tables import load_table
-from tabulon.sources.writers import write_key_value
+from tabulon.sources.writers import SUCCESS_MARKER, write_key_value
+
+_log = logging.getLogger(__name__)
 
 
 def read_matrix_report(spark: SparkSession, path: str, line_column: str | None = None) -> DataFrame:
@@ -21,6 +28,20 @@ def read_matrix_report(spark: SparkSession, path: str, line_column: str | None =
     return read_key_value(spark, path, "i long, j long", "v long", line_column=line_column)
 
 
+def multiply_in_stages(a: DataFrame, b: DataFrame, staging_path: str, run_id: str | None = None) -> DataFrame:
+    """The product with `n_terms`, summed from partial products that are first stored as text.
+
+    Every run stages in a subfolder of its own, named by a new id that is logged. Pass that id as `run_id`
+    to resume: a finished first stage is reused, and an unfinished one is done again.
+    """
+    spark, run_id = a.sparkSession, check_label(run_id or uuid.uuid4().hex)
+    stage = f"{staging_path}/{run_id}"
+    if not exists(spark, f"{stage}/{SUCCESS_MARKER}"):
+        _log.info("staging partial products under the run id %s", run_id)
+        write_key_value(partial_products(a, b), stage, ["i", "j"], ["v"], sort_by=(), mode="overwrite")
+    return sum_products(read_matrix_report(spark, stage))
+
+
 def write_matrix_sum(
     spark: SparkSession, input_path: str, output_path: str, *, quarantine_path: str | None = None
 ) -> DataFrame:
@@ -39,13 +60,19 @@ def write_matrix_product(
     *,
     left_file: str = LEFT_MATRIX_FILE,
     right_file: str = RIGHT_MATRIX_FILE,
+    staging_path: str | None = None,
+    run_id: str | None = None,
     quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Replace the output with the product of two files of the input folder. Other files are not opened."""
+    """Replace the output with the product of two files of the input folder. Other files are not opened.
+
+    With a `staging_path` it runs in two stages, and `run_id` resumes a stopped run at the second.
+    """
     lines = open_input(spark, input_path, output_path, quarantine_path)
     a, b = (parse_lines(route_by_filename(lines, name, exact=True)[0], MATRIX) for name in (left_file, right_file))
     screen(a, b, quarantine_path=quarantine_path)
-    product = matrix_multiply(good_records(a), good_records(b))
+    a, b = good_records(a), good_records(b)
+    product = multiply_in_stages(a, b, staging_path, run_id).drop("n_terms") if staging_path else matrix_multiply(a, b)
     write_key_value(product, output_path, ["i", "j"], ["v"], mode="overwrite")
     return product
 

@@ -1,6 +1,7 @@
 WITH rating_lines AS (
     SELECT file_name, string_split(line, '::') AS f,
-           if(regexp_full_match(f[3], ' *[-+.eE0-9]+ *'), try_cast(f[3] AS DOUBLE), NULL) AS rating
+           if(regexp_full_match(f[3], ' *[+-]?[\d.]+([eE][+-]?\d+)? *'),
+              try_cast(f[3] AS DOUBLE), NULL) AS rating
     FROM film_lines
     WHERE NOT contains(file_name, 'movies.dat') AND isfinite(rating)
 )

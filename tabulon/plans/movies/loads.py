@@ -8,7 +8,7 @@ from tabulon.operators.aggregates import greatest_by
 from tabulon.plans.movies.inputs import valid_ratings
 from tabulon.plans.text_job import check_targets, open_input, replay
 from tabulon.sources.layouts import MOVIE_FILES, MOVIES, MOVIES_UNSPLIT, RATINGS
-from tabulon.sources.lines import read_ordered_lines, route_by_filename
+from tabulon.sources.lines import route_by_filename, with_line_ids
 from tabulon.sources.records import bad_lines, good_records, parse_lines, screen
 from tabulon.sources.scratch import scratch_path
 from tabulon.sources.stored import KeyedTable
@@ -54,8 +54,8 @@ def catalogue_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_movie_lines(table: KeyedTable, lines: DataFrame, delivery: str, quarantine_path: str | None) -> None:
-    """Merge the movie files among `lines` into the catalogue. Of several lines for an id the last wins."""
-    parsed = parse_lines(route_by_filename(lines, MOVIE_FILES)[0], MOVIES_UNSPLIT)
+    """Merge movie lines into the catalogue. Of several lines for an id, that with the greatest `line_id` wins."""
+    parsed = parse_lines(lines, MOVIES_UNSPLIT)
     screen(parsed, quarantine_path=quarantine_path)
     entry = F.struct("title", "genres")
     delivered = good_records(parsed).groupBy("movie_id").agg(F.max_by(entry, "line_id").alias("new"))
@@ -74,9 +74,9 @@ def merge_movie_files(
     spark: SparkSession, input_path: str, table_path: str, delivery: str, *, quarantine_path: str | None = None
 ) -> DataFrame:
     """Merge the movie files of a folder into the stored catalogue, once per `delivery` label."""
-    check_targets(spark, input_path, table_path, quarantine_path)
+    lines, _ = route_by_filename(open_input(spark, input_path, table_path, quarantine_path), MOVIE_FILES)
     table = catalogue_table(spark, table_path)
-    merge_movie_lines(table, read_ordered_lines(spark, input_path), delivery, quarantine_path)
+    merge_movie_lines(table, with_line_ids(lines), delivery, quarantine_path)
     return table.read()
 
 
@@ -127,7 +127,8 @@ def movie_catalog_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = greatest_by(load_table(spark, tables_dir, "movies"), ["movie_id"], ["title", "genres"])
     stored = stored.withColumns({"movie_id": F.col("movie_id").cast("string"), "outcome": F.lit("inserted")})
     table.replace(stored, "movies")
-    merge_movie_lines(table, load_table(spark, tables_dir, "film_lines"), "film_lines", f"{run}/quarantine")
+    lines, _ = route_by_filename(load_table(spark, tables_dir, "film_lines"), MOVIE_FILES)
+    merge_movie_lines(table, lines, "film_lines", f"{run}/quarantine")
     return table.read()
 
 

@@ -1,6 +1,7 @@
 WITH good AS (
     SELECT [piece FOR piece IN string_split(line, '|') IF piece <> ''] AS t,
-           if(regexp_full_match(t[7], ' *[-+.eE0-9]+ *'), try_cast(t[7] AS DOUBLE), NULL) AS rating
+           if(regexp_full_match(t[7], ' *[+-]?[\d.]+([eE][+-]?\d+)? *'),
+              try_cast(t[7] AS DOUBLE), NULL) AS rating
     FROM video_lines
     WHERE len(t) = 7 AND isfinite(rating)
 ),

@@ -8,16 +8,17 @@ BROADCAST_ROWS = "spark.tabulon.broadcastRows"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Streaming totals never expire, so their state is kept off the heap and saved as a change log.
-_DEFAULTS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str = "tabulon", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` and whatever `spark-submit` was given win over the defaults."""
-    spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
-    for name, value in _DEFAULTS.items():
+    """Start a session for unattended runs. The web page stays off unless `settings` turn it on."""
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    for name, value in _STATE_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -18,16 +18,13 @@ def _unescaped(name: Column) -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name)
 
 
-def scan_lines(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, *extra: Column
-) -> DataFrame:
-    """The lines under `path`, through a batch or a stream reader, with any `extra` columns of the scan."""
+def scan_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines under `path`, through a batch or a stream reader."""
     if paths.glob(spark, f"{path}/file_name=*"):
         reader, name = reader.schema("value string, file_name string"), F.col("file_name")
     else:
         name = F.col("_metadata.file_name")
-    scan = reader.text(str(path))
-    return scan.select(_unescaped(name).alias("file_name"), F.col("value").alias("line"), *extra)
+    return reader.text(str(path)).select(_unescaped(name).alias("file_name"), F.col("value").alias("line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -35,12 +32,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return scan_lines(spark, spark.read, path)
 
 
-def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_lines`, with a `line_id` that sorts by file name and then by place in the file."""
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
-    )
-    return scan_lines(spark, spark.read, path, place.alias("line_id"))
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Give the lines from `read_lines` a `line_id` that sorts by file name and then by place in the file."""
+    row = F.monotonically_increasing_id().alias("row")
+    return lines.withColumn("line_id", F.struct("file_name", "_metadata.file_path", "_metadata.file_block_start", row))
 
 
 def route_by_filename(lines: DataFrame, name: str, exact: bool = False) -> tuple[DataFrame, DataFrame]:
