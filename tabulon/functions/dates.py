@@ -10,7 +10,7 @@ from tabulon.functions import ColumnOrName, as_column
 # The weekday labels of the reports, Monday first. Thursday is THR.
 WEEKDAYS = ("MON", "TUE", "WED", "THR", "FRI", "SAT", "SUN")
 
-_EXACT_DATE = r"\A0*([0-9]{1,2})/0*([0-9]{1,2})/0*([1-9][0-9]{0,3})\z"
+_EXACT_DATE = r"\A[0-9]++/[0-9]++/0*+[0-9]{1,4}\z"
 # A month, day or year with more digits than this can only lead past the year 9999.
 _LEADING_DATE = r"\A *+0*([0-9]{1,6})/0*([0-9]{1,7})/0*([0-9]{1,5})(?![0-9])"
 
@@ -22,10 +22,14 @@ def parse_date(text: ColumnOrName, tolerant: bool = False) -> Column:
     spaces and trailing text, and rolls surplus months and days over: `2/30/2023 9:15` is 2 March.
     """
     text = as_column(text)
-    # A cast wants at least four digits of year, and takes up to seven.
-    iso = F.regexp_replace(text, _EXACT_DATE, "000$3-$1-$2")
-    exact = F.when(text.rlike(_EXACT_DATE), iso.try_cast("date"))
-    return F.coalesce(exact, _rolled_date(text)) if tolerant else exact
+    return F.coalesce(_exact_date(text), _rolled_date(text)) if tolerant else _exact_date(text)
+
+
+def _exact_date(text: Column) -> Column:
+    month, rest, year = (F.substring_index(text, "/", count) for count in (1, -2, -1))
+    numbers = (part.try_cast("int") for part in (year, month, F.substring_index(rest, "/", 1)))
+    midnight = F.try_make_timestamp_ntz(*numbers, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(text.rlike(_EXACT_DATE), midnight.cast("date"))
 
 
 def _rolled_date(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Low-rank factors of a partly known matrix, by alternating least squares.
 
 Spark's own ALS takes only 32-bit ids and gathers all cells of an item in one task. Here the normal
-equations are plain sums, reduced before the shuffle, and only the small systems are solved in NumPy.
+equations are plain sums, which several tasks share for a popular item, and NumPy solves the small systems.
 """
 
 from collections.abc import Callable
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.operators.skew import pinned
+from tabulon.operators.skew import find_hot_keys, pinned
 from tabulon.operators.vectors import dot_products
 from tabulon.sources.scratch import LoopState, materialize
 
@@ -40,18 +40,20 @@ def factorize(cells: DataFrame, rank: int, penalty: float, sweeps: int) -> tuple
     if rank < 1 or sweeps < 1 or penalty <= 0:
         raise ValueError("rank, penalty and sweeps must be positive")
     cells, solve = materialize(cells), _ridge_solver(rank)
+    hot = {key: find_hot_keys(cells, key) for key in ("i", "j")}
     names = [f"f{n}" for n in range(rank)]
     unpacked = [F.col("weights")[n].alias(name) for n, name in enumerate(names)]
     sums = [dot_products([*names, "v"]).alias("dots"), (F.count("*") * penalty).alias("penalty")]
 
     def refit(known: DataFrame, key: str) -> DataFrame:
-        equations = known.select(key, "v", *unpacked).groupBy(key).agg(*sums)
+        # A cell's factors are far smaller than their products, so they are multiplied after the shuffle.
+        equations = hot[key].gather(known, key).select(key, "v", *unpacked).groupBy(key).agg(*sums)
         return equations.select(key, solve("dots", "penalty").alias("weights"))
 
     noise = (F.xxhash64("j", F.lit(name)) / 2.0**64 for name in names[1:])
     columns = cells.select("j").distinct().withColumn("weights", F.array(F.lit(1.0), *noise))
     row_state, column_state = LoopState(), LoopState()
-    with pinned(cells, "j") as with_columns, pinned(cells, "i") as with_rows:
+    with pinned(cells, "j", hot=hot["j"]) as with_columns, pinned(cells, "i", hot=hot["i"]) as with_rows:
         for _ in range(sweeps):
             rows, _ = row_state.save(refit(with_columns(columns), "i"))
             columns, _ = column_state.save(refit(with_rows(rows), "j"))

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.operators.skew import find_hot_keys, skew_join
-from tabulon.sources.scratch import materialize, materialize_measured
+from tabulon.operators.skew import find_hot_keys, pinned, skew_join
+from tabulon.sources.scratch import LoopState
 
 
 @dataclass(frozen=True)
@@ -33,19 +33,17 @@ def fit_offsets(df: DataFrame, first: str, second: str, value: str, damping: flo
     """
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, not {sweeps}")
-    rows, found = materialize_measured(df.select(first, second, value), mean=F.avg(value))
-    mean = found["mean"] or 0.0
-    hot = {key: find_hot_keys(rows, key) for key in (first, second)}
-
-    def fit(key: str, source: DataFrame, explained: Column) -> DataFrame:
-        offset = F.sum(F.col(value) - explained) / (F.count("*") + damping)
-        return source.groupBy(key).agg(F.count("*").alias("n"), F.avg(value).alias("mean"), offset.alias("offset"))
-
-    def refit(key: str, other: str, others: DataFrame) -> DataFrame:
-        joined = skew_join(rows, others.select(other, "offset"), other, "left", hot[other])
-        return fit(key, joined, mean + F.zeroifnull("offset"))
-
-    firsts = materialize(fit(first, rows, F.lit(mean)))
-    for _ in range(sweeps - 1):
-        firsts = materialize(refit(first, second, refit(second, first, firsts)))
-    return Offsets(mean, {first: firsts, second: refit(second, first, firsts)})
+    rows = df.select(first, second, value)
+    mean = rows.agg(F.avg(value)).first()[0] or 0.0
+    offset = F.sum(F.col(value) - mean - F.zeroifnull("offset")) / (F.count("*") + damping)
+    figures = [F.count("*").alias("n"), F.avg(value).alias("mean"), offset.alias("offset")]
+
+    def fit(key: str, with_other_offset: DataFrame) -> DataFrame:
+        return with_other_offset.groupBy(key).agg(*figures)
+
+    hot, state = find_hot_keys(rows, first), LoopState()
+    firsts = fit(first, rows.withColumn("offset", F.lit(0.0)))
+    with pinned(rows, first, "left", hot) as with_firsts, pinned(rows, second, "left") as with_seconds:
+        for _ in range(sweeps - 1):
+            firsts, _ = state.save(fit(first, with_seconds(fit(second, with_firsts(firsts)))))
+    return Offsets(mean, {first: firsts, second: fit(second, skew_join(rows, firsts, first, "left", hot))})

@@ -1,5 +1,7 @@
 """Item-to-item recommendations from who has seen what."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tabulon.operators.ordered import rank_all
 from tabulon.operators.ranking import check_k, top_k_per_group
 from tabulon.operators.rows import union_all
 from tabulon.operators.similarity import nearest_columns
-from tabulon.operators.skew import skew_join
+from tabulon.operators.skew import find_hot_keys, skew_join
 from tabulon.session import shuffle_partitions
 from tabulon.sources.scratch import materialize
 
@@ -20,6 +22,15 @@ def _best(scores: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(scores, ["i"], [tie_level("score").desc(), "j"], k)
 
 
+def _voted_items(seen: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Score the unseen neighbours of each user's items. An item's veto of itself is what removes the seen."""
+    veto = F.array(F.struct(F.col("j").alias("other"), F.lit(-math.inf).alias("cosine")))
+    ballots = nearest.groupBy("j").agg(F.concat(veto, F.collect_list(F.struct("other", "cosine"))).alias("ballot"))
+    by_user = find_hot_keys(seen, "i").gather(skew_join(seen, ballots, "j"), "i")
+    scores = by_user.select("i", F.inline("ballot")).groupBy("i", "other").agg(F.sum("cosine").alias("score"))
+    return scores.where(F.col("score") > 0).withColumnRenamed("other", "j")
+
+
 def _popular_items(users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """Score the `n + k` most seen items, below zero, for users `(i, n)`: at least k of those are unseen."""
     charts = rank_all(count_by(seen, ["j"]), "n", ["j"]).select("place", "j")
@@ -40,11 +51,7 @@ def recommend(seen: DataFrame, k: int, neighbours: int = 10, min_common: int = 3
     check_k(k)
     seen = materialize(seen.select("i", "j").distinct())
     nearest = nearest_columns(seen.withColumn("v", F.lit(1.0)), neighbours, min_common)
-    ballots = nearest.groupBy("j").agg(F.collect_list(F.struct("other", "cosine")).alias("ballot"))
-    votes = skew_join(seen, ballots, "j").select("i", F.inline("ballot"))
-    scores = votes.groupBy("i", F.col("other").alias("j")).agg(F.sum("cosine").alias("score"))
-    voted = materialize(_best(scores.join(seen, ["i", "j"], "left_anti"), k))
-
+    voted = materialize(_best(_voted_items(seen, nearest), k))
     short = materialize(count_by(seen, ["i"]).join(voted.where(F.col("place") == k), "i", "left_anti"))
     topped_up = _popular_items(short, seen, k).join(union_all(seen, voted.select("i", "j")), ["i", "j"], "left_anti")
     return _best(union_all(voted.drop("place"), topped_up), k).select("i", "place", "j")

@@ -25,6 +25,11 @@ def _sliced(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
+def _task_per_slice(rows: DataFrame) -> DataFrame:
+    """Give every slice a task of its own. Hashing the slice numbers would leave some tasks with several."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+
+
 def _per_slice(values: list[int]) -> Column:
     return F.get(F.lit(values).cast("array<long>"), "_slice")
 
@@ -52,7 +57,7 @@ def rank_all(df: DataFrame, by: ColumnOrName, tiebreak: Sequence[str]) -> DataFr
 
     in_slice = Window.partitionBy("_slice")
     local_rank = F.rank().over(in_slice.orderBy(F.desc("_score")))
-    return rows.select(
+    return _task_per_slice(rows).select(
         *df.columns,
         (_per_slice(before) + F.row_number().over(in_slice.orderBy(*order))).alias("place"),
         (F.when(local_rank == 1, _per_slice(higher)).otherwise(_per_slice(before)) + local_rank).alias("rank"),
@@ -77,7 +82,7 @@ def _with_sliced_sums_around(histogram: DataFrame, key: str, value: str) -> Data
         .where(F.col("_below") + F.col("_above") > 0)
         .select("_slice", key, F.col("_below").alias("_earlier"), F.col("_above").alias("_later"))
     )
-    local = _with_sums_around(rows, Window.partitionBy("_slice", key), value)
+    local = _with_sums_around(_task_per_slice(rows), Window.partitionBy("_slice", key), value)
     return local.join(F.broadcast(elsewhere), ["_slice", key], "left").withColumns(
         {
             "_below": F.col("_below") + F.zeroifnull("_earlier"),

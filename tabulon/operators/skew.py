@@ -49,6 +49,10 @@ class HotKeys:
         """Assign each row of a hot key to one of its parts."""
         return rows.withColumn(_SALT, _scatter(rows, self._parts_of(key))) if self else rows
 
+    def gather(self, rows: DataFrame, key: str) -> DataFrame:
+        """Shuffle the rows so that each key, or each part of a hot key, lies in one task."""
+        return self.split(rows, key).repartition(shuffle_partitions(rows.sparkSession), *self.join_keys(key))
+
     def repeat(self, lookup: DataFrame, key: str) -> DataFrame:
         """Copy the rows of a hot key to all of its parts."""
         if not self:
@@ -85,19 +89,20 @@ def skew_join(
 
 
 @contextmanager
-def pinned(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Keep `rows` partitioned and sorted for a loop, and yield a function that inner-joins a lookup to them.
+def pinned(
+    rows: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep `rows` partitioned and sorted for a loop, and yield their `skew_join` as a function of the lookup.
 
     Each join then shuffles only the lookup. The cache keeps its lineage, so lost blocks are rebuilt.
     """
-    hot = find_hot_keys(rows, key)
+    hot = find_hot_keys(rows, key) if hot is None else hot
     keys = hot.join_keys(key)
-    placed = hot.split(rows, key).repartition(shuffle_partitions(rows.sparkSession), *keys)
-    placed = placed.sortWithinPartitions(*keys).persist()
+    placed = hot.gather(rows, key).sortWithinPartitions(*keys).persist()
     try:
         # Spark trusts a cache's partitioning only once the cache is filled.
         placed.count()
-        yield lambda lookup: placed.join(hot.repeat(lookup, key), keys).drop(_SALT)
+        yield lambda lookup: placed.join(hot.repeat(lookup, key), keys, how).drop(_SALT)
     finally:
         placed.unpersist()
 

@@ -15,7 +15,7 @@ from tabulon.operators.rows import having_values, union_all
 from tabulon.plans.text_job import open_input, replay
 from tabulon.sources.layouts import DISPATCH, DISPATCH_ANY_DATE
 from tabulon.sources.lines import restore_folder
-from tabulon.sources.records import good_records, parse_lines, read_key_value, read_tuples, screen
+from tabulon.sources.records import parse_lines, read_key_value, read_tuples, screen
 from tabulon.sources.scratch import scratch_path
 from tabulon.sources.stored import VersionedFolder
 from tabulon.sources.tables import load_table
@@ -46,9 +46,9 @@ def write_weekday_totals(
     spark: SparkSession, input_path: str, output_path: str, *, quarantine_path: str | None = None
 ) -> DataFrame:
     """Replace the output with sorted `region,weekday TAB trips,vehicles` lines. Dates must be real."""
-    parsed = parse_lines(open_input(spark, input_path, output_path, quarantine_path), DISPATCH)
-    screen(parsed, quarantine_path=quarantine_path)
-    totals = weekday_totals(good_records(parsed))
+    lines = open_input(spark, input_path, output_path, quarantine_path)
+    [dispatch] = screen(parse_lines(lines, DISPATCH), quarantine_path=quarantine_path)
+    totals = weekday_totals(dispatch)
     write_key_value(totals, output_path, KEYS, MEASURES, mode="overwrite")
     return totals
 
@@ -61,9 +61,8 @@ def write_tolerant_weekday_totals(
     Impossible dates roll over, and unreadable ones count under an empty weekday.
     """
     lines = open_input(spark, input_path, output_path, quarantine_path, replace=False)
-    parsed = parse_lines(lines, DISPATCH_ANY_DATE)
-    screen(parsed, quarantine_path=quarantine_path)
-    totals = weekday_totals(good_records(parsed).withColumn("trip_date", parse_date("date_text", tolerant=True)))
+    [dispatch] = screen(parse_lines(lines, DISPATCH_ANY_DATE), quarantine_path=quarantine_path)
+    totals = weekday_totals(dispatch.withColumn("trip_date", parse_date("date_text", tolerant=True)))
     write_tuples(totals, output_path)
     return totals
 
@@ -95,10 +94,10 @@ def add_weekday_delivery(
 
     History is not counted again: the latest report is read back, and the new one is written beside it.
     """
-    parsed = parse_lines(open_input(spark, input_path, reports_path, quarantine_path), DISPATCH)
-    screen(parsed, quarantine_path=quarantine_path)
+    lines = open_input(spark, input_path, reports_path, quarantine_path)
+    [dispatch] = screen(parse_lines(lines, DISPATCH), quarantine_path=quarantine_path)
     reports = VersionedFolder(spark, reports_path)
-    add_to_weekday_report(reports, good_records(parsed), delivery)
+    add_to_weekday_report(reports, dispatch, delivery)
     return weekday_report_after(reports, delivery)
 
 

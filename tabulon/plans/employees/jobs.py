@@ -13,7 +13,7 @@ from tabulon.operators.rows import at_least
 from tabulon.plans.text_job import open_input, replay, write_ranking
 from tabulon.sources.layouts import EMPLOYEES, EMPLOYEES_ANY_ID
 from tabulon.sources.lines import with_line_ids
-from tabulon.sources.records import good_records, parse_lines, read_key_value, screen
+from tabulon.sources.records import parse_lines, read_key_value, screen
 from tabulon.sources.scratch import scratch_path
 from tabulon.sources.stored import KeyedTable
 from tabulon.sources.tables import load_table
@@ -51,8 +51,8 @@ def write_high_salaries(
     Ids stay text. Lines with under four fields are skipped, even in a strict run.
     """
     parsed = parse_lines(open_input(spark, input_path, output_path, quarantine_path), EMPLOYEES_ANY_ID)
-    screen(parsed, quarantine_path=quarantine_path)
-    selected = high_salaries(good_records(parsed), threshold)
+    [employees] = screen(parsed, quarantine_path=quarantine_path, keep=["emp_id", "salary"])
+    selected = high_salaries(employees, threshold)
     write_lines(selected, output_path, high_salary_line(), mode="overwrite")
     return selected
 
@@ -62,9 +62,9 @@ def write_top_earners(
 ) -> DataFrame:
     """Replace the output with the k best-paid distinct records, lowest first. Ties go to the smaller id."""
     check_k(k)
-    parsed = parse_lines(open_input(spark, input_path, output_path, quarantine_path), EMPLOYEES)
-    screen(parsed, quarantine_path=quarantine_path)
-    records = good_records(parsed).drop("file_name")
+    lines = open_input(spark, input_path, output_path, quarantine_path)
+    [employees] = screen(parse_lines(lines, EMPLOYEES), quarantine_path=quarantine_path)
+    records = employees.drop("file_name")
     tiebreak = ["emp_id", "dept_id", "emp_info"]
     best = top_k(records, "salary", k, tiebreak, distinct=True, ascending_output=True, number="line_no")
     return write_ranking(best, output_path, render(records.columns, "|"))
@@ -77,10 +77,9 @@ def roster_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def upsert_employee_lines(table: KeyedTable, lines: DataFrame, delivery: str, quarantine_path: str | None) -> None:
     """Let each employee's last good line replace their stored record, or insert it."""
-    parsed = parse_lines(lines, EMPLOYEES)
-    screen(parsed, quarantine_path=quarantine_path)
+    [employees] = screen(parse_lines(lines, EMPLOYEES), quarantine_path=quarantine_path)
     record = F.struct("dept_id", "salary", "emp_info")
-    delivered = good_records(parsed).groupBy("emp_id").agg(F.max_by(record, "line_id").alias("new"))
+    delivered = employees.groupBy("emp_id").agg(F.max_by(record, "line_id").alias("new"))
     merged = table.read().select("emp_id", record.alias("old")).join(delivered, "emp_id", "full")
     roster = merged.withColumn("record", F.coalesce("new", "old")).select(
         "emp_id", "record.*", F.col("old.salary").alias("old_salary"), F.isnotnull("new").alias("delivered")

@@ -46,9 +46,8 @@ def write_matrix_sum(
     spark: SparkSession, input_path: str, output_path: str, *, quarantine_path: str | None = None
 ) -> DataFrame:
     """Replace the output with the cell-wise sum of all files of the input folder."""
-    parsed = parse_lines(open_input(spark, input_path, output_path, quarantine_path), MATRIX)
-    screen(parsed, quarantine_path=quarantine_path)
-    total = matrix_add(good_records(parsed))
+    lines = open_input(spark, input_path, output_path, quarantine_path)
+    total = matrix_add(*screen(parse_lines(lines, MATRIX), quarantine_path=quarantine_path))
     write_key_value(total, output_path, ["i", "j"], ["v"], mode="overwrite")
     return total
 
@@ -69,9 +68,8 @@ def write_matrix_product(
     With a `staging_path` it runs in two stages, and `run_id` resumes a stopped run at the second.
     """
     lines = open_input(spark, input_path, output_path, quarantine_path)
-    a, b = (parse_lines(route_by_filename(lines, name, exact=True)[0], MATRIX) for name in (left_file, right_file))
-    screen(a, b, quarantine_path=quarantine_path)
-    a, b = good_records(a), good_records(b)
+    parsed = (parse_lines(route_by_filename(lines, name, exact=True)[0], MATRIX) for name in (left_file, right_file))
+    a, b = screen(*parsed, quarantine_path=quarantine_path)
     product = multiply_in_stages(a, b, staging_path, run_id).drop("n_terms") if staging_path else matrix_multiply(a, b)
     write_key_value(product, output_path, ["i", "j"], ["v"], mode="overwrite")
     return product

@@ -16,7 +16,7 @@ from tabulon.plans.text_job import open_input, replay, write_ranking
 from tabulon.sources.layouts import MOVIE_FILES, MOVIES, RATINGS
 from tabulon.sources.lines import route_by_filename
 from tabulon.sources.paths import is_file
-from tabulon.sources.records import good_records, parse_lines, read_key_value, screen
+from tabulon.sources.records import parse_lines, read_key_value, screen
 from tabulon.sources.writers import key_value_line, write_delimited, write_key_value
 
 
@@ -28,9 +28,8 @@ def count_genres(movies: DataFrame, genres: ColumnOrName = "genres") -> DataFram
 def _count_genre_lines(lines: DataFrame, input_path: str, movie_files: str, quarantine_path: str | None) -> DataFrame:
     if not is_file(lines.sparkSession, input_path):
         lines, _ = route_by_filename(lines, movie_files)
-    movies = parse_lines(lines, MOVIES)
-    screen(movies, quarantine_path=quarantine_path)
-    return count_genres(good_records(movies))
+    [movies] = screen(parse_lines(lines, MOVIES), quarantine_path=quarantine_path, keep=["genres"])
+    return count_genres(movies)
 
 
 def write_genre_counts(
@@ -82,11 +81,11 @@ def write_top_movies(
     check_k(k)
     lines = open_input(spark, input_path, output_path, quarantine_path)
     movie_lines, rating_lines = route_by_filename(lines, MOVIE_FILES)
-    movies, ratings = parse_lines(movie_lines, MOVIES), parse_lines(rating_lines, RATINGS)
-    screen(movies, ratings, quarantine_path=quarantine_path)
+    parsed = parse_lines(movie_lines, MOVIES), parse_lines(rating_lines, RATINGS)
+    movies, ratings = screen(*parsed, quarantine_path=quarantine_path, keep=["movie_id", "title", "genres", "rating"])
 
-    of_genre = having_tag(good_records(movies), "genres", genre).select("movie_id", "title")
-    rated = mean_per_item(of_genre, good_records(ratings), "movie_id", "rating")
+    of_genre = having_tag(movies, "genres", genre).select("movie_id", "title")
+    rated = mean_per_item(of_genre, ratings, "movie_id", "rating")
     best = top_k(rated, tie_level("mean_rating", 12), k, ["movie_id"], ascending_output=True, number="line_no")
     written = write_ranking(best, output_path, key_value_line(["title"], ["mean_rating"]))
     return written.select("movie_id", "title", "mean_rating", "line_no")

@@ -24,9 +24,7 @@ def write_movie_table(
 ) -> DataFrame:
     """Replace a Parquet table with the movie files of a folder, one row per line and genres as a list."""
     lines, _ = route_by_filename(open_input(spark, input_path, table_path, quarantine_path), MOVIE_FILES)
-    parsed = parse_lines(lines, MOVIES)
-    screen(parsed, quarantine_path=quarantine_path)
-    movies = good_records(parsed)
+    [movies] = screen(parse_lines(lines, MOVIES), quarantine_path=quarantine_path)
     movies.write.mode("overwrite").parquet(str(table_path))
     return read_parquet(spark, table_path, movies.schema)
 
@@ -55,10 +53,9 @@ def catalogue_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_movie_lines(table: KeyedTable, lines: DataFrame, delivery: str, quarantine_path: str | None) -> None:
     """Merge movie lines into the catalogue. Of several lines for an id, that with the greatest `line_id` wins."""
-    parsed = parse_lines(lines, MOVIES_UNSPLIT)
-    screen(parsed, quarantine_path=quarantine_path)
+    [movies] = screen(parse_lines(lines, MOVIES_UNSPLIT), quarantine_path=quarantine_path)
     entry = F.struct("title", "genres")
-    delivered = good_records(parsed).groupBy("movie_id").agg(F.max_by(entry, "line_id").alias("new"))
+    delivered = movies.groupBy("movie_id").agg(F.max_by(entry, "line_id").alias("new"))
     merged = table.read().select("movie_id", entry.alias("old")).join(delivered, "movie_id", "full")
     outcome = (
         F.when(F.isnull("old"), "inserted")

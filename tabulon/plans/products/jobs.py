@@ -7,7 +7,7 @@ from tabulon.operators.joins import lookup_join
 from tabulon.plans.text_job import open_input, replay
 from tabulon.sources.layouts import CODES, PRODUCT_FILES, PRODUCTS
 from tabulon.sources.lines import route_by_filename
-from tabulon.sources.records import good_records, parse_lines, screen
+from tabulon.sources.records import parse_lines, screen
 from tabulon.sources.writers import key_value_line, write_lines
 
 
@@ -29,10 +29,10 @@ def write_product_lookup(
 
     Bad lines go to `quarantine_path`; without one, the first of them fails the job.
     """
-    products, codes = parse_products_and_codes(open_input(spark, input_path, output_path, quarantine_path))
-    screen(products, codes, quarantine_path=quarantine_path)
+    lines = open_input(spark, input_path, output_path, quarantine_path)
+    products, codes = screen(*parse_products_and_codes(lines), quarantine_path=quarantine_path)
     line = key_value_line(["product_id"], ["price", "description"], value_sep=" ")
-    described = describe_products(good_records(products), good_records(codes)).withColumn("out_line", line)
+    described = describe_products(products, codes).withColumn("out_line", line)
     write_lines(described, output_path, F.col("out_line"), sort_by=["code"], mode="overwrite")
     return described
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabulon.operators.ranking import check_k, top_k_by_mean
 from tabulon.plans.text_job import open_input, replay, write_ranking
 from tabulon.sources.layouts import VIDEOS
-from tabulon.sources.records import good_records, parse_lines, screen
+from tabulon.sources.records import parse_lines, screen
 from tabulon.sources.writers import key_value_line
 
 
@@ -17,9 +17,9 @@ def write_top_categories(
     Bad lines go to `quarantine_path`; without one, the first of them fails the job.
     """
     check_k(k)
-    parsed = parse_lines(open_input(spark, input_path, output_path, quarantine_path), VIDEOS)
-    screen(parsed, quarantine_path=quarantine_path)
-    best = top_k_by_mean(good_records(parsed), ["category"], "rating", k, ascending_output=True, number="line_no")
+    lines = open_input(spark, input_path, output_path, quarantine_path)
+    [videos] = screen(parse_lines(lines, VIDEOS), quarantine_path=quarantine_path, keep=["category", "rating"])
+    best = top_k_by_mean(videos, ["category"], "rating", k, ascending_output=True, number="line_no")
     written = write_ranking(best, output_path, key_value_line(["category"], ["mean_rating"]))
     return written.select("category", "mean_rating", "line_no")
 

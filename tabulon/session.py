@@ -5,6 +5,13 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.tabulon.rowsPerTask"
 BROADCAST_ROWS = "spark.tabulon.broadcastRows"
 
+# One job per application needs no web page, no class loader per session, and no call site per expression.
+_UNATTENDED = {
+    "spark.ui.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Streaming totals never expire, so their state is kept off the heap and saved as a change log.
@@ -16,8 +23,7 @@ _STATE_DEFAULTS = {
 
 def build_session(app_name: str = "tabulon", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for unattended runs. The web page stays off unless `settings` turn it on."""
-    settings = {"spark.ui.enabled": "false", **(settings or {})}
-    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=_UNATTENDED | (settings or {})).getOrCreate()
     for name, value in _STATE_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -4,10 +4,12 @@ Spark's CSV reader does not fit these files: they have no quoting, some layouts
 stops checking the field count once columns are pruned.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -17,6 +19,7 @@ from tabulon.functions.numbers import parse_double, parse_long
 from tabulon.functions.text import fields, is_blank, strip, tags, tokens
 from tabulon.sources.lines import read_lines
 from tabulon.sources.paths import protect_input
+from tabulon.sources.scratch import materialize
 
 OK = "ok"
 
@@ -116,28 +119,44 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") != OK).select("file_name", "verdict", "line")
 
 
-def screen(*parsed: DataFrame, quarantine_path: str | None) -> None:
-    """Deal with the bad lines of a run before it writes anything else.
+def _failure() -> Column:
+    return F.raise_error(F.format_string("bad line (%s) in %s: '%s'", "verdict", "file_name", "line"))
 
-    They replace the Parquet table at `quarantine_path`. Without that path the run is strict: the first
-    bad line raises `BadLineError`, and so the output of the previous run survives.
+
+def screen(*parsed: DataFrame, quarantine_path: str | None, keep: Collection[str] | None = None) -> list[DataFrame]:
+    """Deal with the bad lines of a run before it writes any output, and return each input's good records.
+
+    Bad lines replace the Parquet table at `quarantine_path`. Without that path the run is strict: the
+    first bad line raises `BadLineError`, and the output of the previous run survives.
+
+    Parsing is the dearest step of a job, so the text is read only once. The fields to `keep` (by default
+    all) and the bad lines go to a narrow scratch table, from which all later passes read.
     """
-    bad = reduce(DataFrame.unionByName, map(bad_lines, parsed))
+    bad_line = F.when(F.col("verdict") != OK, _failure() if quarantine_path is None else F.col("line")).cast("string")
+
+    def stage(df: DataFrame) -> DataFrame:
+        if quarantine_path is not None:
+            protect_input(df, quarantine_path)
+        wanted = [c for c in df.columns if keep is None or c in (*keep, "file_name", "verdict", "line")]
+        return materialize(df.select(*wanted).withColumn("line", bad_line))
+
+    try:
+        staged = [stage(df) for df in parsed]
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise BadLineError(error.getMessageParameters()["errorMessage"]) from None
     if quarantine_path is not None:
-        protect_input(bad, quarantine_path)
-        bad.write.mode("overwrite").parquet(str(quarantine_path))
-    elif first := bad.first():
-        raise BadLineError(f"bad line ({first.verdict}) in {first.file_name}: {first.line!r}")
+        reduce(DataFrame.unionByName, map(bad_lines, staged)).write.mode("overwrite").parquet(str(quarantine_path))
+    return [good_records(df) for df in staged]
 
 
 def _strict_records(parsed: DataFrame, line_column: str | None) -> DataFrame:
     """Fail on a bad line during the scan. The check sits in a generator, so no plan can prune it away."""
-    message = F.format_string("bad line (%s) in %s: '%s'", "verdict", "file_name", "line")
     kept = [F.col(c) for c in parsed.columns if c not in ("file_name", "line", "verdict")]
     if line_column:
         kept.append(F.col("line").alias(line_column))
-    record = F.when(F.col("verdict") == OK, F.array(F.struct(*kept))).otherwise(F.raise_error(message))
-    return parsed.select(F.inline(record))
+    return parsed.select(F.inline(F.when(F.col("verdict") == OK, F.array(F.struct(*kept))).otherwise(_failure())))
 
 
 def read_delimited(

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )

@@ -10,6 +10,9 @@ from tabulon.plans.employees.jobs import write_high_salaries
 from tabulon.plans.matrices.jobs import write_matrix_sum
 from tabulon.plans.movies.jobs import write_genre_counts
 from tabulon.plans.text_job import replay
+from tabulon.sources.layouts import DISPATCH
+from tabulon.sources.records import good_records, parse_lines
+from tabulon.sources.tables import load_table
 from tests.support import plan_of
 
 
@@ -27,10 +30,14 @@ def plan(spark, sample_tables):
         (write_matrix_sum, "matrix_lines", 1),
     ],
 )
-def test_a_line_is_split_once_and_a_total_takes_one_shuffle(spark, sample_tables, job, table, shuffles):
+def test_a_total_takes_one_shuffle_and_does_not_read_the_text_again(spark, sample_tables, job, table, shuffles):
     text = plan_of(replay(spark, sample_tables, table, job).rows)
-    assert len(re.findall(r"split\((line|value)#", text)) == 1
-    assert text.count("Exchange") == shuffles
+    assert text.count("Exchange") == shuffles and "FileScan text" not in text
+
+
+def test_a_line_is_split_once_and_each_field_is_checked_once(spark, sample_tables):
+    text = plan_of(good_records(parse_lines(load_table(spark, sample_tables, "dispatch_lines"), DISPATCH)))
+    assert (text.count("split("), text.count("RLIKE")) == (1, 3)
 
 
 @pytest.mark.parametrize(
