@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.numbers import tie_level
 from tabulon.operators.aggregates import count_by
 from tabulon.operators.ordered import rank_all
 from tabulon.operators.ranking import check_k, top_k_per_group
@@ -19,15 +18,17 @@ _PLACES_PER_BLOCK = 1000
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(scores, ["i"], [tie_level("score").desc(), "j"], k)
+    return top_k_per_group(scores, ["i"], [F.desc("score"), "j"], k)
 
 
 def _voted_items(seen: DataFrame, nearest: DataFrame) -> DataFrame:
     """Score the unseen neighbours of each user's items. An item's veto of itself is what removes the seen."""
-    veto = F.array(F.struct(F.col("j").alias("other"), F.lit(-math.inf).alias("cosine")))
-    ballots = nearest.groupBy("j").agg(F.concat(veto, F.collect_list(F.struct("other", "cosine"))).alias("ballot"))
+    # Whole millionths add up exactly, so a score does not depend on the order of its votes.
+    vote = F.struct("other", F.rint(F.col("cosine") * 1e6).alias("weight"))
+    veto = F.struct(F.col("j").alias("other"), F.lit(-math.inf).alias("weight"))
+    ballots = nearest.groupBy("j").agg(F.array_append(F.collect_list(vote), veto).alias("ballot"))
     by_user = find_hot_keys(seen, "i").gather(skew_join(seen, ballots, "j"), "i")
-    scores = by_user.select("i", F.inline("ballot")).groupBy("i", "other").agg(F.sum("cosine").alias("score"))
+    scores = by_user.select("i", F.inline("ballot")).groupBy("i", "other").agg(F.sum("weight").alias("score"))
     return scores.where(F.col("score") > 0).withColumnRenamed("other", "j")
 
 

@@ -66,8 +66,7 @@ def partial_products(a: DataFrame, b: DataFrame) -> DataFrame:
     """
     spark = a.sparkSession
     left, right = _as_left(cells(a)), _as_right(cells(b))
-    most = broadcast_rows(spark)
-    if b.limit(most + 1).count() > most:
+    if b.count() > broadcast_rows(spark):
         return _multiplied(tiled_join(left, right, "x", sized_by=(_as_left(a), _as_right(b))))
     right = F.broadcast(right)
     by_row = left.join(right, "x", "left_semi").repartition(shuffle_partitions(spark), "i")

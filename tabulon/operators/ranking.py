@@ -38,13 +38,13 @@ def top_k(
     and numbered from the lowest score up.
     """
     check_k(k)
-    score = as_column(by)
-    scored = df.where(score.isNotNull() & ~F.isnan(score))
+    score = F.col("_score")
+    scored = df.withColumn("_score", as_column(by)).where(score.isNotNull() & ~F.isnan(score))
     if distinct:
         scored = _distinct_contenders(scored, score, k)
     winners = scored.orderBy(score.desc(), *tiebreak).limit(k)
     listing = Window.orderBy(score.asc() if ascending_output else score.desc(), *tiebreak)
-    return winners.select(F.row_number().over(listing).alias(number), "*").orderBy(number)
+    return winners.select(F.row_number().over(listing).alias(number), *df.columns).orderBy(number)
 
 
 def top_k_by_mean(df: DataFrame, keys: Sequence[str], value: str, k: int, **options) -> DataFrame:

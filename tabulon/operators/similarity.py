@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.numbers import tie_level
 from tabulon.operators.aggregates import count_by
 from tabulon.operators.ranking import top_k_per_group
-from tabulon.operators.skew import skew_join, tiled_join
+from tabulon.operators.skew import find_hot_keys, skew_join, tiled_join
 from tabulon.session import rows_per_task
 from tabulon.sources.scratch import materialize
 
@@ -74,7 +74,9 @@ def _minhash_buckets(members: DataFrame, min_size: int, bands: int, band_width:
     seeds = [range(band * band_width, (band + 1) * band_width) for band in range(bands)]
     minima = (", ".join(f"min(xxhash64({seed}, i))" for seed in band) for band in seeds)
     buckets = F.expr(f"array({', '.join(f'xxhash64({band})' for band in minima)})")
-    signatures = members.groupBy("j").agg(F.count("*").alias("size"), buckets.alias("buckets"))
+    # A partial signature is far larger than the row it stems from, so the rows are shuffled first.
+    by_column = find_hot_keys(members, "j").gather(members, "j")
+    signatures = by_column.groupBy("j").agg(F.count("*").alias("size"), buckets.alias("buckets"))
     return signatures.where(F.col("size") >= min_size).select("j", "size", F.explode("buckets").alias("bucket"))
 
 

@@ -29,10 +29,11 @@ def _scatter(df: DataFrame, parts: Column) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The key values that are too common for one task, and the number of parts to cut each into."""
+    """The key values that are too common for one task, among `n_rows` rows, and the parts to cut each into."""
 
     values: tuple = ()
     parts: int = 1
+    n_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -51,7 +52,9 @@ class HotKeys:
 
     def gather(self, rows: DataFrame, key: str) -> DataFrame:
         """Shuffle the rows so that each key, or each part of a hot key, lies in one task."""
-        return self.split(rows, key).repartition(shuffle_partitions(rows.sparkSession), *self.join_keys(key))
+        spark = rows.sparkSession
+        needed = max(spark.sparkContext.defaultParallelism, self.n_rows // rows_per_task(spark))
+        return self.split(rows, key).repartition(min(needed, shuffle_partitions(spark)), *self.join_keys(key))
 
     def repeat(self, lookup: DataFrame, key: str) -> DataFrame:
         """Copy the rows of a hot key to all of its parts."""
@@ -67,12 +70,11 @@ def find_hot_keys(df: DataFrame, key: str) -> HotKeys:
     total = Observation()
     counts = df.groupBy(key).agg(F.count("*").alias("_n")).observe(total, F.sum("_n").alias("rows"))
     largest = counts.where(F.col("_n") > floor).orderBy(F.desc("_n")).take(tasks)
-    if not largest:
-        return HotKeys()
-    share = max(floor, total.get["rows"] // tasks)
+    n_rows = total.get["rows"] or 0
+    share = max(floor, n_rows // tasks)
+    hot = {value: n for value, n in largest if n > share}
     # Parts much smaller than a share keep tasks even where two parts happen to land on the same one.
-    parts = math.ceil(4 * largest[0]["_n"] / share)
-    return HotKeys(tuple(value for value, n in largest if n > share), parts)
+    return HotKeys(tuple(hot), math.ceil(4 * max(hot.values(), default=1) / share), n_rows)
 
 
 def skew_join(

@@ -73,7 +73,7 @@ def add_to_weekday_report(reports: VersionedFolder, dispatch: DataFrame, deliver
         return
     earlier = (read_weekday_report(reports.spark, latest.path) for latest in reports.versions()[-1:])
     totals = sum_by(union_all(weekday_totals(dispatch), *earlier), KEYS, MEASURES)
-    write_key_value(totals, reports.next_path(delivery), KEYS, MEASURES, mode="overwrite")
+    write_key_value(totals, reports.next_path(delivery), KEYS, MEASURES)
 
 
 def weekday_report_after(reports: VersionedFolder, delivery: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.dates import parse_date, weekday_label, weekday_name
-from tabulon.functions.numbers import exact_sum
+from tabulon.functions.numbers import exact_sum, exact_times
 from tabulon.functions.text import fields
 from tabulon.operators.aggregates import count_by, sum_by
 from tabulon.operators.rows import having_values
@@ -110,3 +110,19 @@ def dispatch_unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("kind", kind)
         .where((usual > 0) & F.isnotnull("kind"))
     )
+
+
+def dispatch_repeated_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each weekday total comes from further copies of a report, which the totals count again.
+
+    Rows are copies if they agree in region, date and both counts, whenever they were received.
+    """
+    reports = count_by(complete_reports(load_table(spark, tables_dir, "dispatch")), ["region", "trip_date", *MEASURES])
+    n, n_repeats = F.col("n"), F.col("n") - 1
+    figures = {
+        "n_reports": n,
+        "n_repeats": n_repeats,
+        "trips": exact_times("trips", n),
+        "repeated_trips": exact_times("trips", n_repeats),
+    }
+    return weekday_totals(reports.withColumns(figures), list(figures)).where(F.col("n_repeats") > 0)

@@ -8,7 +8,6 @@ from tabulon.operators.ordered import median_by, rank_all
 from tabulon.operators.ranking import top_k_per_group
 from tabulon.operators.rows import having_values
 from tabulon.plans.employees.jobs import HIGH_SALARY
-from tabulon.sources.paths import protect_input
 from tabulon.sources.records import read_delimited
 from tabulon.sources.scratch import materialize, scratch_path
 from tabulon.sources.tables import load_table
@@ -48,13 +47,12 @@ def department_pay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_salary_ranking(employees: DataFrame, output_path: str) -> DataFrame:
-    """Replace the output with all employees by their top salary, as `|`-delimited lines, and read it back."""
-    protect_input(employees, output_path)
+    """Write all employees in order of their top salary to a new folder, as `|`-delimited lines, and read it."""
     salaries = having_values(employees, "salary").groupBy("emp_id").agg(F.max("salary").alias("salary"))
     ranking = rank_all(salaries, "salary", ["emp_id"]).selectExpr(
         "emp_id", "salary", "place", "rank AS pay_rank", "(n_ranked - rank + 1) / n_ranked AS share_at_or_below"
     )
-    write_delimited(ranking, output_path, "|", sort_by=["place"], mode="overwrite")
+    write_delimited(ranking, output_path, "|", sort_by=["place"])
     return read_delimited(employees.sparkSession, output_path, _RANKING_SCHEMA, "|")
 
 
@@ -78,3 +76,19 @@ def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_salaries",
         "approx_salary",
     )
+
+
+def employee_salary_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employees recorded with differing salaries, and whether that leaves open if they are high earners."""
+    lowest, highest = F.col("lowest_salary"), F.col("highest_salary")
+    return (
+        having_values(load_table(spark, tables_dir, "employees"), "salary")
+        .groupBy("emp_id")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.min("salary").alias("lowest_salary"),
+            F.max("salary").alias("highest_salary"),
+        )
+        .where(lowest < highest)
+        .withColumn("straddles_threshold", (lowest < HIGH_SALARY) & (highest >= HIGH_SALARY))
+    )

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.text import is_blank
 from tabulon.operators.rows import union_all
-from tabulon.plans.text_job import check_targets, open_input
+from tabulon.plans.text_job import open_input
 from tabulon.sources import layouts
 from tabulon.sources.lines import read_lines, restore_folder, route_by_filename, with_line_ids
-from tabulon.sources.paths import protect_input
-from tabulon.sources.records import OK, parse_lines
-from tabulon.sources.scratch import scratch_path
+from tabulon.sources.records import OK, parse_lines, write_quarantine
+from tabulon.sources.scratch import materialize, scratch_path
 from tabulon.sources.tables import LINE_TABLES, load_table
 from tabulon.sources.writers import write_delimited
 
@@ -59,35 +58,35 @@ def judge_lines(lines: DataFrame, kind: str) -> DataFrame:
 
 
 def validate_lines(folders: dict[str, DataFrame], quarantine_path: str) -> DataFrame:
-    """Replace the quarantine with the lines that fail, and count the verdicts per file.
+    """Quarantine the lines that fail and count the verdicts per file, parsing each line once.
 
     `folders` maps kinds of folder, such as `film_lines`, to their lines.
     """
     judged = union_all(
         *(judge_lines(lines, kind).withColumn("source_table", F.lit(kind)) for kind, lines in folders.items())
     )
-    protect_input(judged, quarantine_path)
-    judged.where(F.col("verdict") != OK).write.mode("overwrite").parquet(str(quarantine_path))
+    failed = F.col("verdict") != OK
+    judged = materialize(judged.withColumn("line", F.when(failed, F.col("line"))))
+    write_quarantine(judged.where(failed), quarantine_path)
     return judged.groupBy("source_table", "file_name", "verdict").agg(
         F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")
     )
 
 
 def write_inventory(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Replace the output with a TAB-separated line per file: name, lines, blank lines, bytes, longest line."""
-    check_targets(spark, input_path, output_path, None)
+    """Write a new folder with a TAB-separated line per file: name, lines, blank lines, bytes, longest line."""
     files = list_files(spark, {"": input_path}).drop("source_table")
-    write_delimited(files, output_path, "\t", sort_by=["file_name"], mode="overwrite")
+    write_delimited(files, output_path, "\t", sort_by=["file_name"])
     return files
 
 
 def write_validation(
     spark: SparkSession, kind: str, input_path: str, output_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Check a folder of a kind such as `film_lines`, and replace the output with its verdict counts per file."""
-    lines = with_line_ids(open_input(spark, input_path, output_path, quarantine_path))
+    """Check a folder of a kind such as `film_lines`, and write its verdict counts per file to a new folder."""
+    lines = with_line_ids(open_input(spark, input_path, output_path, quarantine_path, replace=False))
     verdicts = validate_lines({kind: lines}, quarantine_path).select("file_name", "verdict", "n_lines")
-    write_delimited(verdicts, output_path, "\t", sort_by=["file_name", "verdict"], mode="overwrite")
+    write_delimited(verdicts, output_path, "\t", sort_by=["file_name", "verdict"])
     return verdicts
 
 

@@ -14,11 +14,12 @@ from tabulon.operators.matrix import matrix_add, matrix_multiply, partial_produc
 from tabulon.plans.text_job import open_input, replay
 from tabulon.sources.layouts import LEFT_MATRIX_FILE, MATRIX, RIGHT_MATRIX_FILE
 from tabulon.sources.lines import route_by_filename
-from tabulon.sources.paths import exists
+from tabulon.sources.paths import holds
 from tabulon.sources.records import good_records, parse_lines, read_key_value, screen
-from tabulon.sources.stored import check_label
+from tabulon.sources.scratch import materialize
+from tabulon.sources.stored import VersionedFolder, check_label
 from tabulon.sources.tables import load_table
-from tabulon.sources.writers import SUCCESS_MARKER, write_key_value
+from tabulon.sources.writers import write_key_value
 
 _log = logging.getLogger(__name__)
 
@@ -35,11 +36,11 @@ def multiply_in_stages(a: DataFrame, b: DataFrame, staging_path: str, run_id: st
     to resume: a finished first stage is reused, and an unfinished one is done again.
     """
     spark, run_id = a.sparkSession, check_label(run_id or uuid.uuid4().hex)
-    stage = f"{staging_path}/{run_id}"
-    if not exists(spark, f"{stage}/{SUCCESS_MARKER}"):
+    stage = VersionedFolder(spark, f"{staging_path}/{run_id}")
+    if not stage.versions():
         _log.info("staging partial products under the run id %s", run_id)
-        write_key_value(partial_products(a, b), stage, ["i", "j"], ["v"], sort_by=(), mode="overwrite")
-    return sum_products(read_matrix_report(spark, stage))
+        write_key_value(partial_products(a, b), stage.next_path("products"), ["i", "j"], ["v"], sort_by=())
+    return sum_products(read_matrix_report(spark, stage.versions()[-1].path))
 
 
 def write_matrix_sum(
@@ -67,6 +68,8 @@ def write_matrix_product(
 
     With a `staging_path` it runs in two stages, and `run_id` resumes a stopped run at the second.
     """
+    if staging_path and holds(spark, output_path, staging_path):
+        raise ValueError(f"refusing to write to {output_path}: it holds the staging folder")
     lines = open_input(spark, input_path, output_path, quarantine_path)
     parsed = (parse_lines(route_by_filename(lines, name, exact=True)[0], MATRIX) for name in (left_file, right_file))
     a, b = screen(*parsed, quarantine_path=quarantine_path)
@@ -90,4 +93,4 @@ def matrix_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def matrix_cell_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact product of all values that the archived matrix folder lists for each cell."""
     entries = good_records(parse_lines(load_table(spark, tables_dir, "matrix_lines"), MATRIX))
-    return product_by(entries, ["i", "j"], "v")
+    return product_by(materialize(entries.select("i", "j", "v")), ["i", "j"], "v")

@@ -9,7 +9,6 @@ from tabulon.operators.rows import having_values
 from tabulon.operators.similarity import nearest_columns, overlapping_columns
 from tabulon.operators.skew import skew_join
 from tabulon.plans.movies.inputs import load_ratings, movie_genres, rating_matrix, user_and_movie_as_cell
-from tabulon.sources.paths import protect_input
 from tabulon.sources.scratch import scratch_path
 from tabulon.sources.tables import load_table, read_parquet
 
@@ -41,16 +40,19 @@ def approx_most_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_audience_sketches(ratings: DataFrame, movies: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` with a HyperLogLog sketch of the raters per genre and month, and read it."""
+    """Add a HyperLogLog sketch of the raters per genre and month to the table at `path`, and read it.
+
+    Sketches combine by union, so later deliveries can be added, and adding one twice changes no estimate.
+    """
     visits = having_values(ratings, "user_id", "rated_at")
-    visits = visits.select("user_id", "movie_id", month_label("rated_at").alias("month"))
+    visits = visits.select("user_id", "movie_id", F.trunc(F.to_date("rated_at"), "month").alias("month"))
     sketches = (
         skew_join(visits, movie_genres(movies), "movie_id")
         .groupBy("genre", "month")
         .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
+        .withColumn("month", month_label("month"))
     )
-    protect_input(sketches, path)
-    sketches.write.mode("overwrite").parquet(str(path))
+    sketches.write.mode("append").parquet(str(path))
     return read_parquet(ratings.sparkSession, path, sketches.schema)
 
 

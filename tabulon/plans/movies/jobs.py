@@ -93,13 +93,13 @@ def write_top_movies(
 
 def genre_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sorted genre report of the archived film folder, as written."""
-    run = replay(spark, tables_dir, "film_lines", write_genre_counts)
+    run = replay(spark, tables_dir, "film_lines", write_genre_counts, MOVIE_FILES)
     return read_key_value(spark, run.output_path, "genre string", "n long", line_column="out_line")
 
 
 def genre_counts_plain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The space-separated genre report of the archived film folder, as written."""
-    run = replay(spark, tables_dir, "film_lines", write_plain_genre_counts)
+    run = replay(spark, tables_dir, "film_lines", write_plain_genre_counts, MOVIE_FILES)
     return read_key_value(spark, run.output_path, "genre string", "n long", between=" ", line_column="out_line")
 
 

@@ -109,7 +109,7 @@ def upsert_rating_deliveries(
 
 def load_movie_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed movie table loaded from the archived film folder."""
-    return replay(spark, tables_dir, "film_lines", write_movie_table).rows
+    return replay(spark, tables_dir, "film_lines", write_movie_table, MOVIE_FILES).rows
 
 
 def load_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:

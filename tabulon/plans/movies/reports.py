@@ -23,23 +23,6 @@ BEST_MOVIES = 100
 DAMPING_RATINGS = 25
 
 
-def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rated movies that the catalogue lacks, and whose ratings the rankings therefore leave out."""
-    rated = (
-        load_table(spark, tables_dir, "ratings")
-        .groupBy("movie_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.min("received_on").alias("first_received"),
-            F.max("received_on").alias("last_received"),
-        )
-    )
-    # Spark would move an anti join below the aggregate, where it meets every rating of a popular movie.
-    listed = count_by(load_table(spark, tables_dir, "movies"), ["movie_id"], "n_listed")
-    return rated.join(listed, "movie_id", "left").where(F.isnull("n_listed")).drop("n_listed")
-
-
 def movie_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, exact median and extremes of the ratings of every listed movie, rated or not."""
     ratings = load_ratings(spark, tables_dir)

@@ -50,8 +50,8 @@ class Replay(NamedTuple):
     output_path: str
 
 
-def replay(spark: SparkSession, tables_dir: str, table: str, job: Callable[..., DataFrame]) -> Replay:
+def replay(spark: SparkSession, tables_dir: str, table: str, job: Callable[..., DataFrame], files: str = "") -> Replay:
     """Run a job on an archived input folder, with its output and quarantine in scratch space."""
     run = scratch_path(spark, job.__name__)
-    input_path, output_path = restore_folder(spark, tables_dir, table), f"{run}/output"
+    input_path, output_path = restore_folder(spark, tables_dir, table, files), f"{run}/output"
     return Replay(job(spark, input_path, output_path, quarantine_path=f"{run}/quarantine"), output_path)

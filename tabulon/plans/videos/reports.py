@@ -72,3 +72,19 @@ def approx_category_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     sample = sample_per_group(crawls, ["category"], SAMPLE_SIZE, SAMPLE_SEED)
     estimates = mean_by(sample, ["category"], "rating").toDF("category", "n_sampled", "approx_mean")
     return count_by(crawls, ["category"], "n_rows").join(estimates, "category")
+
+
+def video_recrawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The views gained per day, and the change in rating, from each video's first crawl to its latest.
+
+    Only videos crawled at two ages appear. Of several crawls at one age the most viewed counts.
+    """
+    crawls = having_values(_crawls_with_rating(spark, tables_dir, "age_days"), "view_count")
+    crawl = F.struct(F.col("age_days").cast("long").alias("age"), "view_count", "rating")
+    ends = crawls.groupBy("video_id").agg(
+        F.max_by(crawl, F.struct(-crawl["age"], "view_count", "rating")).alias("first"), F.max(crawl).alias("latest")
+    )
+    days, views, rating = (F.col("latest")[name] - F.col("first")[name] for name in ("age", "view_count", "rating"))
+    return ends.where(days > 0).select(
+        "video_id", days.alias("n_days"), (views / days).alias("views_per_day"), rating.alias("rating_change")
+    )

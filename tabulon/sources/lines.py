@@ -53,8 +53,11 @@ def write_line_folder(lines: DataFrame, path: str) -> None:
     lines.select(escaped.alias("file_name"), "line").write.partitionBy("file_name").text(str(path))
 
 
-def restore_folder(spark: SparkSession, tables_dir: str, table: str) -> str:
-    """Turn an archived input folder back into text files in scratch space, and return their path."""
+def restore_folder(spark: SparkSession, tables_dir: str, table: str, files: str = "") -> str:
+    """Turn an archived input folder back into text files in scratch space, and return their path.
+
+    `files` picks one relation of a mixed folder, by the text in the names of its files.
+    """
     path = scratch_path(spark, table)
-    write_line_folder(load_table(spark, tables_dir, table), path)
+    write_line_folder(route_by_filename(load_table(spark, tables_dir, table), files)[0], path)
     return path

@@ -4,9 +4,10 @@ Spark's CSV reader does not fit these files: they have no quoting, some layouts
 stops checking the field count once columns are pruned.
 """
 
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import reduce
+from datetime import UTC, datetime
 from typing import Literal
 
 from pyspark.errors import SparkRuntimeException
@@ -17,8 +18,8 @@ from pyspark.sql.types import StructField, StructType
 from tabulon.functions.dates import parse_date
 from tabulon.functions.numbers import parse_double, parse_long
 from tabulon.functions.text import fields, is_blank, strip, tags, tokens
+from tabulon.operators.rows import union_all
 from tabulon.sources.lines import read_lines
-from tabulon.sources.paths import protect_input
 from tabulon.sources.scratch import materialize
 
 OK = "ok"
@@ -119,6 +120,11 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") != OK).select("file_name", "verdict", "line")
 
 
+def write_quarantine(bad: DataFrame, path: str) -> None:
+    """Add lines to the Parquet table at `path`, in a new subfolder `run=<time>-<id>` beside earlier runs'."""
+    bad.write.parquet(f"{path}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+
+
 def _failure() -> Column:
     return F.raise_error(F.format_string("bad line (%s) in %s: '%s'", "verdict", "file_name", "line"))
 
@@ -126,7 +132,7 @@ def _failure() -> Column:
 def screen(*parsed: DataFrame, quarantine_path: str | None, keep: Collection[str] | None = None) -> list[DataFrame]:
     """Deal with the bad lines of a run before it writes any output, and return each input's good records.
 
-    Bad lines replace the Parquet table at `quarantine_path`. Without that path the run is strict: the
+    Bad lines are added to the table at `quarantine_path`. Without that path the run is strict: the
     first bad line raises `BadLineError`, and the output of the previous run survives.
 
     Parsing is the dearest step of a job, so the text is read only once. The fields to `keep` (by default
@@ -135,8 +141,6 @@ def screen(*parsed: DataFrame, quarantine_path: str | None, keep: Collection[str
     bad_line = F.when(F.col("verdict") != OK, _failure() if quarantine_path is None else F.col("line")).cast("string")
 
     def stage(df: DataFrame) -> DataFrame:
-        if quarantine_path is not None:
-            protect_input(df, quarantine_path)
         wanted = [c for c in df.columns if keep is None or c in (*keep, "file_name", "verdict", "line")]
         return materialize(df.select(*wanted).withColumn("line", bad_line))
 
@@ -147,7 +151,7 @@ def screen(*parsed: DataFrame, quarantine_path: str | None, keep: Collection[str
             raise
         raise BadLineError(error.getMessageParameters()["errorMessage"]) from None
     if quarantine_path is not None:
-        reduce(DataFrame.unionByName, map(bad_lines, staged)).write.mode("overwrite").parquet(str(quarantine_path))
+        write_quarantine(union_all(*map(bad_lines, staged)), quarantine_path)
     return [good_records(df) for df in staged]
 
 

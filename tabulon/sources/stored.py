@@ -28,13 +28,19 @@ def check_label(label: str) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """One finished subfolder: the whole result (`full`), or only the rows that a delivery changed."""
+    """One subfolder: the whole result (`full`), or only the rows that a delivery changed."""
 
     number: int
     kind: str
     label: str
     path: str
 
+    @classmethod
+    def at(cls, path: str) -> "Version":
+        """What the name of a subfolder tells."""
+        number, kind, label = path.rpartition("/version=")[2].split("-", 2)
+        return cls(int(number), kind, label, path)
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -45,20 +51,17 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        found = []
-        for marker in paths.glob(self.spark, f"{self.path}/version=*/{SUCCESS_MARKER}"):
-            folder = marker.removesuffix(f"/{SUCCESS_MARKER}")
-            number, kind, label = folder.rpartition("/version=")[2].split("-", 2)
-            found.append(Version(int(number), kind, label, folder))
-        return found
+        markers = paths.glob(self.spark, f"{self.path}/version=*/{SUCCESS_MARKER}")
+        return [Version.at(marker.removesuffix(f"/{SUCCESS_MARKER}")) for marker in markers]
 
     def has(self, label: str) -> bool:
         """Whether the delivery with this label has been applied."""
         return any(version.label == label for version in self.versions())
 
     def next_path(self, label: str, kind: str = FULL) -> str:
-        """Where to write the next version. An attempt that was stopped is overwritten by the next."""
-        number = max((version.number for version in self.versions()), default=0) + 1
+        """Where to write the next version: never the folder of a stopped attempt, whose tasks may linger."""
+        attempts = paths.glob(self.spark, f"{self.path}/version=*")
+        number = Version.at(attempts[-1]).number + 1 if attempts else 1
         return f"{self.path}/version={number:010d}-{kind}-{check_label(label)}"
 
 
@@ -67,8 +70,7 @@ class _ParquetVersions(VersionedFolder):
     schema: str
 
     def _write(self, rows: DataFrame, label: str, kind: str, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.mode("overwrite").options(**MARK_SUCCESS).partitionBy(*partition_by)
-        writer.parquet(self.next_path(label, kind))
+        rows.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(self.next_path(label, kind))
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, version string")

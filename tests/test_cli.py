@@ -28,10 +28,14 @@ def test_a_bad_line_ends_a_strict_run_with_status_one(folders, capsys):
     assert stop.value.code == 1 and "bad line (blank) in movies.dat" in capsys.readouterr().err
 
 
-def test_inventory_and_validation(spark, folders):
-    source, out, bad = folders
+def test_inventory(folders):
+    source, out, _ = folders
     main(["inventory", source, out])
     assert output_lines(out) == ["movies.dat\t3\t1\t18\t9", "votes\t3\t0\t23\t9"]
+
+
+def test_validation(spark, folders):
+    source, out, bad = folders
     main(["validate", "film_lines", source, out, bad])
     assert output_lines(out) == ["movies.dat\tblank\t1", "movies.dat\tok\t2", "votes\tnumber\t1", "votes\tok\t2"]
     quarantined = spark.read.parquet(bad).select("file_name", "verdict", "line")

@@ -139,8 +139,10 @@ def test_only_a_finished_first_stage_is_reused(spark, tmp_path):
         matrix = frame(spark, [(0, 0, value)], "i long, j long, v long")
         return multiply_in_stages(matrix, matrix, str(tmp_path), run_id).first().v
 
-    write_files(tmp_path / "nightly", {"part-00000": ["0,0\t1000"]})
-    assert square(3, "nightly") == 9 and output_lines(tmp_path / "nightly") == ["0,0\t9"]
+    stage = VersionedFolder(spark, str(tmp_path / "nightly"))
+    write_files(Path(stage.next_path("products")), {"part-00000": ["0,0\t1000"]})
+    assert square(3, "nightly") == 9
+    assert output_lines(stage.versions()[-1].path.removeprefix("file:")) == ["0,0\t9"]
     assert square(4, "nightly") == 9
     assert (square(4, None), square(5, None)) == (16, 25) and len(list(tmp_path.iterdir())) == 3
 

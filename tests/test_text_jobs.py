@@ -149,7 +149,7 @@ def test_a_bad_line_fails_a_strict_run_and_is_quarantined_otherwise(spark, run,
 
     run(case.job, files, quarantine_path=str(tmp_path / "bad"), **case.options)
     assert case.written(tmp_path / "out") == case.expected
-    assert rows_of(spark.read.parquet(str(tmp_path / "bad")).drop("verdict")) == [(name, case.bad_line)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "bad")).select("file_name", "line")) == [(name, case.bad_line)]
 
 
 @each_job
@@ -178,6 +178,15 @@ def test_refuses_to_write_over_its_input(spark, tmp_path, case):
     assert sorted(path.name for path in Path(folder).iterdir()) == sorted(case.files)
 
 
+def test_a_failed_run_keeps_the_earlier_output_and_no_run_drops_earlier_bad_lines(spark, run, tmp_path):
+    for bad_line in ("first", "second"):
+        run(write_matrix_sum, {"m": ["0 0 1", bad_line]}, quarantine_path=str(tmp_path / "bad"))
+    with pytest.raises(BadLineError):
+        run(write_matrix_sum, {"m": ["0 0 2", "third"]})
+    assert output_lines(tmp_path / "out") == ["0,0\t1"]
+    assert rows_of(spark.read.parquet(str(tmp_path / "bad")).select("line")) == [("first",), ("second",)]
+
+
 def test_refuses_a_quarantine_inside_the_output(run, tmp_path):
     with pytest.raises(ValueError, match="overlaps"):
         run(write_genre_counts, FILMS, quarantine_path=str(tmp_path / "out/bad"))
