@@ -32,8 +32,9 @@ def cluster(df: DataFrame, point: str, k: int, starts: int = 6) -> DataFrame:
     points = points.withColumn("features", array_to_vector(F.col(point)))
     assigned = _best_model(points.select("features"), k, starts).transform(points)
     mean = F.array(*(F.avg(F.col(point)[n]) for n in range(found["width"])))
-    k_means = assigned.groupBy("cluster_id").agg(mean.alias("_mean"))
+    means = assigned.groupBy("cluster_id").agg(mean.alias("_mean"))
     squares = F.zip_with(point, "_mean", lambda x, m: (x - m) * (x - m))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    with_means = assigned.join(F.broadcast(k_means), "cluster_id")
+    # There are at most k means.
+    with_means = assigned.join(F.broadcast(means), "cluster_id")
     return with_means.select(*df.columns, "cluster_id", distance.alias("distance"))

@@ -1,5 +1,7 @@
 """Joins between facts and the tables that describe them. Repeated descriptions never multiply a fact."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +22,14 @@ def mean_per_item(items: DataFrame, facts: DataFrame, on: str, value: str) -> Da
     item brings one row to it like any other.
     """
     return greatest_by(items, [on], []).join(mean_by(facts, [on], value), on)
+
+
+def merge_records(stored: DataFrame, delivered: DataFrame, on: str, fields: Sequence[str], order: str) -> DataFrame:
+    """Three structs of `fields` per key of either side: the `old` record, the `new` one and the `current`.
+
+    The new record is the delivered row that is last in `order`, and replaces the old one whole. A side that
+    lacks the key has null.
+    """
+    record = F.struct(*fields)
+    latest = delivered.groupBy(on).agg(F.max_by(record, order).alias("new"))
+    return stored.select(on, record.alias("old")).join(latest, on, "full").withColumn("current", F.nvl("new", "old"))

@@ -15,19 +15,17 @@ from tabulon.functions import ColumnOrName, as_column
 from tabulon.operators.aggregates import count_by
 from tabulon.operators.rows import having_values
 from tabulon.operators.skew import find_hot_keys
-from tabulon.session import shuffle_partitions
-from tabulon.sources.scratch import materialize
+from tabulon.sources.scratch import materialize_measured
 
 
-def _sliced(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add `_slice`, rising in `order`. The table is written, as Spark would draw new bounds for each use."""
-    ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+def _sliced(df: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
+    """The rows with a `_slice` that rises in `order`, and a number of tasks that gives each slice its own.
 
-
-def _task_per_slice(rows: DataFrame) -> DataFrame:
-    """Give every slice a task of its own. Hashing the slice numbers would leave some tasks with several."""
-    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    The rows are written, since Spark would draw new bounds for each use.
+    """
+    ranged = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    rows, found = materialize_measured(ranged, last=F.max("_slice"))
+    return rows, max((found["last"] or 0) + 1, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _per_slice(values: list[int]) -> Column:
@@ -41,14 +39,13 @@ def rank_all(df: DataFrame, by: ColumnOrName, tiebreak: Sequence[str]) -> DataFr
     and `n_ranked` (the number of rows).
     """
     order = [F.desc("_score"), *tiebreak]
-    rows = _sliced(having_values(df.withColumn("_score", as_column(by)), "_score"), order)
+    rows, n_tasks = _sliced(having_values(df.withColumn("_score", as_column(by)), "_score"), order)
     summaries = (
         count_by(rows, ["_slice", "_score"])
         .groupBy("_slice")
         .agg(F.sum("n"), F.max("_score"), F.min("_score"), F.min_by("n", "_score"))
     )
-    n_slices = shuffle_partitions(df.sparkSession)
-    before, higher = [0] * n_slices, [0] * n_slices
+    before, higher = [0] * n_tasks, [0] * n_tasks
     total, closing_ties = 0, Counter()
     for index, n_rows, first_score, last_score, n_last in sorted(summaries.collect()):
         before[index], higher[index] = total, total - closing_ties[first_score]
@@ -57,7 +54,7 @@ def rank_all(df: DataFrame, by: ColumnOrName, tiebreak: Sequence[str]) -> DataFr
 
     in_slice = Window.partitionBy("_slice")
     local_rank = F.rank().over(in_slice.orderBy(F.desc("_score")))
-    return _task_per_slice(rows).select(
+    return rows.repartitionById(n_tasks, "_slice").select(
         *df.columns,
         (_per_slice(before) + F.row_number().over(in_slice.orderBy(*order))).alias("place"),
         (F.when(local_rank == 1, _per_slice(higher)).otherwise(_per_slice(before)) + local_rank).alias("rank"),
@@ -74,7 +71,7 @@ def _with_sums_around(df: DataFrame, group: WindowSpec, order: str) -> DataFrame
 
 
 def _with_sliced_sums_around(histogram: DataFrame, key: str, value: str) -> DataFrame:
-    rows = _sliced(histogram, [key, value])
+    rows, n_tasks = _sliced(histogram, [key, value])
     pieces = rows.groupBy("_slice", key).agg(F.sum("_n").alias("_n"))
     # Only a slice's first and last group can go on elsewhere, so this has at most two rows per slice.
     elsewhere = (
@@ -82,7 +79,7 @@ def _with_sliced_sums_around(histogram: DataFrame, key: str, value: str) -> Data
         .where(F.col("_below") + F.col("_above") > 0)
         .select("_slice", key, F.col("_below").alias("_earlier"), F.col("_above").alias("_later"))
     )
-    local = _with_sums_around(_task_per_slice(rows), Window.partitionBy("_slice", key), value)
+    local = _with_sums_around(rows.repartitionById(n_tasks, "_slice"), Window.partitionBy("_slice", key), value)
     return local.join(F.broadcast(elsewhere), ["_slice", key], "left").withColumns(
         {
             "_below": F.col("_below") + F.zeroifnull("_earlier"),

@@ -43,6 +43,7 @@ def top_k(
     if distinct:
         scored = _distinct_contenders(scored, score, k)
     winners = scored.orderBy(score.desc(), *tiebreak).limit(k)
+    # This window has no partitions, but it sees only the k winners.
     listing = Window.orderBy(score.asc() if ascending_output else score.desc(), *tiebreak)
     return winners.select(F.row_number().over(listing).alias(number), *df.columns).orderBy(number)
 

@@ -13,13 +13,16 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
-from tabulon.session import rows_per_task, shuffle_partitions
+from tabulon.session import rows_per_task, shuffle_partitions, tasks_for
 
 _SALT = "_salt"
+# A key of the smallest size worth splitting is seen about this often in the sample that looks for it.
+_SIGHTINGS = 2000
 
 
 def _scatter(df: DataFrame, parts: Column) -> Column:
@@ -29,7 +32,7 @@ def _scatter(df: DataFrame, parts: Column) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The key values that are too common for one task, among `n_rows` rows, and the parts to cut each into."""
+    """The key values that are too common for one task, among about `n_rows` rows, and the parts for each."""
 
     values: tuple = ()
     parts: int = 1
@@ -52,9 +55,7 @@ class HotKeys:
 
     def gather(self, rows: DataFrame, key: str) -> DataFrame:
         """Shuffle the rows so that each key, or each part of a hot key, lies in one task."""
-        spark = rows.sparkSession
-        needed = max(spark.sparkContext.defaultParallelism, self.n_rows // rows_per_task(spark))
-        return self.split(rows, key).repartition(min(needed, shuffle_partitions(spark)), *self.join_keys(key))
+        return self.split(rows, key).repartition(tasks_for(rows.sparkSession, self.n_rows), *self.join_keys(key))
 
     def repeat(self, lookup: DataFrame, key: str) -> DataFrame:
         """Copy the rows of a hot key to all of its parts."""
@@ -65,10 +66,14 @@ class HotKeys:
 
 
 def find_hot_keys(df: DataFrame, key: str) -> HotKeys:
-    """The keys with more rows than one task's even share. There are fewer of them than there are tasks."""
+    """The keys with more rows than one task's even share. There are fewer of them than there are tasks.
+
+    The sizes are estimated from a sample. They decide only how work is divided, not which rows take part.
+    """
     floor, tasks = rows_per_task(df.sparkSession), shuffle_partitions(df.sparkSession)
-    total = Observation()
-    counts = df.groupBy(key).agg(F.count("*").alias("_n")).observe(total, F.sum("_n").alias("rows"))
+    fraction, total = min(1.0, _SIGHTINGS / floor), Observation()
+    counts = df.select(key).sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("_n"))
+    counts = counts.observe(total, F.sum("_n").cast("long").alias("rows"))
     largest = counts.where(F.col("_n") > floor).orderBy(F.desc("_n")).take(tasks)
     n_rows = total.get["rows"] or 0
     share = max(floor, n_rows // tasks)
@@ -109,9 +114,9 @@ def pinned(
         placed.unpersist()
 
 
-def _tilings(left_keys: DataFrame, right_keys: DataFrame, key: str) -> DataFrame | None:
-    """How to cut each side of the keys with the most pairs: at most one row per task, or None."""
-    spark = left_keys.sparkSession
+def _tilings(left_keys: DataFrame, right_keys: DataFrame, key: str) -> tuple[pa.Table, float]:
+    """How to cut each side of the keys with the most pairs, in at most one row per task; and the total of pairs."""
+    spark, total = left_keys.sparkSession, Observation()
     floor, tasks = rows_per_task(spark), shuffle_partitions(spark)
     sides = left_keys.select(key, F.lit(1.0).alias("left"), F.lit(0.0).alias("right")).union(
         right_keys.select(key, F.lit(0.0), F.lit(1.0))
@@ -122,19 +127,20 @@ def _tilings(left_keys: DataFrame, right_keys: DataFrame, key: str) -> DataFrame
     # Square tiles need the fewest copies for their number of pairs.
     left_parts = F.least(F.ceil(F.sqrt(tiles * F.col("left") / F.col("right"))), tiles)
     largest = (
-        sizes.where(pairs > floor)
+        sizes.observe(total, F.sum(pairs).alias("pairs"))
+        .where(pairs > floor)
         .orderBy(pairs.desc())
         .limit(tasks)
         .select(key, left_parts.alias("_left_parts"), F.ceil(tiles / left_parts).alias("_right_parts"))
         .toArrow()
     )
-    return spark.createDataFrame(largest) if largest.num_rows else None
+    return largest, total.get["pairs"] or 0.0
 
 
-def _tiled(df: DataFrame, tilings: DataFrame, key: str, side: str, other: str) -> DataFrame:
+def _tiled(df: DataFrame, tilings: pa.Table, key: str, side: str, other: str) -> DataFrame:
     own_parts, other_parts = (F.coalesce(f"_{s}_parts", F.lit(1)).cast("int") for s in (side, other))
     return (
-        df.join(F.broadcast(tilings), key, "left")
+        df.join(F.broadcast(df.sparkSession.createDataFrame(tilings)), key, "left")
         .withColumn(f"_{side}_part", _scatter(df, own_parts))
         .withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
         .drop("_left_parts", "_right_parts")
@@ -151,10 +157,10 @@ def tiled_join(
     `sized_by` gives cheaper stand-ins for the two sides to count the keys on.
     """
     keys = [key]
-    tilings = _tilings(*(sized_by or (left, right)), key)
-    if tilings is not None:
+    tilings, n_pairs = _tilings(*(sized_by or (left, right)), key)
+    if tilings.num_rows:
         left, right = _tiled(left, tilings, key, "left", "right"), _tiled(right, tilings, key, "right", "left")
         keys += ["_left_part", "_right_part"]
     # The task count is fixed, or Spark would merge tasks whose input is small but whose output is not.
-    tasks = shuffle_partitions(left.sparkSession)
+    tasks = tasks_for(left.sparkSession, n_pairs)
     return left.repartition(tasks, *keys).join(right, keys).drop("_left_part", "_right_part")

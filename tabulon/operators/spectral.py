@@ -53,14 +53,17 @@ def leading_eigenvectors(
     width = k + _SPARE_VECTORS
     noise = ((F.xxhash64("index", F.lit(name)) / 2.0**63).alias(name) for name in _names("z", width))
     basis, state = every_index.select("index", *noise), LoopState()
+    previous_error = 0.0
     for _ in range(max_iterations):
         before, after = _names("z", width), _names("y", width)
         both = basis.join(multiply(basis).toDF("index", *after), "index")
         both, found = state.save(both, dots=dot_products(before + after))
         values, mixes, errors = _best_in_span(unpack_symmetric(found["dots"], 2 * width))
-        if (errors[:k] <= tolerance).all():
+        error = errors[:k].max(initial=0.0)
+        # An error that is small but growing means that a larger eigenvalue has yet to stand out.
+        if error <= min(tolerance, max(previous_error, _NEGLIGIBLE**0.5)):
             return values[:k].tolist(), _mixed(both, before, mixes[:, :k])
-        basis, width = _mixed(both, after, mixes / values), len(values)
+        basis, width, previous_error = _mixed(both, after, mixes / values), len(values), error
     raise NotConvergedError(f"no {k} eigenvectors within {max_iterations} iterations")
 
 

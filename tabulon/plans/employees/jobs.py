@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.text import render
 from tabulon.operators.aggregates import greatest_by
+from tabulon.operators.joins import merge_records
 from tabulon.operators.ranking import check_k, top_k
 from tabulon.operators.rows import at_least
 from tabulon.plans.text_job import open_input, replay, write_ranking
@@ -78,12 +79,8 @@ def roster_table(spark: SparkSession, path: str) -> KeyedTable:
 def upsert_employee_lines(table: KeyedTable, lines: DataFrame, delivery: str, quarantine_path: str | None) -> None:
     """Let each employee's last good line replace their stored record, or insert it."""
     [employees] = screen(parse_lines(lines, EMPLOYEES), quarantine_path=quarantine_path)
-    record = F.struct("dept_id", "salary", "emp_info")
-    delivered = employees.groupBy("emp_id").agg(F.max_by(record, "line_id").alias("new"))
-    merged = table.read().select("emp_id", record.alias("old")).join(delivered, "emp_id", "full")
-    roster = merged.withColumn("record", F.coalesce("new", "old")).select(
-        "emp_id", "record.*", F.col("old.salary").alias("old_salary"), F.isnotnull("new").alias("delivered")
-    )
+    merged = merge_records(table.read(), employees, "emp_id", ["dept_id", "salary", "emp_info"], "line_id")
+    roster = merged.selectExpr("emp_id", "current.*", "old.salary AS old_salary", "new IS NOT NULL AS delivered")
     table.replace(roster, delivery)
 
 

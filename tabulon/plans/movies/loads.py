@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.dates import month_label, parse_epoch_seconds
 from tabulon.operators.aggregates import greatest_by
+from tabulon.operators.joins import merge_records
 from tabulon.plans.movies.inputs import valid_ratings
 from tabulon.plans.text_job import check_targets, open_input, replay
 from tabulon.sources.layouts import MOVIE_FILES, MOVIES, MOVIES_UNSPLIT, RATINGS
@@ -54,17 +55,14 @@ def catalogue_table(spark: SparkSession, path: str) -> KeyedTable:
 def merge_movie_lines(table: KeyedTable, lines: DataFrame, delivery: str, quarantine_path: str | None) -> None:
     """Merge movie lines into the catalogue. Of several lines for an id, that with the greatest `line_id` wins."""
     [movies] = screen(parse_lines(lines, MOVIES_UNSPLIT), quarantine_path=quarantine_path)
-    entry = F.struct("title", "genres")
-    delivered = movies.groupBy("movie_id").agg(F.max_by(entry, "line_id").alias("new"))
-    merged = table.read().select("movie_id", entry.alias("old")).join(delivered, "movie_id", "full")
+    merged = merge_records(table.read(), movies, "movie_id", ["title", "genres"], "line_id")
     outcome = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new"), "kept")
         .when(F.col("old") == F.col("new"), "same")
         .otherwise("updated")
     )
-    merged = merged.select("movie_id", F.coalesce("new", "old").alias("entry"), outcome.alias("outcome"))
-    table.replace(merged.select("movie_id", "entry.*", "outcome"), delivery)
+    table.replace(merged.select("movie_id", "current.*", outcome.alias("outcome")), delivery)
 
 
 def merge_movie_files(

@@ -43,3 +43,9 @@ def broadcast_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks to give that many rows: enough for every core, and no more than any other shuffle has."""
+    needed = max(spark.sparkContext.defaultParallelism, int(n_rows) // rows_per_task(spark))
+    return min(needed, shuffle_partitions(spark))

@@ -30,7 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Lower every size limit, so that small inputs take the routes meant for large and uneven ones."""
-    with settings(spark, {ROWS_PER_TASK: 4, BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    limits = {ROWS_PER_TASK: 4, BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -99,6 +99,11 @@ def test_singular_values(sparse, a):
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(len(exact)), atol=1e-6)
 
 
+def test_a_singular_value_hidden_among_many_equal_ones_is_found(spark):
+    diagonal = spark.range(20_000).selectExpr("id AS i", "id AS j", "if(id = 77, 12L, 10L) AS v")
+    assert truncated_svd(diagonal, 1).first().singular_value == pytest.approx(12, rel=0.005)
+
+
 @pytest.mark.parametrize("max_direct_width", [40, 0], ids=["direct", "iterative"])
 def test_principal_components_beyond_the_rank_are_zero(sparse, max_direct_width):
     a = random_matrix(9, (20, 2), 1) @ random_matrix(10, (2, 12), 0.7) + 100 * (np.arange(12) % 3)

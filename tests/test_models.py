@@ -69,7 +69,8 @@ def test_fewer_points_than_clusters(spark):
 def test_the_forecast_keeps_the_weekly_shape_ignores_a_surge_and_follows_the_recent_level(spark):
     start, week = date(2023, 6, 19), [10, 20, 30, 40, 50, 60, 70]
     days = [start - timedelta(age) for age in range(1, 141)]
-    daily = [("a", day, week[day.weekday()] * (2 if age < 28 else 50 if age == 60 else 1)) for age, day in enumerate(days)]
+    levels = dict.fromkeys(days[:28], 2) | {days[60]: 50}
+    daily = [("a", day, week[day.weekday()] * levels.get(day, 1)) for day in days]
     daily += [("negative", days[0], -5), ("once", days[100], 8)]
     forecasts = forecast_trips(frame(spark, daily, "region string, trip_date date, trips long"), start, 7)
     assert [row[2] for row in rows_of(forecasts)] == [2.0 * trips for trips in week] + [0.0] * 7 + [8.0] * 7
@@ -97,7 +98,10 @@ def with_other_ratings_of_new_videos():
 def with_other_tags_of_recent_movies():
     titles = dict(sorted((movie, title) for movie, title, _ in awkward.MOVIES if title is not None))
     recent = {movie for movie, title in titles.items() if title.endswith(("(2020)", "(2021)"))}
-    return [(m, title, "Other" if m in recent and (tags or "").strip("|") else tags) for m, title, tags in awkward.MOVIES]
+    return [
+        (movie, title, "Other" if movie in recent and (tags or "").strip("|") else tags)
+        for movie, title, tags in awkward.MOVIES
+    ]
 
 
 @pytest.mark.parametrize(

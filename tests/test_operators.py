@@ -99,13 +99,14 @@ def test_top_k_per_group(spark, k):
     assert rows_of(top_k_per_group(df, ["small"], [F.desc("id")], k)) == sorted(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_ranks_hold_when_ties_span_several_slices(spark):
     scores = random.Random(1).choices([None, 1, 2, 5, 5, 5, 5, 8, 9], k=300)
     ranked = rank_all(frame(spark, list(enumerate(scores)), "id long, score long"), "score", ["id"])
     order = sorted((-score, n) for n, score in enumerate(scores) if score is not None)
     expected = [(n, -s, place, 1 + sum(o < s for o, _ in order), len(order)) for place, (s, n) in enumerate(order, 1)]
     assert rows_of(ranked) == sorted(expected)
-    assert "SinglePartition" not in plan_of(ranked)
+    assert len(ranked.inputFiles()) > 4 and "SinglePartition" not in plan_of(ranked)
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -118,8 +119,10 @@ def test_medians(spark, request, large):
     assert rows_of(median_by(df, "key", "v")) == [(key, statistics.median(values)) for key, values in groups.items()]
 
 
-def test_small_keys_are_never_hot(uneven):
+def test_only_keys_that_are_both_common_and_large_are_hot(spark, uneven):
     assert not find_hot_keys(uneven, "key")
+    large = spark.range(1_000_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    assert find_hot_keys(large, "key").values == (0,)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -157,7 +160,7 @@ def test_a_tiled_join_equals_a_plain_one_and_spreads_a_large_key(spark):
 
 
 def test_frequent_keys_are_found_among_many_rare_ones(spark):
-    df = spark.range(0, 20_000, 1, 4).selectExpr("CASE WHEN id < 200 THEN -1 WHEN id > 19800 THEN -2 ELSE id END AS key")
+    df = spark.range(0, 20_000, 1, 4).selectExpr("if(id < 200, -1, if(id > 19800, -2, id)) AS key")
     assert rows_of(frequent_keys(df, "key", share=0.01)) == [(-1, 200, 20_000)]
 
 

@@ -79,7 +79,12 @@ def test_merging_a_delivery_again_changes_no_movie(spark, tmp_path):
 
     merge("monday", {"movies.dat": ["1::A::War", "2::B::War", "3::C::War"]})
     files = {"movies.dat": ["1::Z::War", "2::B::War", "03::D::"], "movies.dat.1": ["1::Y::War", "1::X::"]}
-    merged = [("03", "D", "", "inserted"), ("1", "X", "", "updated"), ("2", "B", "War", "same"), ("3", "C", "War", "kept")]
+    merged = [
+        ("03", "D", "", "inserted"),
+        ("1", "X", "", "updated"),
+        ("2", "B", "War", "same"),
+        ("3", "C", "War", "kept"),
+    ]
     assert merge("tuesday", files) == merge("tuesday", files) == merged
     assert [row[:3] for row in merge("resent", files)] == [row[:3] for row in merged]
 
@@ -126,7 +131,8 @@ def test_a_weekday_delivery_is_added_once_even_after_a_stop(spark, tmp_path):
         source = write_files(tmp_path / delivery, {"dispatch.csv": lines})
         return rows_of(add_weekday_delivery(spark, source, reports.path, delivery))
 
-    assert add("first", ["A,1/1/2015,1,10", "B,1/1/2015,2,20"]) == [("A", "THR", 10, 1, 10, 1), ("B", "THR", 20, 2, 20, 2)]
+    first = add("first", ["A,1/1/2015,1,10", "B,1/1/2015,2,20"])
+    assert first == [("A", "THR", 10, 1, 10, 1), ("B", "THR", 20, 2, 20, 2)]
     write_files(Path(reports.next_path("second")), {"part-00000": ["A,THR\t15,"]})
     for _ in range(2):
         assert add("second", ["A,1/8/2015,3,5"]) == [("A", "THR", 15, 4, 5, 3), ("B", "THR", 20, 2, 0, 0)]
