@@ -6,7 +6,7 @@ Nothing here depends on `spark.sql.ansi.enabled`.
 import re
 import sys
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tabulon.functions import ColumnOrName, as_column
@@ -42,9 +42,10 @@ def _or_overflow(result: Column) -> Column:
     return F.coalesce(result, F.raise_error("integer overflow: a result does not fit in 64 bits"))
 
 
-def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the sum of a group's integers, with null as 0. Overflow fails the job."""
-    return _or_overflow(F.try_sum(F.coalesce(value, F.lit(0))))
+def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The sum of a group's, or a window's, integers, with null as 0. Overflow fails the job."""
+    total = F.try_sum(F.coalesce(value, F.lit(0)))
+    return _or_overflow(total if over is None else total.over(over))
 
 
 def exact_times(left: ColumnOrName, right: ColumnOrName) -> Column:

@@ -70,14 +70,24 @@ def nearest_columns(cells: DataFrame, k: int, min_common: int) -> DataFrame:
 
 
 def _minhash_buckets(members: DataFrame, min_size: int, bands: int, band_width: int) -> DataFrame:
-    """One row `(j, size, bucket)` per column and band. The signatures are a plain aggregate of minima."""
+    """One row `(j, size, bucket)` per column and band. The signatures are a plain aggregate of minima.
+
+    A row that nearly all columns have would put unrelated ones in one bucket. So the fullest rows, up to a
+    fifth of the smallest column, count toward the sizes but stay out of the signatures.
+    """
     seeds = [range(band * band_width, (band + 1) * band_width) for band in range(bands)]
-    minima = (", ".join(f"min(xxhash64({seed}, i))" for seed in band) for band in seeds)
-    buckets = F.expr(f"array({', '.join(f'xxhash64({band})' for band in minima)})")
+    minima = (", ".join(f"min(if(aside, NULL, xxhash64({seed}, i)))" for seed in band) for band in seeds)
+    buckets = F.array(*(F.expr(f"xxhash64({band})") for band in minima))
     # A partial signature is far larger than the row it stems from, so the rows are shuffled first.
-    by_column = find_hot_keys(members, "j").gather(members, "j")
-    signatures = by_column.groupBy("j").agg(F.count("*").alias("size"), buckets.alias("buckets"))
-    return signatures.where(F.col("size") >= min_size).select("j", "size", F.explode("buckets").alias("bucket"))
+    return (
+        find_hot_keys(members, "j")
+        .gather(members, "j")
+        .withColumn("aside", F.col("i").isin(_fullest_rows(members, min_size // 5)))
+        .groupBy("j")
+        .agg(F.count("*").alias("size"), buckets.alias("buckets"))
+        .where(F.col("size") >= min_size)
+        .select("j", "size", F.explode("buckets").alias("bucket"))
+    )
 
 
 def overlapping_columns(
@@ -87,7 +97,8 @@ def overlapping_columns(
 
     MinHash proposes the pairs and an exact count confirms each, so none is false but a few may be missed.
     A pair of similarity s is found with probability `1 - (1 - s ** band_width) ** bands`: with the
-    defaults, 98.6% at 0.5 and 99.96% at 0.6.
+    defaults, 98.6% at 0.5 and 99.96% at 0.6. It is still over 90% for the smallest columns at 0.5 if very
+    full rows are among those they share.
     """
     members = materialize(members.select("i", "j").distinct())
     buckets = materialize(_minhash_buckets(members, min_size, bands, band_width))

@@ -93,7 +93,7 @@ def dispatch_rolling_week(spark: SparkSession, tables_dir: str) -> DataFrame:
         "region",
         "trip_date",
         "trips",
-        F.sum("trips").over(week).alias("trips_7d"),
+        exact_sum("trips", over=week).alias("trips_7d"),
         F.count("*").over(week).alias("days_7d"),
         F.max("trips").over(calendar.rangeBetween(-7, -7)).alias("trips_week_before"),
     )

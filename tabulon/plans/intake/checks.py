@@ -44,7 +44,7 @@ def list_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, kind: str) -> DataFrame:
+def add_verdicts(lines: DataFrame, kind: str) -> DataFrame:
     """Add a `verdict` to each line of a folder of the given kind. Numbers may have spaces and tabs around."""
     if kind not in _LAYOUTS:
         raise ValueError(f"the kind of folder must be one of {', '.join(_LAYOUTS)}, not {kind!r}")
@@ -62,13 +62,13 @@ def validate_lines(folders: dict[str, DataFrame], quarantine_path: str) -> DataF
 
     `folders` maps kinds of folder, such as `film_lines`, to their lines.
     """
-    judged = union_all(
-        *(judge_lines(lines, kind).withColumn("source_table", F.lit(kind)) for kind, lines in folders.items())
+    checked = union_all(
+        *(add_verdicts(lines, kind).withColumn("source_table", F.lit(kind)) for kind, lines in folders.items())
     )
     failed = F.col("verdict") != OK
-    judged = materialize(judged.withColumn("line", F.when(failed, F.col("line"))))
-    write_quarantine(judged.where(failed), quarantine_path)
-    return judged.groupBy("source_table", "file_name", "verdict").agg(
+    checked = materialize(checked.withColumn("line", F.when(failed, F.col("line"))))
+    write_quarantine(checked.where(failed), quarantine_path)
+    return checked.groupBy("source_table", "file_name", "verdict").agg(
         F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")
     )
 

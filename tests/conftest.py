@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tabulon.session import BROADCAST_ROWS, ROWS_PER_TASK, build_session
+from tabulon.session import build_session
 from tests import awkward
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,9 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Lower every size limit, so that small inputs take the routes meant for large and uneven ones."""
-    limits = {ROWS_PER_TASK: 4, BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, limits | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

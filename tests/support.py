@@ -10,8 +10,17 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabulon.session import BROADCAST_ROWS, ROWS_PER_TASK
 from tabulon.sources.tables import SCHEMAS, location_of
 
+# With every size limit this low, small inputs take the routes meant for large and uneven ones.
+AS_IF_LARGE = {
+    ROWS_PER_TASK: 4,
+    BROADCAST_ROWS: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(rows, schema):
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -5,7 +5,7 @@ import pytest
 
 from tabulon.operators.graphs import connected_components, pagerank, shortest_paths, triangle_counts
 from tabulon.operators.matrix import elementwise_product, gram, matrix_add, matrix_multiply, matrix_times_vector
-from tabulon.operators.similarity import column_cosines
+from tabulon.operators.similarity import column_cosines, overlapping_columns
 from tabulon.operators.solvers import NotConvergedError, power_iteration, ridge_solve
 from tabulon.operators.spectral import principal_components, truncated_svd
 from tests.support import frame, rows_of
@@ -69,6 +69,13 @@ def test_cosines_are_exact_when_the_fullest_rows_are_set_aside(sparse, n_full_ro
     np.testing.assert_allclose(rows_of(column_cosines(sparse(a), min_common=3)), expected)
 
 
+def test_overlaps_count_a_row_that_every_column_has(spark):
+    twins = spark.range(1000).selectExpr("id AS j", "sequence(id DIV 2 * 20 + id % 2, id DIV 2 * 20 + 10) AS own")
+    members = twins.selectExpr("j", "explode(array_append(own, -1L)) AS i")
+    pairs = overlapping_columns(members, min_jaccard=0.5, min_size=10)
+    assert rows_of(pairs) == [(j, j + 1, 11, 11 / 12) for j in range(0, 1000, 2)]
+
+
 def test_power_iteration_may_end_at_zero(entries):
     assert rows_of(power_iteration(entries([(0, 1, 2), (1, 2, 3)]), 10)) == [(i, 0.0, 0.0) for i in range(3)]
     assert rows_of(power_iteration(entries([(0, 1, 2), (1, 2, 4)]), 1)) == [(0, 0.5, 4.0), (1, 1.0, 4.0), (2, 0.0, 4.0)]
