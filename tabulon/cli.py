@@ -18,6 +18,7 @@ from tabulon.plans.products import jobs as products
 from tabulon.plans.videos import jobs as videos
 from tabulon.session import build_session
 from tabulon.sources.paths import exists
+from tabulon.sources.scratch import scratch_scope
 from tabulon.streaming import appends, totals
 from tabulon.streaming import movies as movie_streams
 from tabulon.streaming.running import Pace
@@ -113,6 +114,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tabulon").setLevel(logging.INFO)
     spark = build_session(f"tabulon {command}", dict(setting.split("=", 1) for setting in settings))
     try:
-        COMMANDS[command](spark, **arguments)
+        with scratch_scope(spark):
+            COMMANDS[command](spark, **arguments)
     except (ValueError, FileExistsError) as error:
         parser.exit(1, f"tabulon {command}: {error}\n")

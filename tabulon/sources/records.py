@@ -84,6 +84,8 @@ def _read_field(piece: Column, field: StructField, layout: Layout) -> Column:
 
 def _parse_pieces(lines: DataFrame, pieces: Column, layout: Layout) -> DataFrame:
     schema = StructType.fromDDL(layout.schema)
+    if taken := {*lines.columns, "verdict"}.intersection(schema.names):
+        raise ValueError(f"a field may not be named {min(taken)!r}")
     values = {f.name: _read_field(F.get("_pieces", n), f, layout) for n, f in enumerate(schema)}
     failures = {f.name: _FAILURES[t] for f in schema if (t := f.dataType.simpleString()) in _FAILURES}
 

@@ -1,13 +1,16 @@
 """Intermediate tables in the shared folder that `spark.checkpoint.dir` names.
 
 A written table outlives any executor, ends a long lineage and tells Spark its true size. Results may be
-read lazily from here, so an application's folder, `tabulon-<application id>`, must stay until it ends.
+read lazily from here, so tables stay under `tabulon-<application id>` unless a `scratch_scope` ends them.
 """
 
 import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
@@ -15,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tabulon.sources import paths
 
+_paths_in_scope: ContextVar[list[str]] = ContextVar("paths_in_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -32,7 +37,28 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/tabulon-{application}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark).rstrip('/')}/tabulon-{application}/{purpose}-{uuid.uuid4().hex}"
+    _paths_in_scope.get([]).append(path)
+    return path
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `scratch_path` named earlier in this run. No other path may be passed."""
+    file_system, location = paths.locate(spark, path)
+    file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block. Write results out before it ends."""
+    made: list[str] = []
+    token = _paths_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _paths_in_scope.reset(token)
+        for path in made:
+            _remove_own(spark, path)
 
 
 def _save(df: DataFrame, path: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
@@ -65,7 +91,6 @@ class LoopState:
         path = scratch_path(spark, "state")
         saved = _save(df, path, metrics)
         if self._path:
-            file_system, location = paths.locate(spark, self._path)
-            file_system.delete(location, True)
+            _remove_own(spark, self._path)
         self._path = path
         return saved

@@ -135,3 +135,13 @@ class KeyedTable(_ParquetVersions):
         self._write(rows, label, CHANGES)
         if pending >= self.max_pending:
             self._write(self.read(), label, FULL)
+
+
+def read_stored(spark: SparkSession, path: str, keys: Sequence[str] = (), newest_by: Sequence[str] = ()) -> DataFrame:
+    """Read a stored Parquet table without declaring its schema. Give the `keys` unless it only gains rows."""
+    versions = VersionedFolder(spark, path).versions()
+    if not versions:
+        raise FileNotFoundError(f"{path} holds no finished version")
+    found = spark.read.option("basePath", str(path)).parquet(*(version.path for version in versions))
+    schema = found.drop("version").schema.toDDL()
+    return (KeyedTable(spark, path, schema, keys, newest_by) if keys else AppendedTable(spark, path, schema)).read()

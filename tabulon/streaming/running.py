@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from tabulon.sources.lines import scan_lines
 from tabulon.sources.paths import is_file
 from tabulon.sources.records import bad_lines
+from tabulon.sources.scratch import scratch_scope
 from tabulon.sources.stored import KeyedTable
 from tabulon.sources.tables import SCHEMAS
 
@@ -61,8 +62,12 @@ def quarantine(parsed: DataFrame, output_path: str) -> DataStreamWriter:
 
 def each_batch(rows: DataFrame, output_path: str, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """A sink that calls `store` with each batch and a label, which is the same when a batch is repeated."""
-    writer = rows.writeStream.option("checkpointLocation", f"{output_path}/checkpoint")
-    return writer.foreachBatch(lambda batch, number: store(batch, f"batch-{number}"))
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            store(batch, f"batch-{number}")
+
+    return rows.writeStream.option("checkpointLocation", f"{output_path}/checkpoint").foreachBatch(store_batch)
 
 
 def upsert_totals(

@@ -141,6 +141,15 @@ def test_a_salted_join_spreads_even_identical_rows(spark, uneven):
     assert largest_task_share(skew_join(uneven, lookup, "key")) < 0.1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_get_the_same_salt_after_their_shuffle_files_are_lost(spark, uneven):
+    placed = skew_join(uneven, spark.range(1000).toDF("key"), "key").withColumn("task", F.spark_partition_id())
+    before = rows_of(placed)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert rows_of(placed) == before
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_pinned_rows_are_spread_and_not_shuffled_again(spark, uneven):
     with pinned(uneven, "key") as join:

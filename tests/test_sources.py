@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulon.sources.lines import read_lines, route_by_filename, with_line_ids, write_line_folder
 from tabulon.sources.records import read_delimited, read_key_value, read_matrix, read_tuples
-from tabulon.sources.scratch import LoopState, materialize, scratch_path
+from tabulon.sources.scratch import LoopState, materialize, scratch_path, scratch_scope
 from tabulon.sources.writers import write_delimited, write_key_value, write_tuples
 from tests.support import frame, output_lines, rows_of, settings, write_files
 
@@ -61,6 +61,8 @@ def test_delimited_options(spark, tmp_path):
         read("a string, b string", on_long="fail")
     with pytest.raises(ValueError, match="cannot read boolean"):
         read("a boolean")
+    with pytest.raises(ValueError, match="may not be named 'line'"):
+        read("line string")
 
 
 def test_a_strict_read_fails_whatever_the_plan_prunes(spark, tmp_path):
@@ -116,10 +118,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
 
 
+def is_on_disk(df):
+    return any(Path(path.removeprefix("file://")).exists() for path in df.inputFiles())
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     state = LoopState()
     first, _ = state.save(spark.range(3))
-    first_files = first.inputFiles()
     second, found = state.save(first.selectExpr("id + 1 AS id"), total=F.sum("id"))
     assert found == {"total": 6} and rows_of(second) == [(1,), (2,), (3,)]
-    assert not any(Path(path.removeprefix("file://")).exists() for path in first_files)
+    assert not is_on_disk(first)
+
+
+def test_a_scope_removes_only_the_tables_made_within_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        within = materialize(before)
+        assert is_on_disk(within)
+    assert is_on_disk(before) and not is_on_disk(within)

@@ -13,7 +13,7 @@ from tabulon.plans.employees.reports import write_salary_ranking
 from tabulon.plans.matrices.jobs import multiply_in_stages
 from tabulon.plans.movies import loads
 from tabulon.plans.movies.audiences import estimate_audiences, store_audience_sketches
-from tabulon.sources.stored import FULL, AppendedTable, KeyedTable, VersionedFolder
+from tabulon.sources.stored import FULL, AppendedTable, KeyedTable, VersionedFolder, read_stored
 from tabulon.sources.tables import load_table
 from tests.support import frame, output_lines, rows_of, settings, write_files, write_parquet
 
@@ -38,6 +38,7 @@ def test_upserts_are_folded_and_labels_remembered(spark, tmp_path):
         table.upsert(frame(spark, [(key, -n)], PAIRS), f"d{n}")
     table.upsert(frame(spark, [("a", 99)], PAIRS), "d0")
     assert rows_of(table.read()) == [(None, -4), ("a", -2), ("b", -3)]
+    assert rows_of(read_stored(spark, table.path, ["key"])) == rows_of(table.read())
     assert table.versions()[-1].kind == FULL
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
 
@@ -46,7 +47,7 @@ def test_appends_happen_once_per_label(spark, tmp_path):
     table = AppendedTable(spark, str(tmp_path), PAIRS)
     for label in ("one", "two", "one"):
         table.append(frame(spark, [("a", 1)], PAIRS), label)
-    assert rows_of(table.read()) == [("a", 1), ("a", 1)]
+    assert rows_of(table.read()) == rows_of(read_stored(spark, table.path)) == [("a", 1), ("a", 1)]
     with pytest.raises(ValueError, match="label"):
         table.append(table.read(), "../elsewhere")
 
@@ -154,10 +155,11 @@ def test_only_a_finished_first_stage_is_reused(spark, tmp_path):
 
 
 def test_the_salary_ranking_is_in_order_across_its_files(spark, sample_tables, tmp_path):
+    out = tmp_path / "ranking"
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranking = write_salary_ranking(load_table(spark, sample_tables, "employees"), str(tmp_path))
-    assert len(list(tmp_path.glob("part-*"))) > 1
-    assert [int(line.split("|")[2]) for line in output_lines(tmp_path)] == list(range(1, ranking.count() + 1))
+        ranking = write_salary_ranking(load_table(spark, sample_tables, "employees"), str(out))
+    assert len(list(out.glob("part-*"))) > 1
+    assert [int(line.split("|")[2]) for line in output_lines(out)] == list(range(1, ranking.count() + 1))
 
 
 def test_audiences_are_estimated_from_the_stored_sketches_alone(spark, sample_tables, tmp_path):
