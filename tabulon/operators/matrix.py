@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.numbers import exact_sum, exact_times
 from tabulon.operators.aggregates import sum_by
 from tabulon.operators.rows import having_values, union_all
-from tabulon.operators.skew import find_hot_keys, skew_join, tiled_join
+from tabulon.operators.skew import find_hot_keys, skew_join, tiled_join, tiled_self_join
 from tabulon.session import broadcast_rows, shuffle_partitions
 
 
@@ -85,11 +85,8 @@ def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def gram(matrix: DataFrame) -> DataFrame:
     """The transpose times the matrix itself, with `n_terms`. One triangle is summed and then mirrored."""
-    present = cells(matrix)
-    pairs = tiled_join(
-        _as_left(transpose(present)), _as_right(present), "x", sized_by=(_as_right(matrix),) * 2
-    )
-    upper = sum_products(_multiplied(pairs.where(F.col("i") <= F.col("j"))))
+    pairs = tiled_self_join(cells(matrix), "i", sized_by=matrix).where(F.col("a_j") <= F.col("b_j"))
+    upper = sum_products(pairs.select("a_j", "b_j", exact_times("a_v", "b_v")).toDF("i", "j", "v"))
     both_ways = F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j")))
     return upper.select(F.inline(F.array_distinct(both_ways)), "v", "n_terms")
 

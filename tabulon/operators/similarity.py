@@ -6,15 +6,11 @@ from pyspark.sql import functions as F
 from tabulon.functions.numbers import tie_level
 from tabulon.operators.aggregates import count_by
 from tabulon.operators.ranking import top_k_per_group
-from tabulon.operators.skew import find_hot_keys, skew_join, tiled_join
+from tabulon.operators.skew import find_hot_keys, skew_join, tiled_join, tiled_self_join
 from tabulon.session import rows_per_task
 from tabulon.sources.scratch import materialize
 
 
-def _prefixed(df: DataFrame, prefix: str, *shared: str) -> DataFrame:
-    return df.toDF(*(c if c in shared else f"{prefix}_{c}" for c in df.columns))
-
-
 def _fullest_rows(cells: DataFrame, count: int) -> list[int]:
     """Up to `count` rows whose own products would be too many for one task."""
     sizes = count_by(cells, ["i"]).where(F.pow("n", 2) > rows_per_task(cells.sparkSession))
@@ -50,7 +46,7 @@ def column_cosines(cells: DataFrame, min_common: int) -> DataFrame:
         n_common += F.max(product(name)).isNotNull().cast("long")
         cosine += F.zeroifnull(F.max(product(name)))
     return (
-        tiled_join(_prefixed(scaled, "a", "i"), _prefixed(scaled, "b", "i"), "i")
+        tiled_self_join(scaled, "i")
         .where(F.col("a_j") < F.col("b_j"))
         .groupBy(F.col("a_j").alias("a"), F.col("b_j").alias("b"))
         .agg(n_common.alias("n_common"), cosine.alias("cosine"))
@@ -104,7 +100,7 @@ def overlapping_columns(
     buckets = materialize(_minhash_buckets(members, min_size, bands, band_width))
     sizes = (F.col("a_size"), F.col("b_size"))
     candidates = materialize(
-        tiled_join(_prefixed(buckets, "a", "bucket"), _prefixed(buckets, "b", "bucket"), "bucket")
+        tiled_self_join(buckets, "bucket")
         .where((F.col("a_j") < F.col("b_j")) & (F.least(*sizes) / F.greatest(*sizes) >= min_jaccard))
         .select(F.col("a_j").alias("a"), F.col("b_j").alias("b"), (sizes[0] + sizes[1]).alias("sizes"))
         .distinct()

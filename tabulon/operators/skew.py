@@ -23,6 +23,8 @@ from tabulon.session import rows_per_task, shuffle_partitions, tasks_for
 _SALT = "_salt"
 # A key of the smallest size worth splitting is seen about this often in the sample that looks for it.
 _SIGHTINGS = 2000
+# Parts well below one task's share keep the tasks even where two parts happen to land on the same one.
+_PARTS_PER_SHARE = 4
 
 
 def _scatter(df: DataFrame, parts: Column) -> Column:
@@ -78,8 +80,7 @@ def find_hot_keys(df: DataFrame, key: str) -> HotKeys:
     n_rows = total.get["rows"] or 0
     share = max(floor, n_rows // tasks)
     hot = {value: n for value, n in largest if n > share}
-    # Parts much smaller than a share keep tasks even where two parts happen to land on the same one.
-    return HotKeys(tuple(hot), math.ceil(4 * max(hot.values(), default=1) / share), n_rows)
+    return HotKeys(tuple(hot), math.ceil(_PARTS_PER_SHARE * max(hot.values(), default=1) / share), n_rows)
 
 
 def skew_join(
@@ -114,18 +115,13 @@ def pinned(
         placed.unpersist()
 
 
-def _tilings(left_keys: DataFrame, right_keys: DataFrame, key: str) -> tuple[pa.Table, float]:
+def _tilings(sizes: DataFrame, key: str) -> tuple[pa.Table, float]:
     """How to cut each side of the keys with the most pairs, in at most one row per task; and the total of pairs."""
-    spark, total = left_keys.sparkSession, Observation()
-    floor, tasks = rows_per_task(spark), shuffle_partitions(spark)
-    sides = left_keys.select(key, F.lit(1.0).alias("left"), F.lit(0.0).alias("right")).union(
-        right_keys.select(key, F.lit(0.0), F.lit(1.0))
-    )
-    sizes = sides.groupBy(key).agg(F.sum("left").alias("left"), F.sum("right").alias("right"))
-    pairs = F.col("left") * F.col("right")
-    tiles = F.least(F.ceil(pairs / floor), F.lit(4 * tasks))
+    floor, tasks = rows_per_task(sizes.sparkSession), shuffle_partitions(sizes.sparkSession)
+    pairs, total = F.col("_left").cast("double") * F.col("_right"), Observation()
+    tiles = F.least(F.ceil(pairs / floor), F.lit(_PARTS_PER_SHARE * tasks))
     # Square tiles need the fewest copies for their number of pairs.
-    left_parts = F.least(F.ceil(F.sqrt(tiles * F.col("left") / F.col("right"))), tiles)
+    left_parts = F.least(F.ceil(F.sqrt(tiles * (F.col("_left") / F.col("_right")))), tiles)
     largest = (
         sizes.observe(total, F.sum(pairs).alias("pairs"))
         .where(pairs > floor)
@@ -147,6 +143,18 @@ def _tiled(df: DataFrame, tilings: pa.Table, key: str, side: str, other: str) ->
     )
 
 
+def _join_in_tiles(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """Join on `key`, given the number of `_left` and `_right` rows that each of its values has."""
+    keys = [key]
+    tilings, n_pairs = _tilings(sizes, key)
+    if tilings.num_rows:
+        left, right = _tiled(left, tilings, key, "left", "right"), _tiled(right, tilings, key, "right", "left")
+        keys += ["_left_part", "_right_part"]
+    # The task count is fixed, or Spark would merge tasks whose input is small but whose output is not.
+    tasks = tasks_for(left.sparkSession, n_pairs)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys).drop("_left_part", "_right_part")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, sized_by: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
@@ -156,11 +164,18 @@ def tiled_join(
     and is copied along it. Any key left whole has less than one task's even share of the work.
     `sized_by` gives cheaper stand-ins for the two sides to count the keys on.
     """
-    keys = [key]
-    tilings, n_pairs = _tilings(*(sized_by or (left, right)), key)
-    if tilings.num_rows:
-        left, right = _tiled(left, tilings, key, "left", "right"), _tiled(right, tilings, key, "right", "left")
-        keys += ["_left_part", "_right_part"]
-    # The task count is fixed, or Spark would merge tasks whose input is small but whose output is not.
-    tasks = tasks_for(left.sparkSession, n_pairs)
-    return left.repartition(tasks, *keys).join(right, keys).drop("_left_part", "_right_part")
+    left_keys, right_keys = sized_by or (left, right)
+    sides = left_keys.select(key, F.lit(True).alias("_is_left")).union(right_keys.select(key, F.lit(False)))
+    is_left = F.col("_is_left")
+    # A key without partners yields nothing, but its rows are shuffled all the same, so it may need cutting too.
+    n_left, n_right = (F.greatest(F.count_if(side), F.lit(1)) for side in (is_left, ~is_left))
+    sizes = sides.groupBy(key).agg(n_left.alias("_left"), n_right.alias("_right"))
+    return _join_in_tiles(left, right, key, sizes)
+
+
+def tiled_self_join(df: DataFrame, key: str, sized_by: DataFrame | None = None) -> DataFrame:
+    """The `tiled_join` of a table with itself. The other columns get the prefixes `a_` and `b_`."""
+    a, b = (df.toDF(*(c if c == key else f"{side}_{c}" for c in df.columns)) for side in "ab")
+    counted = df if sized_by is None else sized_by
+    sizes = counted.groupBy(key).agg(F.count("*").alias("_left"), F.count("*").alias("_right"))
+    return _join_in_tiles(a, b, key, sizes)

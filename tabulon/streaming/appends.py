@@ -6,8 +6,8 @@ from tabulon.plans.employees.jobs import HIGH_SALARY, high_salaries, high_salary
 from tabulon.plans.products.jobs import describe_products, parse_products_and_codes
 from tabulon.sources.layouts import EMPLOYEES_ANY_ID, PRODUCTS
 from tabulon.sources.lines import read_lines, restore_folder
-from tabulon.sources.records import good_records, parse_lines
-from tabulon.sources.scratch import materialize, scratch_path
+from tabulon.sources.records import good_records, parse_lines, screen
+from tabulon.sources.scratch import scratch_path
 from tabulon.sources.stored import AppendedTable
 from tabulon.streaming.running import CATCH_UP, Pace, append_files, each_batch, quarantine, run_streams, stream_lines
 
@@ -32,7 +32,7 @@ def append_described_products(
     table = AppendedTable(spark, f"{output_path}/result", f"{PRODUCTS.schema}, description string")
     products, _ = parse_products_and_codes(stream_lines(spark, input_path, pace))
     _, codes = parse_products_and_codes(read_lines(spark, codes_path))
-    codes = materialize(good_records(codes).select("code", "description"))
+    [codes] = screen(codes, quarantine_path=f"{output_path}/code-quarantine")
 
     def append(batch: DataFrame, label: str) -> None:
         table.append(describe_products(batch, codes), label)

@@ -168,6 +168,12 @@ def test_a_tiled_join_equals_a_plain_one_and_spreads_a_large_key(spark):
         assert largest_task_share(tiled) < 0.1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_key_is_cut_even_if_it_has_no_partner(spark, uneven):
+    joined = tiled_join(uneven.where("key < 2"), spark.range(5, 10).toDF("key"), "key")
+    assert "_left_part" in plan_of(joined) and joined.isEmpty()
+
+
 def test_frequent_keys_are_found_among_many_rare_ones(spark):
     df = spark.range(0, 20_000, 1, 4).selectExpr("if(id < 200, -1, if(id > 19800, -2, id)) AS key")
     assert rows_of(frequent_keys(df, "key", share=0.01)) == [(-1, 200, 20_000)]
