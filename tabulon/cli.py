@@ -8,20 +8,34 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tabulon.catalog import all_queries
-from tabulon.plans.dispatch import jobs as dispatch
-from tabulon.plans.employees import jobs as employees
-from tabulon.plans.intake import checks
-from tabulon.plans.matrices import jobs as matrices
-from tabulon.plans.movies import jobs as movies
-from tabulon.plans.movies import loads
-from tabulon.plans.products import jobs as products
-from tabulon.plans.videos import jobs as videos
+from tabulon.plans.dispatch.jobs import add_weekday_delivery, write_tolerant_weekday_totals, write_weekday_totals
+from tabulon.plans.employees.jobs import upsert_employee_files, write_high_salaries, write_top_earners
+from tabulon.plans.intake.checks import write_inventory, write_validation
+from tabulon.plans.matrices.jobs import write_matrix_product, write_matrix_sum
+from tabulon.plans.movies.jobs import write_genre_counts, write_plain_genre_counts, write_top_movies
+from tabulon.plans.movies.loads import (
+    append_rating_table,
+    merge_movie_files,
+    upsert_rating_deliveries,
+    write_movie_table,
+)
+from tabulon.plans.products.jobs import write_product_lookup
+from tabulon.plans.videos.jobs import write_top_categories
 from tabulon.session import build_session
 from tabulon.sources.paths import exists
 from tabulon.sources.scratch import scratch_scope
-from tabulon.streaming import appends, totals
-from tabulon.streaming import movies as movie_streams
+from tabulon.streaming.dispatch import keep_weekday_totals
+from tabulon.streaming.employees import append_high_salaries
+from tabulon.streaming.matrices import keep_matrix_sum
+from tabulon.streaming.movies import (
+    append_distinct_ratings,
+    keep_daily_genre_ratings,
+    keep_genre_counts,
+    keep_top_movies,
+)
+from tabulon.streaming.products import append_described_products
 from tabulon.streaming.running import Pace
+from tabulon.streaming.videos import keep_category_means
 
 
 def write_query(spark: SparkSession, name: str, tables_dir: str, output_path: str) -> None:
@@ -35,34 +49,34 @@ def write_query(spark: SparkSession, name: str, tables_dir: str, output_path: st
 
 
 COMMANDS: dict[str, Callable] = {
-    "genre-counts": movies.write_genre_counts,
-    "genre-counts-plain": movies.write_plain_genre_counts,
-    "weekday-totals": dispatch.write_weekday_totals,
-    "weekday-totals-tolerant": dispatch.write_tolerant_weekday_totals,
-    "top-movies": movies.write_top_movies,
-    "top-categories": videos.write_top_categories,
-    "high-salaries": employees.write_high_salaries,
-    "top-earners": employees.write_top_earners,
-    "product-lookup": products.write_product_lookup,
-    "matrix-sum": matrices.write_matrix_sum,
-    "matrix-product": matrices.write_matrix_product,
-    "inventory": checks.write_inventory,
-    "validate": checks.write_validation,
-    "load-movies": loads.write_movie_table,
-    "load-ratings": loads.append_rating_table,
-    "merge-movies": loads.merge_movie_files,
-    "upsert-ratings": loads.upsert_rating_deliveries,
-    "upsert-employees": employees.upsert_employee_files,
-    "add-weekday-delivery": dispatch.add_weekday_delivery,
-    "keep-genre-counts": movie_streams.keep_genre_counts,
-    "keep-top-movies": movie_streams.keep_top_movies,
-    "keep-daily-genre-ratings": movie_streams.keep_daily_genre_ratings,
-    "keep-weekday-totals": totals.keep_weekday_totals,
-    "keep-category-means": totals.keep_category_means,
-    "keep-matrix-sum": totals.keep_matrix_sum,
-    "append-distinct-ratings": movie_streams.append_distinct_ratings,
-    "append-high-salaries": appends.append_high_salaries,
-    "append-described-products": appends.append_described_products,
+    "genre-counts": write_genre_counts,
+    "genre-counts-plain": write_plain_genre_counts,
+    "weekday-totals": write_weekday_totals,
+    "weekday-totals-tolerant": write_tolerant_weekday_totals,
+    "top-movies": write_top_movies,
+    "top-categories": write_top_categories,
+    "high-salaries": write_high_salaries,
+    "top-earners": write_top_earners,
+    "product-lookup": write_product_lookup,
+    "matrix-sum": write_matrix_sum,
+    "matrix-product": write_matrix_product,
+    "inventory": write_inventory,
+    "validate": write_validation,
+    "load-movies": write_movie_table,
+    "load-ratings": append_rating_table,
+    "merge-movies": merge_movie_files,
+    "upsert-ratings": upsert_rating_deliveries,
+    "upsert-employees": upsert_employee_files,
+    "add-weekday-delivery": add_weekday_delivery,
+    "keep-genre-counts": keep_genre_counts,
+    "keep-top-movies": keep_top_movies,
+    "keep-daily-genre-ratings": keep_daily_genre_ratings,
+    "keep-weekday-totals": keep_weekday_totals,
+    "keep-category-means": keep_category_means,
+    "keep-matrix-sum": keep_matrix_sum,
+    "append-distinct-ratings": append_distinct_ratings,
+    "append-high-salaries": append_high_salaries,
+    "append-described-products": append_described_products,
     "query": write_query,
 }
 

@@ -15,8 +15,10 @@ from tabulon.operators.rows import having_values, union_all
 from tabulon.plans.text_job import open_input, replay
 from tabulon.sources.layouts import DISPATCH, DISPATCH_ANY_DATE
 from tabulon.sources.lines import restore_folder
-from tabulon.sources.records import parse_lines, read_key_value, read_tuples, screen
+from tabulon.sources.readers import read_key_value, read_tuples
+from tabulon.sources.records import parse_lines
 from tabulon.sources.scratch import scratch_path
+from tabulon.sources.screening import screen
 from tabulon.sources.stored import VersionedFolder
 from tabulon.sources.tables import load_table
 from tabulon.sources.writers import write_key_value, write_tuples

@@ -14,8 +14,10 @@ from tabulon.operators.rows import at_least
 from tabulon.plans.text_job import open_input, replay, write_ranking
 from tabulon.sources.layouts import EMPLOYEES, EMPLOYEES_ANY_ID
 from tabulon.sources.lines import with_line_ids
-from tabulon.sources.records import parse_lines, read_key_value, screen
+from tabulon.sources.readers import read_key_value
+from tabulon.sources.records import parse_lines
 from tabulon.sources.scratch import scratch_path
+from tabulon.sources.screening import screen
 from tabulon.sources.stored import KeyedTable
 from tabulon.sources.tables import load_table
 from tabulon.sources.writers import key_value_line, write_lines

@@ -8,7 +8,7 @@ from tabulon.operators.ordered import median_by, rank_all
 from tabulon.operators.ranking import top_k_per_group
 from tabulon.operators.rows import having_values
 from tabulon.plans.employees.jobs import HIGH_SALARY
-from tabulon.sources.records import read_delimited
+from tabulon.sources.readers import read_delimited
 from tabulon.sources.scratch import materialize, scratch_path
 from tabulon.sources.tables import load_table
 from tabulon.sources.writers import write_delimited

@@ -10,8 +10,9 @@ from tabulon.operators.rows import union_all
 from tabulon.plans.text_job import open_input
 from tabulon.sources import layouts
 from tabulon.sources.lines import read_lines, restore_folder, route_by_filename, with_line_ids
-from tabulon.sources.records import OK, parse_lines, write_quarantine
+from tabulon.sources.records import OK, parse_lines
 from tabulon.sources.scratch import materialize, scratch_path
+from tabulon.sources.screening import write_quarantine
 from tabulon.sources.tables import LINE_TABLES, load_table
 from tabulon.sources.writers import write_delimited
 

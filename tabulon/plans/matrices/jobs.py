@@ -15,8 +15,10 @@ from tabulon.plans.text_job import open_input, replay
 from tabulon.sources.layouts import LEFT_MATRIX_FILE, MATRIX, RIGHT_MATRIX_FILE
 from tabulon.sources.lines import route_by_filename
 from tabulon.sources.paths import holds
-from tabulon.sources.records import good_records, parse_lines, read_key_value, screen
+from tabulon.sources.readers import read_key_value
+from tabulon.sources.records import good_records, parse_lines
 from tabulon.sources.scratch import materialize
+from tabulon.sources.screening import screen
 from tabulon.sources.stored import VersionedFolder, check_label
 from tabulon.sources.tables import load_table
 from tabulon.sources.writers import write_key_value

@@ -16,7 +16,9 @@ from tabulon.plans.text_job import open_input, replay, write_ranking
 from tabulon.sources.layouts import MOVIE_FILES, MOVIES, RATINGS
 from tabulon.sources.lines import route_by_filename
 from tabulon.sources.paths import is_file
-from tabulon.sources.records import parse_lines, read_key_value, screen
+from tabulon.sources.readers import read_key_value
+from tabulon.sources.records import parse_lines
+from tabulon.sources.screening import screen
 from tabulon.sources.writers import key_value_line, write_delimited, write_key_value
 
 

@@ -10,8 +10,9 @@ from tabulon.plans.movies.inputs import valid_ratings
 from tabulon.plans.text_job import check_targets, open_input, replay
 from tabulon.sources.layouts import MOVIE_FILES, MOVIES, MOVIES_UNSPLIT, RATINGS
 from tabulon.sources.lines import route_by_filename, with_line_ids
-from tabulon.sources.records import bad_lines, good_records, parse_lines, screen
+from tabulon.sources.records import bad_lines, good_records, parse_lines
 from tabulon.sources.scratch import scratch_path
+from tabulon.sources.screening import screen
 from tabulon.sources.stored import KeyedTable
 from tabulon.sources.tables import SCHEMAS, load_table, location_of, read_parquet
 from tabulon.streaming.running import append_files, run_streams, stream_lines

@@ -7,7 +7,8 @@ from tabulon.operators.joins import lookup_join
 from tabulon.plans.text_job import open_input, replay
 from tabulon.sources.layouts import CODES, PRODUCT_FILES, PRODUCTS
 from tabulon.sources.lines import route_by_filename
-from tabulon.sources.records import parse_lines, screen
+from tabulon.sources.records import parse_lines
+from tabulon.sources.screening import screen
 from tabulon.sources.writers import key_value_line, write_lines
 
 

@@ -13,10 +13,12 @@ from tabulon.sources.writers import write_lines
 
 
 def check_targets(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None) -> None:
-    """Refuse an output or quarantine that would take the place of the input, or of each other."""
+    """Refuse an output or quarantine that overlaps the input, or the other."""
     for target in filter(None, (output_path, quarantine_path)):
         if paths.holds(spark, target, input_path):
             raise ValueError(f"refusing to write to {target}: it holds the input")
+        if paths.holds(spark, input_path, target):
+            raise ValueError(f"refusing to write to {target}: the next run would find it among its input")
     if quarantine_path is None:
         return
     if paths.holds(spark, output_path, quarantine_path) or paths.holds(spark, quarantine_path, output_path):

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabulon.operators.ranking import check_k, top_k_by_mean
 from tabulon.plans.text_job import open_input, replay, write_ranking
 from tabulon.sources.layouts import VIDEOS
-from tabulon.sources.records import parse_lines, screen
+from tabulon.sources.records import parse_lines
+from tabulon.sources.screening import screen
 from tabulon.sources.writers import key_value_line
 
 

@@ -1,26 +1,19 @@
-"""Parsing lines into typed records, and deciding what becomes of the lines that do not parse.
+"""Parsing lines into typed records, with a verdict on each line.
 
 Spark's CSV reader does not fit these files: they have no quoting, some layouts drop empty fields, and it
 stops checking the field count once columns are pruned.
 """
 
-import uuid
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from typing import Literal
 
-from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tabulon.functions.dates import parse_date
 from tabulon.functions.numbers import parse_double, parse_long
 from tabulon.functions.text import fields, is_blank, strip, tags, tokens
-from tabulon.operators.rows import union_all
-from tabulon.sources.lines import read_lines
-from tabulon.sources.scratch import materialize
 
 OK = "ok"
 
@@ -28,10 +21,6 @@ OK = "ok"
 _FAILURES = {"bigint": "number", "double": "number", "date": "date"}
 
 
-class BadLineError(ValueError):
-    """A strict run met a line that does not fit its layout."""
-
-
 @dataclass(frozen=True)
 class Layout:
     """How a line is cut into typed fields.
@@ -82,7 +71,8 @@ def _read_field(piece: Column, field: StructField, layout: Layout) -> Column:
             raise ValueError(f"field {field.name}: cannot read {other} from text")
 
 
-def _parse_pieces(lines: DataFrame, pieces: Column, layout: Layout) -> DataFrame:
+def parse_pieces(lines: DataFrame, pieces: Column, layout: Layout) -> DataFrame:
+    """Like `parse_lines`, where the expression `pieces` does the cutting."""
     schema = StructType.fromDDL(layout.schema)
     if taken := {*lines.columns, "verdict"}.intersection(schema.names):
         raise ValueError(f"a field may not be named {min(taken)!r}")
@@ -109,7 +99,7 @@ def _parse_pieces(lines: DataFrame, pieces: Column, layout: Layout) -> DataFrame
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's fields to each line, and a `verdict`: `ok`, `blank`, `shape`, `number` or `date`."""
     split = tokens if layout.skip_empty else fields
-    return _parse_pieces(lines, split("line", layout.sep), layout)
+    return parse_pieces(lines, split("line", layout.sep), layout)
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
@@ -122,91 +112,6 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") != OK).select("file_name", "verdict", "line")
 
 
-def write_quarantine(bad: DataFrame, path: str) -> None:
-    """Add lines to the Parquet table at `path`, in a new subfolder `run=<time>-<id>` beside earlier runs'."""
-    bad.write.parquet(f"{path}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
-
-
-def _failure() -> Column:
+def fail_on_line() -> Column:
+    """Fail the job with the file, verdict and text of a parsed line."""
     return F.raise_error(F.format_string("bad line (%s) in %s: '%s'", "verdict", "file_name", "line"))
-
-
-def screen(*parsed: DataFrame, quarantine_path: str | None, keep: Collection[str] | None = None) -> list[DataFrame]:
-    """Deal with the bad lines of a run before it writes any output, and return each input's good records.
-
-    Bad lines are added to the table at `quarantine_path`. Without that path the run is strict: the
-    first bad line raises `BadLineError`, and the output of the previous run survives.
-
-    Parsing is the dearest step of a job, so the text is read only once. The fields to `keep` (by default
-    all) and the bad lines go to a narrow scratch table, from which all later passes read.
-    """
-    bad_line = F.when(F.col("verdict") != OK, _failure() if quarantine_path is None else F.col("line")).cast("string")
-
-    def stage(df: DataFrame) -> DataFrame:
-        wanted = [c for c in df.columns if keep is None or c in (*keep, "file_name", "verdict", "line")]
-        return materialize(df.select(*wanted).withColumn("line", bad_line))
-
-    try:
-        staged = [stage(df) for df in parsed]
-    except SparkRuntimeException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
-            raise
-        raise BadLineError(error.getMessageParameters()["errorMessage"]) from None
-    if quarantine_path is not None:
-        write_quarantine(union_all(*map(bad_lines, staged)), quarantine_path)
-    return [good_records(df) for df in staged]
-
-
-def _strict_records(parsed: DataFrame, line_column: str | None) -> DataFrame:
-    """Fail on a bad line during the scan. The check sits in a generator, so no plan can prune it away."""
-    kept = [F.col(c) for c in parsed.columns if c not in ("file_name", "line", "verdict")]
-    if line_column:
-        kept.append(F.col("line").alias(line_column))
-    return parsed.select(F.inline(F.when(F.col("verdict") == OK, F.array(F.struct(*kept))).otherwise(_failure())))
-
-
-def read_delimited(
-    spark: SparkSession, path: str, schema: str, sep: str | None, line_column: str | None = None, **options
-) -> DataFrame:
-    """Read text files as typed records, failing on a bad line. `options` are those of `Layout`.
-
-    `line_column`, here and in the other readers, names a further column for the text of the line.
-    """
-    parsed = parse_lines(read_lines(spark, path), Layout(schema, sep, **options))
-    return _strict_records(parsed, line_column)
-
-
-def read_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """Read `row column value` lines as `(i, j, v)`, failing on a bad line."""
-    return read_delimited(spark, path, "i long, j long, v long", None, skip_empty=True)
-
-
-def read_key_value(
-    spark: SparkSession,
-    path: str,
-    key_schema: str,
-    value_schema: str,
-    key_sep: str = ",",
-    value_sep: str = ",",
-    between: str = "\t",
-    line_column: str | None = None,
-) -> DataFrame:
-    """Read what `write_key_value` wrote, failing on a bad line.
-
-    The value starts after the last `between`, so keys may hold that text but values may not. The last
-    field of each half may hold the half's own separator.
-    """
-    value = F.substring_index("line", between, -1)
-    key = F.left("line", F.length("line") - F.length(value) - len(between))
-    halves = [(key, key_schema, key_sep), (value, value_schema, value_sep)]
-    pieces = [fields(text, sep, len(StructType.fromDDL(schema))) for text, schema, sep in halves if schema]
-    layout = Layout(", ".join(filter(None, (key_schema, value_schema))), between)
-    whole = F.when(F.col("line").contains(between), F.concat(*pieces)).otherwise(F.array())
-    return _strict_records(_parse_pieces(read_lines(spark, path), whole, layout), line_column)
-
-
-def read_tuples(spark: SparkSession, path: str, schema: str, line_column: str | None = None) -> DataFrame:
-    """Read what `write_tuples` wrote, failing on a bad line."""
-    pieces = fields(F.regexp_extract("line", r"(?s)\A\((.*)\)\z", 1), ",")
-    layout = Layout(schema, ",", on_long="fail")
-    return _strict_records(_parse_pieces(read_lines(spark, path), pieces, layout), line_column)

@@ -1,6 +1,6 @@
 """The jobs as streams over arriving files.
 
-Each `keep_*` and `append_*` function follows an input folder and owns an output folder, which holds its
-result, its checkpoints and any side output. It returns when it has caught up, unless its `Pace` has an
+Each `keep_*` and `append_*` function follows an input folder and owns a separate output folder, which holds
+its result, its checkpoints and any side output. It returns when it has caught up, unless its `Pace` has an
 interval. Called again with the same folders, it goes on where it stopped and counts nothing twice.
 """

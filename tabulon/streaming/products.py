@@ -1,25 +1,15 @@
-"""Streams that append at most one output row per input line, and so keep no state."""
+"""The stream of product text files. Each line is described by itself, so it keeps no state."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.plans.employees.jobs import HIGH_SALARY, high_salaries, high_salary_line, read_high_salaries
 from tabulon.plans.products.jobs import describe_products, parse_products_and_codes
-from tabulon.sources.layouts import EMPLOYEES_ANY_ID, PRODUCTS
+from tabulon.sources.layouts import PRODUCTS
 from tabulon.sources.lines import read_lines, restore_folder
-from tabulon.sources.records import good_records, parse_lines, screen
+from tabulon.sources.records import good_records
 from tabulon.sources.scratch import scratch_path
+from tabulon.sources.screening import screen
 from tabulon.sources.stored import AppendedTable
-from tabulon.streaming.running import CATCH_UP, Pace, append_files, each_batch, quarantine, run_streams, stream_lines
-
-
-def append_high_salaries(
-    spark: SparkSession, input_path: str, output_path: str, *, threshold: int = HIGH_SALARY, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Append the id and salary of the high earners in arriving employee files to a text folder."""
-    parsed = parse_lines(stream_lines(spark, input_path, pace), EMPLOYEES_ANY_ID)
-    lines = high_salaries(good_records(parsed), threshold).select(high_salary_line())
-    run_streams(append_files(lines, f"{output_path}/result", "text"), quarantine(parsed, output_path), pace=pace)
-    return read_high_salaries(spark, f"{output_path}/result")
+from tabulon.streaming.running import CATCH_UP, Pace, each_batch, quarantine, run_streams, stream_lines
 
 
 def append_described_products(
@@ -41,12 +31,6 @@ def append_described_products(
     return table.read()
 
 
-def stream_high_salary_select(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The high salaries written after the archived employee folder has been read as a stream."""
-    folder = restore_folder(spark, tables_dir, "employee_lines")
-    return append_high_salaries(spark, folder, scratch_path(spark, "stream"))
-
-
 def stream_product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The described products after the archived product folder has been read as a stream."""
     folder = restore_folder(spark, tables_dir, "product_lines")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabulon.sources.lines import read_lines, route_by_filename, with_line_ids, write_line_folder
-from tabulon.sources.records import read_delimited, read_key_value, read_matrix, read_tuples
+from tabulon.sources.readers import read_delimited, read_key_value, read_matrix, read_tuples
 from tabulon.sources.scratch import LoopState, materialize, scratch_path, scratch_scope
 from tabulon.sources.writers import write_delimited, write_key_value, write_tuples
 from tests.support import frame, output_lines, rows_of, settings, write_files

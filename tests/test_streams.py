@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tabulon.catalog import sql_for
 from tabulon.sources.stored import VersionedFolder
 from tabulon.sources.tables import LINE_TABLES, location_of
-from tabulon.streaming import appends, movies, totals
+from tabulon.streaming import dispatch, employees, matrices, movies, products, videos
 from tabulon.streaming.running import Pace
 from tests import awkward
 from tests.support import assert_same_table, connect, rows_of, write_files, write_parquet
@@ -22,11 +22,11 @@ STREAMS = [
     (movies.stream_top_fantasy_movies, movies.keep_top_movies, "ratings", "movies"),
     (movies.stream_daily_genre_ratings, movies.keep_daily_genre_ratings, "ratings", "movies"),
     (movies.stream_distinct_ratings, movies.append_distinct_ratings, "ratings", None),
-    (totals.stream_weekday_totals, totals.keep_weekday_totals, "dispatch", None),
-    (totals.stream_video_category_means, totals.keep_category_means, "video_lines", None),
-    (totals.stream_matrix_sum, totals.keep_matrix_sum, "matrix_lines", None),
-    (appends.stream_high_salary_select, appends.append_high_salaries, "employee_lines", None),
-    (appends.stream_product_lookup, appends.append_described_products, "product_lines", "codes"),
+    (dispatch.stream_weekday_totals, dispatch.keep_weekday_totals, "dispatch", None),
+    (videos.stream_video_category_means, videos.keep_category_means, "video_lines", None),
+    (matrices.stream_matrix_sum, matrices.keep_matrix_sum, "matrix_lines", None),
+    (employees.stream_high_salary_select, employees.append_high_salaries, "employee_lines", None),
+    (products.stream_product_lookup, products.append_described_products, "product_lines", "codes"),
 ]
 
 
@@ -81,7 +81,7 @@ def test_late_ratings_go_to_the_side_output(spark, awkward_tables, tmp_path):
 def test_a_batch_stores_only_its_changed_cells_and_quarantines_bad_lines(spark, tmp_path):
     # The lines are made up for the test, and one is broken on purpose.
     for files in ({"a": ["0 0 1", "5 5 1", "0 0 x"]}, {"b": ["0 0 2"]}):
-        totals.keep_matrix_sum(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+        matrices.keep_matrix_sum(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
     latest = VersionedFolder(spark, str(tmp_path / "out/result")).versions()[-1]
     assert rows_of(spark.read.parquet(latest.path)) == [(0, 0, 3, 2)]
     assert rows_of(spark.read.parquet(str(tmp_path / "out/quarantine"))) == [("a", "number", "0 0 x")]
@@ -90,14 +90,14 @@ def test_a_batch_stores_only_its_changed_cells_and_quarantines_bad_lines(spark,
 def test_a_failure_is_raised_and_leaves_no_stream_running(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a": [f"0 0 {2**62}"] * 2})
     with pytest.raises(StreamingQueryException, match="overflow"):
-        totals.keep_matrix_sum(spark, source, str(tmp_path / "out"), pace=Pace(interval="1 second"))
+        matrices.keep_matrix_sum(spark, source, str(tmp_path / "out"), pace=Pace(interval="1 second"))
     assert spark.streams.active == []
 
 
 def test_a_stream_with_an_interval_waits_for_more_files(spark, tmp_path):
     source, output = write_files(tmp_path / "in", {}), str(tmp_path / "out")
     pace = Pace(interval="100 milliseconds")
-    worker = threading.Thread(target=totals.keep_matrix_sum, args=(spark, source, output), kwargs={"pace": pace})
+    worker = threading.Thread(target=matrices.keep_matrix_sum, args=(spark, source, output), kwargs={"pace": pace})
     worker.start()
     try:
         for number in range(2):
@@ -111,4 +111,4 @@ def test_a_stream_with_an_interval_waits_for_more_files(spark, tmp_path):
         for query in spark.streams.active:
             query.stop()
         worker.join()
-    assert rows_of(totals.keep_matrix_sum(spark, source, output)) == [(0, 0, 8, 2)]
+    assert rows_of(matrices.keep_matrix_sum(spark, source, output)) == [(0, 0, 8, 2)]

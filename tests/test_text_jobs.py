@@ -12,7 +12,7 @@ from tabulon.plans.matrices.jobs import write_matrix_product, write_matrix_sum
 from tabulon.plans.movies.jobs import write_genre_counts, write_plain_genre_counts, write_top_movies
 from tabulon.plans.products.jobs import write_product_lookup
 from tabulon.plans.videos.jobs import write_top_categories
-from tabulon.sources.records import BadLineError
+from tabulon.sources.screening import BadLineError
 from tests.support import output_lines, rows_of, write_files
 
 FILMS = {
@@ -187,7 +187,9 @@ def test_a_failed_run_keeps_the_earlier_output_and_no_run_drops_earlier_bad_line
     assert rows_of(spark.read.parquet(str(tmp_path / "bad")).select("line")) == [("first",), ("second",)]
 
 
-def test_refuses_a_quarantine_inside_the_output(run, tmp_path):
+def test_refuses_a_quarantine_inside_the_input_or_the_output(run, tmp_path):
+    with pytest.raises(ValueError, match="among its input"):
+        run(write_genre_counts, FILMS, quarantine_path=str(tmp_path / "in/bad"))
     with pytest.raises(ValueError, match="overlaps"):
         run(write_genre_counts, FILMS, quarantine_path=str(tmp_path / "out/bad"))
 
