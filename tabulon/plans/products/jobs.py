@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabulon.operators.joins import lookup_join
 from tabulon.plans.text_job import open_input, replay
+from tabulon.session import tasks_for
 from tabulon.sources.layouts import CODES, PRODUCT_FILES, PRODUCTS
 from tabulon.sources.lines import route_by_filename
 from tabulon.sources.records import parse_lines
@@ -34,7 +35,8 @@ def write_product_lookup(
     products, codes = screen(*parse_products_and_codes(lines), quarantine_path=quarantine_path)
     line = key_value_line(["product_id"], ["price", "description"], value_sep=" ")
     described = describe_products(products, codes).withColumn("out_line", line)
-    write_lines(described, output_path, F.col("out_line"), sort_by=["code"], mode="overwrite")
+    tasks = tasks_for(spark, products.count())
+    write_lines(described, output_path, F.col("out_line"), sort_by=["code"], mode="overwrite", sort_tasks=tasks)
     return described
 
 

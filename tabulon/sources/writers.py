@@ -26,13 +26,23 @@ def key_value_line(
 
 
 def write_lines(
-    df: DataFrame, path: str, line: Column, sort_by: Sequence[ColumnOrName] = (), mode: str = "errorifexists"
+    df: DataFrame,
+    path: str,
+    line: Column,
+    sort_by: Sequence[ColumnOrName] = (),
+    mode: str = "errorifexists",
+    sort_tasks: int | None = None,
 ) -> None:
-    """Write one `line` per row."""
+    """Write one `line` per row.
+
+    Spark sizes the tasks of a sort by compressed bytes. Where many rows may be alike, and so take up next to
+    none, `sort_tasks` fixes their number instead.
+    """
     protect_input(df, path)
     if sort_by:
         # Sorting by origin last lets the rows of one very common key be cut over several tasks.
-        df = df.withColumn("_origin", F.spark_partition_id()).orderBy(*sort_by, "_origin")
+        df, order = df.withColumn("_origin", F.spark_partition_id()), [*sort_by, "_origin"]
+        df = df.repartitionByRange(sort_tasks, *order).sortWithinPartitions(order) if sort_tasks else df.orderBy(order)
     df.select(line).write.mode(mode).options(**MARK_SUCCESS).text(str(path))
 
 

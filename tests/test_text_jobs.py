@@ -238,6 +238,13 @@ def test_a_code_described_twice_adds_no_product_and_commas_survive(run):
     assert run(write_product_lookup, files) == ["p,1\t1,200 pots, pans"]
 
 
+def test_copies_of_one_product_are_written_in_order_by_several_tasks(run, tmp_path):
+    files = {f"relation_a_{n}": ["p|1|K"] * 200 + [f"a{n}|1|A{n}", f"z{n}|1|Z{n}"] for n in range(8)}
+    written = [line.split("\t")[0] for line in run(write_product_lookup, files)]
+    assert written == [f"a{n}" for n in range(8)] + ["p"] * 1600 + [f"z{n}" for n in range(8)]
+    assert sum("p\t" in part.read_text() for part in (tmp_path / "out").glob("part-*")) > 1
+
+
 def test_matrix_sums_pass_32_bits_keep_zeros_and_come_in_text_order(run):
     files = {"x": ["2 0 2147483647", "10 0 5"], "y": ["2 0 1", "10 0 -5"]}
     assert run(write_matrix_sum, files) == ["10,0\t0", "2,0\t2147483648"]
