@@ -36,7 +36,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def broadcast_rows(spark: SparkSession) -> int:
-    """The most entries that a matrix may have and still be copied to every executor."""
+    """The most entries for which a product asks Spark to copy its right matrix to every executor."""
     return int(spark.conf.get(BROADCAST_ROWS, "400000"))
 
 
