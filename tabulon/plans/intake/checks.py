@@ -9,7 +9,7 @@ from tabulon.functions.text import is_blank
 from tabulon.operators.rows import union_all
 from tabulon.plans.text_job import open_input
 from tabulon.sources import layouts
-from tabulon.sources.lines import read_lines, restore_folder, route_by_filename, with_line_ids
+from tabulon.sources.lines import file_names, read_lines, restore_folder, route_by_filename, with_line_ids
 from tabulon.sources.records import OK, parse_lines
 from tabulon.sources.scratch import materialize, scratch_path
 from tabulon.sources.screening import write_quarantine
@@ -75,8 +75,12 @@ def validate_lines(folders: dict[str, DataFrame], quarantine_path: str) -> DataF
 
 
 def write_inventory(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Write a new folder with a TAB-separated line per file: name, lines, blank lines, bytes, longest line."""
-    files = list_files(spark, {"": input_path}).drop("source_table")
+    """Write a new folder with a TAB-separated line per file: name, lines, blank lines, bytes, longest line.
+
+    Empty files are listed too, since they are the usual sign of a broken delivery.
+    """
+    names = spark.createDataFrame([(name,) for name in file_names(read_lines(spark, input_path))], "file_name string")
+    files = names.join(list_files(spark, {"": input_path}).drop("source_table"), "file_name", "left").fillna(0)
     write_delimited(files, output_path, "\t", sort_by=["file_name"])
     return files
 

@@ -4,6 +4,8 @@ A folder holds either plain files, or one subfolder `file_name=<name>` per file
 any number of parts. The second form lets many tasks write one very large file.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -32,6 +34,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return scan_lines(spark, spark.read, path)
 
 
+def file_names(lines: DataFrame) -> list[str]:
+    """The names of all files behind the lines from `read_lines`, including those that hold no line."""
+    names = set()
+    for path in map(unquote, lines.inputFiles()):
+        folder, name = path.split("/")[-2:]
+        # A name that stands for a subfolder is escaped twice: by `write_line_folder`, and then by Spark.
+        names.add(unquote(unquote(folder.removeprefix("file_name="))) if folder.startswith("file_name=") else name)
+    return sorted(names)
+
+
 def with_line_ids(lines: DataFrame) -> DataFrame:
     """Give the lines from `read_lines` a `line_id` that sorts by file name and then by place in the file."""
     row = F.monotonically_increasing_id().alias("row")

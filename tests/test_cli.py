@@ -28,10 +28,11 @@ def test_a_bad_line_ends_a_strict_run_with_status_one(folders, capsys):
     assert stop.value.code == 1 and "bad line (blank) in movies.dat" in capsys.readouterr().err
 
 
-def test_inventory(folders):
+def test_inventory(folders, tmp_path):
     source, out, _ = folders
+    write_files(tmp_path / "in", {"cut off": []})
     main(["inventory", source, out])
-    assert output_lines(out) == ["movies.dat\t3\t1\t18\t9", "votes\t3\t0\t23\t9"]
+    assert output_lines(out) == ["cut off\t0\t0\t0\t0", "movies.dat\t3\t1\t18\t9", "votes\t3\t0\t23\t9"]
 
 
 def test_validation(spark, folders):

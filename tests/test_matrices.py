@@ -147,3 +147,8 @@ def test_a_long_cheap_path_beats_a_dear_link_and_ties_go_to_fewer_hops(spark, en
     links = [(n + 1, n, 1) for n in range(17)] + [(17, 0, 18), (3, 0, 3), (0, 99, 1), (16, 1, 2**63 - 1)]
     paths = shortest_paths(entries(links), spark.range(1).toDF("node"))
     assert rows_of(paths) == [(n, n, n if n < 3 else n - 2) for n in range(18)]
+
+
+def test_a_shortest_distance_beyond_64_bits_fails(spark, entries):
+    with pytest.raises(OverflowError):
+        shortest_paths(entries([(1, 0, 2**62), (2, 1, 2**62), (3, 2, 1), (2, 3, 1)]), spark.range(1).toDF("node"))

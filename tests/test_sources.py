@@ -10,7 +10,7 @@ from hypothesis import settings as search
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabulon.sources.lines import read_lines, route_by_filename, with_line_ids, write_line_folder
+from tabulon.sources.lines import file_names, read_lines, route_by_filename, with_line_ids, write_line_folder
 from tabulon.sources.readers import read_delimited, read_key_value, read_matrix, read_tuples
 from tabulon.sources.scratch import LoopState, materialize, scratch_path, scratch_scope
 from tabulon.sources.writers import write_delimited, write_key_value, write_tuples
@@ -24,7 +24,8 @@ def test_reads_both_line_ends_and_compressed_files_and_skips_hidden_ones(spark,
     (tmp_path / "c.gz").write_bytes(gzip.compress(b"three\n"))
     write_files(tmp_path, {"_SUCCESS": ["x"], ".hidden": ["x"]})
     expected = [("a b+100%.txt", ""), ("a b+100%.txt", "one"), ("a b+100%.txt", "two"), ("c.gz", "three")]
-    assert rows_of(read_lines(spark, tmp_path)) == expected
+    lines = read_lines(spark, tmp_path)
+    assert rows_of(lines) == expected and file_names(lines) == ["a b+100%.txt", "c.gz"]
 
 
 def test_routing_does_not_open_the_other_files(spark, tmp_path):
@@ -45,7 +46,8 @@ def test_a_line_folder_keeps_names_and_lines(spark, tmp_path):
     names = ["007", "7", "a=b:c*", "%41 +", "영화", "2024-01-01", "null", "x.gz"]
     rows = sorted((name, line) for name in names for line in ("", ' "a",\t', " "))
     write_line_folder(frame(spark, rows, "file_name string, line string"), tmp_path / "folder")
-    assert rows_of(read_lines(spark, tmp_path / "folder")) == rows
+    lines = read_lines(spark, tmp_path / "folder")
+    assert rows_of(lines) == rows and file_names(lines) == sorted(names)
 
 
 def test_delimited_options(spark, tmp_path):
