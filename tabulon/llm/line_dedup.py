@@ -28,6 +28,11 @@ def _long_enough(run: Column, min_lines: int, min_bytes: int) -> Column:
     return (F.size(run) >= min_lines) | (n_bytes >= min_bytes)
 
 
+def _longest_extension(min_lines: int) -> int:
+    """Two lines are needed even where one is long enough, to take in the blank lines between them."""
+    return max(min_lines, 2)
+
+
 def _hashed_lines(rows: DataFrame) -> DataFrame:
     """The lines that are not blank. `hash` selects fingerprints, and an independent `check` confirms matches."""
     lines = rows.select(*_DOCUMENT, F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
@@ -42,19 +47,21 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
 
 def _fingerprints(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     """The lines that are the minimum of a window, each with the lines `around` it, of which `n_before` precede it."""
-    in_order, reach = Window.partitionBy(*_DOCUMENT).orderBy("number"), min_lines - 1
+    in_order, reach = Window.partitionBy(*_DOCUMENT).orderBy("number"), _longest_extension(min_lines) - 1
     ahead = F.col("ahead")
     window = F.filter(ahead, lambda _, n: ~_long_enough(F.slice(ahead, 1, n), min_lines, min_bytes))
     minimum = F.when(_long_enough(ahead, min_lines, min_bytes), F.array_min(window)["number"])
     selecting = lines.withColumn(
         "ahead", F.collect_list(F.struct("hash", "number", "n_bytes")).over(in_order.rowsBetween(0, reach))
     ).withColumn("minimum", minimum)
+    around = F.collect_list(F.struct("check", "number", "n_bytes")).over(in_order.rowsBetween(-reach, reach))
+    minima = F.collect_list("minimum").over(in_order.rowsBetween(-reach, 0))
     placed = selecting.select(
         *_DOCUMENT,
         F.col("hash").alias("fingerprint"),
-        F.collect_list(F.struct("check", "number", "n_bytes")).over(in_order.rowsBetween(-reach, reach)).alias("around"),
+        around.alias("around"),
         F.least(F.row_number().over(in_order) - 1, F.lit(reach)).alias("n_before"),
-        F.array_contains(F.collect_list("minimum").over(in_order.rowsBetween(-reach, 0)), F.col("number")).alias("chosen"),
+        F.array_contains(minima, F.col("number")).alias("chosen"),
     )
     return placed.where("chosen").drop("chosen")
 
@@ -66,8 +73,8 @@ def _extensions(matched: DataFrame, min_lines: int, min_bytes: int) -> DataFrame
     """
     steps = [
         F.struct(F.lit(back).alias("back"), F.lit(forward).alias("forward"))
-        for back in range(min_lines)
-        for forward in range(min_lines - back)
+        for back in range(_longest_extension(min_lines))
+        for forward in range(_longest_extension(min_lines) - back)
     ]
     back, forward, n_before, run = F.col("back"), F.col("forward"), F.col("n_before"), F.col("run")
     return (
@@ -123,10 +130,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     marked = rows.join(_repeated_lines(rows, min_lines, min_bytes), _DOCUMENT, "left")
     lines, removed = F.split("text", "\n"), F.coalesce("removed", F.array().cast("array<int>"))
     remaining = F.when(F.isnull("removed"), F.col("text")).otherwise(let(lines, lambda x: _without_lines(x, removed)))
-    return marked.select(
-        "row.*",
-        remaining.alias("text"),
-        F.zeroifnull(F.array_size(lines)).cast("long").alias("n_lines"),
-        F.size(removed).cast("long").alias("n_removed_lines"),
-        removed.alias("removed_lines"),
-    )
+    results = {
+        "text": remaining,
+        "n_lines": F.zeroifnull(F.array_size(lines)).cast("long"),
+        "n_removed_lines": F.size(removed).cast("long"),
+        "removed_lines": removed,
+    }
+    return marked.withColumns(results).select("row.*", *results)
