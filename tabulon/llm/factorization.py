@@ -12,18 +12,20 @@ import numpy as np
 from tabulon.llm.arrays import offsets_of, owners_of, ranges
 
 _BATCH_ROWS = 32
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.3
 _PENALTY = 1e-3
 _INITIAL_SPREAD = 0.02
-# A term's lean toward class 1 counts as far as it exceeds this many standard errors.
-_SIGNIFICANCE = 2.0
+# A term's lean, its log ratio between the classes, counts as far as it exceeds this many standard errors.
+_SIGNIFICANCE = 2.5
+_EMPHASIS_PER_LEAN = 40
 
 
 @dataclass(frozen=True)
 class TermSets:
-    """The distinct term numbers of some documents, end to end, and their offsets."""
+    """The distinct term numbers of some documents, end to end, how often each occurs, and the documents' offsets."""
 
     terms: np.ndarray
+    counts: np.ndarray
     offsets: np.ndarray
 
     def __len__(self) -> int:
@@ -32,7 +34,8 @@ class TermSets:
     def take(self, rows: np.ndarray) -> "TermSets":
         """The sets of these documents."""
         sizes = self.offsets[rows + 1] - self.offsets[rows]
-        return TermSets(self.terms[ranges(self.offsets[rows], sizes)], offsets_of(sizes))
+        places = ranges(self.offsets[rows], sizes)
+        return TermSets(self.terms[places], self.counts[places], offsets_of(sizes))
 
 
 def _sum_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
@@ -44,18 +47,19 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _emphasis(sets: TermSets, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """A lower bound on each term's log ratio between the classes, or 0. It lets few examples teach rare terms."""
+    """1, or more for a term that clearly leans toward class 1. It lets few examples teach rare terms."""
     in_class_1 = labels[owners_of(sets.offsets)] == 1
     share = (labels.sum() + 1) / (len(labels) + 2)
     ones = np.bincount(sets.terms[in_class_1], minlength=n_terms) + 2 * share
     zeros = np.bincount(sets.terms[~in_class_1], minlength=n_terms) + 2 * (1 - share)
     lean = np.log(ones / share) - np.log(zeros / (1 - share))
-    return np.maximum(lean - _SIGNIFICANCE * np.sqrt(1 / ones + 1 / zeros), 0).astype(np.float32)
+    certain = np.maximum(lean - _SIGNIFICANCE * np.sqrt(1 / ones + 1 / zeros), 0)
+    return (1 + _EMPHASIS_PER_LEAN * certain).astype(np.float32)
 
 
 @dataclass
 class FactorizationMachine:
-    """A term that is among a document's n has the input value `emphasis[term] + 1 / sqrt(n)`."""
+    """A term's input value is its `emphasis` times the root of its share of the document's terms."""
 
     bias: float
     weights: np.ndarray
@@ -69,7 +73,7 @@ class FactorizationMachine:
     def _forward(self, sets: TermSets) -> tuple[np.ndarray, ...]:
         """The logits, each term's input value and scaled vector, and each document's sum of vectors."""
         owners, n = owners_of(sets.offsets), len(sets)
-        values = self.emphasis[sets.terms] + (np.maximum(np.diff(sets.offsets), 1) ** -0.5)[owners]
+        values = self.emphasis[sets.terms] * np.sqrt(sets.counts / np.bincount(owners, sets.counts, n)[owners])
         vectors = self.factors.take(sets.terms, axis=1) * values
         sums = _sum_by(owners, vectors, n)
         # The sum over all pairs is half of the squared sum less the sum of squares.

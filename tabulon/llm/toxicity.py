@@ -20,7 +20,7 @@ from tabulon.llm.tasks import BLOCK_SIZE, map_blocks, share
 from tabulon.llm.words import ASCII_NON_ALPHANUMERIC, hash_strings, split_words
 from tabulon.sources.scratch import materialize, scratch_scope
 
-_STEM_BYTES = 4
+_STEM_BYTES = (3, 4, 5)
 
 
 @dataclass(frozen=True)
@@ -45,31 +45,34 @@ def hashed_terms(texts: pa.Array, n_terms: int) -> TermSets:
     """The distinct terms of each text, as numbers below `n_terms`."""
     words = split_words(texts, ASCII_NON_ALPHANUMERIC)
     first_key = owners_of(words.offsets) * n_terms
-    forms = (words.distinct, pc.binary_slice(words.distinct, 0, _STEM_BYTES))
+    forms = [words.distinct, *(pc.binary_slice(words.distinct, 0, size) for size in _STEM_BYTES)]
     numbers = ((hash_strings(form) % np.uint64(n_terms)).astype(np.int64) for form in forms)
     keys = np.sort(np.concatenate([first_key + number[words.codes] for number in numbers]))
-    keys = keys[run_starts(keys)]
-    return TermSets((keys % n_terms).astype(np.int32), np.searchsorted(keys, np.arange(len(texts) + 1) * n_terms))
+    starts = np.flatnonzero(run_starts(keys))
+    keys, counts = keys[starts], np.diff(starts, append=len(keys))
+    offsets = np.searchsorted(keys, np.arange(len(texts) + 1) * n_terms)
+    return TermSets((keys % n_terms).astype(np.int32), counts.astype(np.int32), offsets)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """The `terms` and the label of each sampled text. Copies count once, so that no text outvotes the others."""
+    """The `terms`, their `counts` and the label of each sampled text. Copies count once, and so outvote nothing."""
     n_terms = 1 << training.hash_bits
 
     def terms_of(texts: pa.Array) -> list[pa.Array]:
         sets = hashed_terms(texts, n_terms)
-        return [list_array(sets.terms, sets.offsets)]
+        return [list_array(values, sets.offsets) for values in (sets.terms, sets.counts)]
 
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1) & F.isnotnull("doc_id"))
     drawn = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "toxic").limit(training.max_documents)
     chosen = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     with scratch_scope(docs.sparkSession):
         examples = materialize(
-            map_blocks(chosen, terms_of, [text_bytes()], "terms array<int>", drop=["doc_id", "text"])
-            .groupBy("terms", "toxic")
-            .agg(F.xxhash64(F.min("draw"), "terms", "toxic").alias("draw"))
+            map_blocks(chosen, terms_of, [text_bytes()], "terms array<int>, counts array<int>", drop=["doc_id", "text"])
+            .groupBy("terms", "counts", "toxic")
+            .agg(F.xxhash64(F.min("draw"), "terms", "counts", "toxic").alias("draw"))
         )
-        sizes = examples.select("draw", F.size("terms").alias("n")).orderBy("draw").limit(training.max_documents).toArrow()
+        sizes = examples.select("draw", F.size("terms").alias("n"))
+        sizes = sizes.orderBy("draw").limit(training.max_documents).toArrow()
         fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["n"].to_numpy()) <= training.max_entries]
         within_bounds = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
         return examples.where(within_bounds).toArrow().sort_by("draw")
@@ -82,8 +85,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = STANDA
     Without any example, every text gets the same score, below one half.
     """
     sample = _sample(docs, labels, training)
-    terms = sample["terms"].combine_chunks()
-    sets = TermSets(terms.flatten().to_numpy(), offsets_of(pc.list_value_length(terms).to_numpy()))
+    terms, counts = (pc.list_flatten(sample[name]).to_numpy() for name in ("terms", "counts"))
+    sets = TermSets(terms, counts, offsets_of(pc.list_value_length(sample["terms"]).to_numpy()))
     # A small sample is passed over more often, so that it gets enough steps too.
     epochs = math.ceil(training.epochs * math.sqrt(training.max_documents / max(len(sets), 100)))
     return FactorizationMachine.fit(sets, sample["toxic"].to_numpy(), 1 << training.hash_bits, training.rank, epochs)
