@@ -83,7 +83,8 @@ def _prefix_hashes(sections: DataFrame, layout: DataFrame) -> DataFrame:
     It rolls by XOR over hashes of a turn and its place, so sections can be hashed apart and then combined.
     """
     turns = sections.select(*_SECTION, F.posexplode("turns").alias("index", "turn"))
-    digests = turns.select(*_SECTION, "index", F.sha2(F.to_json(F.array("turn.role", "turn.text")), 256).alias("digest"))
+    content = F.to_json(F.array("turn.role", "turn.text"))
+    digests = turns.select(*_SECTION, "index", F.sha2(content, 256).alias("digest"))
     place = F.col("n_before") + F.col("index") + 1
     steps = digests.join(layout, _SECTION).select(
         *_SECTION,

@@ -99,11 +99,11 @@ class BenchmarkIndex:
             spans.append((words.begins[places], words.ends[places + window_set.width - 1], owners))
             found.append(window_set.items_of(owners, windows))
         begins, ends, owners = merge_spans(*map(np.concatenate, zip(*spans, strict=True)))
-        n_hit = np.bincount(owners, np.searchsorted(words.begins, ends) - np.searchsorted(words.begins, begins), len(texts))
+        words_per_span = np.searchsorted(words.begins, ends) - np.searchsorted(words.begins, begins)
         holders, items = np.unique(np.concatenate(found), axis=0).T
         return [
             np.diff(words.offsets),
-            n_hit.astype(np.int64),
+            np.bincount(owners, words_per_span, len(texts)).astype(np.int64),
             span_lists(begins - words.text_begins[owners], ends - words.text_begins[owners], owners, len(texts)),
             list_array(self.item_ids.take(items), offsets_of(np.bincount(holders, minlength=len(texts)))),
         ]
@@ -126,7 +126,8 @@ def _scan(rows: DataFrame, items: DataFrame, width: int) -> DataFrame:
     index = share(rows.sparkSession, BenchmarkIndex(items.toArrow(), width))
     results = f"n_words long, n_hit long, hit_spans {SPANS}, found {rows.schema['item_ids'].dataType.simpleString()}"
     scanned = map_blocks(rows, lambda *block: index().scan(*block), [text_bytes(), F.col("hit_spans")], results)
-    return scanned.withColumn("item_ids", F.sort_array(F.array_compact(F.array_union("item_ids", "found")))).drop("found")
+    all_items = F.sort_array(F.array_compact(F.array_union("item_ids", "found")))
+    return scanned.withColumn("item_ids", all_items).drop("found")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contamination = STANDARD_RULE) -> DataFrame:

@@ -90,7 +90,7 @@ def covering_tiles(members: DataFrame, block_docs: int) -> DataFrame:
     sized = skew_join(members, materialize(counts.where(F.col("n_open") > 0)), "group")
     own = F.when(settled, F.col("n_open") + _block("n_settled", 0)).otherwise(_block("n_open", 0))
     n_partners = F.col("n_open") + F.when(settled, 0).otherwise(F.col("n_settled"))
-    met = sized.select("doc_id", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("other"))
+    met = sized.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     return met.select("doc_id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 

@@ -88,7 +88,9 @@ class SignatureScheme:
             needed -= len(group) - arity + 1
         return np.concatenate(found)
 
-    def _frequent_groups(self, tokens: np.ndarray, counts: np.ndarray, n_groups: int) -> Iterator[tuple[int, np.ndarray]]:
+    def _frequent_groups(
+        self, tokens: np.ndarray, counts: np.ndarray, n_groups: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """In prefix order, each group that has enough tokens for a combination, and how many one takes."""
         arities = 1 + np.searchsorted(self.class_limits, counts)
         for arity in (2, 3):

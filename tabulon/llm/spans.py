@@ -24,6 +24,5 @@ def cut_out(texts: pa.Array, spans: pa.Array) -> tuple[pa.Array, pa.Array]:
     stretches = np.diff(np.column_stack((begins, ends)).ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     removed_before = offsets_of(ends - begins)[np.searchsorted(owners, np.arange(len(bounds)))]
-    return span_lists(begins - bounds[owners], ends - bounds[owners], owners, len(texts)), binary_array(
-        kept, bounds - removed_before
-    )
+    runs = span_lists(begins - bounds[owners], ends - bounds[owners], owners, len(texts))
+    return runs, binary_array(kept, bounds - removed_before)

@@ -147,7 +147,7 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_length: int, block_byt
             hot = find_hot_keys(pieces, "anchor")
             crowd = materialize(skew_join(pieces, crowded, "anchor", "left_semi", hot))
             pieces = skew_join(pieces, crowded, "anchor", "left_anti", hot)
-            inner = _repeated_spans(crowd.select(F.col("piece_id").alias("text_id"), "data"), length, length, block_bytes)
+            inner = _repeated_spans(crowd.selectExpr("piece_id AS text_id", "data"), length, length, block_bytes)
             copied = crowd.where(F.col("copies") > 1).select("piece_id", F.lit(0), "size")
             found = [spans.toDF("piece_id", "begin", "end") for spans in (inner, copied)]
     n_blocks = (total["size"] or 0) // block_bytes + 1

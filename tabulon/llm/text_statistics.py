@@ -7,7 +7,16 @@ from tabulon.llm.columns import WORD, let, positions
 
 # Characters that are common in markup, menus and spam, and rare in prose.
 SYMBOLS = "#*$%&|<>"
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_digits")
+STATISTICS = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_lines",
+    "n_capitals",
+    "n_digits",
+)
 
 
 def _count_ascii(text: Column, characters: str) -> Column:

@@ -77,8 +77,8 @@ def load_vocabulary(path: str) -> Vocabulary:
     _require_supported(spec)
     ids, alphabet = spec["model"]["vocab"], _byte_alphabet()
     special_ids = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-    by_id = {number: bytes(map(alphabet.get, token)) for token, number in ids.items() if token.encode() not in special_ids}
-    by_id |= {number: token for token, number in special_ids.items()}
+    by_id = {number: token for token, number in special_ids.items()}
+    by_id |= {number: bytes(map(alphabet.get, token)) for token, number in ids.items() if number not in by_id}
     tokens = [by_id.get(number, b"") for number in range(max(by_id) + 1)]
     data, offsets = np.frombuffer(b"".join(tokens), np.uint8), offsets_of([len(token) for token in tokens])
 
