@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tabulon.session import build_session
 from tests import awkward
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, Write, plan_of, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,8 +34,29 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """Every Parquet table and text folder that the test writes, with the plan that writes it."""
+    recorded = []
+
+    def record(file_format):
+        write = getattr(DataFrameWriter, file_format)
+
+        def recording(writer, path):
+            recorded.append(Write(file_format, path, plan_of(writer._df)))
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, file_format, recording)
+
+    record("parquet")
+    record("text")
+    return recorded
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

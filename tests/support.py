@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +23,12 @@ AS_IF_LARGE = {
 }
 
 
+class Write(NamedTuple):
+    file_format: str
+    path: str
+    plan: str
+
+
 def arrow_table(rows, schema):
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
@@ -65,6 +72,19 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_records(df):
+    """Run a plan and count the records that all its shuffles write, those of subqueries included."""
+
+    def below(node):
+        own = node.metrics().get("shuffleRecordsWritten")
+        parts = [nodes.apply(n) for nodes in (node.children(), node.subqueries()) for n in range(nodes.size())]
+        return (own.get().value() if own.isDefined() else 0) + sum(map(below, parts))
+
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        df.toArrow()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark, values):
     earlier = {name: spark.conf.get(name, None) for name in values}
