@@ -21,6 +21,13 @@ def _best(scores: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(scores, ["i"], [F.desc("score"), "j"], k)
 
 
+def _baskets(seen: DataFrame, basket_size: int) -> DataFrame:
+    """Every row of `seen` as a cell `(i, j, 1)`, with each user's items dealt to baskets `i` of about that size."""
+    sized = skew_join(seen, count_by(seen, ["i"]), "i")
+    basket = F.xxhash64("i", F.pmod(F.xxhash64("i", "j"), F.ceil(F.col("n") / basket_size)))
+    return sized.select(basket.alias("i"), "j", F.lit(1.0).alias("v"))
+
+
 def _voted_items(seen: DataFrame, nearest: DataFrame) -> DataFrame:
     """Score the unseen neighbours of each user's items. An item's veto of itself is what removes the seen."""
     # Whole millionths add up exactly, so a score does not depend on the order of its votes.
@@ -43,15 +50,18 @@ def _popular_items(users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     return skew_join(wanted, charts, "place").select("i", "j", (-F.col("place")).alias("score"))
 
 
-def recommend(seen: DataFrame, k: int, neighbours: int = 10, min_common: int = 3) -> DataFrame:
+def recommend(seen: DataFrame, k: int, neighbours: int = 10, min_common: int = 3, basket_size: int = 32) -> DataFrame:
     """The k best unseen items `j` for each user `i` of `seen`, or all if fewer, as `(i, place, j)`.
 
     Each seen item votes for its nearest `neighbours` with their cosine. Users who get fewer than k
     items that way are topped up with the most seen ones.
+
+    Items are neighbours if they lie in the same baskets. A user with a long history fills several, so all rows
+    count, the cost is linear in them, and someone who has seen everything does not make everything related.
     """
     check_k(k)
     seen = materialize(seen.select("i", "j").distinct())
-    nearest = nearest_columns(seen.withColumn("v", F.lit(1.0)), neighbours, min_common)
+    nearest = nearest_columns(_baskets(seen, basket_size), neighbours, min_common)
     voted = materialize(_best(_voted_items(seen, nearest), k))
     short = materialize(count_by(seen, ["i"]).join(voted.where(F.col("place") == k), "i", "left_anti"))
     topped_up = _popular_items(short, seen, k).join(union_all(seen, voted.select("i", "j")), ["i", "j"], "left_anti")

@@ -1,111 +1,197 @@
-"""Similar columns of a sparse matrix, such as the movies of a user by movie matrix."""
+"""Similar columns of a sparse matrix, such as the movies of a user by movie matrix. All results are exact."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import tie_level
 from tabulon.operators.aggregates import count_by
-from tabulon.operators.ranking import top_k_per_group
-from tabulon.operators.skew import find_hot_keys, skew_join, tiled_join, tiled_self_join
+from tabulon.operators.ordered import rank_all
+from tabulon.operators.ranking import check_k, top_k_per_group
+from tabulon.operators.rows import union_all
+from tabulon.operators.skew import skew_join, tiled_join, tiled_self_join
 from tabulon.session import rows_per_task
-from tabulon.sources.scratch import materialize
+from tabulon.sources.scratch import materialize, materialize_measured
+
+# The most rows whose values travel with each column instead of being paired.
+_MAX_ROWS_ASIDE = 32
+_PARTNERS_PER_BLOCK = 32
+# Bounds are loosened by this much, so that neither rounding nor a tie can cost a pair.
+_SLACK = 1e-8
+
 
+def _prefixed(df: DataFrame, side: str, key: str) -> DataFrame:
+    return df.toDF(*(name if name == key else f"{side}_{name}" for name in df.columns))
 
-def _fullest_rows(cells: DataFrame, count: int) -> list[int]:
-    """Up to `count` rows whose own products would be too many for one task."""
-    sizes = count_by(cells, ["i"]).where(F.pow("n", 2) > rows_per_task(cells.sparkSession))
-    return [row.i for row in sizes.orderBy(F.desc("n"), "i").take(count)]
+
+@dataclass(frozen=True)
+class _UnitColumns:
+    """A matrix scaled to columns of length 1, without the columns that are too empty to have a partner.
+
+    A row costs the square of its length when it is paired, so the fullest rows are set aside: they are missing from
+    `cells`, and are the columns named in `aside` of both `cells` and `columns`.
+    """
+
+    cells: DataFrame
+    columns: DataFrame
+    aside: list[str]
+    min_common: int
+
+    @classmethod
+    def of(cls, cells: DataFrame, min_common: int, max_aside: int) -> "_UnitColumns":
+        """Set aside up to `max_aside` rows whose own products would be too many for one task."""
+        cells, v, norm = materialize(cells), F.col("v"), F.col("norm")
+        full = count_by(cells, ["i"]).where(F.pow("n", 2) > rows_per_task(cells.sparkSession))
+        aside = {f"aside{n}": row.i for n, row in enumerate(full.orderBy(F.desc("n"), "i").take(max_aside))}
+        totals = cells.groupBy("j").agg(
+            F.count("*").alias("n"),
+            F.sqrt(F.sum(v * v)).alias("norm"),
+            *(F.sum(F.when(F.col("i") == i, v).otherwise(0)).alias(name) for name, i in aside.items()),
+        )
+        scaled_aside = ((F.col(name) / norm).alias(name) for name in aside)
+        columns = totals.where(F.col("n") >= min_common).select("j", norm, *scaled_aside)
+        others = skew_join(cells.where(~F.col("i").isin(*aside.values())), columns, "j")
+        scaled = materialize(others.select("i", "j", (v / norm).alias("v"), *aside))
+        return cls(scaled, columns.drop("norm"), list(aside), min_common)
+
+    def aside_overlap(self, a: str = "a_", b: str = "b_") -> tuple[Column, Column]:
+        """How many of the rows set aside two columns share, and their dot product over these."""
+        products = [F.col(a + name) * F.col(b + name) for name in self.aside]
+        return sum(((product != 0).cast("long") for product in products), F.lit(0)), sum(products, F.lit(0.0))
+
+    def paired(self) -> DataFrame:
+        """`(a, b, n_common, cosine)` over all rows, for the columns a < b that share a row that is not set aside."""
+        n_aside, dot_aside = self.aside_overlap()
+        return (
+            tiled_self_join(self.cells, "i")
+            .where(F.col("a_j") < F.col("b_j"))
+            .groupBy(F.col("a_j").alias("a"), F.col("b_j").alias("b"))
+            .agg(
+                (F.count("*") + F.max(n_aside)).alias("n_common"),
+                (F.sum(F.col("a_v") * F.col("b_v")) + F.max(dot_aside)).alias("cosine"),
+            )
+            .where(F.col("n_common") >= self.min_common)
+        )
 
 
 def column_cosines(cells: DataFrame, min_common: int) -> DataFrame:
-    """`(a, b, n_common, cosine)` for all columns a < b that share at least `min_common` rows; exact.
+    """`(a, b, n_common, cosine)` for all columns a < b that share at least `min_common` rows.
+
+    `cells` has one row `(i, j, v)` per non-zero cell. This is the sparse product of the scaled matrix with its own
+    transpose, so columns that share no row are never compared. Columns that share `min_common` rows still share one
+    after any `min_common - 1` rows are set aside.
+    """
+    return _UnitColumns.of(cells, min_common, min_common - 1).paired()
 
-    `cells` has one row `(i, j, v)` per non-zero cell. This is the sparse product of the matrix, scaled to
-    unit columns, with its own transpose, so columns that share no row are never compared.
 
-    A row costs the square of its length. But columns that share `min_common` rows still share one after
-    any `min_common - 1` rows are set aside. The fullest rows therefore stay out of the product; their
-    values travel with each column, and are added to the pairs that the other rows bring up.
+def _nearest_first() -> list[Column]:
+    return [tie_level("cosine").desc(), F.col("other")]
+
+
+def _nearest_over_aside(matrix: _UnitColumns, k: int) -> DataFrame:
+    """For each column, the k columns (itself perhaps among them) of highest dot product over the rows set aside.
+
+    Columns with equal values there are searched for once, and only the first k of them can be anyone's partner.
+    Partners are tried in blocks, from the longest vector down. A search ends when the product of the two lengths,
+    which bounds the dot product, falls below its k-th best.
     """
-    cells, v = materialize(cells), F.col("v")
-    aside = {f"aside{n}": i for n, i in enumerate(_fullest_rows(cells, min_common - 1))}
-    columns = cells.groupBy("j").agg(
-        F.count("*").alias("n"),
-        F.sqrt(F.sum(v * v)).alias("norm"),
-        *(F.max(F.when(F.col("i") == i, v)).alias(name) for name, i in aside.items()),
-    )
-    others = cells.where(~F.col("i").isin(*aside.values()))
-    scaled = skew_join(others, columns.where(F.col("n") >= min_common), "j")
-    scaled = materialize(scaled.select("i", "j", *((F.col(c) / F.col("norm")).alias(c) for c in ("v", *aside))))
-
-    def product(name: str) -> Column:
-        return F.col(f"a_{name}") * F.col(f"b_{name}")
-
-    n_common, cosine = F.count("*"), F.sum(product("v"))
-    for name in aside:
-        n_common += F.max(product(name)).isNotNull().cast("long")
-        cosine += F.zeroifnull(F.max(product(name)))
-    return (
-        tiled_self_join(scaled, "i")
-        .where(F.col("a_j") < F.col("b_j"))
-        .groupBy(F.col("a_j").alias("a"), F.col("b_j").alias("b"))
-        .agg(n_common.alias("n_common"), cosine.alias("cosine"))
-        .where(F.col("n_common") >= min_common)
+    n_aside, squared_length = matrix.aside_overlap("", "")
+    columns = materialize(
+        matrix.columns.where(n_aside >= matrix.min_common).withColumns(
+            {"vector": F.md5(F.concat_ws(",", *matrix.aside)), "length": F.sqrt(squared_length)}
+        )
     )
+    firsts = top_k_per_group(columns, ["vector"], ["j"], k)
+    block = F.floor((F.col("place") - 1) / _PARTNERS_PER_BLOCK).alias("block")
+    partners = materialize(rank_all(firsts.drop("place"), "length", ["j"]).select(block, *columns.columns))
+    searching, best, finished = firsts.where(F.col("place") == 1).select(*columns.columns), [], []
+    for step in count():
+        first, last = 2**step - 1, 2 ** (step + 1) - 2
+        asking = searching.withColumn("block", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last))))
+        offered = partners.where(F.col("block").between(first, last))
+        tried = tiled_join(_prefixed(asking, "a", "block"), _prefixed(offered, "b", "block"), "block")
+        scored = tried.select("a_vector", "b_j", *matrix.aside_overlap()).toDF("vector", "other", "n_common", "cosine")
+        so_far = union_all(scored.where(F.col("n_common") >= matrix.min_common), *best)
+        ranked = materialize(top_k_per_group(so_far, ["vector"], _nearest_first(), k))
+        longest_left = partners.where(F.col("block") > last).agg(F.max("length")).first()[0]
+        bars = ranked.where(F.col("place") == k).select("vector", "cosine")
+        may_improve = F.col("length") * F.lit(longest_left) + _SLACK >= F.zeroifnull("cosine")
+        searching, left = materialize_measured(
+            searching.join(bars, "vector", "left").where(may_improve).drop("cosine"), n=F.count("*")
+        )
+        finished.append(ranked.join(searching, "vector", "left_anti"))
+        if not left["n"]:
+            return skew_join(columns, union_all(*finished), "vector").select("j", "other", "n_common", "cosine")
+        best = [ranked.drop("place").join(searching, "vector", "left_semi")]
 
 
 def nearest_columns(cells: DataFrame, k: int, min_common: int) -> DataFrame:
-    """Each column's k partners of highest cosine: `(j, other, n_common, cosine, place)`.
+    """Each column's k partners of highest cosine, for positive `cells`: `(j, other, n_common, cosine, place)`.
 
-    Cosines equal at nine decimals tie, and ties go to the smaller partner.
+    Cosines equal at nine decimals tie, and ties go to the smaller partner. The fullest rows are never paired. A
+    partner with which a column shares only those must be among its best over them alone, and is searched for there.
     """
-    both_ways = column_cosines(cells, min_common).selectExpr(
-        "stack(2, a, b, b, a) AS (j, other)", "n_common", "cosine"
-    )
-    return top_k_per_group(both_ways, ["j"], [tie_level("cosine").desc(), "other"], k)
+    check_k(k)
+    matrix = _UnitColumns.of(cells, min_common, _MAX_ROWS_ASIDE)
+    scored = matrix.paired().selectExpr("stack(2, a, b, b, a) AS (j, other)", "n_common", "cosine")
+    if len(matrix.aside) >= max(min_common, 1):
+        searched = _nearest_over_aside(matrix, k + 1).where(F.col("j") != F.col("other"))
+        whole = (F.max(name).alias(name) for name in ("n_common", "cosine"))
+        scored = union_all(scored, searched).groupBy("j", "other").agg(*whole)
+    return top_k_per_group(scored, ["j"], _nearest_first(), k)
 
 
-def _minhash_buckets(members: DataFrame, min_size: int, bands: int, band_width: int) -> DataFrame:
-    """One row `(j, size, bucket)` per column and band. The signatures are a plain aggregate of minima.
+def _prefix_limits(members: DataFrame, min_size: int, shares: dict[str, float]) -> DataFrame:
+    """Per column its `size`, and for each named share a struct that says where its prefix ends.
 
-    A row that nearly all columns have would put unrelated ones in one bucket. So the fullest rows, up to a
-    fifth of the smallest column, count toward the sizes but stay out of the signatures.
+    The prefix holds the column's emptiest rows: so many that a partner with that share of the column has two of
+    them. It ends with the rows of the fullness `end`, and `rest` rows follow.
     """
-    seeds = [range(band * band_width, (band + 1) * band_width) for band in range(bands)]
-    minima = (", ".join(f"min(if(aside, NULL, xxhash64({seed}, i)))" for seed in band) for band in seeds)
-    buckets = F.array(*(F.expr(f"xxhash64({band})") for band in minima))
-    # A partial signature is far larger than the row it stems from, so the rows are shuffled first.
-    return (
-        find_hot_keys(members, "j")
-        .gather(members, "j")
-        .withColumn("aside", F.col("i").isin(_fullest_rows(members, min_size // 5)))
-        .groupBy("j")
-        .agg(F.count("*").alias("size"), buckets.alias("buckets"))
-        .where(F.col("size") >= min_size)
-        .select("j", "size", F.explode("buckets").alias("bucket"))
+    column = Window.partitionBy("j")
+    histogram = count_by(members, ["j", "fullness"]).withColumns(
+        {"size": F.sum("n").over(column), "from_here": F.sum("n").over(column.orderBy(F.desc("fullness")))}
     )
+    limit = F.struct(F.col("fullness").alias("end"), (F.col("from_here") - F.col("n")).alias("rest"))
+    limits = (
+        F.max(F.when(F.col("from_here") + 1 >= F.col("size") * (share - _SLACK), limit)).alias(name)
+        for name, share in shares.items()
+    )
+    return histogram.where(F.col("size") >= min_size).groupBy("j", "size").agg(*limits)
 
 
-def overlapping_columns(
-    members: DataFrame, min_jaccard: float, min_size: int, bands: int = 32, band_width: int = 3
-) -> DataFrame:
-    """`(a, b, n_common, jaccard)` for columns a < b of `(i, j)` whose sets of rows are nearly the same.
+def overlapping_columns(members: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
+    """`(a, b, n_common, jaccard)` for all columns a < b of `(i, j)` whose sets of rows are nearly the same.
 
-    MinHash proposes the pairs and an exact count confirms each, so none is false but a few may be missed.
-    A pair of similarity s is found with probability `1 - (1 - s ** band_width) ** bands`: with the
-    defaults, 98.6% at 0.5 and 99.96% at 0.6. It is still over 90% for the smallest columns at 0.5 if very
-    full rows are among those they share.
+    Two such columns must share some of their emptiest rows, so only these prefixes are joined (Xiao et al.,
+    "Efficient Similarity Joins for Near Duplicate Detection", 2008). Rows that nearly all columns have come last, and
+    are paired only where they are enough to make columns similar. The candidates are then counted over all rows.
     """
     members = materialize(members.select("i", "j").distinct())
-    buckets = materialize(_minhash_buckets(members, min_size, bands, band_width))
-    sizes = (F.col("a_size"), F.col("b_size"))
+    members = materialize(skew_join(members, count_by(members, ["i"], "fullness"), "i"))
+    shares = {"as_smaller": 2 * min_jaccard / (1 + min_jaccard), "as_larger": min_jaccard}
+    limited = skew_join(members, _prefix_limits(members, min_size, shares), "j")
+    limited = materialize(limited.where("fullness <= as_larger.end"))
+    smaller, larger = (
+        _prefixed(limited.where(f"fullness <= {role}.end").select("i", "j", "size", f"{role}.*"), side, "i")
+        for side, role in zip("ab", shares, strict=True)
+    )
+
+    def jaccard(n_common: Column) -> Column:
+        return n_common / (F.col("a_size") + F.col("b_size") - n_common)
+
+    # Up to the end of the prefix that ends first, every shared row has been counted.
+    uncounted = F.when(F.col("a_end") <= F.col("b_end"), F.col("a_rest")).otherwise(F.col("b_rest"))
+    pair = ["a_j", "b_j", "a_size", "b_size"]
     candidates = materialize(
-        tiled_self_join(buckets, "bucket")
-        .where((F.col("a_j") < F.col("b_j")) & (F.least(*sizes) / F.greatest(*sizes) >= min_jaccard))
-        .select(F.col("a_j").alias("a"), F.col("b_j").alias("b"), (sizes[0] + sizes[1]).alias("sizes"))
-        .distinct()
+        tiled_join(smaller, larger, "i")
+        .where(F.expr("a_size < b_size OR a_size = b_size AND a_j < b_j") & (jaccard(F.col("a_size")) >= min_jaccard))
+        .groupBy(*pair)
+        .agg((F.count("*") + F.max(uncounted)).alias("at_most"))
+        .where(jaccard(F.least("at_most", "a_size")) >= min_jaccard)
     )
-    in_a = tiled_join(members.toDF("i", "a"), candidates, "a")
-    shared = count_by(in_a.join(members.toDF("i", "b"), ["i", "b"]), ["a", "b", "sizes"], "n_common")
-    jaccard = F.col("n_common") / (F.col("sizes") - F.col("n_common"))
-    return shared.where(jaccard >= min_jaccard).select("a", "b", "n_common", jaccard.alias("jaccard"))
+    in_a = tiled_join(members.selectExpr("i", "j AS a_j"), candidates, "a_j")
+    shared = count_by(in_a.join(members.selectExpr("i", "j AS b_j"), ["i", "b_j"]), pair, "n_common")
+    found = shared.select(F.least("a_j", "b_j"), F.greatest("a_j", "b_j"), "n_common", jaccard(F.col("n_common")))
+    return found.toDF("a", "b", "n_common", "jaccard").where(F.col("jaccard") >= min_jaccard)
