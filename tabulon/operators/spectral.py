@@ -1,146 +1,134 @@
-"""Leading singular vectors and principal components of matrices in the form `(i, j, v)`."""
+"""Leading singular vectors and principal components of matrices in the form `(i, j, v)`.
+
+One method serves every shape: a restarted block Lanczos bidiagonalization. It keeps an orthonormal basis of a few
+right vectors and their images under A, takes the best vectors in their span, and adds what A's transpose then shows
+to be missing. A restart keeps the best vectors of this step and the last, which converges quickly even where
+singular values lie close. A'A is never formed, not even within the span, so that small values survive beside
+large ones.
+"""
+
+import math
+from contextlib import ExitStack
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.operators.matrix import matrix_add
+from tabulon.operators.matrix import matrix_add, transpose
 from tabulon.operators.ranking import check_k
-from tabulon.operators.rows import having_values
 from tabulon.operators.skew import skew_join
 from tabulon.operators.solvers import NotConvergedError
-from tabulon.operators.vectors import LinearMap, combination, dot_products, normal_map, unpack_symmetric
+from tabulon.operators.thin import ThinMatrix
+from tabulon.operators.vectors import linear_map
 from tabulon.sources.scratch import LoopState, materialize, materialize_measured
 
-# Vectors carried along beyond the wanted ones; they speed up convergence where eigenvalues lie close.
-_SPARE_VECTORS = 5
-# Eigenvalues below this share of the largest cannot be told from zero in double precision.
-_NEGLIGIBLE = 1e-13
+# Vectors carried along beyond the wanted ones.
+_SPARE_VECTORS = 13
+# A unit vector that has less than this outside a span adds nothing to it but rounding error.
+_NEW_DIRECTION = 1e-9
 
 
-def _names(prefix: str, count: int) -> list[str]:
-    return [f"{prefix}{n}" for n in range(1, count + 1)]
+class Decomposition(NamedTuple):
+    """Singular values, largest first, their right vectors, and the matrix times these."""
 
+    values: np.ndarray
+    vectors: ThinMatrix
+    images: ThinMatrix
 
-def _eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positive eigenvalues of a small symmetric matrix, largest first, and their vectors as columns."""
-    values, vectors = np.linalg.eigh(matrix)
-    kept = np.flatnonzero(values > _NEGLIGIBLE * values.max(initial=0.0))[::-1]
-    return values[kept], vectors[:, kept]
 
+def _orthonormal_mix(factor: np.ndarray, n_known: int) -> np.ndarray:
+    """From the triangular factor of some columns: how to mix them into a basis of what they add to the first few."""
+    lengths = np.linalg.norm(factor[:, n_known:], axis=0)
+    _, spreads, axes = np.linalg.svd(factor[n_known:, n_known:] / lengths)
+    new = spreads > _NEW_DIRECTION
+    mix = axes[new].T / spreads[new] / lengths[:, None]
+    return np.vstack((-np.linalg.solve(factor[:n_known, :n_known], factor[:n_known, n_known:] @ mix), mix))
 
-def _best_in_span(dots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From the dot products of a basis and its image: eigenvalue estimates, their mixes, and their errors."""
-    width = len(dots) // 2
-    overlap, mixed, image = dots[:width, :width], dots[:width, width:], dots[width:, width:]
-    lengths = np.sqrt(np.diag(overlap))
-    spreads, axes = _eigenpairs(overlap / np.outer(lengths, lengths))
-    orthonormal = axes / np.sqrt(spreads) / lengths[:, None]
-    values, turns = _eigenpairs(orthonormal.T @ (mixed + mixed.T) @ orthonormal / 2)
-    mixes = orthonormal @ turns
-    errors = np.sqrt(np.abs(np.diag(mixes.T @ image @ mixes) / values**2 - 1))
-    return values, mixes, errors
 
+def decompose(
+    cells: DataFrame, k: int, tolerance: float, centre: bool = False, max_iterations: int = 500
+) -> Decomposition:
+    """The k leading singular triplets of a matrix with at least one cell, or of it less its column means.
 
-def leading_eigenvectors(
-    every_index: DataFrame, multiply: LinearMap, k: int, tolerance: float, max_iterations: int = 500
-) -> tuple[list[float], DataFrame]:
-    """The k largest eigenvalues of a positive semi-definite map, and their unit vectors as `z1`, `z2`, ...
-
-    There are fewer if its rank is lower. Subspace iteration with a Rayleigh-Ritz step runs until each
-    vector's residual is within `tolerance` of its eigenvalue. `every_index` must not be empty.
+    Runs until each residual is within `tolerance` of its singular value, or the basis spans all columns. There are
+    fewer than k if the rank is lower. As in any numerical rank, a value counts as zero if it is within the rounding
+    error of the products: 16 machine epsilons of the matrix's norm, times the root of its longer side.
     """
-    width = k + _SPARE_VECTORS
-    noise = ((F.xxhash64("index", F.lit(name)) / 2.0**63).alias(name) for name in _names("z", width))
-    basis, state = every_index.select("index", *noise), LoopState()
-    previous_error = 0.0
-    for _ in range(max_iterations):
-        before, after = _names("z", width), _names("y", width)
-        both = basis.join(multiply(basis).toDF("index", *after), "index")
-        both, found = state.save(both, dots=dot_products(before + after))
-        values, mixes, errors = _best_in_span(unpack_symmetric(found["dots"], 2 * width))
-        error = errors[:k].max(initial=0.0)
-        # An error that is small but growing means that a larger eigenvalue has yet to stand out.
-        if error <= min(tolerance, max(previous_error, _NEGLIGIBLE**0.5)):
-            return values[:k].tolist(), _mixed(both, before, mixes[:, :k])
-        basis, width, previous_error = _mixed(both, after, mixes / values), len(values), error
-    raise NotConvergedError(f"no {k} eigenvectors within {max_iterations} iterations")
-
-
-def _mixed(vectors: DataFrame, columns: list[str], mixes: np.ndarray) -> DataFrame:
-    mixed = (combination(columns, mix).alias(f"z{n}") for n, mix in enumerate(mixes.T, 1))
-    return vectors.select("index", *mixed)
-
-
-def truncated_svd(cells: DataFrame, k: int, tolerance: float = 0.01) -> DataFrame:
+    columns, size = materialize_measured(cells.select(F.col("j").alias("index")).distinct(), n=F.count("*"))
+    start = ThinMatrix.random(columns, k + _SPARE_VECTORS)
+    basis = start.times(_orthonormal_mix(start.triangular_factor(), 0))
+    row_state, column_state, noise, previous_error = LoopState(), LoopState(), 0.0, -math.inf
+    with ExitStack() as maps:
+        forward = maps.enter_context(linear_map(cells))
+        backward = cache(lambda: maps.enter_context(linear_map(transpose(cells))))
+        images = basis.mapped(forward)
+        for _ in range(max_iterations):
+            means = F.expr(f"array({', '.join(f'avg(values[{n}])' for n in range(images.width * centre))})")
+            images, rows = images.saved(row_state, n=F.count("*"), means=means.cast("array<double>"))
+            images = images.minus(rows["means"]) if centre else images
+            _, values, turns = np.linalg.svd(images.triangular_factor())
+            norm = values[0] + math.sqrt(rows["n"]) * np.linalg.norm(rows["means"])
+            noise = max(noise, 16 * np.finfo(float).eps * norm * math.sqrt(max(rows["n"], size["n"])))
+            values = values[values > noise][: start.width]
+            best, width = turns[: len(values)].T, basis.width
+            if width == size["n"] or not len(values):
+                break
+
+            pulled_back = images.times(best / values).mapped(backward())
+            both, _ = basis.beside(pulled_back).saved(column_state)
+            basis, factor = both.columns(0, width), both.triangular_factor()
+            error = ((np.linalg.norm(factor[width:, width:], axis=0) - noise) / values)[:k].max(initial=0.0)
+            added = _orthonormal_mix(factor, width)
+            # An error that is small but growing means that a larger singular value has yet to stand out.
+            if error <= min(tolerance, previous_error) or not added.size:
+                break
+
+            kept = np.linalg.qr(np.hstack((best, np.eye(width, len(values)))))[0]
+            basis = both.times(np.hstack((np.pad(kept, ((0, len(values)), (0, 0))), added)))
+            images = images.times(kept).beside(both.times(added).mapped(forward))
+            previous_error = error
+        else:
+            raise NotConvergedError(f"no {k} singular vectors within {max_iterations} iterations")
+    return Decomposition(values[:k], basis.times(best[:, :k]), images.times(best[:, :k]))
+
+
+def truncated_svd(cells: DataFrame, k: int, tolerance: float = 0.005) -> DataFrame:
     """The k largest singular values and right singular vectors: `(component, j, singular_value, loading)`.
 
-    `cells` has one row per cell. A singular value is off by at most half the `tolerance`.
+    `cells` has one row per cell. A singular value is off by at most the share `tolerance`.
     """
     check_k(k)
     cells, found = materialize_measured(cells.where(F.col("v") != 0), n=F.count("*"))
     if not found["n"]:
         return cells.selectExpr("1 AS component", "j", "0D AS singular_value", "0D AS loading")
-    with normal_map(cells) as multiply:
-        columns = cells.select(F.col("j").alias("index")).distinct()
-        values, vectors = leading_eigenvectors(columns, multiply, k, tolerance)
-    return vectors.select("index", F.posexplode(F.array(*_names("z", len(values))))).select(
+    values, vectors, _ = decompose(cells, k, tolerance)
+    return vectors.rows.select("index", F.posexplode("values")).select(
         (F.col("pos") + 1).alias("component"),
         F.col("index").alias("j"),
-        F.sqrt(F.get(F.lit(values), "pos")).alias("singular_value"),
+        F.get(F.lit(values.tolist()), "pos").alias("singular_value"),
         F.col("col").alias("loading"),
     )
 
 
-def principal_components(entries: DataFrame, k: int, max_direct_width: int = 40) -> DataFrame:
+def _near_zero(cells: DataFrame, n_rows: int) -> DataFrame:
+    """Subtract its least value from each full column, in integers, so that a large offset costs no precision."""
+    offsets = cells.groupBy("j").agg(F.when(F.count("*") == n_rows, F.min("v")).otherwise(0).alias("offset"))
+    shifted = F.coalesce(F.try_subtract("v", "offset"), F.col("v").cast("double") - F.col("offset"))
+    return skew_join(cells, materialize(offsets), "j").select("i", "j", shifted.alias("v"))
+
+
+def principal_components(entries: DataFrame, k: int, tolerance: float = 1e-7) -> DataFrame:
     """Each row `i` as its k leading principal components `pc1`, `pc2`, ...; those beyond the rank are 0.
 
-    Columns are centred, with absent cells as 0, and not scaled. Up to `max_direct_width` columns the
-    covariance is summed in one pass and decomposed directly. A wider matrix stays sparse, and its axes
-    are found by iteration.
+    Columns are centred, with absent cells as 0, and not scaled. A sparse matrix stays sparse.
     """
     check_k(k)
-    entries = having_values(entries, "v")
-    columns = [row.j for row in entries.select("j").distinct().take(max_direct_width + 1)]
-    if not columns:
-        scores = entries.select("i")
-    elif len(columns) <= max_direct_width:
-        scores = _narrow_scores(entries, sorted(columns), k)
+    cells = materialize(matrix_add(entries))
+    if n_rows := cells.select("i").distinct().count():
+        scores = decompose(_near_zero(cells, n_rows), k, tolerance, centre=True).images.rows
     else:
-        scores = _wide_scores(materialize(matrix_add(entries)), k)
-    return scores.select("i", *(c if c in scores.columns else F.lit(0.0).alias(c) for c in _names("pc", k)))
-
-
-def _narrow_scores(entries: DataFrame, columns: list[int], k: int) -> DataFrame:
-    names = _names("c", len(columns))
-    dense = entries.groupBy("i").agg(
-        *(F.expr(f"double(sum(if(j = {j}L, v, 0))) AS {name}") for j, name in zip(columns, names, strict=True))
-    )
-    dense, means = materialize_measured(dense, **{name: F.avg(name) for name in names})
-    centred = dense.withColumns({name: F.col(name) - mean for name, mean in means.items()})
-    _, axes = _eigenpairs(unpack_symmetric(centred.agg(dot_products(names)).first()[0], len(names)))
-    return centred.select("i", *(combination(names, a).alias(f"pc{n}") for n, a in enumerate(axes.T[:k], 1)))
-
-
-def _wide_scores(cells: DataFrame, k: int) -> DataFrame:
-    n_rows = cells.select("i").distinct().count()
-    mean = F.sum(F.col("v").cast("double")) / n_rows
-    means = materialize(cells.groupBy(F.col("j").alias("index")).agg(mean.alias("mean")))
-
-    def mean_row_times(vectors: DataFrame) -> dict[str, float]:
-        sums = (F.sum(F.col("mean") * F.col(c)).alias(c) for c in vectors.columns[1:])
-        return vectors.join(means, "index").agg(*sums).first().asDict()
-
-    with normal_map(cells) as uncentred:
-
-        def covariance(vectors: DataFrame) -> DataFrame:
-            shifts = mean_row_times(vectors).items()
-            centred = ((F.col(c) - F.col("mean") * (n_rows * shift)).alias(c) for c, shift in shifts)
-            return uncentred(vectors).join(means, "index").select("index", *centred)
-
-        values, axes = leading_eigenvectors(means.select("index"), covariance, k, tolerance=1e-6)
-    if not values:
-        return cells.select("i").distinct()
-    shifts = enumerate(mean_row_times(axes).items(), 1)
-    scores = ((F.sum(F.col("v") * F.col(c)) - shift).alias(f"pc{n}") for n, (c, shift) in shifts)
-    return skew_join(cells, axes.withColumnRenamed("index", "j"), "j").groupBy("i").agg(*scores)
+        scores = cells.selectExpr("i AS index", "array(0D) AS values")
+    components = (F.coalesce(F.get("values", n), F.lit(0.0)).alias(f"pc{n + 1}") for n in range(k))
+    return scores.select(F.col("index").alias("i"), *components)
