@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabulon.operators.aggregates import count_by
 from tabulon.operators.matrix import indices, transpose
 from tabulon.operators.rows import union_all
-from tabulon.operators.skew import HotKeys, find_hot_keys, pinned, skew_join
+from tabulon.operators.skew import HotKeys, find_hot_keys, skew_join
 from tabulon.operators.vectors import STEPS_PER_SAVE, linear_map
 from tabulon.session import rows_per_task
 from tabulon.sources.scratch import LoopState, materialize, materialize_measured
@@ -125,36 +125,3 @@ def connected_components(links: DataFrame) -> DataFrame:
     sizes = count_by(members, ["component"], "component_size")
     sized = skew_join(members, sizes, "component", hot=find_hot_keys(stars, "component"))
     return sized.select("node", "component", "component_size")
-
-
-def shortest_paths(links: DataFrame, targets: DataFrame) -> DataFrame:
-    """The least `distance` from each `node` that can reach one of the `targets`, and the fewest `n_hops`.
-
-    Weights must be positive integers. Only nodes that have just improved pass their distance on. A link
-    of no cost from each node to itself carries the others along, so a step reads the state only once. The
-    number of steps is that of the links on the longest cheapest path.
-    """
-    hops = links.select(F.col("j").alias("node"), "i", "v", F.lit(1).alias("hop"))
-    stays = union_all(links.select(F.col("i").alias("node")), targets).distinct()
-    stays = stays.selectExpr("node", "node AS i", "0L AS v", "0 AS hop")
-    # A path too dear for 64 bits has a null distance. It loses to any other, and fails the job if it wins.
-    distance = F.try_add("distance", "v")
-    best_offer = F.min(
-        F.struct(
-            distance.isNull().alias("too_far"),
-            distance.alias("distance"),
-            (F.col("n_hops") + F.col("hop")).alias("n_hops"),
-            (F.col("hop") == 1).alias("improved"),
-        )
-    ).alias("best")
-    known, state = targets.selectExpr("node", "0L AS distance", "0 AS n_hops", "true AS improved"), LoopState()
-    with pinned(union_all(hops, stays), "node") as join:
-        found = {"improved": 1}
-        while found["improved"]:
-            for _ in range(STEPS_PER_SAVE):
-                offers = join(known).where("improved OR hop = 0")
-                known = offers.groupBy("i").agg(best_offer).selectExpr("i AS node", "best.*")
-            known, found = state.save(known, improved=F.count_if("improved"), too_far=F.count_if("too_far"))
-    if found["too_far"]:
-        raise OverflowError("a shortest distance does not fit in 64 bits")
-    return known.select("node", "distance", "n_hops")

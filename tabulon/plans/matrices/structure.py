@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators.aggregates import count_by, sum_by
-from tabulon.operators.graphs import connected_components, pagerank, shortest_paths, triangle_counts
+from tabulon.operators.graphs import connected_components, pagerank, triangle_counts
 from tabulon.operators.matrix import nonzero_cells
+from tabulon.operators.paths import shortest_paths
 from tabulon.operators.ranking import top_k
 from tabulon.operators.solvers import power_iteration, ridge_solve
 from tabulon.operators.spectral import principal_components, truncated_svd

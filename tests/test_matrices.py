@@ -3,9 +3,12 @@
 import numpy as np
 import pytest
 
-from tabulon.operators.graphs import connected_components, pagerank, shortest_paths, triangle_counts
+from tabulon.models.recommender import recommend
+from tabulon.operators import similarity
+from tabulon.operators.graphs import connected_components, pagerank, triangle_counts
 from tabulon.operators.matrix import elementwise_product, gram, matrix_add, matrix_multiply, matrix_times_vector
-from tabulon.operators.similarity import column_cosines, overlapping_columns
+from tabulon.operators.paths import shortest_paths
+from tabulon.operators.similarity import column_cosines, nearest_columns, overlapping_columns
 from tabulon.operators.solvers import NotConvergedError, power_iteration, ridge_solve
 from tabulon.operators.spectral import principal_components, truncated_svd
 from tests.support import frame, rows_of
@@ -76,6 +79,75 @@ def test_overlaps_count_a_row_that_every_column_has(spark):
     assert rows_of(pairs) == [(j, j + 1, 11, 11 / 12) for j in range(0, 1000, 2)]
 
 
+@pytest.fixture
+def pairs_formed(monkeypatch):
+    """The sizes of the joins in which the similarity operators pair columns."""
+    sizes = []
+
+    def counting(join):
+        def counted(*arguments):
+            sizes.append((pairs := join(*arguments)).count())
+            return pairs
+
+        return counted
+
+    for name in ("tiled_join", "tiled_self_join"):
+        monkeypatch.setattr(similarity, name, counting(getattr(similarity, name)))
+    return sizes
+
+
+def assert_nearest_like_numpy(result, a, k):
+    common, unit = np.sign(a).T @ np.sign(a * 1.0), a / np.linalg.norm(a, axis=0)
+    cosines = unit.T @ unit
+    np.fill_diagonal(common, 0)
+    expected = []
+    for j, order in enumerate(np.argsort(-cosines.round(9), kind="stable")):
+        nearest = order[common[j, order] >= 3][:k]
+        expected += [(j, other, common[j, other], cosines[j, other], place) for place, other in enumerate(nearest, 1)]
+    np.testing.assert_allclose(rows_of(result), sorted(expected))
+
+
+def test_rows_that_have_every_column_cost_no_square(sparse, pairs_formed):
+    a = np.abs(random_matrix(12, (1200, 1500), density=0.005))
+    a[:3] = np.random.default_rng(13).integers(1, 6, (3, 1500))
+    assert_nearest_like_numpy(nearest_columns(sparse(a), k=5, min_common=3), a, 5)
+    assert sum(pairs_formed) < 3 * 1500**2 / 25
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_nearest_columns_with_ties_and_more_full_rows_than_are_set_aside(sparse):
+    a = np.sign(np.abs(random_matrix(14, (60, 100), density=0.05)))
+    a[:4], a[4:, 80:] = 1, 0
+    assert_nearest_like_numpy(nearest_columns(sparse(a), k=5, min_common=3), a, 5)
+
+
+def test_recommending_costs_little_more_for_users_who_have_seen_everything(spark, pairs_formed):
+    seen = spark.range(9000).selectExpr("if(id < 8000, id DIV 2000, id) AS i", "id % 2000 AS j")
+    assert recommend(seen, k=2).count() == 2000
+    assert sum(pairs_formed) < 40 * 9000
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_no_overlap_is_missed_and_three_full_rows_pair_nothing(request, spark, pairs_formed, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    # Twins have 10 and 11 rows. They share 7, of which 3 are in every column, and so are right on the threshold.
+    own = "sequence(id DIV 2 * 20 + 3 * (id % 2), id DIV 2 * 20 + 6 + 4 * (id % 2))"
+    members = spark.range(400).selectExpr("id AS j", f"explode(concat({own}, array(-1L, -2L, -3L))) AS i")
+    assert rows_of(overlapping_columns(members, 0.5, min_size=10)) == [(j, j + 1, 7, 0.5) for j in range(0, 400, 2)]
+    assert sum(pairs_formed) < 10_000
+
+
+def test_overlaps_are_those_of_all_pairs(sparse):
+    draw = np.random.default_rng(15)
+    a = (draw.random((30, 150)) < np.outer(draw.random(30), draw.uniform(0.3, 1.3, 150))).astype(int)
+    common, sizes = a.T @ a, a.sum(axis=0)
+    jaccard = common / (np.add.outer(sizes, sizes) - common)
+    wanted = np.triu(jaccard >= 0.5, 1) & (np.minimum.outer(sizes, sizes) >= 5)
+    expected = [(x, y, common[x, y], jaccard[x, y]) for x, y in np.argwhere(wanted)]
+    assert rows_of(overlapping_columns(sparse(a), 0.5, min_size=5)) == expected
+
+
 def test_power_iteration_may_end_at_zero(entries):
     assert rows_of(power_iteration(entries([(0, 1, 2), (1, 2, 3)]), 10)) == [(i, 0.0, 0.0) for i in range(3)]
     assert rows_of(power_iteration(entries([(0, 1, 2), (1, 2, 4)]), 1)) == [(0, 0.5, 4.0), (1, 1.0, 4.0), (2, 0.0, 4.0)]
@@ -93,6 +165,8 @@ def test_least_squares_with_nothing_to_fit_and_with_too_few_iterations(sparse):
     [
         pytest.param(random_matrix(7, (15, 2), 1) @ random_matrix(8, (2, 14), 1), id="rank two"),
         pytest.param(np.diag([3_000_000, 900, 30, 9, 8, 7, 6, 5, 4, 3, 2, 1]), id="steep"),
+        pytest.param(np.diag([5_000_000_000, 900, 30]), id="steeper than a square can hold"),
+        pytest.param(np.diag([5_000_000_000, 900, 30, *[3, 2, 1] * 30]), id="steep and wide"),
         pytest.param(5 * np.eye(20), id="flat"),
         pytest.param(np.array([[3], [4]]), id="one column"),
     ],
@@ -111,16 +185,38 @@ def test_a_singular_value_hidden_among_many_equal_ones_is_found(spark):
     assert truncated_svd(diagonal, 1).first().singular_value == pytest.approx(12, rel=0.005)
 
 
-@pytest.mark.parametrize("max_direct_width", [40, 0], ids=["direct", "iterative"])
-def test_principal_components_beyond_the_rank_are_zero(sparse, max_direct_width):
-    a = random_matrix(9, (20, 2), 1) @ random_matrix(10, (2, 12), 0.7) + 100 * (np.arange(12) % 3)
-    scores = np.array(rows_of(principal_components(sparse(a), 3, max_direct_width)))[:, 1:]
+def assert_components_like_numpy(result, a, rank=3):
+    scores = np.array(rows_of(result))[:, 1:]
+    left, values, _ = np.linalg.svd(a - a.mean(axis=0), full_matrices=False)
+    exact = left[:, :rank] * values[:rank]
+    aligned = scores[:, :rank] * np.sign((scores[:, :rank] * exact).sum(axis=0))
+    assert (np.abs(aligned - exact) < 1e-4 * exact.std(axis=0)).all()
+    assert not scores[:, rank:].any()
+
+
+@pytest.mark.parametrize("width", [12, 60])
+def test_principal_components_beyond_the_rank_are_zero(sparse, width):
+    a = random_matrix(9, (20, 2), 1) @ random_matrix(10, (2, width), 0.7) + 100 * (np.arange(width) % 3)
+    scores = np.array(rows_of(principal_components(sparse(a), 3)))[:, 1:]
     left, values, _ = np.linalg.svd(a - a.mean(axis=0), full_matrices=False)
     exact = left[:, :2] * values[:2]
     np.testing.assert_allclose(scores[:, :2] * np.sign(scores[0, :2] * exact[0]), exact, atol=1e-4)
     assert not scores[:, 2].any()
 
 
+def test_small_components_survive_a_huge_one_and_a_huge_offset(sparse):
+    a = np.array([[1, 1, 1], [1, -1, -1], [-1, 1, -1], [-1, -1, 1]]) * [5_000_000_000, 9, 3]
+    assert_components_like_numpy(principal_components(sparse(a + [0, 0, 2**60]), 3), a)
+    assert_components_like_numpy(principal_components(sparse(np.full((3, 2), 7)), 3), np.full((3, 2), 7), rank=0)
+
+
+@pytest.mark.parametrize(("width", "most_steps"), [(40, 3), (41, 3), (200, 25)])
+def test_close_components_converge_in_few_steps_at_any_width(sparse, writes, width, most_steps):
+    a = random_matrix(width, (1000, width), density=1)
+    assert_components_like_numpy(principal_components(sparse(a), 3), a)
+    assert sum("/state-" in write.path for write in writes) <= 2 * most_steps
+
+
 def test_components_of_a_long_shuffled_chain(entries):
     chain = np.random.default_rng(11).permutation(400).tolist()
     links = [(a, b, 1) for a, b in zip(chain, chain[1:], strict=False)] + [(500, 500, 1), (601, 600, -1)]
@@ -149,6 +245,16 @@ def test_a_long_cheap_path_beats_a_dear_link_and_ties_go_to_fewer_hops(spark, en
     assert rows_of(paths) == [(n, n, n if n < 3 else n - 2) for n in range(18)]
 
 
+@pytest.mark.parametrize("two_way", [False, True])
+def test_a_chain_of_thousands_of_links_takes_few_steps(spark, entries, writes, two_way):
+    costs = np.random.default_rng(16).integers(1, 9, 2000).tolist()
+    links = [(n + 1, n, cost) for n, cost in enumerate(costs)] + [(n, n + 1, 1) for n in range(2000 * two_way)]
+    ring = [(5000 + n, 5000 + (n + 1) % 3, 1) for n in range(3)]
+    paths = shortest_paths(entries(links + ring), spark.range(1).toDF("node"))
+    assert rows_of(paths) == [(n, sum(costs[:n]), n) for n in range(2001)]
+    assert len(writes) < 40
+
+
 def test_a_shortest_distance_beyond_64_bits_fails(spark, entries):
     with pytest.raises(OverflowError):
         shortest_paths(entries([(1, 0, 2**62), (2, 1, 2**62), (3, 2, 1), (2, 3, 1)]), spark.range(1).toDF("node"))
