@@ -10,7 +10,11 @@ from tabulon.functions import ColumnOrName, as_column
 # The weekday labels of the reports, Monday first. Thursday is THR.
 WEEKDAYS = ("MON", "TUE", "WED", "THR", "FRI", "SAT", "SUN")
 
+# The Gregorian calendar repeats itself, weekdays included, after this many years.
+_CALENDAR_CYCLE = 400
+
 _EXACT_DATE = r"\A[0-9]++/[0-9]++/0*+[0-9]{1,4}\z"
+_DATE_OF_ANY_YEAR = r"\A[0-9]++/[0-9]++/0*[0-9]{1,9}\z"
 # A month, day or year with more digits than this can only lead past the year 9999.
 _LEADING_DATE = r"\A *+0*([0-9]{1,6})/0*([0-9]{1,7})/0*([0-9]{1,5})(?![0-9])"
 
@@ -25,11 +29,26 @@ def parse_date(text: ColumnOrName, tolerant: bool = False) -> Column:
     return F.coalesce(_exact_date(text), _rolled_date(text)) if tolerant else _exact_date(text)
 
 
+def parse_calendar_twin(text: ColumnOrName) -> Column:
+    """For an existing month/day/year of the years 0 to 999,999,999, a date with its month, day and weekday; or null.
+
+    Spark's dates do not reach that far, so the year is moved by whole calendar cycles, to between 2000 and 2399.
+    """
+    text = as_column(text)
+    return F.when(text.rlike(_DATE_OF_ANY_YEAR), _date_in(2000 + _year_of(text) % _CALENDAR_CYCLE, text))
+
+
+def _year_of(text: Column) -> Column:
+    return F.substring_index(text, "/", -1).try_cast("int")
+
+
+def _date_in(year: Column, text: Column) -> Column:
+    month, day = (F.substring_index(part, "/", 1).try_cast("int") for part in (text, F.substring_index(text, "/", -2)))
+    return F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+
 def _exact_date(text: Column) -> Column:
-    month, rest, year = (F.substring_index(text, "/", count) for count in (1, -2, -1))
-    numbers = (part.try_cast("int") for part in (year, month, F.substring_index(rest, "/", 1)))
-    midnight = F.try_make_timestamp_ntz(*numbers, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(text.rlike(_EXACT_DATE), midnight.cast("date"))
+    return F.when(text.rlike(_EXACT_DATE), _date_in(_year_of(text), text))
 
 
 def _rolled_date(text: Column) -> Column:

@@ -38,19 +38,26 @@ def is_finite(number: ColumnOrName) -> Column:
     return F.abs(number) <= sys.float_info.max
 
 
-def _or_overflow(result: Column) -> Column:
+def or_overflow(result: Column) -> Column:
+    """Fail the job where checked integer arithmetic has given null."""
     return F.coalesce(result, F.raise_error("integer overflow: a result does not fit in 64 bits"))
 
 
 def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
-    """The sum of a group's, or a window's, integers, with null as 0. Overflow fails the job."""
-    total = F.try_sum(F.coalesce(value, F.lit(0)))
-    return _or_overflow(total if over is None else total.over(over))
+    """The sum of a group's, or a window's, integers, with null as 0. It fails the job only if the total overflows.
+
+    The upper and lower 32 bits are summed apart, so the order of the rows cannot make a partial sum overflow.
+    """
+    value = F.coalesce(as_column(value).cast("long"), F.lit(0))
+    halves = (F.try_sum(half) for half in (F.call_function("div", value, F.lit(2**32)), value % 2**32))
+    upper, lower = (half if over is None else half.over(over) for half in halves)
+    whole = (upper.cast("decimal(19,0)") * 2**32 + lower).try_cast("long")
+    return or_overflow(F.when(upper == 0, lower).otherwise(whole))
 
 
 def exact_times(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The product of two non-null integers. Overflow fails the job."""
-    return _or_overflow(F.try_multiply(left, right))
+    return or_overflow(F.try_multiply(left, right))
 
 
 def tie_level(score: ColumnOrName, decimals: int = 9) -> Column:

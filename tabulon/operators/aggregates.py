@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tabulon.functions.numbers import exact_sum
 
@@ -19,12 +20,18 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
 
 def sum_by(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The sum of each measure per key, under the measure's name. Integer overflow fails the job."""
-    return df.groupBy(*keys).agg(*(exact_sum(measure).alias(measure) for measure in measures))
+    adders = {name: exact_sum if isinstance(df.schema[name].dataType, IntegralType) else F.sum for name in measures}
+    return df.groupBy(*keys).agg(*(add(name).alias(name) for name, add in adders.items()))
+
+
+def count_and_mean(value: str) -> list[Column]:
+    """The aggregates `n_<value>s` and `mean_<value>`: the count and plain mean of the non-null values."""
+    return [F.count(value).alias(f"n_{value}s"), F.avg(value).alias(f"mean_{value}")]
 
 
 def mean_by(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The count and plain mean of the non-null values per key, as `n_<value>s` and `mean_<value>`."""
-    return df.groupBy(*keys).agg(F.count(value).alias(f"n_{value}s"), F.avg(value).alias(f"mean_{value}"))
+    return df.groupBy(*keys).agg(*count_and_mean(value))
 
 
 def greatest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

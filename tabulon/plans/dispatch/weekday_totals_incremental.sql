@@ -5,11 +5,11 @@ WITH tokens AS (
 ),
 typed AS (
     SELECT t[1] AS region,
-           try(make_date(mdy[3], mdy[1], mdy[2])) AS trip_date,
+           try(make_date(400 + mdy[3] % 400, mdy[1], mdy[2])) AS trip_date,
            if(regexp_full_match(t[3], ' *[+-]?\d+ *'), try_cast(t[3] AS BIGINT), NULL) AS vehicles,
            if(regexp_full_match(t[4], ' *[+-]?\d+ *'), try_cast(t[4] AS BIGINT), NULL) AS trips
     FROM tokens
-    WHERE regexp_full_match(t[2], '\d+/\d+/\d+') AND mdy[3] BETWEEN 1 AND 9999
+    WHERE regexp_full_match(t[2], '\d+/\d+/\d+') AND mdy[3] <= 999999999
 )
 SELECT region, ['MON', 'TUE', 'WED', 'THR', 'FRI', 'SAT', 'SUN'][isodow(trip_date)] AS weekday,
        sum(trips)::BIGINT AS trips, sum(vehicles)::BIGINT AS vehicles,

@@ -15,7 +15,7 @@ MOVIES = Layout("movie_id string, title string, genres array<string>", "::")
 MOVIES_UNSPLIT = replace(MOVIES, schema="movie_id string, title string, genres string")
 RATINGS = Layout("user_id string, movie_id string, rating double, seconds string", "::", optional=1)
 
-DISPATCH = Layout("region string, trip_date date, vehicles long, trips long", ",", skip_empty=True)
+DISPATCH = Layout("region string, trip_date date, vehicles long, trips long", ",", skip_empty=True, any_year=True)
 DISPATCH_ANY_DATE = Layout("region string, date_text string, vehicles long, trips long", ",")
 
 VIDEOS = Layout(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tabulon.functions.dates import parse_date
+from tabulon.functions.dates import parse_calendar_twin, parse_date
 from tabulon.functions.numbers import parse_double, parse_long
 from tabulon.functions.text import fields, is_blank, strip, tags, tokens
 
@@ -35,6 +35,7 @@ class Layout:
         optional: How many text fields at the end may be absent.
         on_short: Whether a line with too few pieces is bad, or is dropped without notice.
         on_long: Whether further pieces are ignored, or make the line bad.
+        any_year: Whether dates of any year are accepted, and read only for their month, day and weekday.
     """
 
     schema: str
@@ -45,6 +46,7 @@ class Layout:
     optional: int = 0
     on_short: Literal["fail", "drop"] = "fail"
     on_long: Literal["ignore", "fail"] = "ignore"
+    any_year: bool = False
 
 
 def _computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -64,7 +66,7 @@ def _read_field(piece: Column, field: StructField, layout: Layout) -> Column:
         case "double":
             return parse_double(piece, layout.padding)
         case "date":
-            return parse_date(piece)
+            return parse_calendar_twin(piece) if layout.any_year else parse_date(piece)
         case "array<string>":
             return tags(piece)
         case other:

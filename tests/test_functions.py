@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.functions.dates import month_label, parse_date, parse_epoch_seconds, weekday_label
+from tabulon.functions.dates import month_label, parse_calendar_twin, parse_date, parse_epoch_seconds, weekday_label
 from tabulon.functions.numbers import exact_sum, exact_times, parse_double, parse_long
 from tabulon.functions.text import fields, is_blank, render, strip, tokens
 from tests.support import frame, settings
@@ -61,6 +61,12 @@ def test_overflow_fails(spark):
             large.select(overflowing).collect()
 
 
+def test_only_the_total_of_a_sum_can_overflow(spark):
+    for values in ([2**63 - 1, 1, -1], [-(2**63), -5, 2**63 - 1], [-(2**63), 0], [2**32, -1]):
+        df = frame(spark, [(v,) for v in values], "v long").coalesce(1)
+        assert df.select(exact_sum("v")).first()[0] == sum(values)
+
+
 REAL_DATES = {
     "1/8/2015": date(2015, 1, 8),
     "001/08/02015": date(2015, 1, 8),
@@ -87,6 +93,12 @@ def test_tolerant_dates(check):
     check(parse_date("text", tolerant=True), REAL_DATES | ROLLED_DATES | NO_DATES)
 
 
+def test_weekdays_of_any_year(check):
+    known = {"1/1/2015": "THR", "1/1/12023": "SUN", "2/29/0": "TUE", "12/31/0999999999": "FRI"}
+    unknown = dict.fromkeys(["2/29/10100", "1/1/1000000000", "1/1/-1", "1/1/", *ROLLED_DATES], "")
+    check(weekday_label(parse_calendar_twin("text")), known | unknown)
+
+
 def test_weekday_labels(check):
     week = {f"1/{day}/2015": label for day, label in enumerate(["THR", "FRI", "SAT", "SUN", "MON", "TUE", "WED"], 1)}
     check(weekday_label(parse_date("text")), week | {"n/a": ""})
