@@ -17,9 +17,15 @@ def check_k(k: int) -> None:
 
 
 def _distinct_contenders(df: DataFrame, score: Column, k: int) -> DataFrame:
-    """Deduplicate only the rows with one of the k highest scores, which spares shuffling all others."""
-    best_scores = df.select(score.alias("score")).distinct().orderBy(F.desc("score")).limit(k)
-    return df.where(score >= best_scores.agg(F.min("score")).scalar()).distinct()
+    """Deduplicate only the rows that can be among the best k, which spares shuffling all others.
+
+    Rows are hashed to 2k buckets, of which each task passes on just the highest scores. Copies share a bucket, so
+    at least k distinct rows reach the k-th highest of these, and few others do.
+    """
+    bucket = F.pmod(F.xxhash64("*"), F.lit(2 * k))
+    highest = df.groupBy(bucket).agg(F.max(score).alias("score")).orderBy(F.desc("score")).limit(k)
+    bar = highest.agg(F.when(F.count("*") == k, F.min("score"))).scalar()
+    return df.where(score >= F.coalesce(bar, score)).distinct()
 
 
 def top_k(

@@ -15,7 +15,7 @@ from tabulon.operators.ordered import median_by, rank_all
 from tabulon.operators.ranking import top_k, top_k_by_mean, top_k_per_group
 from tabulon.operators.rows import at_least, explode_tags, having_tag, union_all
 from tabulon.operators.skew import find_hot_keys, pinned, skew_join, tiled_join
-from tests.support import frame, plan_of, rows_of, settings
+from tests.support import frame, plan_of, rows_of, settings, shuffled_records
 
 NAN = float("nan")
 
@@ -87,6 +87,13 @@ def test_top_k(spark):
     assert "TakeOrderedAndProject" in plan_of(top_k(df, "score", 3))
 
 
+def test_a_distinct_top_k_shuffles_about_k_rows_per_task_despite_copies_of_the_best(spark):
+    df = spark.range(0, 30_000, 1, 4).selectExpr("if(id % 3 = 0, 99999, id) AS salary")
+    best = top_k(df, "salary", 3, distinct=True)
+    assert shuffled_records(best) <= 4 * 4 * 3
+    assert rows_of(best) == [(1, 99_999), (2, 29_999), (3, 29_998)]
+
+
 def test_means_that_differ_only_by_the_order_of_addition_tie(spark):
     df = frame(spark, [("b", 0.1), ("b", 0.2), ("a", 0.15)], "key string, x double")
     assert top_k_by_mean(df, ["key"], "x", 1).first().key == "a"
