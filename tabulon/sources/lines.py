@@ -2,8 +2,13 @@
 
 A folder holds either plain files, or one subfolder `file_name=<name>` per file with the file's lines in
 any number of parts. The second form lets many tasks write one very large file.
+
+`write_line_folder` adds a second level, `coding=<flags><rest of the name>`, by which any name and any line survive.
+The first flag is `b` if the name is in base 64. The second is `g` if each line has one guard character before it,
+since readers drop a byte order mark at the start of a part.
 """
 
+from base64 import urlsafe_b64decode
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -14,19 +19,36 @@ from tabulon.sources import paths
 from tabulon.sources.scratch import scratch_path
 from tabulon.sources.tables import load_table
 
+_BYTE_ORDER_MARK = "﻿"
+# The characters of a name on the first level. Two levels hold any name of 255 bytes.
+_NAME_LENGTH = 200
+_PLAIN_NAME = rf"\A[A-Za-z0-9][A-Za-z0-9_.-]{{0,{_NAME_LENGTH - 1}}}\z"
+
 
 def _unescaped(name: Column) -> Column:
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), decoded).otherwise(name)
 
 
+def _decoded(name: Column, line: Column, coding: Column) -> tuple[Column, Column]:
+    whole_name = F.unbase64(F.translate(F.concat(name, F.substr(coding, F.lit(3))), "-_", "+/")).cast("string")
+    return (
+        F.when(coding.startswith("b"), whole_name).otherwise(name),
+        F.when(F.substring(coding, 2, 1) == "g", F.substr(line, F.lit(2))).otherwise(line),
+    )
+
+
 def scan_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines under `path`, through a batch or a stream reader."""
-    if paths.glob(spark, f"{path}/file_name=*"):
-        reader, name = reader.schema("value string, file_name string"), F.col("file_name")
+    name, line = F.col("file_name"), F.col("value")
+    if paths.glob(spark, f"{path}/file_name=*/coding=*"):
+        reader = reader.schema("value string, file_name string, coding string")
+        name, line = _decoded(name, line, F.col("coding"))
+    elif paths.glob(spark, f"{path}/file_name=*"):
+        reader = reader.schema("value string, file_name string")
     else:
-        name = F.col("_metadata.file_name")
-    return reader.text(str(path)).select(_unescaped(name).alias("file_name"), F.col("value").alias("line"))
+        name = _unescaped(F.col("_metadata.file_name"))
+    return reader.text(str(path)).select(name.alias("file_name"), line.alias("line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,14 +56,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return scan_lines(spark, spark.read, path)
 
 
+def _name_behind(path: str) -> str:
+    outer, inner, name = ["", *path.split("/")][-3:]
+    if outer.startswith("file_name=") and inner.startswith("coding="):
+        name, coding = outer.removeprefix("file_name="), inner.removeprefix("coding=")
+        return urlsafe_b64decode(f"{name}{coding[2:]}==").decode() if coding.startswith("b") else name
+    return unquote(inner.removeprefix("file_name=")) if inner.startswith("file_name=") else name
+
+
 def file_names(lines: DataFrame) -> list[str]:
     """The names of all files behind the lines from `read_lines`, including those that hold no line."""
-    names = set()
-    for path in map(unquote, lines.inputFiles()):
-        folder, name = path.split("/")[-2:]
-        # A name that stands for a subfolder is escaped twice: by `write_line_folder`, and then by Spark.
-        names.add(unquote(unquote(folder.removeprefix("file_name="))) if folder.startswith("file_name=") else name)
-    return sorted(names)
+    return sorted({_name_behind(unquote(path)) for path in lines.inputFiles()})
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
@@ -59,10 +84,26 @@ def route_by_filename(lines: DataFrame, name: str, exact: bool = False) -> tuple
     return lines.where(matches), lines.where(~matches)
 
 
+def required_files(lines: DataFrame, name: str) -> DataFrame:
+    """The lines of the files whose name contains `name`. A folder that has only other files is refused."""
+    names = file_names(lines)
+    if names and not any(name in found for found in names):
+        raise ValueError(f"none of the {len(names)} input files has {name!r} in its name")
+    return route_by_filename(lines, name)[0]
+
+
 def write_line_folder(lines: DataFrame, path: str) -> None:
-    """Write archived or quarantined lines, unchanged, to a new folder that the jobs can take as input."""
-    escaped = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
-    lines.select(escaped.alias("file_name"), "line").write.partitionBy("file_name").text(str(path))
+    """Write archived or quarantined lines to a new folder, from which the jobs read them unchanged."""
+    name, line = F.col("file_name"), F.col("line")
+    plain, guarded = name.rlike(_PLAIN_NAME), line.startswith(_BYTE_ORDER_MARK)
+    in_base64 = F.translate(F.base64(name.cast("binary")), "+/=\r\n", "-_")
+    line_flag = F.when(guarded, "g").otherwise("p")
+    rest = F.substr(in_base64, F.lit(_NAME_LENGTH + 1))
+    lines.select(
+        F.when(plain, name).otherwise(F.left(in_base64, F.lit(_NAME_LENGTH))).alias("file_name"),
+        F.when(plain, F.concat(F.lit("p"), line_flag)).otherwise(F.concat(F.lit("b"), line_flag, rest)).alias("coding"),
+        F.when(guarded, F.concat(F.lit(" "), line)).otherwise(line).alias("line"),
+    ).write.partitionBy("file_name", "coding").text(str(path))
 
 
 def restore_folder(spark: SparkSession, tables_dir: str, table: str, files: str = "") -> str:

@@ -43,13 +43,26 @@ def test_line_ids_follow_the_files_even_when_they_are_split(spark, tmp_path):
 
 
 def test_a_line_folder_keeps_names_and_lines(spark, tmp_path):
-    names = ["007", "7", "a=b:c*", "%41 +", "영화", "2024-01-01", "null", "x.gz"]
+    names = ["007", "7", "a=b:c*", "%41 +", "영화", "2024-01-01", "null", "x.gz", "영화" * 42, "x" * 255, "???>>>"]
     rows = sorted((name, line) for name in names for line in ("", ' "a",\t', " "))
     write_line_folder(frame(spark, rows, "file_name string, line string"), tmp_path / "folder")
     lines = read_lines(spark, tmp_path / "folder")
     assert rows_of(lines) == rows and file_names(lines) == sorted(names)
 
 
+def test_a_line_folder_keeps_a_byte_order_mark_at_the_start_of_a_line(spark, tmp_path):
+    rows = [("a", "\ufeffone"), ("a", "\ufeffone"), ("é", "\ufeff")]
+    write_line_folder(frame(spark, rows, "file_name string, line string"), tmp_path / "folder")
+    assert rows_of(read_lines(spark, tmp_path / "folder")) == rows
+
+
+def test_a_folder_that_spark_divided_by_file_name_is_read_too(spark, tmp_path):
+    rows = [("007", "x"), ("a=b 5%", "y")]
+    frame(spark, rows, "file_name string, line string").write.partitionBy("file_name").text(str(tmp_path / "folder"))
+    lines = read_lines(spark, tmp_path / "folder")
+    assert rows_of(lines) == rows and file_names(lines) == ["007", "a=b 5%"]
+
+
 def test_delimited_options(spark, tmp_path):
     folder = write_files(tmp_path, {"a": ['"x|| 7 |8', "short"]})
 
