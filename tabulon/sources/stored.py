@@ -2,21 +2,26 @@
 
 Each change goes to a new subfolder, `version=<number>-<kind>-<label>`, and counts once Spark has marked it
 finished. So a stopped write is never read, the earlier state stays readable throughout, and the label
-tells whether a delivery has been applied. One writer at a time is assumed. Nothing is ever deleted.
+tells whether a delivery has been applied. One writer at a time is assumed.
+
+A table removes superseded versions only if it wrote them itself, in the same run, and leaves their labels behind
+as empty files under `_applied`.
 """
 
+import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.operators.aggregates import greatest_by
+from tabulon.operators.aggregates import greatest_by, sum_by
 from tabulon.sources import paths
 from tabulon.sources.writers import MARK_SUCCESS, SUCCESS_MARKER
 
 FULL = "full"
 CHANGES = "changes"
+MERGED = "merged"
 
 
 def check_label(label: str) -> str:
@@ -28,7 +33,7 @@ def check_label(label: str) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """One subfolder: the whole result (`full`), or only the rows that a delivery changed."""
+    """One subfolder: the `changes` of one delivery, several such `merged<level>`, or the `full` result."""
 
     number: int
     kind: str
@@ -41,6 +46,11 @@ class Version:
         number, kind, label = path.rpartition("/version=")[2].split("-", 2)
         return cls(int(number), kind, label, path)
 
+    @property
+    def level(self) -> float:
+        """A merged version stands for the versions of lower levels right before it."""
+        return math.inf if self.kind == FULL else 0 if self.kind == CHANGES else int(self.kind.removeprefix(MERGED))
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -54,9 +64,18 @@ class VersionedFolder:
         markers = paths.glob(self.spark, f"{self.path}/version=*/{SUCCESS_MARKER}")
         return [Version.at(marker.removesuffix(f"/{SUCCESS_MARKER}")) for marker in markers]
 
+    def live_versions(self) -> list[Version]:
+        """The versions that no later one stands for."""
+        live = []
+        for version in self.versions():
+            while live and (version.kind == FULL or live[-1].level < version.level):
+                live.pop()
+            live.append(version)
+        return live
+
     def has(self, label: str) -> bool:
         """Whether the delivery with this label has been applied."""
-        return any(version.label == label for version in self.versions())
+        return any(version.label == label for version in self.versions()) or paths.exists(self.spark, self._mark(label))
 
     def next_path(self, label: str, kind: str = FULL) -> str:
         """Where to write the next version: never the folder of a stopped attempt, whose tasks may linger."""
@@ -64,13 +83,30 @@ class VersionedFolder:
         number = Version.at(attempts[-1]).number + 1 if attempts else 1
         return f"{self.path}/version={number:010d}-{kind}-{check_label(label)}"
 
+    def _mark(self, label: str) -> str:
+        return f"{self.path}/_applied/{check_label(label)}"
+
 
 @dataclass(frozen=True)
 class _ParquetVersions(VersionedFolder):
     schema: str
+    max_pending: int = field(default=8, kw_only=True)
+    _written: list[Version] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def _write(self, rows: DataFrame, label: str, kind: str, partition_by: Sequence[str] = ()) -> None:
-        rows.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(self.next_path(label, kind))
+        self._retire_own()
+        path = self.next_path(label, kind)
+        rows.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(path)
+        self._written.append(Version.at(path))
+
+    def _retire_own(self) -> None:
+        """Remove the superseded versions that this object wrote. It waits for the next write, to let readers finish."""
+        live = {version.number for version in self.live_versions()} if self._written else set()
+        for version in [version for version in self._written if version.number not in live]:
+            file_system, mark = paths.locate(self.spark, self._mark(version.label))
+            file_system.createNewFile(mark)
+            file_system.delete(paths.locate(self.spark, version.path)[1], True)
+            self._written.remove(version)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, version string")
@@ -81,18 +117,49 @@ class _ParquetVersions(VersionedFolder):
 
 @dataclass(frozen=True)
 class AppendedTable(_ParquetVersions):
-    """A table that only gains rows."""
+    """A table that only gains rows, if asked in subfolders by `partition_by` whose files are in order of `sort_by`.
+
+    Every `max_pending` versions of one level are merged into one of the next. So the versions to read, and the times
+    that a row is rewritten, grow only with the logarithm of the number of deliveries.
+    """
 
-    partition_by: Sequence[str] = ()
+    partition_by: Sequence[str] = field(default=(), kw_only=True)
+    sort_by: Sequence[str] = field(default=(), kw_only=True)
+
+    def _write_arranged(self, rows: DataFrame, label: str, kind: str) -> None:
+        if self.partition_by:
+            # Rebalancing writes few files per subfolder, and still cuts a large one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        self._write(rows, label, kind, self.partition_by)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return self._scan(self.versions()).drop("version")
+        live = self.live_versions()
+        rows = self._scan(live).drop("version")
+        return self._combined(rows) if len(live) > 1 else rows
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless `label` has been applied."""
-        if not self.has(label):
-            self._write(rows, label, CHANGES, self.partition_by)
+        if self.has(label):
+            return
+        self._write_arranged(rows, label, CHANGES)
+        level = 0
+        while len(alike := [v for v in self.live_versions() if v.level == level]) >= max(self.max_pending, 2):
+            level += 1
+            self._write_arranged(self._combined(self._scan(alike).drop("version")), label, f"{MERGED}{level}")
+
+
+@dataclass(frozen=True)
+class SummedTable(AppendedTable):
+    """Totals per key. A delivery appends what it adds to them, in at most one row per key, and reading sums up."""
+
+    keys: Sequence[str]
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return sum_by(rows, self.keys, [name for name in rows.columns if name not in self.keys]).select(rows.columns)
 
 
 @dataclass(frozen=True)
@@ -106,21 +173,12 @@ class KeyedTable(_ParquetVersions):
 
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
-    max_pending: int = 8
-
-    def _live(self) -> list[Version]:
-        versions = self.versions()
-        start = max((n for n, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return greatest_by(rows, self.keys, [*self.newest_by, "version"])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live()
+        live = self.live_versions()
         rows = self._scan(live)
-        return (self._winners(rows) if len(live) > 1 else rows).drop("version")
+        return (greatest_by(rows, self.keys, [*self.newest_by, "version"]) if len(live) > 1 else rows).drop("version")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole table, unless `label` has been applied. They may derive from `read`."""
@@ -131,17 +189,24 @@ class KeyedTable(_ParquetVersions):
         """Insert or update rows, at most one per key, unless `label` has been applied."""
         if self.has(label):
             return
-        pending = len(self._live())
+        pending = len(self.live_versions())
         self._write(rows, label, CHANGES)
         if pending >= self.max_pending:
             self._write(self.read(), label, FULL)
 
 
-def read_stored(spark: SparkSession, path: str, keys: Sequence[str] = (), newest_by: Sequence[str] = ()) -> DataFrame:
-    """Read a stored Parquet table without declaring its schema. Give the `keys` unless it only gains rows."""
-    versions = VersionedFolder(spark, path).versions()
+def read_stored(
+    spark: SparkSession, path: str, keys: Sequence[str] = (), newest_by: Sequence[str] = (), summed: bool = False
+) -> DataFrame:
+    """Read a stored Parquet table without declaring its schema.
+
+    Give the `keys` unless it only gains rows, and `summed` if its versions hold amounts to add up.
+    """
+    versions = VersionedFolder(spark, path).live_versions()
     if not versions:
         raise FileNotFoundError(f"{path} holds no finished version")
     found = spark.read.option("basePath", str(path)).parquet(*(version.path for version in versions))
-    schema = found.drop("version").schema.toDDL()
-    return (KeyedTable(spark, path, schema, keys, newest_by) if keys else AppendedTable(spark, path, schema)).read()
+    table = (spark, path, found.drop("version").schema.toDDL())
+    if summed:
+        return SummedTable(*table, keys).read()
+    return (KeyedTable(*table, keys, newest_by) if keys else AppendedTable(*table)).read()

@@ -8,16 +8,23 @@ from tabulon.sources.layouts import MATRIX
 from tabulon.sources.lines import restore_folder
 from tabulon.sources.records import good_records, parse_lines
 from tabulon.sources.scratch import scratch_path
-from tabulon.sources.stored import KeyedTable
-from tabulon.streaming.running import CATCH_UP, Pace, quarantine, run_streams, stream_lines, upsert_totals
+from tabulon.sources.stored import SummedTable
+from tabulon.streaming.running import CATCH_UP, Pace, each_batch, quarantine, run_streams, stream_lines
 
 
 def keep_matrix_sum(spark: SparkSession, input_path: str, output_path: str, *, pace: Pace = CATCH_UP) -> DataFrame:
-    """Add arriving matrix text files to one stored matrix, writing only the cells that each batch changes."""
-    table = KeyedTable(spark, f"{output_path}/result", "i long, j long, v long, n_updates long", ["i", "j"])
+    """Add arriving matrix text files to one stored matrix, writing only what each batch adds to its cells.
+
+    The table is the only copy of the matrix: the stream itself keeps no state.
+    """
+    table = SummedTable(spark, f"{output_path}/result", "i long, j long, v long, n_updates long", ["i", "j"])
+
+    def add(batch: DataFrame, label: str) -> None:
+        table.append(batch.groupBy("i", "j").agg(exact_sum("v").alias("v"), F.count("*").alias("n_updates")), label)
+
     parsed = parse_lines(stream_lines(spark, input_path, pace), MATRIX)
-    cells = good_records(parsed).groupBy("i", "j").agg(exact_sum("v").alias("v"), F.count("*").alias("n_updates"))
-    run_streams(upsert_totals(cells, output_path, table), quarantine(parsed, output_path), pace=pace)
+    entries = good_records(parsed).select("i", "j", "v")
+    run_streams(each_batch(entries, output_path, add), quarantine(parsed, output_path), pace=pace)
     return table.read()
 
 

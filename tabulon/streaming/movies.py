@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from tabulon.functions.dates import month_label
 from tabulon.functions.numbers import tie_level
 from tabulon.functions.text import tags
-from tabulon.operators.aggregates import mean_by, sum_by
+from tabulon.operators.aggregates import count_by, sum_by
 from tabulon.operators.ranking import check_k, top_k
 from tabulon.operators.rows import having_tag, union_all
 from tabulon.plans.movies.inputs import DEFAULT_GENRE, movie_genres, movie_titles, valid_ratings
 from tabulon.plans.movies.jobs import count_genres
 from tabulon.plans.movies.loads import RATING_SCHEMA
 from tabulon.plans.movies.reports import genre_totals
+from tabulon.session import broadcast_rows
 from tabulon.sources.scratch import materialize, scratch_path
-from tabulon.sources.stored import AppendedTable, KeyedTable
+from tabulon.sources.stored import AppendedTable, KeyedTable, SummedTable
 from tabulon.sources.tables import SCHEMAS, location_of, read_parquet
 from tabulon.streaming.running import (
     CATCH_UP,
@@ -26,8 +27,6 @@ from tabulon.streaming.running import (
     upsert_totals,
 )
 
-_MEAN_SCHEMA = "n_ratings long, mean_rating double"
-
 
 def keep_genre_counts(spark: SparkSession, input_path: str, output_path: str, *, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep a table of genre counts current as catalogue entries arrive."""
@@ -49,21 +48,24 @@ def keep_top_movies(
 ) -> DataFrame:
     """Publish the k best-rated movies of a genre after each batch of ratings.
 
-    A mean can fall, so any movie may return to the top and the figures of all of them are kept.
+    A mean can fall, so any movie of the genre may return to the top, and the totals of all of these are kept. A
+    batch is reduced to one row per movie before the other movies are dropped, so a popular one is no hot join key.
     """
     check_k(k)
     movies = read_parquet(spark, movies_path, SCHEMAS["movies"])
     titles = materialize(movie_titles(having_tag(movies, tags("genres"), genre)))
-    means = KeyedTable(spark, f"{output_path}/means", f"movie_id long, {_MEAN_SCHEMA}", ["movie_id"])
-    board_schema = f"place int, movie_id long, title string, {_MEAN_SCHEMA}"
+    totals = SummedTable(spark, f"{output_path}/totals", "movie_id long, n_ratings long, total double", ["movie_id"])
+    board_schema = "place int, movie_id long, title string, n_ratings long, mean_rating double"
     board = KeyedTable(spark, f"{output_path}/result", board_schema, ["place"])
 
-    def publish(label: str) -> None:
-        rated = titles.join(means.read(), "movie_id")
-        board.replace(top_k(rated, tie_level("mean_rating"), k, ["movie_id"]), label)
+    def add(batch: DataFrame, label: str) -> None:
+        added = batch.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
+        totals.append(added.join(titles, "movie_id", "left_semi"), label)
+        means = totals.read().withColumn("mean_rating", F.col("total") / F.col("n_ratings")).drop("total")
+        board.replace(top_k(titles.join(means, "movie_id"), tie_level("mean_rating"), k, ["movie_id"]), label)
 
     ratings = valid_ratings(stream_rows(spark, input_path, "ratings", pace))
-    run_streams(upsert_totals(mean_by(ratings, ["movie_id"], "rating"), output_path, means, publish), pace=pace)
+    run_streams(each_batch(ratings.select("movie_id", "rating"), output_path, add), pace=pace)
     return board.read()
 
 
@@ -102,27 +104,39 @@ def keep_daily_genre_ratings(
     return table.read().drop("total")
 
 
+def not_yet_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of a batch that a table with the same columns, divided by `month` and `day`, lacks.
+
+    Only the batch's days are read. If it is counted to be small, their rows are also matched with it where they lie,
+    so that no more of them are shuffled than the batch has itself.
+    """
+    days = count_by(batch, ["month", "day"]).collect()
+    in_months, on_days = (F.col(name).isin(*{row[name] for row in days}) for name in ("month", "day"))
+    nearby = stored.where(in_months & on_days).toDF(*(f"stored_{name}" for name in stored.columns))
+    same = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in batch.columns]
+    if sum(row.n for row in days) <= broadcast_rows(batch.sparkSession):
+        nearby = nearby.join(F.broadcast(batch), same, "left_semi")
+    return batch.distinct().join(nearby, same, "left_anti")
+
+
 def append_distinct_ratings(
     spark: SparkSession, input_path: str, output_path: str, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each distinct rating to a clean table once, however long after the first its copies arrive.
 
     With no limit on lateness, streaming state would become a second copy of the table. So each batch is
-    checked against the table itself, of which it reads only the months that it has ratings for.
+    checked against the table itself.
     """
-    table = AppendedTable(spark, f"{output_path}/result", f"{RATING_SCHEMA}, month string", ["month"])
+    schema = f"{RATING_SCHEMA}, day date, month string"
+    table = AppendedTable(spark, f"{output_path}/result", schema, partition_by=["month"], sort_by=["day"])
 
     def append_new(batch: DataFrame, label: str) -> None:
-        months = [row.month for row in batch.select("month").distinct().collect()]
-        stored = table.read().where(F.col("month").isin(months))
-        copies = union_all(stored.withColumn("new", F.lit(False)), batch.withColumn("new", F.lit(True)))
-        fresh = copies.groupBy(*batch.columns).agg(F.every("new").alias("new")).where("new").drop("new")
-        # Rebalancing writes few files per month, and still cuts a large month over many tasks.
-        table.append(fresh.hint("rebalance", "month"), label)
+        table.append(not_yet_stored(batch, table.read()), label)
 
     ratings = valid_ratings(stream_rows(spark, input_path, "ratings", pace), "rated_at").drop("received_on")
-    run_streams(each_batch(ratings.withColumn("month", month_label("rated_at")), output_path, append_new), pace=pace)
-    return table.read().drop("month")
+    dated = ratings.withColumns({"day": F.to_date("rated_at"), "month": month_label("rated_at")})
+    run_streams(each_batch(dated, output_path, append_new), pace=pace)
+    return table.read().drop("day", "month")
 
 
 def _ratings_and_movies(tables_dir: str) -> tuple[str, str]:
