@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.dates import parse_date, weekday_label
+from tabulon.functions.numbers import exact_sum
 from tabulon.operators.aggregates import sum_by
 from tabulon.operators.rows import having_values, union_all
 from tabulon.plans.text_job import open_input, replay
@@ -18,7 +19,7 @@ from tabulon.sources.lines import restore_folder
 from tabulon.sources.readers import read_key_value, read_tuples
 from tabulon.sources.records import parse_lines
 from tabulon.sources.scratch import scratch_path
-from tabulon.sources.screening import screen
+from tabulon.sources.screening import Totals, screen
 from tabulon.sources.stored import VersionedFolder
 from tabulon.sources.tables import load_table
 from tabulon.sources.writers import write_key_value, write_tuples
@@ -27,6 +28,7 @@ KEYS = ("region", "weekday")
 MEASURES = ("trips", "vehicles")
 _KEY_SCHEMA = "region string, weekday string"
 _MEASURE_SCHEMA = "trips long, vehicles long"
+REPORT_SCHEMA = f"{_KEY_SCHEMA}, {_MEASURE_SCHEMA}"
 
 
 def complete_reports(dispatch: DataFrame) -> DataFrame:
@@ -39,6 +41,12 @@ def weekday_totals(dispatch: DataFrame, measures: Sequence[str] = MEASURES) -> D
     return sum_by(dispatch.withColumn("weekday", weekday_label("trip_date")), KEYS, measures)
 
 
+def _screened_totals(parsed: DataFrame, quarantine_path: str | None) -> DataFrame:
+    by_weekday = parsed.withColumn("weekday", weekday_label("trip_date"))
+    sums = [exact_sum(measure).alias(measure) for measure in MEASURES]
+    return screen(Totals(by_weekday, KEYS, sums), quarantine_path=quarantine_path)[0]
+
+
 def read_weekday_report(spark: SparkSession, path: str, line_column: str | None = None) -> DataFrame:
     """Read a report of `region,weekday TAB trips,vehicles` lines back as a typed table."""
     return read_key_value(spark, path, _KEY_SCHEMA, _MEASURE_SCHEMA, line_column=line_column)
@@ -49,8 +57,7 @@ def write_weekday_totals(
 ) -> DataFrame:
     """Replace the output with sorted `region,weekday TAB trips,vehicles` lines. Dates must be real."""
     lines = open_input(spark, input_path, output_path, quarantine_path)
-    [dispatch] = screen(parse_lines(lines, DISPATCH), quarantine_path=quarantine_path)
-    totals = weekday_totals(dispatch)
+    totals = _screened_totals(parse_lines(lines, DISPATCH), quarantine_path)
     write_key_value(totals, output_path, KEYS, MEASURES, mode="overwrite")
     return totals
 
@@ -63,18 +70,18 @@ def write_tolerant_weekday_totals(
     Impossible dates roll over, and unreadable ones count under an empty weekday.
     """
     lines = open_input(spark, input_path, output_path, quarantine_path, replace=False)
-    [dispatch] = screen(parse_lines(lines, DISPATCH_ANY_DATE), quarantine_path=quarantine_path)
-    totals = weekday_totals(dispatch.withColumn("trip_date", parse_date("date_text", tolerant=True)))
+    dated = parse_lines(lines, DISPATCH_ANY_DATE).withColumn("trip_date", parse_date("date_text", tolerant=True))
+    totals = _screened_totals(dated, quarantine_path)
     write_tuples(totals, output_path)
     return totals
 
 
-def add_to_weekday_report(reports: VersionedFolder, dispatch: DataFrame, delivery: str) -> None:
-    """Write the next report: the latest one plus the rows of a delivery that has not been added before."""
+def add_to_weekday_report(reports: VersionedFolder, added: DataFrame, delivery: str) -> None:
+    """Write the next report: the latest one plus the totals of a delivery that has not been added before."""
     if reports.has(delivery):
         return
     earlier = (read_weekday_report(reports.spark, latest.path) for latest in reports.versions()[-1:])
-    totals = sum_by(union_all(weekday_totals(dispatch), *earlier), KEYS, MEASURES)
+    totals = sum_by(union_all(added, *earlier), KEYS, MEASURES)
     write_key_value(totals, reports.next_path(delivery), KEYS, MEASURES)
 
 
@@ -97,9 +104,9 @@ def add_weekday_delivery(
     History is not counted again: the latest report is read back, and the new one is written beside it.
     """
     lines = open_input(spark, input_path, reports_path, quarantine_path)
-    [dispatch] = screen(parse_lines(lines, DISPATCH), quarantine_path=quarantine_path)
     reports = VersionedFolder(spark, reports_path)
-    add_to_weekday_report(reports, dispatch, delivery)
+    if not reports.has(delivery):
+        add_to_weekday_report(reports, _screened_totals(parse_lines(lines, DISPATCH), quarantine_path), delivery)
     return weekday_report_after(reports, delivery)
 
 
@@ -112,13 +119,14 @@ def weekday_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekday_totals_tolerant_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tolerant weekday report of the archived dispatch folder, as written."""
     run = replay(spark, tables_dir, "dispatch_lines", write_tolerant_weekday_totals)
-    return read_tuples(spark, run.output_path, f"{_KEY_SCHEMA}, {_MEASURE_SCHEMA}", line_column="out_line")
+    return read_tuples(spark, run.output_path, REPORT_SCHEMA, line_column="out_line")
 
 
 def weekday_totals_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekday report of the `dispatch` table, after the archived dispatch folder has been added to it."""
     run = scratch_path(spark, "weekday-reports")
     reports = VersionedFolder(spark, f"{run}/reports")
-    add_to_weekday_report(reports, complete_reports(load_table(spark, tables_dir, "dispatch")), "dispatch")
+    history = complete_reports(load_table(spark, tables_dir, "dispatch"))
+    add_to_weekday_report(reports, weekday_totals(history), "dispatch")
     folder = restore_folder(spark, tables_dir, "dispatch_lines")
     return add_weekday_delivery(spark, folder, reports.path, "dispatch_lines", quarantine_path=f"{run}/quarantine")

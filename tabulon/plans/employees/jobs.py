@@ -15,7 +15,7 @@ from tabulon.plans.text_job import open_input, replay, write_ranking
 from tabulon.sources.layouts import EMPLOYEES, EMPLOYEES_ANY_ID
 from tabulon.sources.lines import with_line_ids
 from tabulon.sources.readers import read_key_value
-from tabulon.sources.records import parse_lines
+from tabulon.sources.records import OK, parse_lines
 from tabulon.sources.scratch import scratch_path
 from tabulon.sources.screening import screen
 from tabulon.sources.stored import KeyedTable
@@ -54,7 +54,8 @@ def write_high_salaries(
     Ids stay text. Lines with under four fields are skipped, even in a strict run.
     """
     parsed = parse_lines(open_input(spark, input_path, output_path, quarantine_path), EMPLOYEES_ANY_ID)
-    [employees] = screen(parsed, quarantine_path=quarantine_path, keep=["emp_id", "salary"])
+    needed = parsed.where((F.col("salary") >= threshold) | (F.col("verdict") != OK))
+    [employees] = screen(needed, quarantine_path=quarantine_path, keep=["emp_id", "salary"])
     selected = high_salaries(employees, threshold)
     write_lines(selected, output_path, high_salary_line(), mode="overwrite")
     return selected
@@ -80,6 +81,8 @@ def roster_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def upsert_employee_lines(table: KeyedTable, lines: DataFrame, delivery: str, quarantine_path: str | None) -> None:
     """Let each employee's last good line replace their stored record, or insert it."""
+    if table.has(delivery):
+        return
     [employees] = screen(parse_lines(lines, EMPLOYEES), quarantine_path=quarantine_path)
     merged = merge_records(table.read(), employees, "emp_id", ["dept_id", "salary", "emp_info"], "line_id")
     roster = merged.selectExpr("emp_id", "current.*", "old.salary AS old_salary", "new IS NOT NULL AS delivered")

@@ -6,11 +6,15 @@ them fails the job.
 
 import logging
 import uuid
+from collections.abc import Callable, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabulon.functions.numbers import exact_sum
 from tabulon.operators.aggregates import product_by
-from tabulon.operators.matrix import matrix_add, matrix_multiply, partial_products, sum_products
+from tabulon.operators.matrix import matrix_multiply, partial_products, sum_products
 from tabulon.plans.text_job import open_input, replay
 from tabulon.sources.layouts import LEFT_MATRIX_FILE, MATRIX, RIGHT_MATRIX_FILE
 from tabulon.sources.lines import route_by_filename
@@ -18,7 +22,7 @@ from tabulon.sources.paths import holds
 from tabulon.sources.readers import read_key_value
 from tabulon.sources.records import good_records, parse_lines
 from tabulon.sources.scratch import materialize
-from tabulon.sources.screening import screen
+from tabulon.sources.screening import Totals, screen
 from tabulon.sources.stored import VersionedFolder, check_label
 from tabulon.sources.tables import load_table
 from tabulon.sources.writers import write_key_value
@@ -31,17 +35,33 @@ def read_matrix_report(spark: SparkSession, path: str, line_column: str | None =
     return read_key_value(spark, path, "i long, j long", "v long", line_column=line_column)
 
 
-def multiply_in_stages(a: DataFrame, b: DataFrame, staging_path: str, run_id: str | None = None) -> DataFrame:
+def _fingerprint(sources: Sequence[DataFrame]) -> str:
+    """A label that follows from the rows of each source, in any order."""
+    sums = [tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(19,0)"))).first()) for rows in sources]
+    return sha256(repr(sums).encode()).hexdigest()[:24]
+
+
+def multiply_in_stages(
+    a: DataFrame,
+    b: DataFrame,
+    staging_path: str,
+    run_id: str | None = None,
+    parse: Callable[..., Sequence[DataFrame]] | None = None,
+) -> DataFrame:
     """The product with `n_terms`, summed from partial products that are first stored as text.
 
     Every run stages in a subfolder of its own, named by a new id that is logged. Pass that id as `run_id`
-    to resume: a finished first stage is reused, and an unfinished one is done again.
+    to resume: a finished first stage is reused, and an unfinished one is done again. One that was made from other
+    operands is refused. `parse` turns `a` and `b` into matrices, and is called only for a first stage.
     """
     spark, run_id = a.sparkSession, check_label(run_id or uuid.uuid4().hex)
-    stage = VersionedFolder(spark, f"{staging_path}/{run_id}")
+    stage, operands = VersionedFolder(spark, f"{staging_path}/{run_id}"), _fingerprint([a, b])
     if not stage.versions():
         _log.info("staging partial products under the run id %s", run_id)
-        write_key_value(partial_products(a, b), stage.next_path("products"), ["i", "j"], ["v"], sort_by=())
+        products = partial_products(*parse(a, b)) if parse else partial_products(a, b)
+        write_key_value(products, stage.next_path(operands), ["i", "j"], ["v"], sort_by=())
+    elif not stage.has(operands):
+        raise ValueError(f"the run {run_id} was staged from other operands")
     return sum_products(read_matrix_report(spark, stage.versions()[-1].path))
 
 
@@ -50,7 +70,8 @@ def write_matrix_sum(
 ) -> DataFrame:
     """Replace the output with the cell-wise sum of all files of the input folder."""
     lines = open_input(spark, input_path, output_path, quarantine_path)
-    total = matrix_add(*screen(parse_lines(lines, MATRIX), quarantine_path=quarantine_path))
+    per_cell = Totals(parse_lines(lines, MATRIX), ["i", "j"], [exact_sum("v").alias("v")])
+    [total] = screen(per_cell, quarantine_path=quarantine_path)
     write_key_value(total, output_path, ["i", "j"], ["v"], mode="overwrite")
     return total
 
@@ -73,9 +94,15 @@ def write_matrix_product(
     if staging_path and holds(spark, output_path, staging_path):
         raise ValueError(f"refusing to write to {output_path}: it holds the staging folder")
     lines = open_input(spark, input_path, output_path, quarantine_path)
-    parsed = (parse_lines(route_by_filename(lines, name, exact=True)[0], MATRIX) for name in (left_file, right_file))
-    a, b = screen(*parsed, quarantine_path=quarantine_path)
-    product = multiply_in_stages(a, b, staging_path, run_id).drop("n_terms") if staging_path else matrix_multiply(a, b)
+    texts = [route_by_filename(lines, name, exact=True)[0] for name in (left_file, right_file)]
+
+    def parse(*operands: DataFrame) -> list[DataFrame]:
+        return screen(*(parse_lines(operand, MATRIX) for operand in operands), quarantine_path=quarantine_path)
+
+    if staging_path:
+        product = multiply_in_stages(*texts, staging_path, run_id, parse).drop("n_terms")
+    else:
+        product = matrix_multiply(*parse(*texts))
     write_key_value(product, output_path, ["i", "j"], ["v"], mode="overwrite")
     return product
 

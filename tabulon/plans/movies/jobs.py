@@ -4,21 +4,20 @@ Bad lines go to `quarantine_path`; without one, the first of them fails the job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabulon.functions import ColumnOrName
-from tabulon.functions.numbers import tie_level
-from tabulon.operators.aggregates import count_by
-from tabulon.operators.joins import mean_per_item
+from tabulon.operators.aggregates import count_and_mean, count_by
 from tabulon.operators.ranking import check_k, top_k
 from tabulon.operators.rows import explode_tags, having_tag
-from tabulon.plans.movies.inputs import DEFAULT_GENRE
+from tabulon.plans.movies.inputs import DEFAULT_GENRE, movie_titles
 from tabulon.plans.text_job import open_input, replay, write_ranking
 from tabulon.sources.layouts import MOVIE_FILES, MOVIES, RATINGS
-from tabulon.sources.lines import route_by_filename
+from tabulon.sources.lines import required_files, route_by_filename
 from tabulon.sources.paths import is_file
 from tabulon.sources.readers import read_key_value
 from tabulon.sources.records import parse_lines
-from tabulon.sources.screening import screen
+from tabulon.sources.screening import Totals, screen
 from tabulon.sources.writers import key_value_line, write_delimited, write_key_value
 
 
@@ -29,9 +28,10 @@ def count_genres(movies: DataFrame, genres: ColumnOrName = "genres") -> DataFram
 
 def _count_genre_lines(lines: DataFrame, input_path: str, movie_files: str, quarantine_path: str | None) -> DataFrame:
     if not is_file(lines.sparkSession, input_path):
-        lines, _ = route_by_filename(lines, movie_files)
-    [movies] = screen(parse_lines(lines, MOVIES), quarantine_path=quarantine_path, keep=["genres"])
-    return count_genres(movies)
+        lines = required_files(lines, movie_files)
+    tagged = parse_lines(lines, MOVIES).withColumn("genre", F.explode_outer("genres"))
+    [counts] = screen(Totals(tagged, ["genre"], [F.count("*").alias("n")]), quarantine_path=quarantine_path)
+    return counts.where(F.isnotnull("genre"))
 
 
 def write_genre_counts(
@@ -44,7 +44,8 @@ def write_genre_counts(
 ) -> DataFrame:
     """Count genre tags and replace the output with sorted `genre TAB count` lines.
 
-    The input is one movie file, or a folder in which the names of the movie files contain `movie_files`.
+    The input is one movie file, or a folder in which the names of the movie files contain `movie_files`; the
+    empty text takes every file. A folder that has only other files is refused.
     """
     lines = open_input(spark, input_path, output_path, quarantine_path)
     counts = _count_genre_lines(lines, input_path, movie_files, quarantine_path)
@@ -83,12 +84,11 @@ def write_top_movies(
     check_k(k)
     lines = open_input(spark, input_path, output_path, quarantine_path)
     movie_lines, rating_lines = route_by_filename(lines, MOVIE_FILES)
-    parsed = parse_lines(movie_lines, MOVIES), parse_lines(rating_lines, RATINGS)
-    movies, ratings = screen(*parsed, quarantine_path=quarantine_path, keep=["movie_id", "title", "genres", "rating"])
+    per_movie = Totals(parse_lines(rating_lines, RATINGS), ["movie_id"], count_and_mean("rating"))
+    movies, means = screen(parse_lines(movie_lines, MOVIES), per_movie, quarantine_path=quarantine_path)
 
-    of_genre = having_tag(movies, "genres", genre).select("movie_id", "title")
-    rated = mean_per_item(of_genre, ratings, "movie_id", "rating")
-    best = top_k(rated, tie_level("mean_rating", 12), k, ["movie_id"], ascending_output=True, number="line_no")
+    rated = movie_titles(having_tag(movies, "genres", genre)).join(means, "movie_id")
+    best = top_k(rated, "mean_rating", k, ["movie_id"], ascending_output=True, number="line_no")
     written = write_ranking(best, output_path, key_value_line(["title"], ["mean_rating"]))
     return written.select("movie_id", "title", "mean_rating", "line_no")
 

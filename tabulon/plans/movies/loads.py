@@ -1,5 +1,7 @@
 """Loading movie and rating deliveries into stored tables. Every load may be stopped and run again."""
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tabulon.operators.joins import merge_records
 from tabulon.plans.movies.inputs import valid_ratings
 from tabulon.plans.text_job import check_targets, open_input, replay
 from tabulon.sources.layouts import MOVIE_FILES, MOVIES, MOVIES_UNSPLIT, RATINGS
-from tabulon.sources.lines import route_by_filename, with_line_ids
+from tabulon.sources.lines import required_files, route_by_filename, with_line_ids
 from tabulon.sources.records import bad_lines, good_records, parse_lines
 from tabulon.sources.scratch import scratch_path
 from tabulon.sources.screening import screen
@@ -25,7 +27,7 @@ def write_movie_table(
     spark: SparkSession, input_path: str, table_path: str, *, quarantine_path: str | None = None
 ) -> DataFrame:
     """Replace a Parquet table with the movie files of a folder, one row per line and genres as a list."""
-    lines, _ = route_by_filename(open_input(spark, input_path, table_path, quarantine_path), MOVIE_FILES)
+    lines = required_files(open_input(spark, input_path, table_path, quarantine_path), MOVIE_FILES)
     [movies] = screen(parse_lines(lines, MOVIES), quarantine_path=quarantine_path)
     movies.write.mode("overwrite").parquet(str(table_path))
     return read_parquet(spark, table_path, movies.schema)
@@ -55,6 +57,8 @@ def catalogue_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_movie_lines(table: KeyedTable, lines: DataFrame, delivery: str, quarantine_path: str | None) -> None:
     """Merge movie lines into the catalogue. Of several lines for an id, that with the greatest `line_id` wins."""
+    if table.has(delivery):
+        return
     [movies] = screen(parse_lines(lines, MOVIES_UNSPLIT), quarantine_path=quarantine_path)
     merged = merge_records(table.read(), movies, "movie_id", ["title", "genres"], "line_id")
     outcome = (
@@ -92,16 +96,18 @@ def upsert_rating_deliveries(
 ) -> DataFrame:
     """Bring the table of current ratings up to date, one period of `received_on` after the other.
 
-    A period is labelled with its days and its row count. One that is finished is skipped, and one that
-    has gained rows since is applied again.
+    The first day, which creates the table, is a period of its own. A period is labelled with its days and its row
+    count. One that is finished is skipped, and one that has gained rows since is applied again.
     """
     if months_per_delivery < 1:
         raise ValueError(f"a delivery spans at least one month, not {months_per_delivery}")
     ratings = read_parquet(spark, ratings_path, SCHEMAS["ratings"])
     table, day = current_ratings_table(spark, table_path), F.col("received_on")
-    period = F.floor((12 * F.year(day) + F.month(day) - 1) / months_per_delivery)
-    periods = ratings.groupBy(period).agg(F.min(day), F.max(day), F.count("*"))
-    for _, first, last, n_rows in sorted(periods.collect()):
+    period = F.floor((12 * F.year(day) + F.month(day) - 1) / months_per_delivery).alias("period")
+    days = sorted(ratings.groupBy(day, period).agg(F.count("*").alias("n")).collect())
+    for _, group in groupby(days, lambda row: (row is days[0], row.period)):
+        delivered = list(group)
+        first, last, n_rows = delivered[0].received_on, delivered[-1].received_on, sum(row.n for row in delivered)
         upsert_ratings(table, ratings.where(day.between(first, last)), f"{first}_{last}_{n_rows}")
     return table.read()
 

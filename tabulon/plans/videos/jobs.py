@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.operators.ranking import check_k, top_k_by_mean
+from tabulon.functions.numbers import tie_level
+from tabulon.operators.aggregates import count_and_mean
+from tabulon.operators.ranking import check_k, top_k
 from tabulon.plans.text_job import open_input, replay, write_ranking
 from tabulon.sources.layouts import VIDEOS
 from tabulon.sources.records import parse_lines
-from tabulon.sources.screening import screen
+from tabulon.sources.screening import Totals, screen
 from tabulon.sources.writers import key_value_line
 
 
@@ -19,8 +21,9 @@ def write_top_categories(
     """
     check_k(k)
     lines = open_input(spark, input_path, output_path, quarantine_path)
-    [videos] = screen(parse_lines(lines, VIDEOS), quarantine_path=quarantine_path, keep=["category", "rating"])
-    best = top_k_by_mean(videos, ["category"], "rating", k, ascending_output=True, number="line_no")
+    per_category = Totals(parse_lines(lines, VIDEOS), ["category"], count_and_mean("rating"))
+    [means] = screen(per_category, quarantine_path=quarantine_path)
+    best = top_k(means, tie_level("mean_rating"), k, ["category"], ascending_output=True, number="line_no")
     written = write_ranking(best, output_path, key_value_line(["category"], ["mean_rating"]))
     return written.select("category", "mean_rating", "line_no")
 

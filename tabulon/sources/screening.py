@@ -1,11 +1,12 @@
 """What becomes of the lines that do not parse: they fail the run, or go to a quarantine."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.operators.rows import union_all
@@ -17,32 +18,53 @@ class BadLineError(ValueError):
     """A strict run met a line that does not fit its layout."""
 
 
+class Totals(NamedTuple):
+    """Parsed lines of which a job needs only some `aggregates` per value of the `keys`."""
+
+    parsed: DataFrame
+    keys: Sequence[str]
+    aggregates: Sequence[Column]
+
+
 def write_quarantine(bad: DataFrame, path: str) -> None:
     """Add lines to the Parquet table at `path`, in a new subfolder `run=<time>-<id>` beside earlier runs'."""
     bad.write.parquet(f"{path}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
 
 
-def screen(*parsed: DataFrame, quarantine_path: str | None, keep: Collection[str] | None = None) -> list[DataFrame]:
-    """Deal with the bad lines of a run before it writes any output, and return each input's good records.
+def _worth_keeping(source: DataFrame | Totals, keep: Collection[str] | None, strict: bool) -> DataFrame:
+    """What a job needs of the good lines, and the bad lines whole."""
+    bad = F.col("verdict") != OK
+    line = F.when(bad, fail_on_line().cast("string") if strict else F.col("line"))
+    if isinstance(source, Totals):
+        # Each bad line is a group of its own.
+        own = {"file_name": F.col("file_name"), "_number": F.monotonically_increasing_id()}
+        rows = source.parsed.withColumns({"line": line} | {name: F.when(bad, value) for name, value in own.items()})
+        return rows.groupBy(*source.keys, "verdict", "line", *own).agg(*source.aggregates).drop("_number")
+    wanted = [c for c in source.columns if keep is None or c in (*keep, "file_name", "verdict", "line")]
+    return source.select(*wanted).withColumn("line", line)
+
+
+def screen(
+    *parsed: DataFrame | Totals, quarantine_path: str | None, keep: Collection[str] | None = None
+) -> list[DataFrame]:
+    """Deal with the bad lines of a run before it writes any output, and return each input's good records or totals.
 
     Bad lines are added to the table at `quarantine_path`. Without that path the run is strict: the
     first bad line raises `BadLineError`, and the output of the previous run survives.
 
-    Parsing is the dearest step of a job, so the text is read only once. The fields to `keep` (by default
-    all) and the bad lines go to a narrow scratch table, from which all later passes read.
+    Parsing is the dearest step of a job, so the text is read only once. The bad lines, and the totals or else the
+    fields to `keep` (by default all), go to a narrow scratch table, from which all later passes read.
     """
-    kept_text = fail_on_line().cast("string") if quarantine_path is None else F.col("line")
-
-    def stage(df: DataFrame) -> DataFrame:
-        wanted = [c for c in df.columns if keep is None or c in (*keep, "file_name", "verdict", "line")]
-        return materialize(df.select(*wanted).withColumn("line", F.when(F.col("verdict") != OK, kept_text)))
-
     try:
-        staged = [stage(df) for df in parsed]
+        staged = [materialize(_worth_keeping(source, keep, quarantine_path is None)) for source in parsed]
     except SparkRuntimeException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
+        message = (error.getMessageParameters() or {}).get("errorMessage", "")
+        if not message.startswith("bad line"):
             raise
-        raise BadLineError(error.getMessageParameters()["errorMessage"]) from None
+        raise BadLineError(message) from None
     if quarantine_path is not None:
         write_quarantine(union_all(*map(bad_lines, staged)), quarantine_path)
-    return [good_records(df) for df in staged]
+    return [
+        good_records(df).drop("file_name") if isinstance(source, Totals) else good_records(df)
+        for source, df in zip(parsed, staged, strict=True)
+    ]

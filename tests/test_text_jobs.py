@@ -206,6 +206,27 @@ def test_a_single_movie_file_may_have_any_name(spark, tmp_path):
     assert output_lines(tmp_path / "out") == ["War\t2"]
 
 
+def test_a_folder_without_a_movie_file_does_not_empty_the_genre_report(run, tmp_path):
+    assert run(write_genre_counts, {"films.txt": ["1::A::War"]}, movie_files="") == ["War\t1"]
+    with pytest.raises(ValueError, match="movies.dat"):
+        run(write_genre_counts, {})
+    assert output_lines(tmp_path / "out") == ["War\t1"]
+
+
+def test_the_sorted_weekday_report_takes_any_year(run):
+    assert run(write_weekday_totals, {"a": ["B,1/1/12023,1,2", "B,1/1/2023,10,20"]}) == ["B,SUN\t22,11"]
+
+
+def test_a_mean_that_is_higher_by_a_hair_wins(run):
+    files = {"movies.dat": ["1::A::Fantasy", "2::B::Fantasy"], "votes": ["u::1::4", "u::2::4.0000000000002"]}
+    assert run(write_top_movies, files, k=1) == ["B\t4.0000000000002"]
+
+
+def test_repeated_bad_lines_are_all_quarantined(spark, run, tmp_path):
+    run(write_matrix_sum, {"m": ["0 0 x", "0 0 1", "0 0 x"]}, quarantine_path=str(tmp_path / "bad"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "bad")).select("line")) == [("0 0 x",)] * 2
+
+
 @pytest.mark.parametrize("line", DIRTY_DATES)
 def test_the_sorted_weekday_report_takes_only_real_dates(run, line):
     with pytest.raises(BadLineError, match=r"\(date\)"):
@@ -256,3 +277,12 @@ def test_matrix_products_take_any_shape_and_absent_cells_are_zero(run, tmp_path)
     ones = [f"{i} {j} 1" for i in range(3) for j in range(3)]
     staged = run(write_matrix_product, {"matrix_a": ones, "matrix_b": ones}, staging_path=str(tmp_path / "stage"))
     assert staged == [f"{i},{j}\t3" for i in range(3) for j in range(3)]
+
+
+def test_a_resumed_product_parses_nothing_again_and_refuses_changed_files(spark, run, tmp_path):
+    options = {"staging_path": str(tmp_path / "stage"), "run_id": "nightly", "quarantine_path": str(tmp_path / "bad")}
+    for _ in range(2):
+        assert run(write_matrix_product, {"matrix_a": ["0 0 2", "x"], "matrix_b": ["0 0 3"]}, **options) == ["0,0\t6"]
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == 1
+    with pytest.raises(ValueError, match="other operands"):
+        run(write_matrix_product, {"matrix_b": ["0 0 4"]}, **options)
