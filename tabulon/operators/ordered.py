@@ -15,7 +15,7 @@ from tabulon.functions import ColumnOrName, as_column
 from tabulon.operators.aggregates import count_by
 from tabulon.operators.rows import having_values
 from tabulon.operators.skew import find_hot_keys
-from tabulon.sources.scratch import materialize_measured
+from tabulon.sources.scratch import materialize, materialize_measured
 
 
 def _sliced(df: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
@@ -36,7 +36,7 @@ def rank_all(df: DataFrame, by: ColumnOrName, tiebreak: Sequence[str]) -> DataFr
     """Rank every row with a non-null score, highest first. `tiebreak` should tell all rows apart.
 
     Adds `place` (from 1, without gaps), `rank` (1 plus the number of rows with a strictly higher score)
-    and `n_ranked` (the number of rows).
+    and `n_ranked` (the number of rows). The result's partitions follow one another in order of `place`.
     """
     order = [F.desc("_score"), *tiebreak]
     rows, n_tasks = _sliced(having_values(df.withColumn("_score", as_column(by)), "_score"), order)
@@ -93,7 +93,12 @@ def median_by(df: DataFrame, key: str, value: str) -> DataFrame:
 
     Equal values are counted before the shuffle. Slices are needed only if a group is still large then.
     """
-    histogram = count_by(having_values(df, key, value), [key, value], "_n")
+    return median_of_counts(materialize(count_by(having_values(df, key, value), [key, value])), key, value)
+
+
+def median_of_counts(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """Like `median_by`, from a stored table of how often (`n`) each key has each value."""
+    histogram = counts.select(key, value, F.col("n").alias("_n"))
     if find_hot_keys(histogram, key):
         placed = _with_sliced_sums_around(histogram, key, value)
     else:

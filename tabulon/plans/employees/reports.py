@@ -1,15 +1,17 @@
 """Reports on the `employees` table, in which one department may hold a large share of the rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import exact_sum
+from tabulon.operators.aggregates import count_by
 from tabulon.operators.ordered import median_by, rank_all
 from tabulon.operators.ranking import top_k_per_group
 from tabulon.operators.rows import having_values
+from tabulon.operators.skew import skew_join
 from tabulon.plans.employees.jobs import HIGH_SALARY
 from tabulon.sources.readers import read_delimited
-from tabulon.sources.scratch import materialize, scratch_path
+from tabulon.sources.scratch import materialize, materialize_measured, scratch_path
 from tabulon.sources.tables import load_table
 from tabulon.sources.writers import write_delimited
 
@@ -17,6 +19,8 @@ EARNERS_PER_DEPARTMENT = 3
 PERCENTILES = [10, 50, 90, 99]
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 1000
+# Summaries hold doubles, which round integers from this size on, by less than the distance below.
+_EXACT_DOUBLES, _ROUNDING = 2**53, 2048
 _RANKING_SCHEMA = "emp_id long, salary long, place long, pay_rank long, share_at_or_below double"
 
 
@@ -52,7 +56,7 @@ def write_salary_ranking(employees: DataFrame, output_path: str) -> DataFrame:
     ranking = rank_all(salaries, "salary", ["emp_id"]).selectExpr(
         "emp_id", "salary", "place", "rank AS pay_rank", "(n_ranked - rank + 1) / n_ranked AS share_at_or_below"
     )
-    write_delimited(ranking, output_path, "|", sort_by=["place"])
+    write_delimited(ranking.sortWithinPartitions("place"), output_path, "|")
     return read_delimited(employees.sparkSession, output_path, _RANKING_SCHEMA, "|")
 
 
@@ -61,21 +65,39 @@ def salary_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_salary_ranking(load_table(spark, tables_dir, "employees"), scratch_path(spark, "salary-ranking"))
 
 
+def _real_salaries(estimates: DataFrame, paid: DataFrame) -> DataFrame:
+    """Replace each rounded estimate by the salary nearest in rank among those that round to it.
+
+    Salaries beyond the reach of rounding are counted together, so a window holds a few thousand rows at most.
+    """
+    group, salary, estimate = F.nvl(F.concat(F.lit(":"), "dept_id"), F.lit("")), F.col("salary"), F.col("approx_salary")
+    members = paid.select(F.explode(F.array(group, F.lit(""))).alias("group"), salary)
+    near = F.least(F.greatest(salary, F.try_add(estimate, F.lit(-_ROUNDING))), F.try_add(estimate, F.lit(_ROUNDING)))
+    paired = skew_join(members, estimates.withColumn("group", group), "group").withColumn("salary", near)
+    so_far = F.sum("n").over(Window.partitionBy("dept_id", "pct").orderBy(salary))
+    counted = count_by(paired, [*estimates.columns, "salary"]).withColumn("so_far", so_far)
+    reaching = F.when(100 * F.col("so_far") >= F.col("pct") * F.col("n_salaries"), salary)
+    alike = counted.where(salary.cast("double") == estimate.cast("double")).groupBy(*estimates.columns[:-1])
+    return alike.agg(F.coalesce(F.min(reaching), F.max(salary)).alias("approx_salary"))
+
+
 def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated salary percentiles per department and over all of them, from mergeable summaries."""
+    paid = _paid_in_departments(spark, tables_dir)
     salaries = F.percentile_approx("salary", [pct / 100 for pct in PERCENTILES], PERCENTILE_ACCURACY)
-    groups = (
-        _paid_in_departments(spark, tables_dir)
-        .rollup("dept_id")
-        .agg(F.count("*").alias("n_salaries"), salaries.alias("salaries"))
-    )
-    return groups.select("*", F.posexplode("salaries").alias("position", "approx_salary")).select(
+    groups = paid.rollup("dept_id").agg(F.count("*").alias("n_salaries"), salaries.alias("salaries"))
+    estimates = groups.select("*", F.posexplode("salaries").alias("position", "approx_salary")).select(
         F.when(F.isnull("dept_id"), "all").otherwise("dept").alias("grain"),
         "dept_id",
         F.get(F.lit(PERCENTILES), "position").alias("pct"),
         "n_salaries",
         "approx_salary",
     )
+    rounded = F.abs(F.col("approx_salary").cast("double")) >= _EXACT_DOUBLES
+    estimates, found = materialize_measured(estimates, n_rounded=F.count_if(rounded))
+    if not found["n_rounded"]:
+        return estimates
+    return estimates.where(~rounded).union(_real_salaries(estimates.where(rounded), paid))
 
 
 def employee_salary_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import tie_level
 from tabulon.operators.aggregates import count_by, mean_by
-from tabulon.operators.ordered import median_by
+from tabulon.operators.ordered import median_of_counts
 from tabulon.operators.ranking import top_k, top_k_per_group
 from tabulon.operators.rows import explode_tags
 from tabulon.operators.skew import skew_join
 from tabulon.plans.movies.inputs import catalogue, load_ratings, movie_genres, movie_titles
-from tabulon.sources.scratch import materialize_measured
+from tabulon.sources.scratch import materialize, materialize_measured
 from tabulon.sources.tables import load_table
 
 MOVIES_PER_GENRE = 10
@@ -26,10 +26,11 @@ DAMPING_RATINGS = 25
 def movie_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, exact median and extremes of the ratings of every listed movie, rated or not."""
     ratings = load_ratings(spark, tables_dir)
-    figures = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg("rating").alias("mean_rating"),
+    histogram = materialize(count_by(ratings, ["movie_id", "rating"]))
+    users = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_users"))
+    figures = histogram.groupBy("movie_id").agg(
+        F.sum("n").alias("n_ratings"),
+        (F.sum(F.col("rating") * F.col("n")) / F.sum("n")).alias("mean_rating"),
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
     )
@@ -37,7 +38,8 @@ def movie_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         movie_titles(load_table(spark, tables_dir, "movies"))
         .join(figures, "movie_id", "left")
-        .join(median_by(ratings, "movie_id", "rating"), "movie_id", "left")
+        .join(users, "movie_id", "left")
+        .join(median_of_counts(histogram, "movie_id", "rating"), "movie_id", "left")
         .fillna(0, counts)
         .select("movie_id", "title", *counts, "mean_rating", "median_rating", "min_rating", "max_rating")
     )

@@ -9,6 +9,7 @@ from tabulon.session import tasks_for
 from tabulon.sources.layouts import CODES, PRODUCT_FILES, PRODUCTS
 from tabulon.sources.lines import route_by_filename
 from tabulon.sources.records import parse_lines
+from tabulon.sources.scratch import materialize_measured
 from tabulon.sources.screening import screen
 from tabulon.sources.writers import key_value_line, write_lines
 
@@ -34,10 +35,11 @@ def write_product_lookup(
     lines = open_input(spark, input_path, output_path, quarantine_path)
     products, codes = screen(*parse_products_and_codes(lines), quarantine_path=quarantine_path)
     line = key_value_line(["product_id"], ["price", "description"], value_sep=" ")
-    described = describe_products(products, codes).withColumn("out_line", line)
-    tasks = tasks_for(spark, products.count())
-    write_lines(described, output_path, F.col("out_line"), sort_by=["code"], mode="overwrite", sort_tasks=tasks)
-    return described
+    # A sort reads its input twice, first to sample it, so the join is stored and not run again.
+    described, found = materialize_measured(describe_products(products, codes), n=F.count("*"))
+    tasks = tasks_for(spark, found["n"])
+    write_lines(described, output_path, line, sort_by=["code"], mode="overwrite", sort_tasks=tasks)
+    return described.withColumn("out_line", line)
 
 
 def product_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

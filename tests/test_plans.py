@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tabulon.catalog import all_queries
-from tabulon.plans.dispatch.jobs import write_weekday_totals
+from tabulon.plans.dispatch.jobs import write_tolerant_weekday_totals, write_weekday_totals
 from tabulon.plans.employees.jobs import write_high_salaries
 from tabulon.plans.matrices.jobs import write_matrix_sum
 from tabulon.plans.movies.jobs import write_genre_counts
@@ -24,15 +24,32 @@ def plan(spark, sample_tables):
 @pytest.mark.parametrize(
     ("job", "table", "shuffles"),
     [
-        (write_high_salaries, "employee_lines", 0),
-        (write_genre_counts, "film_lines", 1),
-        (write_weekday_totals, "dispatch_lines", 1),
-        (write_matrix_sum, "matrix_lines", 1),
+        (write_high_salaries, "employee_lines", []),
+        (write_tolerant_weekday_totals, "dispatch_lines", ["hash"]),
+        (write_genre_counts, "film_lines", ["hash", "range"]),
+        (write_weekday_totals, "dispatch_lines", ["hash", "range"]),
+        (write_matrix_sum, "matrix_lines", ["hash", "range"]),
     ],
 )
-def test_a_total_takes_one_shuffle_and_does_not_read_the_text_again(spark, sample_tables, job, table, shuffles):
-    text = plan_of(replay(spark, sample_tables, table, job).rows)
-    assert text.count("Exchange") == shuffles and "FileScan text" not in text
+def test_a_job_reads_its_text_once_and_stores_only_results_and_bad_lines(
+    spark, sample_tables, writes, job, table, shuffles
+):
+    replay(spark, sample_tables, table, job)
+    _, staged, quarantine, output = writes
+    plans = "".join(write.plan for write in writes)
+    assert re.findall(r"Exchange (\w+)partitioning", plans) == shuffles and plans.count("FileScan text") == 1
+    n_staged, n_bad, n_out = (spark.read.load(w.path, w.file_format).count() for w in (staged, quarantine, output))
+    assert n_staged <= n_bad + n_out + 1
+
+
+def test_the_salary_ranking_is_sorted_once(spark, sample_tables, writes):
+    all_queries()["salary_ranking"](spark, sample_tables)
+    assert "".join(write.plan for write in writes).count("rangepartitioning") == 1
+
+
+def test_the_product_lookup_joins_once(spark, sample_tables, writes):
+    result = all_queries()["product_lookup_job"](spark, sample_tables)
+    assert sum("Join" in write.plan for write in writes) == 1 and "Join" not in writes[-1].plan + plan_of(result)
 
 
 def test_a_line_is_split_once_and_each_field_is_checked_once(spark, sample_tables):

@@ -9,13 +9,13 @@ import pytest
 
 from tabulon.plans.dispatch.jobs import add_weekday_delivery
 from tabulon.plans.employees.jobs import upsert_employee_files
-from tabulon.plans.employees.reports import write_salary_ranking
+from tabulon.plans.employees.reports import approx_salary_quantiles, write_salary_ranking
 from tabulon.plans.matrices.jobs import multiply_in_stages
 from tabulon.plans.movies import loads
 from tabulon.plans.movies.audiences import estimate_audiences, store_audience_sketches
-from tabulon.sources.stored import FULL, AppendedTable, KeyedTable, VersionedFolder, read_stored
+from tabulon.sources.stored import FULL, AppendedTable, KeyedTable, SummedTable, VersionedFolder, read_stored
 from tabulon.sources.tables import load_table
-from tests.support import frame, output_lines, rows_of, settings, write_files, write_parquet
+from tests.support import frame, output_lines, rows_of, settings, write_files, write_parquet, write_tables
 
 PAIRS = "key string, n long"
 
@@ -52,6 +52,39 @@ def test_appends_happen_once_per_label(spark, tmp_path):
         table.append(table.read(), "../elsewhere")
 
 
+@pytest.mark.parametrize("kind", ["appended", "summed", "keyed"])
+def test_few_versions_are_kept_after_many_deliveries(spark, tmp_path, kind):
+    place = (spark, str(tmp_path), PAIRS)
+    table, expected = {
+        "appended": (AppendedTable(*place, max_pending=4), [("a", n) for n in range(30)]),
+        "summed": (SummedTable(*place, ["key"], max_pending=4), [("a", 435)]),
+        "keyed": (KeyedTable(*place, ["key"], max_pending=4), [("a", 29)]),
+    }[kind]
+    deliver = table.upsert if kind == "keyed" else table.append
+    for n in [*range(30), 0, 17]:
+        deliver(spark.range(n, n + 1, 1, 1).selectExpr("'a' AS key", "id AS n"), f"batch-{n}")
+    assert rows_of(table.read()) == expected
+    assert rows_of(read_stored(spark, table.path, getattr(table, "keys", ()), summed=kind == "summed")) == expected
+    assert len(list(tmp_path.glob("version=*"))) <= 6
+
+
+def test_versions_of_an_earlier_run_are_never_removed(spark, tmp_path):
+    for run in ("first", "second"):
+        table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+        for n in range(3):
+            table.replace(frame(spark, [("a", n)], PAIRS), f"{run}{n}")
+    assert [version.label for version in table.versions()] == ["first1", "first2", "second1", "second2"]
+    assert table.has("first0") and table.has("second0")
+
+
+@pytest.mark.parametrize("job", [loads.merge_movie_files, upsert_employee_files, add_weekday_delivery])
+def test_a_repeated_delivery_is_not_quarantined_again(spark, tmp_path, job):
+    source = write_files(tmp_path / "in", {"movies.dat": ["broken on purpose"]})
+    for _ in range(2):
+        job(spark, source, str(tmp_path / "table"), "monday", quarantine_path=str(tmp_path / "bad"))
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == 1
+
+
 def test_loading_movies_again_replaces_the_table(spark, tmp_path):
     source = write_files(tmp_path / "in", {"movies.dat": ['07::"A, B::War||War'], "votes": ["u::1::2"]})
     for _ in range(2):
@@ -125,6 +158,12 @@ def test_finished_rating_deliveries_are_skipped_unless_they_grew(spark, tmp_path
     assert deliver("d", [rating(3.0, 7, 7)]) == (3.0, 3)
 
 
+def test_several_days_of_one_period_are_several_deliveries(spark, tmp_path):
+    write_parquet(tmp_path / "ratings/a", [rating(float(month), month, month) for month in range(1, 7)], "ratings")
+    assert loads.upsert_rating_deliveries(spark, str(tmp_path / "ratings"), str(tmp_path / "table")).first().rating == 6
+    assert len(VersionedFolder(spark, str(tmp_path / "table")).versions()) == 2
+
+
 def test_a_weekday_delivery_is_added_once_even_after_a_stop(spark, tmp_path):
     reports = VersionedFolder(spark, str(tmp_path / "reports"))
 
@@ -150,7 +189,9 @@ def test_only_a_finished_first_stage_is_reused(spark, tmp_path):
     write_files(Path(stage.next_path("products")), {"part-00000": ["0,0\t1000"]})
     assert square(3, "nightly") == 9
     assert output_lines(stage.versions()[-1].path.removeprefix("file:")) == ["0,0\t9"]
-    assert square(4, "nightly") == 9
+    assert square(3, "nightly") == 9 and len(stage.versions()) == 1
+    with pytest.raises(ValueError, match="other operands"):
+        square(4, "nightly")
     assert (square(4, None), square(5, None)) == (16, 25) and len(list(tmp_path.iterdir())) == 3
 
 
@@ -162,6 +203,15 @@ def test_the_salary_ranking_is_in_order_across_its_files(spark, sample_tables, t
     assert [int(line.split("|")[2]) for line in output_lines(out)] == list(range(1, ranking.count() + 1))
 
 
+def test_percentiles_beyond_the_precision_of_doubles_are_real_salaries(spark, tmp_path):
+    staff = [(0, "alone", 2**53 + 1, "")] + [(n, "", 2**63 - 101 + n, "") for n in range(1, 101)]
+    found = approx_salary_quantiles(spark, write_tables(tmp_path, employees=staff)).collect()
+    assert len(found) == 12
+    for row in found:
+        salaries = sorted(salary for _, dept, salary, _ in staff if row.dept_id in (None, dept))
+        assert row.approx_salary == salaries[-(-row.pct * len(salaries) // 100) - 1]
+
+
 def test_audiences_are_estimated_from_the_stored_sketches_alone(spark, sample_tables, tmp_path):
     ratings, movies = (load_table(spark, sample_tables, name) for name in ("ratings", "movies"))
     estimates = estimate_audiences(store_audience_sketches(ratings, movies, str(tmp_path)))
