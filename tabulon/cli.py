@@ -8,10 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tabulon.catalog import all_queries
+from tabulon.plans.dispatch.corrections import replay_corrections, write_report_differences
 from tabulon.plans.dispatch.jobs import add_weekday_delivery, write_tolerant_weekday_totals, write_weekday_totals
 from tabulon.plans.employees.jobs import upsert_employee_files, write_high_salaries, write_top_earners
 from tabulon.plans.intake.checks import write_inventory, write_validation
 from tabulon.plans.matrices.jobs import write_matrix_product, write_matrix_sum
+from tabulon.plans.matrices.updates import update_matrix_product
+from tabulon.plans.movies.exports import export_catalogue, export_rating_matrix
 from tabulon.plans.movies.jobs import write_genre_counts, write_plain_genre_counts, write_top_movies
 from tabulon.plans.movies.loads import (
     append_rating_table,
@@ -24,6 +27,7 @@ from tabulon.plans.videos.jobs import write_top_categories
 from tabulon.session import build_session
 from tabulon.sources.paths import exists
 from tabulon.sources.scratch import scratch_scope
+from tabulon.streaming.bursts import keep_burst_alerts
 from tabulon.streaming.dispatch import keep_weekday_totals
 from tabulon.streaming.employees import append_high_salaries
 from tabulon.streaming.matrices import keep_matrix_sum
@@ -68,6 +72,12 @@ COMMANDS: dict[str, Callable] = {
     "upsert-ratings": upsert_rating_deliveries,
     "upsert-employees": upsert_employee_files,
     "add-weekday-delivery": add_weekday_delivery,
+    "replay-corrections": replay_corrections,
+    "update-matrix-product": update_matrix_product,
+    "compare-weekday-reports": write_report_differences,
+    "export-movies": export_catalogue,
+    "export-rating-matrix": export_rating_matrix,
+    "keep-burst-alerts": keep_burst_alerts,
     "keep-genre-counts": keep_genre_counts,
     "keep-top-movies": keep_top_movies,
     "keep-daily-genre-ratings": keep_daily_genre_ratings,
@@ -87,7 +97,8 @@ def _summary(function: Callable) -> str:
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
-    optional = {"type": int if parameter.annotation is int else str, "default": default, "help": "default: %(default)s"}
+    kind = parameter.annotation if parameter.annotation in (int, float) else str
+    optional = {"type": kind, "default": default, "help": "default: %(default)s"}
     if parameter.annotation is Pace:
         parser.add_argument("--max-files", type=int, default=default.max_files, help="the most files in one batch")
         parser.add_argument("--interval", help="keep running, and look for files this often, such as '5 minutes'")

@@ -9,7 +9,7 @@ from tabulon.sources.lines import read_lines
 from tabulon.sources.records import OK, Layout, fail_on_line, parse_lines, parse_pieces
 
 
-def _strict_records(parsed: DataFrame, line_column: str | None) -> DataFrame:
+def strict_records(parsed: DataFrame, line_column: str | None = None) -> DataFrame:
     """Fail on a bad line during the scan. The check sits in a generator, so no plan can prune it away."""
     kept = [F.col(c) for c in parsed.columns if c not in ("file_name", "line", "verdict")]
     if line_column:
@@ -25,7 +25,7 @@ def read_delimited(
     `line_column`, here and in the other readers, names a further column for the text of the line.
     """
     parsed = parse_lines(read_lines(spark, path), Layout(schema, sep, **options))
-    return _strict_records(parsed, line_column)
+    return strict_records(parsed, line_column)
 
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
@@ -54,11 +54,11 @@ def read_key_value(
     pieces = [fields(text, sep, len(StructType.fromDDL(schema))) for text, schema, sep in halves if schema]
     layout = Layout(", ".join(filter(None, (key_schema, value_schema))), between)
     whole = F.when(F.col("line").contains(between), F.concat(*pieces)).otherwise(F.array())
-    return _strict_records(parse_pieces(read_lines(spark, path), whole, layout), line_column)
+    return strict_records(parse_pieces(read_lines(spark, path), whole, layout), line_column)
 
 
 def read_tuples(spark: SparkSession, path: str, schema: str, line_column: str | None = None) -> DataFrame:
     """Read what `write_tuples` wrote."""
     pieces = fields(F.regexp_extract("line", r"(?s)\A\((.*)\)\z", 1), ",")
     layout = Layout(schema, ",", on_long="fail")
-    return _strict_records(parse_pieces(read_lines(spark, path), pieces, layout), line_column)
+    return strict_records(parse_pieces(read_lines(spark, path), pieces, layout), line_column)

@@ -24,6 +24,9 @@ SCHEMAS = {
     ),
     "employees": "emp_id long, dept_id string, salary long, emp_info string",
     "matrix_cells": "matrix_name string, i long, j long, v long",
+    "dispatch_corrections": "correction_id long, line_id long, line string, received_on date",
+    "matrix_changes": "change_id long, matrix_name string, i long, j long, v long, received_on date",
+    "rating_feed": "user_id long, movie_id long, rating double, rated_at timestamp_ntz, received_at timestamp_ntz",
 }
 
 

@@ -156,6 +156,32 @@ MATRIX_CELLS = _with_copies(
     + [("A", 0, 0, None), ("zero", 0, 0, 0), ("wide", 0, 0, 4_000_000_000)]
 )
 
+_CORRECTED = ["R1,1/5/2023,1,2", "R9,1/1/12023,-1,5", "R1,,1/6/23,3,4", "R1,2/30/2023,1,2", "R1,1/5/2023,x,2", ""]
+DISPATCH_CORRECTIONS = [
+    (500 - n, _pick([16, 2, 3 * _draw.randrange(130) + 1, 3 * _draw.randrange(40) + 1]), _pick(_CORRECTED), day)
+    for n, day in enumerate(date(2024, 3, _pick([11, 12])) for _ in range(300))
+]
+
+MATRIX_CHANGES = [
+    (n, _pick("aabbc"), _draw.randrange(16), _pick([0, _draw.randrange(16)]), _pick([None, None, 0, -3, 1, 7000]), day)
+    for n, day in enumerate(date(2024, 1, _pick([1, 9])) for _ in range(200))
+]
+
+
+def _arrival(movie, hour):
+    given = datetime(2024, 3, 9) + timedelta(hours=hour, microseconds=_pick([0, 1, 3_599_999_999]))
+    delay = _pick([timedelta(0), timedelta(hours=2)] * 6 + [-timedelta.resolution, timedelta(hours=2, microseconds=1)])
+    return _pick([None, 1]), movie, _pick([4.0] * 20 + [NAN, None]), _pick([given] * 20 + [None]), given + delay
+
+
+# The hours run through a night in which the clocks of the test session's zone are put forward.
+RATING_FEED = [
+    _arrival(movie, hour)
+    for movie in (1, 2, LARGEST)
+    for hour in range(70)
+    for _ in range(_pick([0, 0, 0, 0, 1, 2, 12, 14, 16]))
+]
+
 TABLES = {
     "film_lines": _numbered(FILM_LINES),
     "dispatch_lines": _numbered(DISPATCH_LINES),
@@ -169,4 +195,7 @@ TABLES = {
     "videos": VIDEOS,
     "employees": EMPLOYEES,
     "matrix_cells": MATRIX_CELLS,
+    "dispatch_corrections": DISPATCH_CORRECTIONS,
+    "matrix_changes": MATRIX_CHANGES,
+    "rating_feed": RATING_FEED,
 }

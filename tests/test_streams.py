@@ -3,18 +3,19 @@
 import threading
 import time
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabulon.catalog import sql_for
-from tabulon.sources.stored import VersionedFolder
+from tabulon.sources.stored import VersionedFolder, read_stored
 from tabulon.sources.tables import LINE_TABLES, location_of
-from tabulon.streaming import dispatch, employees, matrices, movies, products, videos
+from tabulon.streaming import bursts, dispatch, employees, matrices, movies, products, videos
 from tabulon.streaming.running import Pace
 from tests import awkward
-from tests.support import assert_same_table, connect, rows_of, write_files, write_parquet
+from tests.support import assert_same_table, connect, rows_of, shuffled_records, write_files, write_parquet
 
 DELIVERIES = 3
 STREAMS = [
@@ -81,12 +82,46 @@ def test_late_ratings_go_to_the_side_output(spark, awkward_tables, tmp_path):
 def test_a_batch_stores_only_its_changed_cells_and_quarantines_bad_lines(spark, tmp_path):
     # The lines are made up for the test, and one is broken on purpose.
     for files in ({"a": ["0 0 1", "5 5 1", "0 0 x"]}, {"b": ["0 0 2"]}):
-        matrices.keep_matrix_sum(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+        matrix = matrices.keep_matrix_sum(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
     latest = VersionedFolder(spark, str(tmp_path / "out/result")).versions()[-1]
-    assert rows_of(spark.read.parquet(latest.path)) == [(0, 0, 3, 2)]
+    assert rows_of(spark.read.parquet(latest.path)) == [(0, 0, 2, 1)]
+    assert rows_of(matrix) == [(0, 0, 3, 2), (5, 5, 1, 1)] and not list(tmp_path.glob("out/**/state"))
     assert rows_of(spark.read.parquet(str(tmp_path / "out/quarantine"))) == [("a", "number", "0 0 x")]
 
 
+def test_the_leaderboard_keeps_totals_only_for_its_genre(spark, awkward_tables, tmp_path):
+    tables = (location_of(awkward_tables, name) for name in ("ratings", "movies"))
+    board = movies.keep_top_movies(spark, *tables, str(tmp_path), k=1000)
+    assert read_stored(spark, str(tmp_path / "totals")).count() == board.count()
+
+
+def test_one_late_rating_does_not_shuffle_the_stored_ones(spark):
+    columns = ("nullif(id, 0) AS user_id", "make_date(2023, 1, id DIV 9999 + 1) AS day", "'2023-01' AS month")
+    fresh = movies.not_yet_stored(spark.range(-5, 1, 5).selectExpr(*columns), spark.range(50_000).selectExpr(*columns))
+    assert shuffled_records(fresh) <= 4
+    assert [row.user_id for row in fresh.collect()] == [-5]
+
+
+def test_alerts_are_raised_and_withdrawn_and_old_state_expires(spark, tmp_path):
+    noon, output = datetime(2024, 4, 1, 12), tmp_path / "out"
+
+    def deliver(received_minute, *groups):
+        received = noon + timedelta(minutes=received_minute)
+        given = [(movie, noon + timedelta(minutes=minute)) for movie, minute, count in groups for _ in range(count)]
+        rows = [(1, movie, 4.0, moment, received) for movie, moment in given]
+        write_parquet(tmp_path / "in" / f"{received_minute}.parquet", rows, "rating_feed")
+        return rows_of(bursts.keep_burst_alerts(spark, str(tmp_path / "in"), str(output)))
+
+    assert deliver(30, (1, 0, 10), (2, 30, 10), (3, 0, 9), (3, 31, 1)) == [(1, noon, 10, 0), (2, noon, 10, 0)]
+    forget_last_commits(output)
+    assert deliver(60, (1, -60, 79), (1, -61, 1), (2, -1, 80)) == [(1, noon, 10, 79)]
+    assert deliver(5000, (4, 5000, 1)) == [(1, noon, 10, 79)]
+    untimely = spark.read.parquet(str(output / "untimely"))
+    assert rows_of(untimely.select("movie_id", "reason")) == [(1, "late"), (3, "early")]
+    state = spark.read.format("statestore").load(str(output / "checkpoint"))
+    assert rows_of(state.select("key.movie_id").distinct()) == [(4,)]
+
+
 def test_a_failure_is_raised_and_leaves_no_stream_running(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a": [f"0 0 {2**62}"] * 2})
     with pytest.raises(StreamingQueryException, match="overflow"):
