@@ -68,7 +68,7 @@ def test_spans_are_cut_from_the_original_text(spark):
 
 
 # Made up for the test: null and repeated ids, and items without words.
-ODD_ITEMS = [(1, None), (2, "?!"), (None, "one"), (3, "two words"), (3, "GRÖße"), (3, "größe"), (4, ODD_DOCUMENTS[4][1])]
+ODD_ITEMS = [(1, None), (2, "?!"), (None, "one"), (3, "two words"), (3, "GRÖße"), (3, "größe"), ODD_DOCUMENTS[4]]
 
 
 @pytest.mark.parametrize("items", [ODD_ITEMS * 2, ODD_ITEMS[:2], []])
@@ -79,7 +79,8 @@ def test_odd_rows_and_clashing_columns(spark, items):
 
 
 def test_sample_corpus(spark, sample_tables, sample_documents):
-    items = [(row["item_id"], row["text"]) for row in pq.read_table(location_of(sample_tables, "benchmark")).to_pylist()]
+    table = pq.read_table(location_of(sample_tables, "benchmark"))
+    items = [(row["item_id"], row["text"]) for row in table.to_pylist()]
     wanted = brute_force.contamination([text for _, text in sample_documents], items)
     expected = [
         (doc_id, n, hit, len(ids), sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), 0 < n <= 20 * hit)

@@ -2,7 +2,6 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.readwriter import DataFrameWriter
 
 import corpus_pipeline
 from tabulon.llm import queries
@@ -44,15 +43,8 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
 
 
 @pytest.mark.parametrize("query", NATIVE, ids=lambda query: query.__name__)
-def test_no_step_runs_python_or_a_cross_join(spark, sample_tables, monkeypatch, query):
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    plans.append(plan_of(query(spark, sample_tables)))
+def test_no_step_runs_python_or_a_cross_join(spark, sample_tables, writes, query):
+    plans = [plan_of(query(spark, sample_tables)), *(write.plan for write in writes)]
     assert len(plans) > 1
     assert not [step for step in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop") if step in "".join(plans)]
 
@@ -76,7 +68,9 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path, tokenizer
         before, docs = docs, materialize(stage(spark, docs, folder))
         left -= caught
         assert docs.dtypes == before.dtypes
-        assert sorted((row.doc_id, row.n_chars == len(row.text)) for row in docs.collect()) == [(n, True) for n in sorted(left)]
+        kept = docs.collect()
+        assert sorted(row.doc_id for row in kept) == sorted(left)
+        assert all(row.n_chars == len(row.text) for row in kept)
 
     texts[21] = clean[4]
     found = {row.doc_id: (row.ids, row.round_trip) for row in corpus_pipeline.run(spark, folder).collect()}

@@ -57,7 +57,7 @@ def test_each_stratum_gets_its_own_cutoffs_or_none(spark):
     # Made up for the test: symbols are junk in prose but normal in code, and the third stratum has few labels.
     kinds = [("prose", 0, 1, 200), ("prose", 30, 0, 20), (None, 30, 1, 200), ("rare", 0, 1, 5), ("rare", 30, 0, 5)]
     rows = [(lang, text(marked), good) for lang, marked, good, count in kinds for _ in range(count)]
-    docs = frame(spark, [(n, lang, text) for n, (lang, text, _) in enumerate(rows)], "doc_id long, lang string, text string")
+    docs = frame(spark, [(n, *row[:2]) for n, row in enumerate(rows)], "doc_id long, lang string, text string")
     labels, bound = labels_of(spark, [(n, row[2]) for n, row in enumerate(rows) if n % 4]), RiskBound(0.3, 0.9)
     rejected = [row for row in judge_quality(docs, labels, bound=bound).collect() if not row.kept]
     assert {row.doc_id for row in rejected} == set(range(200, 220))

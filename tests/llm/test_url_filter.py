@@ -82,9 +82,9 @@ def test_sample_pages(spark, sample_tables):
     assert len(found) == len(pages)
     for page in pages:
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
-        parts = {site: site.partition("/") for site in SITE_POLICY}
-        fits = [s for s, (h, _, p) in parts.items() if f".{host.lower()}".endswith(f".{h}") and path.startswith(f"/{p}")]
+        host, parts = host.lower(), {site: site.partition("/") for site in SITE_POLICY}
+        fits = [s for s, (h, _, p) in parts.items() if f".{host}".endswith(f".{h}") and path.startswith(f"/{p}")]
         rule, row = max(fits, key=len, default=None), found[page["page_id"]]
-        spam = set(re.split("[.-]", host.lower())[:-1]) & set(SPAM_HOST_WORDS)
-        assert (row.host, row.path, row.rule) == (host.lower(), path, rule)
+        spam = set(re.split("[.-]", host)[:-1]) & set(SPAM_HOST_WORDS)
+        assert (row.host, row.path, row.rule) == (host, path, rule)
         assert row.verdict == SITE_POLICY.get(rule, "block" if spam else "allow")
