@@ -22,8 +22,8 @@ def _distinct_contenders(df: DataFrame, score: Column, k: int) -> DataFrame:
     Rows are hashed to 2k buckets, of which each task passes on just the highest scores. Copies share a bucket, so
     at least k distinct rows reach the k-th highest of these, and few others do.
     """
-    bucket = F.pmod(F.xxhash64("*"), F.lit(2 * k))
-    highest = df.groupBy(bucket).agg(F.max(score).alias("score")).orderBy(F.desc("score")).limit(k)
+    dealt = df.select(F.pmod(F.xxhash64("*"), F.lit(2 * k)).alias("bucket"), score.alias("score"))
+    highest = dealt.groupBy("bucket").agg(F.max("score").alias("score")).orderBy(F.desc("score")).limit(k)
     bar = highest.agg(F.when(F.count("*") == k, F.min("score"))).scalar()
     return df.where(score >= F.coalesce(bar, score)).distinct()
 

@@ -114,8 +114,9 @@ def test_alerts_are_raised_and_withdrawn_and_old_state_expires(spark, tmp_path):
 
     assert deliver(30, (1, 0, 10), (2, 30, 10), (3, 0, 9), (3, 31, 1)) == [(1, noon, 10, 0), (2, noon, 10, 0)]
     forget_last_commits(output)
-    assert deliver(60, (1, -60, 79), (1, -61, 1), (2, -1, 80)) == [(1, noon, 10, 79)]
-    assert deliver(5000, (4, 5000, 1)) == [(1, noon, 10, 79)]
+    eleven = noon - timedelta(hours=1)
+    standing = [(1, eleven, 79, 0), (1, noon, 10, 79), (2, eleven, 80, 0)]
+    assert deliver(60, (1, -60, 79), (1, -61, 1), (2, -1, 80)) == deliver(5000, (4, 5000, 1)) == standing
     untimely = spark.read.parquet(str(output / "untimely"))
     assert rows_of(untimely.select("movie_id", "reason")) == [(1, "late"), (3, "early")]
     state = spark.read.format("statestore").load(str(output / "checkpoint"))
