@@ -99,4 +99,6 @@ def drop_low_quality(
     """The rows that `judge_quality` keeps, unchanged."""
     keys = ["id_hash", "content_hash"]
     rejected = materialize(_judge(_measure(docs, stratum), labels, bound).where(~F.col("kept")).select(*keys))
-    return docs.select(carried(docs), *_identity(stratum)).join(rejected, keys, "left_anti").select("row.*")
+    # The rejects grow with the corpus, so they are never broadcast; a hash join spares sorting the texts.
+    rows = docs.select(carried(docs), *_identity(stratum))
+    return rows.join(rejected.hint("shuffle_hash"), keys, "left_anti").select("row.*")
