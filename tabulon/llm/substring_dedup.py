@@ -36,6 +36,9 @@ from tabulon.sources.scratch import materialize, materialize_measured
 _STRETCH = 1 << 15
 _POSITION_MASK = np.uint64((1 << 24) - 1)
 _PIECES_PER_BATCH = 4096
+_WINDOWS_PER_JOINED_PIECE = 1024
+# So many bytes of its id follow each piece in a block, which stops comparisons from running on into the next.
+_TAG_BYTES = 4
 
 
 def _digest(value: Column) -> Column:
@@ -55,6 +58,16 @@ def _anchor_runs(data: np.ndarray, length: int, anchor_length: int) -> tuple[np.
     return np.concatenate(starts), np.concatenate(anchors).view(np.int64)
 
 
+def _kept_apart(begins: np.ndarray, owners: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """The pieces that are not joined to the one before them.
+
+    Periodic text such as `-----` has a piece for each period, all with one anchor. These are joined into long ones,
+    but the first two stay apart, so that the anchor still counts as shared.
+    """
+    first = run_starts(owners) | run_starts(anchors)
+    return np.flatnonzero(first | np.roll(first, 1) | run_starts(begins // _WINDOWS_PER_JOINED_PIECE))
+
+
 def _pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """Where the pieces of each text lie. Every window of a text is in exactly one of them."""
 
@@ -65,13 +78,15 @@ def _pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
             cuts = np.unique(np.concatenate((starts, bounds[:-1], bounds[1:] - length + 1)))
             owners = np.searchsorted(bounds, cuts[:-1], "right") - 1
             inside = cuts[:-1] + length <= bounds[owners + 1]
-            begins, sizes, owners = cuts[:-1][inside], np.diff(cuts)[inside] + length - 1, owners[inside]
+            begins, n_windows, owners = cuts[:-1][inside], np.diff(cuts)[inside], owners[inside]
+            anchors, begins = anchors[np.searchsorted(starts, begins, "right") - 1], begins - bounds[owners]
+            apart = _kept_apart(begins, owners, anchors)
             yield pa.record_batch(
                 {
-                    "text_id": block["text_id"].take(owners),
-                    "start": (begins - bounds[owners]).astype(np.int32),
-                    "size": sizes.astype(np.int32),
-                    "anchor": anchors[np.searchsorted(starts, begins, "right") - 1],
+                    "text_id": block["text_id"].take(owners[apart]),
+                    "start": begins[apart].astype(np.int32),
+                    "size": (np.add.reduceat(n_windows, apart) + length - 1).astype(np.int32),
+                    "anchor": anchors[apart],
                 }
             )
 
@@ -110,10 +125,11 @@ def _search_blocks(pieces: DataFrame, length: int, n_blocks: int) -> DataFrame:
     """The spans of each distinct piece that its repeated windows cover."""
 
     def search_block(block: pa.Table) -> pa.Table:
-        data, bounds = flat_bytes(block["data"].combine_chunks())
+        tagged = pc.binary_join_element_wise(block["data"], pc.binary_slice(block["piece_id"], 0, _TAG_BYTES), b"")
+        data, bounds = flat_bytes(tagged.combine_chunks())
         owners, suffixes = owners_of(bounds), suffix_array(data)
         # A suffix counts as an occurrence only if its first window ends within its own piece.
-        fits = np.arange(len(data)) + length <= bounds[owners + 1]
+        fits = np.arange(len(data)) + length <= bounds[owners + 1] - _TAG_BYTES
         copies = (block["copies"].to_numpy()[owners] * fits)[suffixes]
         window = np.cumsum(common_prefixes(data, suffixes) < length)
         repeated = np.sort(suffixes[(copies > 0) & (np.bincount(window, copies)[window] > 1)])

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from tabulon.llm import substring_dedup
 from tabulon.llm.queries import suffix_array_dedup
 from tabulon.llm.substring_dedup import remove_repeated_substrings
 from tabulon.llm.suffix_array import common_prefixes, smaller_than_successor, suffix_array
@@ -76,6 +77,20 @@ def test_a_passage_in_most_documents_is_spread_over_small_blocks(spark, as_if_la
     assert_like_brute_force(remove_repeated_substrings(documents(spark, rows), 36, block_bytes=200), rows, 36)
 
 
+def test_periodic_text_makes_few_pieces(spark, monkeypatch):
+    n_pieces, find_pieces = [], substring_dedup._pieces
+
+    def counting(*arguments):
+        n_pieces.append((pieces := find_pieces(*arguments)).count())
+        return pieces
+
+    monkeypatch.setattr(substring_dedup, "_pieces", counting)
+    rows = [(-2, "a" * 200_000), (-1, f"begin {'word ' * 20_000}end"), *((n, "=" * (199 + 37 * n)) for n in range(40))]
+    rows += [(100, f"({'xyz' * 67})"), (101, f"[{'uvw' * 68}]")]
+    assert_like_brute_force(remove_repeated_substrings(documents(spark, rows)), rows, 200)
+    assert sum(n_pieces) < 500
+
+
 def test_odd_rows_and_clashing_columns(spark):
     result = remove_repeated_substrings(with_clashing_columns(documents(spark, ODD_DOCUMENTS)))
     assert_like_brute_force(result, ODD_DOCUMENTS, 200)
