@@ -147,6 +147,14 @@ class _Index:
         """The links that `choose` takes from each tile."""
         return overlaps.verify_tiles(self.texts, tiles, self.similarity.width, self.similarity.exact_threshold, choose)
 
+    def links_through_ids(self) -> DataFrame:
+        """Pairs `(i, j)` that tie an id with several different sets to the first document of each."""
+        sets = self.sets.select("doc_id", "set_id")
+        several = sets.groupBy("doc_id").agg((F.min("set_id") != F.max("set_id")).alias("differ")).where("differ")
+        firsts = self.distinct_sets.select("set_id", F.col("doc_id").alias("j"))
+        shared = sets.join(several, "doc_id", "left_semi").distinct()
+        return shared.join(firsts, "set_id").selectExpr("doc_id AS i", "j")
+
     def per_document(self, per_set: DataFrame) -> DataFrame:
         """Every row of the corpus, with the columns that `per_set` has for its `set_id`."""
         return skew_join(self.sets.drop("signatures"), materialize(per_set), "set_id", "left")
@@ -154,7 +162,7 @@ class _Index:
 
 @staged
 def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links.select("i", "j")).select(F.col("node").alias("doc_id"), "component")
+    return connected_components(links).select(F.col("node").alias("doc_id"), "component")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -182,7 +190,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES
     A null `doc_id` has a null component. Other columns are ignored.
     """
     index = _Index(docs, similarity)
-    components = _components(index.verify(overlaps.overlapping_tiles(index.members), overlaps.spanning_links))
+    links = index.verify(overlaps.overlapping_tiles(index.members), overlaps.spanning_links).select("i", "j")
+    components = _components(links.union(index.links_through_ids()))
     unfinished = index.members.where(F.col("n_blocks") > 1)
     if not unfinished.isEmpty():
         tiles = _remaining_tiles(unfinished, components, similarity.block_docs)

@@ -100,6 +100,11 @@ def test_the_threshold_is_inclusive_and_only_ascii_is_lower_cased(spark):
     assert {row.doc_id: row.component_id for row in found} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
 
 
+def test_an_id_with_two_texts_has_the_links_of_both(spark):
+    rows = [(1, "first"), (2, "first"), (2, "second"), (3, "second"), (4, "third")]
+    assert Counter(map(tuple, similarity_classes(documents(spark, rows)).collect())) == expected_classes(rows, 5, 0.8)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
     assert Counter(map(tuple, similarity_classes(docs).collect())) == expected_classes(ODD_DOCUMENTS, 5, 0.8)
