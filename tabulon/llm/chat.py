@@ -67,10 +67,9 @@ def _sections(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
 @staged
 def _layout(sections: DataFrame) -> DataFrame:
-    """For each section, its `part` number and how many turns its conversation has before it and in all."""
+    """For each section, how many turns its conversation has before it and in all."""
     return sections.select(
         *_SECTION,
-        _over_earlier_sections(F.count("*")).cast("int").alias("part"),
         _over_earlier_sections(F.sum("n_turns")).alias("n_before"),
         F.sum("n_turns").over(Window.partitionBy("conv_id")).alias("n_total"),
     )
@@ -108,6 +107,14 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return firsts.join(continued, _HASHES, "left_anti").drop(*_HASHES)
 
 
+def _parts(sections: DataFrame, turns_per_part: int) -> DataFrame:
+    """Put together the sections that begin within the same `turns_per_part` turns. Most conversations have one."""
+    keys, alone = ["conv_id", "part", "n_copies"], F.col("n_turns") == F.col("n_total")
+    numbered = sections.withColumn("part", F.floor(F.col("n_before") / turns_per_part).cast("int"))
+    in_order = F.sort_array(F.flatten(F.collect_list("turns")))
+    return numbered.where(alone).select(*keys, "turns").union(numbered.where(~alone).groupBy(*keys).agg(in_order))
+
+
 def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
     def step(state: Column, turn: Column) -> Column:
         begin = state["at"] + F.length(template.header(turn))
@@ -124,9 +131,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, turn
     """Render the conversations that are not the beginning of a longer one. Of equal ones the smallest id stays.
 
     Returns `conv_id`, `part`, `n_turns`, `n_copies` (the equal conversations, itself included), `text` and
-    `trained_spans`: the half-open character ranges of what the template's trained roles said. A conversation is one
-    row with part 0, unless its turn numbers pass a multiple of `turns_per_part` or some are null; its text is then
-    that of its parts in order. Other input columns are ignored.
+    `trained_spans`: the half-open character ranges of what the template's trained roles said. A conversation of up to
+    `turns_per_part` turns is one row with part 0. The text of a longer one is that of its parts in order. Other input
+    columns are ignored.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
@@ -134,10 +141,10 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, turn
     layout = _layout(sections)
     kept = skew_join(layout, _maximal(_prefix_hashes(sections, layout)), "conv_id")
     rendered = F.transform("turns", lambda turn: F.concat(template.header(turn), template.body(turn)))
-    return sections.join(kept, _SECTION).select(
+    return _parts(sections.join(kept, _SECTION), turns_per_part).select(
         "conv_id",
         "part",
-        "n_turns",
+        F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
         F.array_join(rendered, "").alias("text"),
         _trained_spans(F.col("turns"), template).alias("trained_spans"),

@@ -70,7 +70,9 @@ def test_odd_rows_and_clashing_columns(spark):
         (4, 0, "user", "x" * 1_000_000),
         (None, 0, "user", "stray"),
     ]
-    assert whole_texts(format_conversations(with_clashing_columns(frame(spark, rows, SCHEMA)), PLAIN)) == {
+    result = format_conversations(with_clashing_columns(frame(spark, rows, SCHEMA)), PLAIN)
+    assert rows_of(result.select("conv_id", "part", "n_turns")) == [(1, 0, 4), (3, 0, 1), (4, 0, 1)]
+    assert whole_texts(result) == {
         1: "user: hi\n\nuser: a\n\nuser: b\n\nunknown: \n\n",
         3: "use: rhi\n\n",
         4: f"user: {'x' * 1_000_000}\n\n",
