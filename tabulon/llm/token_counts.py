@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.llm.arrays import flat_bytes, offsets_of
+from tabulon.llm.bpe import forced_cuts
 from tabulon.llm.columns import text_or_empty
 from tabulon.llm.merging import distinct_pieces, surviving_symbols
 from tabulon.llm.pretokens import pretoken_cuts
 from tabulon.llm.tasks import BLOCK_SIZE, map_blocks, share
 from tabulon.llm.vocabulary import Vocabulary
 
+# A sequence takes a step per different merge in it, so longer pre-tokens are first cut where no token can reach across.
+_LONG_PRETOKEN = 256
+
 
 def count_block(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     """The number of tokens of each text. Each distinct pre-token of the block is merged once."""
     data, bounds = flat_bytes(texts)
     cuts = pretoken_cuts(data, bounds, vocabulary.kinds, vocabulary.special_ids)
+    sizes = np.diff(np.flatnonzero(cuts))
+    if sizes.max(initial=0) > _LONG_PRETOKEN:
+        cuts[1:-1] |= forced_cuts(data, vocabulary) & np.repeat(sizes > _LONG_PRETOKEN, sizes)[1:]
     pretokens, codes, offsets = distinct_pieces(data, bounds, cuts)
     counts = np.zeros(len(pretokens), np.int64)
     for _, owners in surviving_symbols(pretokens, vocabulary):

@@ -48,8 +48,10 @@ def test_every_code_point_is_cut_as_the_library_cuts_it(vocabulary):
 
 def test_long_runs_and_special_strings_split_over_texts(vocabulary, tokenizer):
     letters = "".join(random.Random(0).choices("etaoinshr", k=20_000))
-    texts = ["a" * 50_001, " " * 10_000 + "x", "=" * 9_999, letters, "<|endof", "text|>", "it'", "s"]
-    assert encode_block(pa.array(texts), vocabulary).to_pylist() == library_ids(tokenizer, texts)
+    texts = ["a" * 50_001, " " * 10_000 + "x", "=" * 9_999, letters, "jq漢" * 999, "<|endof", "text|>", "it'", "s"]
+    expected = library_ids(tokenizer, texts)
+    assert encode_block(pa.array(texts), vocabulary).to_pylist() == expected
+    assert count_block(pa.array(texts), vocabulary).tolist() == list(map(len, expected))
 
 
 def test_forced_cuts_fall_inside_words_but_never_inside_tokens(vocabulary, tokenizer):
