@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -73,14 +74,16 @@ def test_without_labels_nothing_is_toxic(spark):
 
 
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_tables, tmp_path):
-    result = rows_of(toxicity_scores(spark, sample_tables))
+    # The largest sample, since the smaller ones hold out only a handful of toxic texts.
+    tables = str(Path(sample_tables).with_name("sf0.1"))
+    result = rows_of(toxicity_scores(spark, tables))
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, _, _ in result)
-    truth = {row["doc_id"]: row["toxic"] for row in pq.read_table(location_of(sample_tables, "labels")).to_pylist()}
+    truth = {row["doc_id"]: row["toxic"] for row in pq.read_table(location_of(tables, "labels")).to_pylist()}
     predictions = {doc_id: predicted for doc_id, held_out, _, predicted in result if held_out and doc_id in truth}
-    assert np.mean([predicted for doc_id, predicted in predictions.items() if truth[doc_id]]) >= 0.7
-    assert np.mean([predicted for doc_id, predicted in predictions.items() if not truth[doc_id]]) <= 0.03
+    assert np.mean([predicted for doc_id, predicted in predictions.items() if truth[doc_id]]) >= 0.9
+    assert np.mean([predicted for doc_id, predicted in predictions.items() if not truth[doc_id]]) <= 0.01
 
     flipped = [{"doc_id": doc_id, "toxic": toxic ^ (doc_id in predictions)} for doc_id, toxic in truth.items()]
     pq.write_table(pa.Table.from_pylist(flipped), location_of(tmp_path, "labels"))
-    pq.write_table(pq.read_table(location_of(sample_tables, "documents")), location_of(tmp_path, "documents"))
+    pq.write_table(pq.read_table(location_of(tables, "documents")), location_of(tmp_path, "documents"))
     assert rows_of(toxicity_scores(spark, str(tmp_path))) == result
