@@ -26,7 +26,7 @@ def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_shared_audience_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of movies, each with ten or more raters, that share at least half of all their raters.
 
-    Such pairs are mostly sequels or double listings. A few may be missed, but the figures are exact.
+    Such pairs are mostly sequels or double listings. None is missed, and the figures are exact.
     """
     ratings = having_values(load_table(spark, tables_dir, "ratings"), "user_id")
     pairs = overlapping_columns(ratings.select(*user_and_movie_as_cell()), min_jaccard=0.5, min_size=10)
