@@ -13,6 +13,9 @@ from tabulon.operators.rows import having_values, union_all
 from tabulon.operators.skew import find_hot_keys, skew_join, tiled_join, tiled_self_join
 from tabulon.session import broadcast_rows, shuffle_partitions
 
+# A block holds up to 256 neighbouring cells of a row.
+_BLOCK_BITS = 8
+
 
 def cells(matrix: DataFrame) -> DataFrame:
     """One row per present cell."""
@@ -57,20 +60,28 @@ def _multiplied(pairs: DataFrame) -> DataFrame:
     return pairs.select("i", "j", exact_times("left", "right").alias("v"))
 
 
+def _is_small(matrix: DataFrame) -> bool:
+    return matrix.count() <= broadcast_rows(matrix.sparkSession)
+
+
+def _products_by_row(a: DataFrame, small_b: DataFrame) -> DataFrame:
+    """The partial products, laid out by row so that they are summed where they arise and never shuffled.
+
+    No row yields more of them than `small_b`, which goes to every executor, has cells.
+    """
+    right = F.broadcast(_as_right(cells(small_b)))
+    by_row = _as_left(cells(a)).join(right, "x", "left_semi").repartition(shuffle_partitions(a.sparkSession), "i")
+    return _multiplied(by_row.join(right, "x"))
+
+
 def partial_products(a: DataFrame, b: DataFrame) -> DataFrame:
     """One entry `(i, j, A(i,x) * B(x,j))` for every two present cells that share an x.
 
-    A `b` that is counted to be small goes to every executor, and `a` is laid out by row, so the products
-    are summed where they arise and never shuffled; no row yields more of them than `b` has cells.
-    Otherwise the two meet on x, with very full columns and rows cut into tiles.
+    Unless `b` is counted to be small, the two meet on x, with very full columns and rows cut into tiles.
     """
-    spark = a.sparkSession
-    left, right = _as_left(cells(a)), _as_right(cells(b))
-    if b.count() > broadcast_rows(spark):
-        return _multiplied(tiled_join(left, right, "x", sized_by=(_as_left(a), _as_right(b))))
-    right = F.broadcast(right)
-    by_row = left.join(right, "x", "left_semi").repartition(shuffle_partitions(spark), "i")
-    return _multiplied(by_row.join(right, "x"))
+    if _is_small(b):
+        return _products_by_row(a, b)
+    return _multiplied(tiled_join(_as_left(cells(a)), _as_right(cells(b)), "x", sized_by=(_as_left(a), _as_right(b))))
 
 
 def sum_products(products: DataFrame) -> DataFrame:
@@ -78,9 +89,20 @@ def sum_products(products: DataFrame) -> DataFrame:
     return products.groupBy("i", "j").agg(exact_sum("v").alias("v"), F.count("*").alias("n_terms"))
 
 
+def _blockwise_product(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Each cell of `a` travels with whole blocks of a row of `b`, and is multiplied out where they are summed."""
+    block = F.shiftright("j", _BLOCK_BITS).alias("block")
+    packed = _as_right(cells(b)).groupBy("x", block).agg(F.collect_list(F.struct("j", "right")).alias("factors"))
+    met = tiled_join(_as_left(cells(a)), packed, "x", sized_by=(_as_left(a), _as_right(b)))
+    full_rows, tasks = find_hot_keys(a, "i"), shuffle_partitions(a.sparkSession)
+    placed = full_rows.split(met, "i").repartition(tasks, *full_rows.join_keys("i"), "block")
+    terms = placed.select("i", "block", "left", F.inline("factors"))
+    return terms.groupBy("i", "block", "j").agg(exact_sum(exact_times("left", "right")).alias("v")).drop("block")
+
+
 def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     """The product of two matrices. It has a cell wherever at least one pair of present cells meets."""
-    return sum_products(partial_products(a, b)).drop("n_terms")
+    return sum_products(_products_by_row(a, b)).drop("n_terms") if _is_small(b) else _blockwise_product(a, b)
 
 
 def gram(matrix: DataFrame) -> DataFrame:
