@@ -68,7 +68,8 @@ def pagerank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
         nodes.select("i", pool.alias("j"), F.nvl2("outflow", F.lit(1 - damping), F.lit(1.0)).alias("v")),
     )
     from_pool = moves.groupBy("j").agg((F.sum("v") / n_nodes).alias("v")).withColumn("i", pool)
-    mass, state = links.sparkSession.range(1).select(pool.alias("index"), F.lit(1.0).alias("v")), LoopState()
+    state = LoopState()
+    mass, _ = state.save(links.sparkSession.range(1).select(pool.alias("index"), F.lit(1.0).alias("v")))
     with linear_map(materialize(transpose(union_all(moves, from_pool)))) as move:
         for remaining in reversed(range(iterations)):
             mass = move(mass)
