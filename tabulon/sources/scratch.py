@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from pathlib import Path
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +21,13 @@ from tabulon.sources import paths
 _paths_in_scope: ContextVar[list[str]] = ContextVar("paths_in_scope")
 
 
+@cache
+def _folder_for_local_mode() -> str:
+    folder = tempfile.mkdtemp(prefix="tabulon-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -28,10 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="tabulon-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(Path(folder).as_uri())
-    return context.getCheckpointDir()
+    return _folder_for_local_mode()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
