@@ -48,7 +48,7 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 def _emphasis(sets: TermSets, labels: np.ndarray, n_terms: int) -> np.ndarray:
     """1, or more for a term that clearly leans toward class 1. It lets few examples teach rare terms."""
-    in_class_1 = labels[owners_of(sets.offsets)] == 1
+    in_class_1 = np.repeat(labels == 1, np.diff(sets.offsets))
     share = (labels.sum() + 1) / (len(labels) + 2)
     ones = np.bincount(sets.terms[in_class_1], minlength=n_terms) + 2 * share
     zeros = np.bincount(sets.terms[~in_class_1], minlength=n_terms) + 2 * (1 - share)

@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from tabulon.llm import queries
+from tabulon.llm.command import main
 from tabulon.llm.tables import load_corpus_table
 from tabulon.sources.scratch import materialize
 from tabulon.sources.tables import location_of
@@ -84,3 +85,11 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, number,
     result = corpus_pipeline.STAGES[number][1](spark, docs, folder)
     assert len(result.collect()) == n_rows
     assert (result.dtypes == docs.dtypes) == (number < 4)
+
+
+def test_the_command_line_writes_a_query_to_a_new_folder(spark, tmp_path):
+    arguments = ["url-filters", write_corpus(tmp_path, pages=[(1, "a://x.com/de/", "")]), str(tmp_path / "out")]
+    main(arguments)
+    assert spark.read.parquet(arguments[-1]).first().verdict == "block"
+    with pytest.raises(SystemExit, match="exists"):
+        main(arguments)
