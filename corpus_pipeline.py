@@ -5,15 +5,19 @@ Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folde
 tables are treated as the operators in `tabulon.llm` describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm.bpe import encode
 from tabulon.llm.columns import WORD, carried, columns_except, text_or_empty
+from tabulon.llm.command import add_path_arguments, write_result
 from tabulon.llm.decontamination import drop_contaminated
 from tabulon.llm.jaccard_join import Similarity, drop_near_duplicates
 from tabulon.llm.line_dedup import remove_repeated_lines
 from tabulon.llm.quality import drop_low_quality
+from tabulon.llm.staging import staged
 from tabulon.llm.tables import load_corpus_table
 from tabulon.llm.vocabulary import standard_vocabulary
 from tabulon.sources.scratch import LoopState
@@ -65,9 +69,21 @@ STAGES = [
 ]
 
 
+@staged
+def _through_all_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    *cleaning, last = (stage for _, stage in STAGES)
+    latest = LoopState()
+    for stage in cleaning:
+        docs, _ = latest.save(stage(docs.sparkSession, docs, sf_dir))
+    return last(docs.sparkSession, docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared folder and read by the next stage."""
-    docs, latest = load_corpus_table(spark, sf_dir, "documents"), LoopState()
-    for _, stage in STAGES:
-        docs, _ = latest.save(stage(spark, docs, sf_dir))
-    return docs
+    return _through_all_stages(load_corpus_table(spark, sf_dir, "documents"), sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    add_path_arguments(parser)
+    write_result(run, **vars(parser.parse_args()))
