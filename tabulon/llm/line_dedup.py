@@ -94,7 +94,7 @@ def _extensions(matched: DataFrame, min_lines: int, min_bytes: int) -> DataFrame
 @staged
 def _repeated_lines(rows: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     """The numbers of the lines to delete, for each document that has any."""
-    fingerprints = materialize(_fingerprints(_hashed_lines(rows), min_lines, min_bytes))
+    fingerprints = materialize(_fingerprints(_hashed_lines(rows).distinct(), min_lines, min_bytes))
     shared = materialize(fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint"))
     runs = materialize(_extensions(skew_join(fingerprints, shared, "fingerprint", "left_semi"), min_lines, min_bytes))
     position = F.struct(*_DOCUMENT, "first")

@@ -36,6 +36,12 @@ def test_short_runs_and_first_occurrences_stay(spark):
     ]
 
 
+def test_repeated_rows_are_one_document(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nx"), (3, "a\nb\nc\ny")] * 3 + [(4, "a\nb\nc")]
+    remaining = rows_of(remove_repeated_lines(documents(spark, rows)).select("doc_id", "text"))
+    assert remaining == sorted([(1, "a\nb\nc"), (2, "a\nb\nx"), (3, "y")] * 3 + [(4, "")])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*ODD_DOCUMENTS, (8, ODD_DOCUMENTS[-1][1] + "\nown ending")]
     result = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))
