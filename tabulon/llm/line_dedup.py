@@ -127,7 +127,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
         F.xxhash64("text").alias("text_hash"),
         F.col("text").cast("string"),
     )
-    marked = rows.join(_repeated_lines(rows, min_lines, min_bytes), _DOCUMENT, "left")
+    # The deletions grow with the corpus, so they are never broadcast; a hash join spares sorting the texts.
+    marked = rows.join(_repeated_lines(rows, min_lines, min_bytes).hint("shuffle_hash"), _DOCUMENT, "left")
     lines, removed = F.split("text", "\n"), F.coalesce("removed", F.array().cast("array<int>"))
     remaining = F.when(F.isnull("removed"), F.col("text")).otherwise(let(lines, lambda x: _without_lines(x, removed)))
     results = {
