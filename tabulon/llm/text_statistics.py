@@ -1,5 +1,7 @@
 """Counts that describe how much a text looks like prose, as one column expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,22 +21,42 @@ STATISTICS = (
 )
 
 
-def _count_ascii(text: Column, characters: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"[{characters}]+", ""))
+def _words(text: Column) -> Column:
+    """Splitting at one plain character is several times faster than matching a pattern."""
+    for space in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
-def _words_in_equal_neighbours(ordered: Column) -> Column:
-    """The number of words that are covered by those of the sorted `(window, place)` that equal a neighbour."""
-    equal = F.filter(positions(F.size(ordered) - 1), lambda n: ordered[n]["window"] == ordered[n + 1]["window"])
-    places = F.flatten(F.transform(equal, lambda n: F.array(ordered[n]["place"], ordered[n + 1]["place"])))
-    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda place: F.array(place, place + 1, place + 2)))))
+def _only(text: Column, characters: str) -> Column:
+    return F.regexp_replace(text, f"[^{characters}]+", "")
+
+
+def _equal_to_a_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that, once sorted, have the same key as the one before or after. Some come twice."""
+
+    def select(ordered: Column) -> Column:
+        equal = F.filter(positions(F.size(ordered) - 1), lambda n: key(ordered[n]) == key(ordered[n + 1]))
+        return F.flatten(F.transform(equal, lambda n: F.array(ordered[n], ordered[n + 1])))
+
+    return let(F.sort_array(values), select)
 
 
 def _n_repeat_words(words: Column) -> Column:
-    def window_at(n: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[n], words[n + 1], words[n + 2]).alias("window"), n.alias("place"))
+    """Windows are sorted as numbers, a hash above their place. Only those that tie are sorted again, as text."""
+
+    def as_number(place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[place], words[place + 1], words[place + 2]), 32).bitwiseOR(place)
 
-    return let(F.sort_array(F.transform(positions(F.size(words) - 2), window_at)), _words_in_equal_neighbours)
+    def as_text(number: Column) -> Column:
+        place = number.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
+        return F.struct(window.alias("window"), place.alias("place"))
+
+    numbers = F.transform(positions(F.size(words) - 2), as_number)
+    tied = F.array_distinct(_equal_to_a_neighbour(numbers, lambda number: F.shiftright(number, 32)))
+    places = F.array_distinct(_equal_to_a_neighbour(F.transform(tied, as_text), lambda found: found["window"])["place"])
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda place: F.array(place, place + 1, place + 2)))))
 
 
 def text_statistics(text: Column) -> Column:
@@ -47,19 +69,19 @@ def text_statistics(text: Column) -> Column:
     """
 
     def counts(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, marked = parts["words"], parts["lines"], parts["marked"]
         values = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": _count_ascii(text, SYMBOLS),
+            "n_symbols": F.length(_only(marked, SYMBOLS)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _n_repeat_words(words),
+            "n_repeat_words": let(words, _n_repeat_words),
             "n_lines": F.size(lines),
-            "n_capitals": _count_ascii(text, "A-Z"),
-            "n_digits": _count_ascii(text, "0-9"),
+            "n_capitals": F.length(_only(marked, "A-Z")),
+            "n_digits": F.length(_only(marked, "0-9")),
         }
         return F.struct(*(values[name].cast("long").alias(name) for name in STATISTICS))
 
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.struct(words.alias("words"), lines.alias("lines")), counts)
+    marked = _only(text, f"A-Z0-9{SYMBOLS}")
+    return let(F.struct(_words(text).alias("words"), lines.alias("lines"), marked.alias("marked")), counts)
