@@ -9,6 +9,7 @@ null last, then by role and text; the numbers themselves, and gaps in them, are
 text is empty, a null role is `unknown`, and rows without a `conv_id` belong to no conversation and are left out.
 
 A conversation is handled in sections of `turns_per_part` turn numbers, so no task gathers all of a huge one.
+Turns that share a number, or have none, lie in one section.
 """
 
 from dataclasses import dataclass
@@ -51,7 +52,6 @@ def _over_earlier_sections(aggregate: Column) -> Column:
     return F.zeroifnull(aggregate.over(earlier))
 
 
-@staged
 def _sections(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """The distinct `turns` of each section of a conversation, in order."""
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS))
@@ -62,14 +62,22 @@ def _sections(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
     section = F.call_function("div", number, F.lit(turns_per_part)).alias("section")
     gathered = turns.where(F.isnotnull("conv_id")).groupBy("conv_id", section).agg(F.collect_set(turn).alias("turns"))
-    return gathered.withColumns({"turns": F.sort_array("turns"), "n_turns": F.size("turns").cast("long")})
+    return gathered.withColumn("turns", F.sort_array("turns"))
+
+
+@staged
+def _digested(sections: DataFrame) -> DataFrame:
+    """The sections with a digest in place of each turn's role and text."""
+    digests = F.transform("turns", lambda turn: F.unhex(F.md5(F.to_json(F.array(turn["role"], turn["text"])))))
+    return sections.withColumn("turns", digests)
 
 
 @staged
 def _layout(sections: DataFrame) -> DataFrame:
-    """For each section, how many turns its conversation has before it and in all."""
-    return sections.select(
+    """For each section, how many turns it has, and how many its conversation has before it and in all."""
+    return sections.withColumn("n_turns", F.size("turns")).select(
         *_SECTION,
+        "n_turns",
         _over_earlier_sections(F.sum("n_turns")).alias("n_before"),
         F.sum("n_turns").over(Window.partitionBy("conv_id")).alias("n_total"),
     )
@@ -81,9 +89,7 @@ def _prefix_hashes(sections: DataFrame, layout: DataFrame) -> DataFrame:
 
     It rolls by XOR over hashes of a turn and its place, so sections can be hashed apart and then combined.
     """
-    turns = sections.select(*_SECTION, F.posexplode("turns").alias("index", "turn"))
-    content = F.to_json(F.array("turn.role", "turn.text"))
-    digests = turns.select(*_SECTION, "index", F.sha2(content, 256).alias("digest"))
+    digests = sections.select(*_SECTION, F.posexplode("turns").alias("index", "digest"))
     place = F.col("n_before") + F.col("index") + 1
     steps = digests.join(layout, _SECTION).select(
         *_SECTION,
@@ -107,6 +113,14 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return firsts.join(continued, _HASHES, "left_anti").drop(*_HASHES)
 
 
+@staged
+def _kept_layout(sections: DataFrame) -> DataFrame:
+    """The layout of the maximal conversations, with their `n_copies`. It is found on digests alone."""
+    digested = _digested(sections)
+    layout = _layout(digested)
+    return skew_join(layout, _maximal(_prefix_hashes(digested, layout)), "conv_id")
+
+
 def _parts(sections: DataFrame, turns_per_part: int) -> DataFrame:
     """Put together the sections that begin within the same `turns_per_part` turns. Most conversations have one."""
     keys, alone = ["conv_id", "part", "n_copies"], F.col("n_turns") == F.col("n_total")
@@ -138,10 +152,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, turn
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
     sections = _sections(turns, turns_per_part)
-    layout = _layout(sections)
-    kept = skew_join(layout, _maximal(_prefix_hashes(sections, layout)), "conv_id")
     rendered = F.transform("turns", lambda turn: F.concat(template.header(turn), template.body(turn)))
-    return _parts(sections.join(kept, _SECTION), turns_per_part).select(
+    return _parts(sections.join(_kept_layout(sections).hint("shuffle_hash"), _SECTION), turns_per_part).select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
