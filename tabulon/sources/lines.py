@@ -19,7 +19,7 @@ from tabulon.sources import paths
 from tabulon.sources.scratch import scratch_path
 from tabulon.sources.tables import load_table
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 # The characters of a name on the first level. Two levels hold any name of 255 bytes.
 _NAME_LENGTH = 200
 _PLAIN_NAME = rf"\A[A-Za-z0-9][A-Za-z0-9_.-]{{0,{_NAME_LENGTH - 1}}}\z"
