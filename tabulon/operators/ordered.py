@@ -88,6 +88,12 @@ def _with_sliced_sums_around(histogram: DataFrame, key: str, value: str) -> Data
     )
 
 
+def number_within(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Add each row's `place`, from 0, among the rows of its non-null key. `order` should tell those rows apart."""
+    placed = _with_sliced_sums_around(df.where(F.isnotnull(key)).withColumn("_n", F.lit(1)), key, order)
+    return placed.select(*df.columns, F.col("_below").alias("place"))
+
+
 def median_by(df: DataFrame, key: str, value: str) -> DataFrame:
     """The exact median per non-null key, as `median_<value>`: the mean of the one or two middle values.
 

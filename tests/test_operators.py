@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabulon.operators.aggregates import count_by, greatest_by, mean_by, product_by, sum_by
 from tabulon.operators.estimates import frequent_keys, sample_per_group
 from tabulon.operators.joins import lookup_join, mean_per_item
-from tabulon.operators.ordered import median_by, rank_all
+from tabulon.operators.ordered import median_by, number_within, rank_all
 from tabulon.operators.ranking import top_k, top_k_by_mean, top_k_per_group
 from tabulon.operators.rows import at_least, explode_tags, having_tag, union_all
 from tabulon.operators.skew import find_hot_keys, pinned, skew_join, tiled_join
@@ -126,6 +126,13 @@ def test_medians(spark, request, large):
     assert rows_of(median_by(df, "key", "v")) == [(key, statistics.median(values)) for key, values in groups.items()]
 
 
+def test_places_within_a_key_go_on_across_slices(spark, as_if_large):
+    sizes = {1: 1, 2: 400, 3: 2, 4: 90}
+    rows = [(key, -n) for key, size in sizes.items() for n in range(size)]
+    placed = number_within(frame(spark, [*rows, (None, 0)], "key long, v long"), "key", "v")
+    assert rows_of(placed) == sorted((key, v, sizes[key] - 1 + v) for key, v in rows)
+
+
 def test_only_keys_that_are_both_common_and_large_are_hot(spark, uneven):
     assert not find_hot_keys(uneven, "key")
     large = spark.range(1_000_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
