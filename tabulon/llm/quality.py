@@ -21,9 +21,9 @@ MAX_REPEAT_PERCENT = 50
 STANDARD_BOUND = RiskBound()
 
 
-def _rule_scores() -> Column:
-    """A map from each rule's name to its score between 0 and 1. Higher is worse."""
-    scores = {
+def _rules() -> dict[str, Column]:
+    """Each rule's score between 0 and 1, where higher is worse. With few labels, only the first are calibrated."""
+    return {
         "symbols": F.try_divide("n_symbols", "word_chars"),
         "capitals": F.try_divide("n_capitals", "word_chars"),
         "digits": F.try_divide("n_digits", "word_chars"),
@@ -31,7 +31,11 @@ def _rule_scores() -> Column:
         "duplicate_lines": F.try_divide("n_dup_lines", "n_lines"),
         "repeated_words": F.try_divide("n_repeat_words", "n_words"),
     }
-    return F.map_from_arrays(F.lit(list(scores)), F.array(*scores.values()))
+
+
+def _rule_scores() -> Column:
+    """A map from each rule's name to its score."""
+    return F.map_from_arrays(F.lit(list(_rules())), F.array(*_rules().values()))
 
 
 def _stratum(column: str | None) -> Column:
@@ -59,7 +63,8 @@ def _calibrate(measured: DataFrame, labels: DataFrame, bound: RiskBound) -> Data
     quality = F.col("quality").cast("int")
     verdicts = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg((F.max(quality) == 1).alias("good"))
     holdout = measured.where(~F.col("base_failed")).join(verdicts, "doc_id").distinct()
-    return certified_cutoffs(holdout.select("stratum", F.explode(_rule_scores()).alias("rule", "score"), "good"), bound)
+    scores = holdout.select("stratum", F.explode(_rule_scores()).alias("rule", "score"), "good")
+    return certified_cutoffs(scores, bound, priority=list(_rules()))
 
 
 def _judge(measured: DataFrame, labels: DataFrame, bound: RiskBound) -> DataFrame:

@@ -1,12 +1,14 @@
 """Choosing cutoffs whose rate of false rejections is bounded, from a labelled holdout.
 
-For each stratum and rule, every cutoff on a fixed grid stands for the hypothesis that it rejects more than its share
-of the good documents. An exact binomial test refutes that where few enough good holdout documents lie above it.
-Along one grid the tests are nested and need no correction; across strata and rules, the chance of error is divided
-by Bonferroni's rule. Any choice among the cutoffs so certified keeps the guarantee (Angelopoulos et al., "Learn
-then Test", 2021).
+A cutoff with at most k good holdout documents above it spends k + 1 units. Cutoffs for several rules that spend u
+units between them reject more than a share p of all good documents with a chance of at most P(Binomial(n, p) < u),
+however the rules depend on each other (Wald, "An Extension of Wilks' Method for Setting Tolerance Limits", 1943).
+So one exact binomial test gives each stratum its units, and its rules share them. Across strata, the chance of error
+is divided by Bonferroni's rule. Any choice among the cutoffs so certified keeps the guarantee (Angelopoulos et al.,
+"Learn then Test", 2021).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,14 +55,33 @@ def tolerated_failures(n: Column, rate: float, level: float) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.floor(n * rate)), start, step)["largest"]
 
 
-@staged
-def certified_cutoffs(holdout: DataFrame, bound: RiskBound) -> DataFrame:
-    """A `cutoff` per stratum and rule, from rows `(stratum, rule, score, good)`. Scores above it are rejected.
+def _allowances(histogram: DataFrame, bound: RiskBound, priority: Sequence[str]) -> DataFrame:
+    """Per stratum and rule, `n_good` and the `n_tolerated` of them that it may reject: one less than its units."""
+    n_strata = histogram.agg(F.count_distinct("stratum")).first()[0]
+    level = (1 - bound.confidence) / max(n_strata, 1)
+    stratum = Window.partitionBy("stratum")
+    listed = F.nullifzero(F.array_position(F.lit(list(priority)).cast("array<string>"), F.col("rule")))
+    rules = histogram.groupBy("stratum", "rule").agg(F.sum("good").alias("n_good"))
+    dealt = rules.withColumns(
+        {
+            "n_units": tolerated_failures(F.col("n_good"), bound.false_rejection, level) + 1,
+            "n_rules": F.count("*").over(stratum),
+            "place": F.row_number().over(stratum.orderBy(listed.asc_nulls_last(), "rule")),
+        }
+    )
+    n_tolerated = F.floor((F.col("n_units") - F.col("place")) / F.col("n_rules"))
+    return dealt.select("stratum", "rule", "n_good", n_tolerated.alias("n_tolerated"))
 
-    The rules share the allowed false rejections equally. Among the certified cutoffs, that with the fewest mistakes
-    on the holdout is taken, and of equals the most lenient. There is no row where the labels are too few to certify
-    any, or where none does more good than harm. `n_good`, `n_tolerated`, `good_rejected` and `bad_rejected` give
-    the evidence. Scores are counted per grid point first, so a window never holds more than one grid.
+
+@staged
+def certified_cutoffs(holdout: DataFrame, bound: RiskBound, priority: Sequence[str] = ()) -> DataFrame:
+    """A `cutoff` per stratum and rule, from a row `(stratum, rule, score, good)` for each document and rule.
+
+    Scores above a cutoff are rejected. A stratum's units are dealt to its rules in turn, in order of `priority` and
+    then of name, so with few labels only the first rules get any. Among a rule's certified cutoffs, that with the
+    fewest mistakes on the holdout is taken, and of equals the most lenient. There is no row where none is certified,
+    or none does more good than harm. `n_good`, `n_tolerated`, `good_rejected` and `bad_rejected` give the evidence.
+    Scores are counted per grid point first, so a window never holds more than one grid.
     """
     good = F.col("good")
     histogram = materialize(
@@ -68,10 +89,7 @@ def certified_cutoffs(holdout: DataFrame, bound: RiskBound) -> DataFrame:
             F.count_if(good).alias("good"), F.count_if(~good).alias("bad")
         )
     )
-    n_rules, n_tests = histogram.agg(F.count_distinct("rule"), F.count_distinct("stratum", "rule")).first()
-    rate, level = bound.false_rejection / max(n_rules, 1), (1 - bound.confidence) / max(n_tests, 1)
-    tests = histogram.groupBy("stratum", "rule").agg(F.sum("good").alias("n_good"))
-    tests = materialize(tests.withColumn("n_tolerated", tolerated_failures(F.col("n_good"), rate, level)))
+    tests = materialize(_allowances(histogram, bound, priority))
 
     from_the_top = Window.partitionBy("stratum", "rule").orderBy(F.desc("point"))
     candidates = histogram.where(F.col("point") > 0).select(

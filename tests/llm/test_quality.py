@@ -48,6 +48,30 @@ def test_the_guarantee_holds_in_all_strata_at_once(spark):
     assert alone.n_tolerated > cutoffs[0].n_tolerated
 
 
+def test_the_guarantee_holds_for_all_rules_together(spark):
+    # Independent uniform scores: cutoffs truly keep their product of the good documents.
+    rng = random.Random(0)
+    rows = [(str(s), rule, rng.random(), n < 200) for s in range(40) for n in range(800) for rule in "abcd"]
+    cutoffs = certified_cutoffs(frame(spark, rows, HOLDOUT), RiskBound(0.1, 0.9)).collect()
+    truly_kept = [math.prod(row.cutoff for row in cutoffs if row.stratum == str(s)) for s in range(40)]
+    assert all(0.9 <= share < 1 for share in truly_kept)
+
+
+def test_few_labels_certify_the_first_rules_only(spark):
+    # At these bounds the first unit takes 59 good documents, the second 93, the third 124 and the fourth 153.
+    sizes = (58, 59, 93, 153)
+    rows = [(str(size), rule, float(n < 0), n >= 0) for size in sizes for n in range(-3, size) for rule in "abc"]
+    cutoffs = certified_cutoffs(frame(spark, rows, HOLDOUT), RiskBound(0.05, 0.8), priority=["c"])
+    assert {(int(row.stratum), row.rule): row.n_tolerated for row in cutoffs.collect()} == {
+        (59, "c"): 0,
+        (93, "c"): 0,
+        (93, "a"): 0,
+        (153, "c"): 1,
+        (153, "a"): 0,
+        (153, "b"): 0,
+    }
+
+
 def test_each_stratum_gets_its_own_cutoffs_or_none(spark):
     rng = random.Random(1)
 
