@@ -8,8 +8,8 @@ The input has a row `(conv_id, turn, role, text)` per turn. Repeated rows count
 null last, then by role and text; the numbers themselves, and gaps in them, are not part of the content. A null
 text is empty, a null role is `unknown`, and rows without a `conv_id` belong to no conversation and are left out.
 
-A conversation is handled in sections of `turns_per_part` turn numbers, so no task gathers all of a huge one.
-Turns that share a number, or have none, lie in one section.
+A conversation is handled in parts of `turns_per_part` turns, so no task gathers all of a huge one, even where its
+turns all share a number or have none.
 """
 
 from dataclasses import dataclass
@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.staging import staged
-from tabulon.operators.skew import skew_join
+from tabulon.operators.ordered import number_within
+from tabulon.operators.skew import find_hot_keys, skew_join
+from tabulon.sources.scratch import materialize_measured
 
-_SECTION = ["conv_id", "section"]
+_PART = ["conv_id", "part"]
 _HASHES = ["hash_a", "hash_b"]
-_AFTER_ALL_TURNS = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -47,61 +48,71 @@ CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n")
 PLAIN = ChatTemplate("", ": ", "\n\n")
 
 
-def _over_earlier_sections(aggregate: Column) -> Column:
-    earlier = Window.partitionBy("conv_id").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
-    return F.zeroifnull(aggregate.over(earlier))
+def _turn() -> Column:
+    """A turn as one value, which sorts in the order of its conversation."""
+    return F.struct(F.isnull("number").alias("unnumbered"), "number", "role", "text").alias("turn")
 
 
-def _sections(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The distinct `turns` of each section of a conversation, in order."""
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS))
-    turn = F.struct(
-        number.alias("number"),
+@staged
+def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn with its `part`, by a sort that spreads one conversation over many tasks."""
+    placed = number_within(rows.select("conv_id", _turn()).distinct(), "conv_id", "turn")
+    return placed.select("conv_id", F.floor(F.col("place") / turns_per_part).cast("int").alias("part"), "turn")
+
+
+def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The distinct `turns` of each part of a conversation, in order. Rows are counted before any are gathered."""
+    rows = turns.where(F.isnotnull("conv_id")).select(
+        "conv_id",
+        F.col("turn").cast("long").alias("number"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    section = F.call_function("div", number, F.lit(turns_per_part)).alias("section")
-    gathered = turns.where(F.isnotnull("conv_id")).groupBy("conv_id", section).agg(F.collect_set(turn).alias("turns"))
-    return gathered.withColumn("turns", F.sort_array("turns"))
+    oversized = rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id")
+    long_ids, found = materialize_measured(oversized, n_long=F.count("*"))
+    in_one_part = ["conv_id", F.lit(0).alias("part"), _turn()]
+    if found["n_long"]:
+        hot = find_hot_keys(rows, "conv_id")
+        short, long = (skew_join(rows, long_ids, "conv_id", how, hot) for how in ("left_anti", "left_semi"))
+        assigned = short.select(*in_one_part).union(_cut_into_parts(long, turns_per_part))
+    else:
+        assigned = rows.select(*in_one_part)
+    return assigned.groupBy(*_PART).agg(F.sort_array(F.collect_set("turn")).alias("turns"))
 
 
 @staged
-def _digested(sections: DataFrame) -> DataFrame:
-    """The sections with a digest in place of each turn's role and text."""
-    digests = F.transform("turns", lambda turn: F.unhex(F.md5(F.to_json(F.array(turn["role"], turn["text"])))))
-    return sections.withColumn("turns", digests)
+def _hashes_within_parts(parts: DataFrame, turns_per_part: int) -> DataFrame:
+    """A 128-bit hash of every part up to each of its turns, and whether that turn `ends_part`.
 
-
-@staged
-def _layout(sections: DataFrame) -> DataFrame:
-    """For each section, how many turns it has, and how many its conversation has before it and in all."""
-    return sections.withColumn("n_turns", F.size("turns")).select(
-        *_SECTION,
-        "n_turns",
-        _over_earlier_sections(F.sum("n_turns")).alias("n_before"),
-        F.sum("n_turns").over(Window.partitionBy("conv_id")).alias("n_total"),
+    It rolls by XOR over hashes of a turn and its place, so parts can be hashed apart and then combined.
+    """
+    turns = parts.select(*_PART, F.size("turns").alias("n_turns"), F.posexplode("turns").alias("index", "turn"))
+    digested = turns.select(
+        *_PART,
+        (F.col("index") == F.col("n_turns") - 1).alias("ends_part"),
+        (F.col("part").cast("long") * turns_per_part + F.col("index")).alias("place"),
+        F.md5(F.to_json(F.array("turn.role", "turn.text"))).alias("digest"),
     )
+    so_far = Window.partitionBy(*_PART).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    rolled = (F.bit_xor(F.xxhash64(F.lit(name), "place", "digest")).over(so_far).alias(name) for name in _HASHES)
+    return digested.select(*_PART, "ends_part", *rolled)
 
 
 @staged
-def _prefix_hashes(sections: DataFrame, layout: DataFrame) -> DataFrame:
-    """A 128-bit hash of every conversation up to each of its turns, and whether that `is_whole`.
-
-    It rolls by XOR over hashes of a turn and its place, so sections can be hashed apart and then combined.
-    """
-    digests = sections.select(*_SECTION, F.posexplode("turns").alias("index", "digest"))
-    place = F.col("n_before") + F.col("index") + 1
-    steps = digests.join(layout, _SECTION).select(
-        *_SECTION,
-        "index",
-        (place == F.col("n_total")).alias("is_whole"),
-        *(F.xxhash64(F.lit(name), place, "digest").alias(name) for name in _HASHES),
+def _prefix_hashes(within_parts: DataFrame) -> DataFrame:
+    """The hash of every conversation up to each of its turns, and whether that `is_whole`."""
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    carries = within_parts.where("ends_part").select(
+        *_PART,
+        F.isnull(F.lead("part").over(in_order)).alias("is_last_part"),
+        *(F.zeroifnull(F.bit_xor(name).over(earlier)).alias(f"{name}_before") for name in _HASHES),
+    )
+    return within_parts.join(carries, _PART).select(
+        "conv_id",
+        (F.col("ends_part") & F.col("is_last_part")).alias("is_whole"),
+        *(F.col(name).bitwiseXOR(F.col(f"{name}_before")).alias(name) for name in _HASHES),
     )
-    totals = steps.groupBy(*_SECTION).agg(*(F.bit_xor(name).alias(name) for name in _HASHES))
-    carries = totals.select(*_SECTION, *(_over_earlier_sections(F.bit_xor(n)).alias(f"{n}_before") for n in _HASHES))
-    so_far = Window.partitionBy(*_SECTION).orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
-    rolled = (F.bit_xor(name).over(so_far).bitwiseXOR(F.col(f"{name}_before")).alias(name) for name in _HASHES)
-    return steps.join(carries, _SECTION).select("conv_id", "is_whole", *rolled)
 
 
 @staged
@@ -114,19 +125,10 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
 
 
 @staged
-def _kept_layout(sections: DataFrame) -> DataFrame:
-    """The layout of the maximal conversations, with their `n_copies`. It is found on digests alone."""
-    digested = _digested(sections)
-    layout = _layout(digested)
-    return skew_join(layout, _maximal(_prefix_hashes(digested, layout)), "conv_id")
-
-
-def _parts(sections: DataFrame, turns_per_part: int) -> DataFrame:
-    """Put together the sections that begin within the same `turns_per_part` turns. Most conversations have one."""
-    keys, alone = ["conv_id", "part", "n_copies"], F.col("n_turns") == F.col("n_total")
-    numbered = sections.withColumn("part", F.floor(F.col("n_before") / turns_per_part).cast("int"))
-    in_order = F.sort_array(F.flatten(F.collect_list("turns")))
-    return numbered.where(alone).select(*keys, "turns").union(numbered.where(~alone).groupBy(*keys).agg(in_order))
+def _kept_parts(parts: DataFrame, turns_per_part: int) -> DataFrame:
+    """The keys of the parts of the maximal conversations, with their `n_copies`. They are found on hashes alone."""
+    within_parts = _hashes_within_parts(parts, turns_per_part)
+    return skew_join(within_parts.where("ends_part").select(*_PART), _maximal(_prefix_hashes(within_parts)), "conv_id")
 
 
 def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
@@ -151,9 +153,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, turn
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
-    sections = _sections(turns, turns_per_part)
+    parts = _parts(turns, turns_per_part)
     rendered = F.transform("turns", lambda turn: F.concat(template.header(turn), template.body(turn)))
-    return _parts(sections.join(_kept_layout(sections).hint("shuffle_hash"), _SECTION), turns_per_part).select(
+    return parts.join(_kept_parts(parts, turns_per_part).hint("shuffle_hash"), _PART).select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),

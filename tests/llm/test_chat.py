@@ -85,6 +85,17 @@ def test_a_huge_conversation_is_rendered_in_bounded_parts(spark, as_if_large):
     assert rows_of(result.select("conv_id", "part", "n_turns")) == [(2, 0, 1024), (2, 1, 1024), (2, 2, 952)]
 
 
+@pytest.mark.parametrize("number", [lambda n: None, lambda n: 7, lambda n: n * 10**9], ids=["null", "tied", "sparse"])
+def test_parts_are_bounded_whatever_the_turn_numbers(spark, as_if_large, number):
+    sizes = {1: 249, 2: 250, 3: 250, 4: 50}
+    rows = [(conv_id, number(n), "user", f"{n:03}") for conv_id, size in sizes.items() for n in range(size)]
+    rows += rows[::3] + [(5, 0, "user", "again")] * 150
+    result = format_conversations(frame(spark, rows, SCHEMA), PLAIN, turns_per_part=100)
+    counts = rows_of(result.select("conv_id", "part", "n_turns", "n_copies"))
+    assert counts == [(2, 0, 100, 2), (2, 1, 100, 2), (2, 2, 50, 2), (5, 0, 1, 1)]
+    assert whole_texts(result) == {2: "".join(f"user: {n:03}\n\n" for n in range(250)), 5: "user: again\n\n"}
+
+
 def test_sample_conversations(spark, sample_tables):
     conversations = {}
     for row in pq.read_table(location_of(sample_tables, "conversations")).sort_by("turn").to_pylist():
