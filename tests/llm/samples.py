@@ -2,9 +2,19 @@
 
 import random
 
-from tests.support import frame
+import pyarrow.parquet as pq
+
+from tabulon.sources.tables import location_of
+from tests.support import arrow_table, frame
 
 DOCUMENT_SCHEMA = "doc_id long, text string"
+CORPUS_SCHEMAS = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
+    "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
+}
 
 # Made up for the tests: nulls, blanks, repeated rows and ids, other scripts, extreme ids and a very long text.
 _PASSAGE = " ".join(f"shared{n}" for n in range(60))
@@ -31,6 +41,12 @@ def documents(spark, rows):
     return frame(spark, rows, DOCUMENT_SCHEMA)
 
 
+def write_corpus(folder, **tables):
+    for name, schema in CORPUS_SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), location_of(folder, name))
+    return str(folder)
+
+
 def with_clashing_columns(df):
     return df.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING_NAMES))
 

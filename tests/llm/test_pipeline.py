@@ -1,6 +1,5 @@
 import random
 
-import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -8,17 +7,9 @@ from tabulon.llm import queries
 from tabulon.llm.command import main
 from tabulon.llm.tables import load_corpus_table
 from tabulon.sources.scratch import materialize
-from tabulon.sources.tables import location_of
-from tests.llm.samples import ODD_DOCUMENTS, random_words, with_clashing_columns
-from tests.support import arrow_table, plan_of
+from tests.llm.samples import ODD_DOCUMENTS, random_words, with_clashing_columns, write_corpus
+from tests.support import plan_of
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "pages": "page_id long, url string, html string",
-    "conversations": "conv_id long, turn long, role string, text string",
-}
 NATIVE = [queries.chat_formatting, queries.line_dedup, queries.quality_rules]
 OTHERS = [
     queries.suffix_array_dedup,
@@ -32,12 +23,6 @@ OTHERS = [
 ]
 
 
-def write_corpus(folder, **tables):
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), location_of(folder, name))
-    return str(folder)
-
-
 @pytest.mark.parametrize("query", NATIVE + OTHERS, ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
