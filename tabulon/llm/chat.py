@@ -70,7 +70,8 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
     oversized = rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id")
     long_ids, found = materialize_measured(oversized, n_long=F.count("*"))
-    in_one_part = ["conv_id", F.lit(0).alias("part"), _turn()]
+    # Spark would drop a plain 0 from the grouping keys, and shuffle the texts again for each join on their part.
+    in_one_part = ["conv_id", F.when(F.isnotnull("conv_id"), 0).alias("part"), _turn()]
     if found["n_long"]:
         hot = find_hot_keys(rows, "conv_id")
         short, long = (skew_join(rows, long_ids, "conv_id", how, hot) for how in ("left_anti", "left_semi"))

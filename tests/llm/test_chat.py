@@ -9,7 +9,7 @@ from tabulon.llm.chat import PLAIN, format_conversations
 from tabulon.llm.queries import chat_formatting
 from tabulon.sources.tables import location_of
 from tests.llm.samples import with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -96,6 +96,10 @@ def test_parts_are_bounded_whatever_the_turn_numbers(spark, as_if_large, number)
     assert whole_texts(result) == {2: "".join(f"user: {n:03}\n\n" for n in range(250)), 5: "user: again\n\n"}
 
 
+def test_rendering_shuffles_the_texts_once_and_the_kept_keys_once(spark, sample_tables, as_if_large):
+    assert plan_of(chat_formatting(spark, sample_tables)).count("Exchange hashpartitioning") == 2
+
+
 def test_sample_conversations(spark, sample_tables):
     conversations = {}
     for row in pq.read_table(location_of(sample_tables, "conversations")).sort_by("turn").to_pylist():
