@@ -46,12 +46,19 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+def _occurrences(sets: TermSets, rows: np.ndarray, n_terms: int) -> np.ndarray:
+    """How often each term occurs in these documents. Repeats within one count by their logarithm."""
+    totals = np.zeros(n_terms)
+    for begin, end in zip(sets.offsets[rows], sets.offsets[rows + 1], strict=True):
+        totals[sets.terms[begin:end]] += 1 + np.log(sets.counts[begin:end])
+    return totals
+
+
 def _emphasis(sets: TermSets, labels: np.ndarray, n_terms: int) -> np.ndarray:
     """1, or more for a term that clearly leans toward class 1. It lets few examples teach rare terms."""
-    in_class_1 = np.repeat(labels == 1, np.diff(sets.offsets))
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    ones = np.bincount(sets.terms[in_class_1], minlength=n_terms) + 2 * share
-    zeros = np.bincount(sets.terms[~in_class_1], minlength=n_terms) + 2 * (1 - share)
+    zeros, ones = (_occurrences(sets, np.flatnonzero(labels == label), n_terms) for label in (0, 1))
+    share = (ones.sum() + 1) / (ones.sum() + zeros.sum() + 2)
+    zeros, ones = zeros + 2 * (1 - share), ones + 2 * share
     lean = np.log(ones / share) - np.log(zeros / (1 - share))
     certain = np.maximum(lean - _SIGNIFICANCE * np.sqrt(1 / ones + 1 / zeros), 0)
     return (1 + _EMPHASIS_PER_LEAN * certain).astype(np.float32)

@@ -20,7 +20,7 @@ from tabulon.llm.tasks import BLOCK_SIZE, map_blocks, share
 from tabulon.llm.words import ASCII_NON_ALPHANUMERIC, hash_strings, split_words
 from tabulon.sources.scratch import materialize, scratch_scope
 
-_STEM_BYTES = (3, 4, 5)
+_STEM_BYTES = (4, 5, 6)
 
 
 @dataclass(frozen=True)
