@@ -19,7 +19,7 @@ from tabulon.sources import paths
 from tabulon.sources.scratch import scratch_path
 from tabulon.sources.tables import load_table
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 # The characters of a name on the first level. Two levels hold any name of 255 bytes.
 _NAME_LENGTH = 200
 _PLAIN_NAME = rf"\A[A-Za-z0-9][A-Za-z0-9_.-]{{0,{_NAME_LENGTH - 1}}}\z"
@@ -95,7 +95,7 @@ def required_files(lines: DataFrame, name: str) -> DataFrame:
 def write_line_folder(lines: DataFrame, path: str) -> None:
     """Write archived or quarantined lines to a new folder, from which the jobs read them unchanged."""
     name, line = F.col("file_name"), F.col("line")
-    plain, guarded = name.rlike(_PLAIN_NAME), line.startswith(_BYTE_ORDER_MARK)
+    plain, guarded = name.rlike(_PLAIN_NAME), line.startswith(BYTE_ORDER_MARK)
     in_base64 = F.translate(F.base64(name.cast("binary")), "+/=\r\n", "-_")
     line_flag = F.when(guarded, "g").otherwise("p")
     rest = F.substr(in_base64, F.lit(_NAME_LENGTH + 1))

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tabulon.functions import ColumnOrName
 from tabulon.functions.text import render
+from tabulon.sources.lines import BYTE_ORDER_MARK
 from tabulon.sources.paths import protect_input
 
 # Readers tell a finished folder from that of a stopped run by this marker, so it is always asked for.
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The bits of `monotonically_increasing_id` that count the rows of one task.
+_ROW_IN_TASK = 2**33 - 1
 
 
 def key_value_line(
@@ -25,6 +28,12 @@ def key_value_line(
     return F.concat(render(keys, key_sep), F.lit("\t"), render(values, value_sep))
 
 
+def _with_signature(line: Column) -> Column:
+    """Readers drop a byte order mark that opens a file, so a task's first line gets a second one to lose."""
+    first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    return F.when(first & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
 def write_lines(
     df: DataFrame,
     path: str,
@@ -33,7 +42,7 @@ def write_lines(
     mode: str = "errorifexists",
     sort_tasks: int | None = None,
 ) -> None:
-    """Write one `line` per row.
+    """Write one `line` per row, and one part file per task.
 
     Spark sizes the tasks of a sort by compressed bytes. Where many rows may be alike, and so take up next to
     none, `sort_tasks` fixes their number instead.
@@ -43,7 +52,8 @@ def write_lines(
         # Sorting by origin last lets the rows of one very common key be cut over several tasks.
         df, order = df.withColumn("_origin", F.spark_partition_id()), [*sort_by, "_origin"]
         df = df.repartitionByRange(sort_tasks, *order).sortWithinPartitions(order) if sort_tasks else df.orderBy(order)
-    df.select(line).write.mode(mode).options(**MARK_SUCCESS).text(str(path))
+    lines = df.select(line.alias("line")).select(_with_signature(F.col("line")).alias("line"))
+    lines.write.mode(mode).options(maxRecordsPerFile=0, **MARK_SUCCESS).text(str(path))
 
 
 def write_key_value(

@@ -87,7 +87,7 @@ def test_a_strict_read_fails_whatever_the_plan_prunes(spark, tmp_path):
             plan.collect()
 
 
-_FIELDS = st.text(st.characters(codec="utf-8", exclude_characters=",\r\n\ufeff"), max_size=6)
+_FIELDS = st.text(st.characters(codec="utf-8", exclude_characters=",\r\n"), max_size=6)
 
 
 @search(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -103,6 +103,20 @@ def test_what_is_written_is_read_back(spark, rows):
     assert rows_of(read_tuples(spark, f"{folder}/tuples", schema)) == rows_of(df)
 
 
+@pytest.mark.parametrize("sort_by", [(), ["key"]], ids=["unsorted", "sorted"])
+def test_a_report_keeps_a_byte_order_mark_at_the_start_of_any_part(spark, tmp_path, sort_by):
+    keys = spark.range(0, 40, 1, 4).select(F.concat(F.lit("\ufeff"), "id").alias("key"))
+    with settings(spark, MANY_TASKS | {"spark.sql.files.maxRecordsPerFile": "3"}):
+        write_delimited(keys, tmp_path / "out", ",", sort_by=sort_by)
+    assert rows_of(read_delimited(spark, tmp_path / "out", "key string", ",")) == rows_of(keys)
+
+
+def test_only_a_part_that_starts_with_a_byte_order_mark_gets_a_signature(spark, tmp_path):
+    lines = frame(spark, [("a",), ("\ufeffb",)], "line string").coalesce(1)
+    write_delimited(lines, tmp_path / "out", ",")
+    assert output_lines(tmp_path / "out") == ["a", "\ufeffb"]
+
+
 def test_sorted_output_spreads_a_common_key_over_files(spark, tmp_path):
     keys = spark.range(0, 9000, 1, 16).select(F.when(F.col("id") % 2 == 0, 4000).otherwise(F.col("id")).alias("key"))
     with settings(spark, MANY_TASKS):
