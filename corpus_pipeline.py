@@ -1,8 +1,8 @@
 """From raw documents to training tokens: quality rules, line dedup, near duplicates, decontamination and BPE.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder that also holds the tables
-`labels` and `benchmark`. All but the last return the columns that they were given. Nulls, repeated rows and empty
-tables are treated as the operators in `tabulon.llm` describe.
+`labels` and `benchmark`. All but the last return the columns that they were given, whatever their names. Texts are
+read whole, however long, and an empty table gives an empty table.
 """
 
 import argparse
@@ -24,12 +24,18 @@ from tabulon.sources.scratch import LoopState
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules, or the rules calibrated on `labels` for their language."""
+    """Drop the documents that fail the base rules, or the rules calibrated on `labels` for their language.
+
+    A null or empty text fails. A null language counts as the empty one. Repeated rows stay or go together.
+    """
     return drop_low_quality(docs, load_corpus_table(spark, sf_dir, "labels"))
 
 
 def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines and bring `n_chars` up to date. A document that loses every word goes."""
+    """Delete later repeats of runs of lines and bring `n_chars` up to date. A document that loses every word goes.
+
+    Null and empty texts stay as they are. Null ids count as the latest, and repeated rows are changed alike.
+    """
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", carried(docs, "doc_id", "text")))
     changed = F.col("n_removed_lines") > 0
     if "n_chars" in docs.columns:
@@ -40,17 +46,26 @@ def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by a similarity of 0.8 between 5-word shingles."""
+    """Keep the first document of each group that is linked by a similarity of 0.8 between 5-word shingles.
+
+    A text without words links with nothing. Of the rows that share an id one stays; those with a null id all do.
+    """
     return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth or more of their words in passages of `benchmark`."""
+    """Drop the documents that have a twentieth or more of their words in passages of `benchmark`.
+
+    Rows are judged one by one, whatever their id. Null and empty texts stay, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, load_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each `doc_id` its token `ids`, `n_tokens`, and `round_trip`: whether they decode to its text again."""
+    """Give each `doc_id` its token `ids`, `n_tokens`, and `round_trip`: whether they decode to its text again.
+
+    Every row gives one, repeats included. A null text counts as empty: it has no ids, and its round trip holds.
+    """
     texts = docs.select("doc_id", "text", F.sha2(text_or_empty(), 256).alias("text_sha256"))
     return encode(texts, standard_vocabulary(), decode_again=True).select(
         "doc_id",
