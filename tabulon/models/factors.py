@@ -2,33 +2,111 @@
 
 Spark's own ALS takes only 32-bit ids and gathers all cells of an item in one task. Here the normal
 equations are plain sums, which several tasks share for a popular item, and NumPy solves the small systems.
+
+Rows and columns are hashed to blocks, and the cells are dealt to these once. A step then shuffles a key's weights
+once per block that needs them, not once per cell. The steps run on pair RDDs, since two of these that are
+partitioned alike reach a task as one stream, without the sort that a join or a grouping needs.
 """
 
-from collections.abc import Callable
+import math
+import pickle
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.operators.skew import find_hot_keys, pinned
-from tabulon.operators.vectors import dot_products
-from tabulon.sources.scratch import LoopState, materialize
+from tabulon.models import factor_blocks
+from tabulon.operators.rows import having_values
+from tabulon.operators.skew import find_hot_keys, skew_join
+from tabulon.operators.vectors import STEPS_PER_SAVE, dot_products
+from tabulon.session import bounded_tasks, max_rows_per_task
+from tabulon.sources.scratch import LoopState, materialize, materialize_measured
+
+_OTHER = {"i": "j", "j": "i"}
+# Fewer blocks need fewer copies of the weights, so blocks are large: by default up to 64 million sums and cells.
+_MIN_BLOCKS = 8
+_NUMBERS_PER_ROW = 64
+
+
+def _block_of(key: str, n_blocks: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(n_blocks)).alias(f"{key}_block")
+
+
+def _tiles(cells: DataFrame, n_cells: int, n_blocks: dict[str, int]) -> dict[str, RDD]:
+    """For rows `i` and columns `j`, the tiles of each block, in the partition of that block."""
+    hot = {key: find_hot_keys(cells, key).values for key in _OTHER}
+
+    def cut(table: pa.Table) -> pa.Table:
+        records = []
+        for own, other in _OTHER.items():
+            block, partner = (table[f"{key}_block"][0].as_py() for key in (own, other))
+            tile = factor_blocks.tile(*(table[name].to_numpy() for name in (own, other, "v")), hot[own], hot[other])
+            records.append(pickle.dumps((block, (partner, tile | {"block": block}))))
+        return pa.table({"side": list(_OTHER), "record": records})
+
+    dealt = cells.select("i", "j", F.col("v").cast("double"), *(_block_of(key, n) for key, n in n_blocks.items()))
+    dealt = dealt.repartition(bounded_tasks(cells.sparkSession, n_cells), "i_block", "j_block")
+    tiles = dealt.groupBy("i_block", "j_block").applyInArrow(cut, "side string, record binary").rdd
+
+    def of_side(key: str) -> RDD:
+        return tiles.filter(lambda row: row.side == key).map(lambda row: pickle.loads(row.record))
+
+    return {key: of_side(key).partitionBy(n) for key, n in n_blocks.items()}
+
+
+def _after_tiles(tiles: RDD, parcels: RDD) -> RDD:
+    """One partition per block, with its tiles and then its parcels."""
+    return tiles.union(parcels.partitionBy(tiles.getNumPartitions()))
+
 
+def _as_blocks(columns: DataFrame, tiles: RDD, n_blocks: int) -> RDD:
+    """The blocks of columns, with the given `(j, weights)`."""
 
-def _ridge_solver(rank: int) -> Callable[[str, str], Column]:
-    """A function from a group's packed dot products of (factors, value), and a penalty, to its weights."""
+    def parcel(table: pa.Table) -> pa.Table:
+        block, weights = table["j_block"][0].as_py(), table.sort_by("j")["weights"].combine_chunks()
+        content = weights.flatten().to_numpy().reshape(len(table), -1).T
+        return pa.table({"record": [pickle.dumps((block, (block, content)))]})
 
-    @F.arrow_udf("array<double>")
-    def solve(packed: pa.Array, penalty: pa.Array) -> pa.Array:
-        rows, columns = np.triu_indices(rank + 1)
-        dots = np.empty((len(packed), rank + 1, rank + 1))
-        dots[:, rows, columns] = dots[:, columns, rows] = packed.flatten().to_numpy().reshape(-1, len(rows))
-        system = dots[:, :rank, :rank] + penalty.to_numpy()[:, None, None] * np.eye(rank)
-        weights = np.linalg.solve(system, dots[:, :rank, rank:]).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(weights) + 1, rank, dtype=np.int32), weights)
+    dealt = columns.select("*", _block_of("j", n_blocks)).repartitionById(n_blocks, "j_block")
+    parcels = dealt.groupBy("j_block").applyInArrow(parcel, "record binary").rdd
+    return _after_tiles(tiles, parcels.map(lambda row: pickle.loads(row.record))).mapPartitions(factor_blocks.restore)
 
-    return solve
+
+def _as_table(blocks: RDD, cells: DataFrame, key: str) -> DataFrame:
+    """The `key` and `weights` of everything in the blocks."""
+
+    def encoded(block: factor_blocks.Block) -> Iterator[tuple[bytes]]:
+        _, keys, weights = block
+        for part in factor_blocks.slices(len(keys)):
+            flat = weights[:, part].T.ravel()
+            lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(weights), dtype=np.int32), flat)
+            yield (pickle.dumps(pa.record_batch({key: keys[part], "weights": lists})),)
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pickle.loads(record.as_py()) for batch in batches for record in batch["record"])
+
+    records = cells.sparkSession.createDataFrame(blocks.flatMap(encoded), "record binary")
+    return records.mapInArrow(decoded, f"{key} {cells.schema[key].dataType.simpleString()}, weights array<double>")
+
+
+def _null_key(cells: DataFrame, key: str, others: DataFrame, rank: int, penalty: float) -> DataFrame:
+    """The weights of the null `key`, if it has any. They are fitted to the other side, but have no say in it."""
+    names = [f"f{n}" for n in range(rank)]
+    unpacked = (F.col("weights")[n].alias(name) for n, name in enumerate(names))
+    known = skew_join(cells.where(F.isnull(key)), others, _OTHER[key]).select("v", *unpacked)
+    dots, n_known = known.agg(dot_products([*names, "v"]), F.count("*")).first()
+    sums = np.array([[*dots[:-1], n_known]]).T
+    fitted = [(None, factor_blocks.solve(sums, rank, penalty).ravel().tolist())] if n_known else []
+    return cells.sparkSession.createDataFrame(fitted, f"{key} void, weights array<double>")
+
+
+def _start(cells: DataFrame, rank: int) -> DataFrame:
+    noise = (F.xxhash64("j", F.lit(f"f{n}")) / 2.0**64 for n in range(1, rank))
+    return cells.select("j").distinct().withColumn("weights", F.array(F.lit(1.0), *noise))
 
 
 def factorize(cells: DataFrame, rank: int, penalty: float, sweeps: int) -> tuple[DataFrame, DataFrame]:
@@ -39,22 +117,32 @@ def factorize(cells: DataFrame, rank: int, penalty: float, sweeps: int) -> tuple
     """
     if rank < 1 or sweeps < 1 or penalty <= 0:
         raise ValueError("rank, penalty and sweeps must be positive")
-    cells, solve = materialize(cells), _ridge_solver(rank)
-    hot = {key: find_hot_keys(cells, key) for key in ("i", "j")}
-    names = [f"f{n}" for n in range(rank)]
-    unpacked = [F.col("weights")[n].alias(name) for n, name in enumerate(names)]
-    sums = [dot_products([*names, "v"]).alias("dots"), (F.count("*") * penalty).alias("penalty")]
-
-    def refit(known: DataFrame, key: str) -> DataFrame:
-        # A cell's factors are far smaller than their products, so they are multiplied after the shuffle.
-        equations = hot[key].gather(known, key).select(key, "v", *unpacked).groupBy(key).agg(*sums)
-        return equations.select(key, solve("dots", "penalty").alias("weights"))
-
-    noise = (F.xxhash64("j", F.lit(name)) / 2.0**64 for name in names[1:])
-    columns = cells.select("j").distinct().withColumn("weights", F.array(F.lit(1.0), *noise))
-    row_state, column_state = LoopState(), LoopState()
-    with pinned(cells, "j", hot=hot["j"]) as with_columns, pinned(cells, "i", hot=hot["i"]) as with_rows:
-        for _ in range(sweeps):
-            rows, _ = row_state.save(refit(with_columns(columns), "i"))
-            columns, _ = column_state.save(refit(with_rows(rows), "j"))
+    cells, found = materialize_measured(
+        cells.select("i", "j", F.zeroifnull("v").alias("v")),
+        n=F.count("*"),
+        **{key: F.approx_count_distinct(key) for key in _OTHER},
+        **{f"null_{key}": F.count("*") - F.count(key) for key in _OTHER},
+    )
+    capacity = _NUMBERS_PER_ROW * max_rows_per_task(cells.sparkSession)
+    sizes = {key: found[key] * factor_blocks.n_sums(rank) + found["n"] for key in _OTHER}
+    n_blocks = {key: max(_MIN_BLOCKS, math.ceil(size / capacity)) for key, size in sizes.items()}
+    keyed = having_values(cells, "i", "j")
+    tiles = _tiles(keyed, found["n"], n_blocks)
+
+    def refit(key: str, others: RDD) -> RDD:
+        records = _after_tiles(tiles[key], others.flatMap(factor_blocks.send))
+        return records.mapPartitions(partial(factor_blocks.refit, rank=rank, penalty=penalty))
+
+    columns, state = _as_blocks(_start(keyed, rank), tiles["j"], n_blocks["j"]), LoopState()
+    for sweep in range(sweeps):
+        if sweep and sweep % STEPS_PER_SAVE == 0:
+            columns = _as_blocks(state.save(_as_table(columns, cells, "j"))[0], tiles["j"], n_blocks["j"])
+        earlier, rows = columns, refit("i", columns)
+        columns = refit("j", rows)
+    rows, columns = materialize(_as_table(rows, cells, "i")), materialize(_as_table(columns, cells, "j"))
+    if found["null_j"]:
+        columns = columns.union(_null_key(cells, "j", rows, rank, penalty))
+    if found["null_i"]:
+        earlier = _as_table(earlier, cells, "j") if sweeps > 1 else _start(cells, rank)
+        rows = rows.union(_null_key(cells, "i", earlier, rank, penalty))
     return rows, columns

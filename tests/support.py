@@ -1,7 +1,7 @@
 """Building small inputs, and comparing results with DuckDB."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from typing import NamedTuple
 
@@ -85,6 +85,16 @@ def shuffled_records(df):
     return below(df._jdf.queryExecution().executedPlan())
 
 
+def shuffle_files(spark):
+    """The size of each shuffle file that a local session holds, by name."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[file.name] = file.stat().st_size
+    return sizes
+
+
 @contextmanager
 def settings(spark, values):
     earlier = {name: spark.conf.get(name, None) for name in values}

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
+from tabulon.models import factor_blocks
 from tabulon.models.clusters import cluster
 from tabulon.models.factors import factorize
 from tabulon.models.offsets import fit_offsets
@@ -14,8 +15,9 @@ from tabulon.models.tagger import predict_tags
 from tabulon.plans.dispatch.predictions import forecast_trips, trip_forecast
 from tabulon.plans.movies.predictions import missing_genre_prediction, movie_recommendations, rating_prediction
 from tabulon.plans.videos.predictions import video_rating_prediction
+from tabulon.session import MAX_ROWS_PER_TASK, ROWS_PER_TASK
 from tests import awkward
-from tests.support import assert_same_table, frame, rows_of, write_tables
+from tests.support import assert_same_table, frame, rows_of, settings, shuffle_files, write_tables
 
 
 def test_offsets_recover_an_additive_table_and_cover_unseen_keys(spark):
@@ -35,6 +37,44 @@ def test_factors_fill_in_the_unknown_cells_of_a_low_rank_matrix(spark):
     assert np.abs(left @ right.T - full)[~known].mean() < 0.02
 
 
+def test_weights_are_not_shuffled_once_per_cell_nor_written_at_every_step(spark, writes):
+    cells = spark.range(200_000).selectExpr("id DIV 20 AS i", "pmod(xxhash64(id), 5000) AS j", "id % 9 / 2 AS v")
+    earlier = shuffle_files(spark)
+    factorize(cells, rank=8, penalty=0.05, sweeps=2)
+    shuffled = sum(size for name, size in shuffle_files(spark).items() if name not in earlier)
+    once_per_cell = 200_000 * 4 * 8 * 8
+    assert shuffled < once_per_cell / 2 and len(writes) == 3
+
+
+def plain_refit(cells, others, penalty):
+    fitted = {}
+    for key in {own for own, other, _ in cells if other is not None and other in others}:
+        known = [(others[other], v) for own, other, v in cells if own == key and other is not None and other in others]
+        a, v = map(np.array, zip(*known, strict=True))
+        fitted[key] = np.linalg.solve(a.T @ a + penalty * len(v) * np.eye(a.shape[1]), a.T @ v)
+    return fitted
+
+
+@pytest.mark.parametrize(("kind", "as_id"), [("long", int), ("string", str)])
+def test_factors_by_blocks_equal_plain_ones_with_hot_repeated_and_null_keys(spark, monkeypatch, kind, as_id):
+    monkeypatch.setattr(factor_blocks, "_KEYS_PER_PARCEL", 2)
+    draw = random.Random(3)
+    places = [(draw.randrange(-40, 80), draw.randrange(60)) for _ in range(500)]
+    places += [(i, 7) for i in range(200)] + [(5, j) for j in range(150)]
+    cells = [(i, as_id(j), draw.uniform(1, 5)) for i, j in places]
+    cells += [(None, as_id(3), 1.0), (None, as_id(999), 2.0), (4, None, 3.0), (999, None, 4.0), (None, None, 5.0)]
+    df = frame(spark, cells, f"i long, j {kind}, v double")
+    columns = dict(df.selectExpr("j", "array(1D, xxhash64(j, 'f1') / pow(2, 64))").collect())
+    for _ in range(2):
+        rows = plain_refit(cells, columns, 0.05)
+        columns = plain_refit([(j, i, v) for i, j, v in cells], rows, 0.05)
+    with settings(spark, {ROWS_PER_TASK: 4, MAX_ROWS_PER_TASK: 100}):
+        sides = factorize(df, rank=2, penalty=0.05, sweeps=2)
+    for side, expected in zip(map(rows_of, sides), (rows, columns), strict=True):
+        assert len(side) == len(expected) and dict(side).keys() == expected.keys()
+        np.testing.assert_allclose([weights for _, weights in side], [expected[key] for key, _ in side], 0, 1e-10)
+
+
 def test_recommendations_follow_taste_and_are_topped_up_by_popularity(spark):
     fans = [(user, item) for user in range(3) for item in (10, 11)]
     crowd = [(user, 1) for user in range(20, 29)] + [(user, 2) for user in range(30, 35)]
