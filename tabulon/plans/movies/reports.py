@@ -12,8 +12,9 @@ from tabulon.operators.aggregates import count_by, mean_by
 from tabulon.operators.ordered import median_of_counts
 from tabulon.operators.ranking import top_k, top_k_per_group
 from tabulon.operators.rows import explode_tags
-from tabulon.operators.skew import skew_join
+from tabulon.operators.skew import find_hot_keys, skew_join
 from tabulon.plans.movies.inputs import catalogue, load_ratings, movie_genres, movie_titles
+from tabulon.session import bounded_tasks
 from tabulon.sources.scratch import materialize, materialize_measured
 from tabulon.sources.tables import load_table
 
@@ -135,9 +136,12 @@ def user_favourite_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's most rated genre, their mean rating in it, and how many genres they have rated."""
     ratings = load_ratings(spark, tables_dir, "user_id").select("user_id", "movie_id", "rating")
     by_genre = skew_join(ratings, movie_genres(load_table(spark, tables_dir, "movies")), "movie_id")
+    # A slice of the input holds few ratings of any one user, so summing there would keep a group for nearly every row.
+    users = find_hot_keys(ratings, "user_id")
+    by_user = users.gather(by_genre, "user_id", bounded_tasks(spark, users.n_rows))
     favourite = F.min_by(F.struct("genre", "n_ratings", "mean_rating"), F.struct(-F.col("n_ratings"), "genre"))
     return (
-        mean_by(by_genre, ["user_id", "genre"], "rating")
+        mean_by(by_user, ["user_id", "genre"], "rating")
         .groupBy("user_id")
         .agg(favourite.alias("favourite"), F.count("*").alias("n_genres"))
         .select("user_id", "favourite.*", "n_genres")

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabulon.catalog import all_queries
 from tabulon.plans.dispatch.jobs import write_tolerant_weekday_totals, write_weekday_totals
@@ -10,10 +11,11 @@ from tabulon.plans.employees.jobs import write_high_salaries
 from tabulon.plans.matrices.jobs import write_matrix_sum
 from tabulon.plans.movies.jobs import write_genre_counts
 from tabulon.plans.text_job import replay
+from tabulon.session import MAX_ROWS_PER_TASK
 from tabulon.sources.layouts import DISPATCH
 from tabulon.sources.records import good_records, parse_lines
 from tabulon.sources.tables import load_table
-from tests.support import plan_of
+from tests.support import plan_of, rows_of, settings, write_tables
 
 
 @pytest.fixture
@@ -84,3 +86,13 @@ def test_tables_that_grow_are_never_forced_into_a_broadcast(plan, name):
 def test_ratings_are_reduced_before_they_meet_the_catalogue(plan, name):
     from_join_to_ratings = plan(name).split("Join", 1)[1].split("ratings.parquet")[0]
     assert "partial_" in from_join_to_ratings
+
+
+@pytest.mark.parametrize("n_users", [1000, 4000])
+def test_more_users_make_more_tasks_for_their_favourite_genres_not_larger_ones(spark, tmp_path, n_users):
+    movies = [(1, "One", "Drama|War"), (2, "Two", "War")]
+    ratings = [(user, movie, float(movie), None, None) for movie in (1, 2) for user in range(n_users)]
+    with settings(spark, {MAX_ROWS_PER_TASK: 200}):
+        result = all_queries()["user_favourite_genre"](spark, write_tables(tmp_path, movies=movies, ratings=ratings))
+        assert rows_of(result) == [(user, "War", 2, 1.5, 2) for user in range(n_users)]
+        assert result.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts().max() < 150
