@@ -11,7 +11,7 @@ from tabulon.operators.paths import shortest_paths
 from tabulon.operators.similarity import column_cosines, nearest_columns, overlapping_columns
 from tabulon.operators.solvers import NotConvergedError, power_iteration, ridge_solve
 from tabulon.operators.spectral import principal_components, truncated_svd
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffle_files, shuffled_records
 
 
 @pytest.fixture
@@ -127,6 +127,23 @@ def test_recommending_costs_little_more_for_users_who_have_seen_everything(spark
     assert sum(pairs_formed) < 40 * 9000
 
 
+def test_pairs_that_are_seldom_repeated_cost_few_bytes_to_shuffle(spark):
+    scattered = spark.range(100_000).selectExpr("id DIV 20 AS i", "pmod(xxhash64(id), 20000) AS j").distinct()
+    twins = spark.range(7).selectExpr("-1 - id DIV 2 AS i", "-1 - id % 2 AS j")
+    cosines = column_cosines(scattered.union(twins).selectExpr("*", "1D AS v"), min_common=3)
+    earlier = shuffle_files(spark)
+    assert rows_of(cosines)[0] == pytest.approx((-2, -1, 3, 3 / 12**0.5))
+    shuffled = sum(size for name, size in shuffle_files(spark).items() if name not in earlier)
+    n_pairs = 5000 * 20 * 19 / 2
+    assert shuffled < 13 * n_pairs
+
+
+def test_full_lists_of_recommendations_are_not_shuffled_for_the_top_up(spark):
+    seen = spark.range(3600).selectExpr("id DIV 12 AS i", "id % 12 AS j").where("(i + j) % 12 < 6")
+    lists = recommend(seen, k=4)
+    assert shuffled_records(lists) <= seen.count() + 2 * 12 and lists.count() == 300 * 4
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_no_overlap_is_missed_and_three_full_rows_pair_nothing(request, spark, pairs_formed, large):
     if large:
