@@ -4,17 +4,24 @@ Entries with a null value are ignored. The others add up to cells, and a cell is
 zero. Absent cells are 0, and no shape is declared or checked. Overflow of 64 bits fails the job.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import exact_sum, exact_times
 from tabulon.operators.aggregates import sum_by
 from tabulon.operators.rows import having_values, union_all
-from tabulon.operators.skew import find_hot_keys, skew_join, tiled_join, tiled_self_join
-from tabulon.session import broadcast_rows, shuffle_partitions
+from tabulon.operators.skew import HotKeys, find_hot_keys, skew_join, tiled_join, tiled_self_join
+from tabulon.session import bounded_tasks, broadcast_rows, rows_per_task, shuffle_partitions
+from tabulon.sources.scratch import materialize_measured
 
 # A block holds up to 256 neighbouring cells of a row.
 _BLOCK_BITS = 8
+# With fewer cells than this, a block's keys and list headers cost more than packing its cells saves.
+_CELLS_WORTH_A_BLOCK = 4
+# The lengths of at most so many rows of the right matrix are copied to every executor.
+_MAX_LONG_ROWS = 10_000
 
 
 def cells(matrix: DataFrame) -> DataFrame:
@@ -70,10 +77,15 @@ def _products_by_row(a: DataFrame, small_b: DataFrame) -> DataFrame:
     No row yields more of them than `small_b`, which goes to every executor, has cells.
     """
     right = F.broadcast(_as_right(cells(small_b)))
-    by_row = _as_left(cells(a)).join(right, "x", "left_semi").repartition(shuffle_partitions(a.sparkSession), "i")
+    filled = F.broadcast(_as_right(having_values(small_b, "v")).select("x").distinct())
+    by_row = _as_left(cells(a)).join(filled, "x", "left_semi").repartition(shuffle_partitions(a.sparkSession), "i")
     return _multiplied(by_row.join(right, "x"))
 
 
+def _tiled_products(a: DataFrame, b: DataFrame) -> DataFrame:
+    return _multiplied(tiled_join(_as_left(cells(a)), _as_right(cells(b)), "x", sized_by=(_as_left(a), _as_right(b))))
+
+
 def partial_products(a: DataFrame, b: DataFrame) -> DataFrame:
     """One entry `(i, j, A(i,x) * B(x,j))` for every two present cells that share an x.
 
@@ -81,7 +93,7 @@ def partial_products(a: DataFrame, b: DataFrame) -> DataFrame:
     """
     if _is_small(b):
         return _products_by_row(a, b)
-    return _multiplied(tiled_join(_as_left(cells(a)), _as_right(cells(b)), "x", sized_by=(_as_left(a), _as_right(b))))
+    return _tiled_products(a, b)
 
 
 def sum_products(products: DataFrame) -> DataFrame:
@@ -89,12 +101,49 @@ def sum_products(products: DataFrame) -> DataFrame:
     return products.groupBy("i", "j").agg(exact_sum("v").alias("v"), F.count("*").alias("n_terms"))
 
 
+def _heavy_rows(a: DataFrame, lengths: DataFrame, mean_length: float) -> HotKeys:
+    """The rows of a product that have the most terms, with one part for each task that the product needs.
+
+    Of the right matrix's row `lengths` `(x, n)`, all but the longest count as the mean. This affects only the balance.
+    """
+    spark, n = a.sparkSession, F.col("n")
+    longest = F.broadcast(lengths.where(n > 2**_BLOCK_BITS).orderBy(n.desc()).limit(_MAX_LONG_ROWS))
+    terms = _as_left(a).join(longest, "x", "left").fillna({"n": math.ceil(mean_length)})
+    loads, total = materialize_measured(sum_by(terms, ["i"], ["n"]), n=F.zeroifnull(F.sum(n)))
+    # A task holds each of its sums twice, as a partial and as a final one.
+    tasks = 2 * bounded_tasks(spark, total["n"])
+    heavy = loads.where(n > rows_per_task(spark)).orderBy(n.desc()).take(tasks)
+    return HotKeys(tuple(row.i for row in heavy), tasks, total["n"])
+
+
+def _summed_by_row(products: DataFrame, heavy_rows: HotKeys, full_rows: HotKeys) -> DataFrame:
+    """Sum each row in one task, where later steps per row find it whole. Only heavy rows are dealt out by column.
+
+    The terms of a sparse product seldom meet before the shuffle, and those of a row compress well side by side.
+    Where the left matrix has very full rows, one cell may have very many terms, so these are summed as they arise.
+    """
+    apart = []
+    if full_rows:
+        is_full = F.isnull("i") | F.col("i").isin([i for i in full_rows.values if i is not None])
+        products, apart = products.where(~is_full), [cells(products.where(is_full))]
+    sums = heavy_rows.group_by(products, "i", "j", tasks=heavy_rows.parts).agg(exact_sum("v").alias("v"))
+    return union_all(sums.select("i", "j", "v"), *apart)
+
+
 def _blockwise_product(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Each cell of `a` travels with whole blocks of a row of `b`, and is multiplied out where they are summed."""
+    """Each cell of `a` travels with whole blocks of a row of `b`, and is multiplied out where they are summed.
+
+    If the cells of `b` are too scattered to fill its blocks, the bare partial products travel instead.
+    """
     block = F.shiftright("j", _BLOCK_BITS).alias("block")
+    full_rows, tasks = find_hot_keys(a, "i"), shuffle_partitions(a.sparkSession)
+    most_blocks = F.least(F.count("*"), F.max(block) - F.min(block) + 1)
+    lengths = _as_right(b).groupBy("x").agg(F.count("*").alias("n"), most_blocks.alias("blocks"))
+    lengths, mean = materialize_measured(lengths, length=F.avg("n"), blocks=F.avg("blocks"))
+    if mean["length"] < _CELLS_WORTH_A_BLOCK * mean["blocks"]:
+        return _summed_by_row(_tiled_products(a, b), _heavy_rows(a, lengths, mean["length"]), full_rows)
     packed = _as_right(cells(b)).groupBy("x", block).agg(F.collect_list(F.struct("j", "right")).alias("factors"))
     met = tiled_join(_as_left(cells(a)), packed, "x", sized_by=(_as_left(a), _as_right(b)))
-    full_rows, tasks = find_hot_keys(a, "i"), shuffle_partitions(a.sparkSession)
     placed = full_rows.split(met, "i").repartition(tasks, *full_rows.join_keys("i"), "block")
     terms = placed.select("i", "block", "left", F.inline("factors"))
     return terms.groupBy("i", "block", "j").agg(exact_sum(exact_times("left", "right")).alias("v")).drop("block")

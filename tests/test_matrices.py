@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabulon.models.recommender import recommend
 from tabulon.operators import similarity
@@ -11,7 +12,9 @@ from tabulon.operators.paths import shortest_paths
 from tabulon.operators.similarity import column_cosines, nearest_columns, overlapping_columns
 from tabulon.operators.solvers import NotConvergedError, power_iteration, ridge_solve
 from tabulon.operators.spectral import principal_components, truncated_svd
-from tests.support import frame, rows_of, shuffle_files, shuffled_records
+from tabulon.plans.movies.audiences import similar_movies
+from tabulon.session import BROADCAST_ROWS, ROWS_PER_TASK
+from tests.support import AS_IF_LARGE, frame, rows_of, settings, shuffle_files, shuffled_records, write_tables
 
 
 @pytest.fixture
@@ -62,6 +65,28 @@ def test_entries_add_up_before_they_are_multiplied(entries):
         matrix_multiply(entries([(0, 0, 2**62)]), entries([(0, 5, 4)])).collect()
 
 
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_ROWS: 0}, AS_IF_LARGE], ids=["small", "large", "uneven"])
+def test_a_scattered_product_with_nulls_repeats_zeros_and_overflow(spark, entries, limits):
+    a = [(0, 0, 2**62), (0, 0, -(2**62)), (1, 0, None), (2, 2, 7), (3, None, 1), (None, 1, 2), (4, 0, 1)]
+    a += 6 * [(4, 1, 1)]
+    b = entries([(0, -5000, 4), (0, 5000, 3), (1, 5000, -1), (1, 5000, -1), (1, None, 5), (2, 0, None), (None, 0, 1)])
+    expected = [(None, None, 10), (None, 5000, -4), (0, -5000, 0), (0, 5000, 0)]
+    expected += [(4, None, 30), (4, -5000, 4), (4, 5000, -9)]
+    with settings(spark, limits):
+        assert rows_of(matrix_multiply(entries(a), b)) == expected
+        with pytest.raises(Exception, match="overflow"):
+            matrix_multiply(entries([*a, (5, 0, 2**62)]), b).collect()
+
+
+@pytest.mark.parametrize("full_side", ["left", "right"])
+def test_a_heavy_row_of_a_scattered_product_is_spread_over_the_tasks(spark, full_side):
+    row, diagonal = (spark.range(4000).selectExpr(f"{i} AS i", "id * 1000 AS j", "2L AS v") for i in (0, "id * 1000"))
+    a, b = (row, diagonal) if full_side == "left" else (diagonal, row)
+    with settings(spark, AS_IF_LARGE | {ROWS_PER_TASK: 100}):
+        product = matrix_multiply(a, b).withColumn("task", F.spark_partition_id()).toPandas()
+    assert list(product.v) == 4000 * [4] and product.task.value_counts().max() < 1200
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("n_full_rows", [1, 2, 4])
 def test_cosines_are_exact_when_the_fullest_rows_are_set_aside(sparse, n_full_rows):

@@ -11,7 +11,7 @@ from tabulon.plans.employees.jobs import write_high_salaries
 from tabulon.plans.matrices.jobs import write_matrix_sum
 from tabulon.plans.movies.jobs import write_genre_counts
 from tabulon.plans.text_job import replay
-from tabulon.session import MAX_ROWS_PER_TASK
+from tabulon.session import BROADCAST_ROWS, MAX_ROWS_PER_TASK
 from tabulon.sources.layouts import DISPATCH
 from tabulon.sources.records import good_records, parse_lines
 from tabulon.sources.tables import load_table
@@ -75,6 +75,32 @@ def test_products_with_a_small_matrix_are_summed_where_they_arise(plan):
     assert "Exchange" not in plan("matrix_dense_product").split("BroadcastHashJoin")[0]
 
 
+def test_a_small_right_matrix_is_summed_once(plan):
+    assert len(re.findall(r"Exchange hashpartitioning\(i#\w+, j#", plan("matrix_product_row_top_k"))) == 2
+
+
+def test_the_rows_of_a_large_scattered_product_are_ranked_where_they_are_summed(spark, tmp_path):
+    a = [("a", i, i, 1) for i in range(5)]
+    b = [("b", i, 1000 * n, n % 3) for i in range(5) for n in range(6)]
+    with settings(spark, {BROADCAST_ROWS: 0}):
+        result = all_queries()["matrix_product_row_top_k"](spark, write_tables(tmp_path, matrix_cells=a + b))
+        assert plan_of(result).split("Join")[0].count("Exchange") == 1
+        best = [(1, 2000, 2), (2, 5000, 2), (3, 1000, 1)]
+        assert rows_of(result) == [(i, *cell) for i in range(5) for cell in best]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["a", "b"])
+def test_a_product_that_lacks_one_matrix_has_no_rows_to_rank(spark, tmp_path, name):
+    tables = write_tables(tmp_path, matrix_cells=[(name, 0, 0, 1), (name, 0, 1000, 1)])
+    assert rows_of(all_queries()["matrix_product_row_top_k"](spark, tables)) == []
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_dense_matrix_travels_in_blocks(plan):
+    assert "collect_list" in plan("matrix_sparse_dense_product")
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["user_favourite_genre", "product_prices_by_description", "matrix_triangle_counts"])
 def test_tables_that_grow_are_never_forced_into_a_broadcast(plan, name):
