Filter ratings before counting users in orphan_ratings

Symptom: orphan_ratings shuffled more bytes than it read, to report about 2% of the movies.
Evidence: Counting distinct users sent 3.9 million of 4 million ratings through a 51 MB shuffle and then a 17 MB one, before the catalogue join dropped nearly all of the results.
Fix: Find the missing movies from the ids alone, and count only the ratings in their hash buckets. The broadcast list of buckets has a fixed upper size, and the catalogue join still decides exactly.
Effect: at 1 GB of input CPU 246 -> 176 s, shuffle 0.74 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.36 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 470 -> 72 MB; at 6 GB of input CPU 910 -> 565 s, shuffle 5.68 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 2.14 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 209 -> 170 s, shuffle 0.66 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.33 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 403 -> 72 MB.

@@ -9,21 +9,35 @@ from tabulon.plans.movies.inputs import load_ratings
 from tabulon.plans.movies.jobs import count_genres
 from tabulon.sources.tables import load_table
 
+# Movie ids are hashed to so many buckets, which bounds the list that is copied to every executor.
+_MOVIE_BUCKETS = 2**19
+
+
+def _unlisted_ids(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each `movie_id` of `ratings` that matches none of `movies`. A null matches nothing."""
+    ids = ratings.select("movie_id", F.lit(False).alias("is_listed"))
+    ids = ids.union(movies.select("movie_id", F.isnotnull("movie_id")))
+    return ids.groupBy("movie_id").agg(F.max("is_listed").alias("is_listed")).where("NOT is_listed").drop("is_listed")
+
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rated movies that the catalogue lacks, and whose ratings the rankings therefore leave out."""
-    rated = (
-        load_table(spark, tables_dir, "ratings")
-        .groupBy("movie_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.min("received_on").alias("first_received"),
-            F.max("received_on").alias("last_received"),
-        )
+    """The rated movies that the catalogue lacks, and whose ratings the rankings therefore leave out.
+
+    Counting distinct users shuffles nearly every rating that takes part. So a first pass over the ids alone finds the
+    buckets that hold a missing movie, and only their ratings are counted. Listed movies among them are dropped last.
+    """
+    ratings, movies = load_table(spark, tables_dir, "ratings"), load_table(spark, tables_dir, "movies")
+    bucket = F.pmod(F.xxhash64("movie_id"), F.lit(_MOVIE_BUCKETS))
+    wanted = F.broadcast(_unlisted_ids(ratings, movies).select(bucket.alias("bucket")).distinct())
+    ratings, movies = (table.join(wanted, bucket == F.col("bucket"), "left_semi") for table in (ratings, movies))
+    rated = ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.min("received_on").alias("first_received"),
+        F.max("received_on").alias("last_received"),
     )
     # Spark would move an anti join below the aggregate, where it meets every rating of a popular movie.
-    listed = count_by(load_table(spark, tables_dir, "movies"), ["movie_id"], "n_listed")
+    listed = count_by(movies, ["movie_id"], "n_listed")
     return rated.join(listed, "movie_id", "left").where(F.isnull("n_listed")).drop("n_listed")
 
 

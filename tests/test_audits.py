@@ -2,12 +2,42 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from tabulon.plans.dispatch.reports import dispatch_repeated_reports
 from tabulon.plans.employees.reports import employee_salary_conflicts
-from tabulon.plans.movies.audits import genre_tag_variants, rating_arrival_delays
+from tabulon.plans.movies import audits
+from tabulon.plans.movies.audits import genre_tag_variants, orphan_ratings, rating_arrival_delays
 from tabulon.plans.movies.reports import movie_rating_summary
 from tabulon.plans.videos.reports import video_recrawl_changes
-from tests.support import rows_of, write_tables
+from tests.support import rows_of, shuffled_records, write_tables
+
+
+@pytest.mark.parametrize("one_bucket", [False, True])
+def test_orphan_ratings_with_nulls_and_repeats(spark, tmp_path, monkeypatch, one_bucket):
+    if one_bucket:
+        monkeypatch.setattr(audits, "_MOVIE_BUCKETS", 1)
+    early, late = date(2023, 1, 1), date(2023, 2, 1)
+    movies = [(1, None, None), (2, "B", "War"), (2, "B", "War"), (None, "C", None), (9, "D", None)]
+    given = [(1, 1, early), (1, 2, early), (1, 3, early), (1, 3, early), (2, 3, late), (None, 4, late), (1, None, late)]
+    ratings = [(user, movie, None, None, day) for user, movie, day in given]
+    found = orphan_ratings(spark, write_tables(tmp_path, movies=movies, ratings=ratings))
+    assert rows_of(found) == [(None, 1, 1, late, late), (3, 3, 2, early, late), (4, 1, 0, late, late)]
+
+
+def test_without_a_catalogue_every_rated_movie_is_an_orphan(spark, tmp_path):
+    day = date(2023, 1, 1)
+    tables = write_tables(tmp_path, ratings=[(1, movie, 3.0, None, day) for movie in range(20)])
+    assert rows_of(orphan_ratings(spark, tables)) == [(movie, 1, 1, day, day) for movie in range(20)]
+
+
+@pytest.mark.parametrize("n_listed", [19, 20])
+def test_the_ratings_of_listed_movies_are_not_shuffled(spark, tmp_path, n_listed):
+    day = date(2023, 1, 1)
+    ratings = [(user, movie, 3.0, None, day) for user in range(200) for movie in range(20)]
+    tables = write_tables(tmp_path, movies=[(movie, "A", None) for movie in range(n_listed)], ratings=ratings)
+    assert rows_of(orphan_ratings(spark, tables)) == [(movie, 200, 200, day, day) for movie in range(n_listed, 20)]
+    assert shuffled_records(orphan_ratings(spark, tables)) < 200 * (20 - n_listed + 1)
 
 
 def test_genre_tag_variants(spark, tmp_path):
